@@ -141,7 +141,11 @@ def reproject_point(point: Column, source: Projection | str, target: Projection
 
 
 def centroid(shape: ColumnOrName) -> Column:
-    """The centre of area, holes subtracted; the first vertex of a shape without area."""
+    """The centre of area, holes subtracted; the first vertex of a shape without area.
+
+    The loops of a ring that crosses itself cancel out. Where that would put the centre outside the
+    shape's box, the shape counts as having no area.
+    """
 
     def total(moments):
         zero = F.array(F.lit(0.0), F.lit(0.0), F.lit(0.0))
@@ -170,8 +174,10 @@ def centroid(shape: ColumnOrName) -> Column:
         def centre(sums):
             size = box.xmax - box.xmin + box.ymax - box.ymin
             noise = size * (F.abs(first.x) + F.abs(first.y) + size) * 1e-15
-            moved = make_vertex(first.x + sums[1] / sums[0] / 3, first.y + sums[2] / sums[0] / 3)
-            return F.when(F.abs(sums[0]) > noise, moved).otherwise(first)
+            area = F.when(F.abs(sums[0]) > noise, sums[0])
+            x, y = first.x + sums[1] / area / 3, first.y + sums[2] / area / 3
+            in_box = x.between(box.xmin, box.xmax) & y.between(box.ymin, box.ymax)
+            return F.when(in_box, make_vertex(x, y)).otherwise(first)
 
         rings = F.flatten(F.transform(it.parts, lambda polygon: F.transform(polygon, of_ring)))
         return bind(total(rings), centre)
