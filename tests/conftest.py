@@ -65,6 +65,7 @@ def as_if_huge(spark):
     """Make every table count as too large to broadcast, and every repeated key as hot."""
     settings = {
         "spark.tilewright.broadcastBytes": "0",
+        "spark.tilewright.bulkyBytes": "0",
         "spark.tilewright.rowsPerSlice": "2",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
     }

@@ -11,6 +11,9 @@ from tilewright.formats import tiff_tags as tag
 from tilewright.functions.projections import parse_crs
 
 BAND_NAME_TAG = "BAND_NAME"
+_RAW_DEFLATE = -15
+
+_deflated_padding: dict[tuple, bytes] = {}
 
 
 def choose_storage(
@@ -50,7 +53,7 @@ def encode_geotiff(
     bands, rows, cols = cells.shape
     xmin, ymin, xmax, ymax = extent
     stored = np.where(np.isnan(cells), no_data, cells).astype(dtype.newbyteorder("<"))
-    blocks = [zlib.compress(block.tobytes(), 1) for block in _blocks(stored, block_size, no_data)]
+    blocks = list(_compressed_blocks(stored, block_size, no_data))
     lengths = [len(block) for block in blocks]
     offsets = np.cumsum([8, *lengths[:-1]])
     sample_format = next(code for code, kind in tag.SAMPLE_KINDS.items() if kind == dtype.kind)
@@ -79,17 +82,28 @@ def encode_geotiff(
     return _lay_out(b"".join(blocks), fields)
 
 
-def _blocks(stored: np.ndarray, size: int | None, no_data: float) -> Iterator[np.ndarray]:
+def _compressed_blocks(stored: np.ndarray, size: int | None, no_data: float) -> Iterator[bytes]:
     for band in stored:
         if not size:
-            yield band
+            yield zlib.compress(band.tobytes(), 1)
             continue
         for top in range(0, band.shape[0], size):
             for left in range(0, band.shape[1], size):
                 piece = band[top : top + size, left : left + size]
                 block = np.full((size, size), no_data, stored.dtype)
-                block[: piece.shape[0], : piece.shape[1]] = piece
-                yield block
+                block[: len(piece), : piece.shape[1]] = piece
+                yield _compress(block, n_used=len(piece))
+
+
+def _compress(block: np.ndarray, n_used: int) -> bytes:
+    """A zlib stream of a block. The padding below its used rows is deflated once and kept."""
+    padding = block[n_used:]
+    key = padding.shape, padding[:1, :1].tobytes()
+    if key not in _deflated_padding:
+        _deflated_padding[key] = zlib.compress(padding.tobytes(), 1, _RAW_DEFLATE)
+    deflater = zlib.compressobj(1)
+    used = deflater.compress(block[:n_used]) + deflater.flush(zlib.Z_FULL_FLUSH)
+    return used + _deflated_padding[key] + struct.pack(">I", zlib.adler32(block))
 
 
 def _metadata(tags: Mapping[str, str], band_names: Sequence[str]) -> str:

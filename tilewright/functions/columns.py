@@ -1,7 +1,7 @@
 """Helpers for building column expressions."""
 
 from collections.abc import Callable, Iterable
-from functools import reduce
+from functools import reduce, wraps
 from operator import and_, or_
 
 from pyspark.sql import Column
@@ -25,6 +25,31 @@ def bind(value: ColumnOrName, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
+def per_row(value: Column) -> Column:
+    """``value``, computed in a step of its own.
+
+    Spark fuses a scan, its joins and a loop over cells into one Java method, which for a dozen
+    layers is too long for the JIT compiler and runs several times slower. It does not fuse across
+    a higher-order function.
+    """
+    return bind(value, lambda it: it)
+
+
+def reusable(build: Callable[..., Column]) -> Callable[..., Column]:
+    """Build a large expression once per set of column names; each node is a call into the JVM."""
+    built = {}
+
+    @wraps(build)
+    def cached_build(*args, **options):
+        if options or not all(isinstance(arg, (str, bool)) for arg in args):
+            return build(*args, **options)
+        if args not in built:
+            built[args] = build(*args)
+        return built[args]
+
+    return cached_build
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     """True where every condition holds."""
     return reduce(and_, conditions, F.lit(True))

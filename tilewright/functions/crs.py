@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tilewright.functions.columns import ColumnOrName, as_column
+from tilewright.functions.columns import ColumnOrName, as_column, bind, reusable
 from tilewright.functions.projections import Projection, utm_zone
 
 LONLAT_CODE = "EPSG:4326"
@@ -13,20 +13,22 @@ WEB_MERCATOR_MAX_LATITUDE = 85.06
 ZONE_REACH_DEGREES = 10
 
 
+@reusable
 def crs_code(crs: ColumnOrName) -> Column:
     """One spelling per system: ``EPSG:n`` for EPSG codes and WGS84 UTM, else the trimmed text."""
-    text = F.trim(crs)
 
-    def has(token):
-        return text.rlike(rf"(^|\s)\+{token}(\s|$)")
+    def of_words(words):
+        zone = F.get(F.filter(words, lambda word: word.startswith("+zone=")), 0)
+        number = F.substring_index(zone, "=", -1).try_cast("int")
+        is_wgs84_utm = F.array_contains(words, "+proj=utm") & F.array_contains(words, "+datum=WGS84")
+        code = utm_code(number, F.array_contains(words, "+south"))
+        return F.when(is_wgs84_utm & number.between(1, 60), code)
 
-    zone = F.regexp_extract(text, r"(?:^|\s)\+zone=(\d\d?)(?:\s|$)", 1).try_cast("int")
-    is_wgs84_utm = has("proj=utm") & has("datum=WGS84") & zone.between(1, 60)
-    return (
-        F.when(text.rlike(r"(?i)^EPSG:\d+\z"), F.translate(text, "epsg", "EPSG"))
-        .when(is_wgs84_utm, utm_code(zone, has("south")))
-        .otherwise(text)
-    )
+    def of_text(text):
+        epsg = F.when(text.rlike(r"(?i)^EPSG:\d+\z"), F.translate(text, "epsg", "EPSG"))
+        return F.coalesce(epsg, bind(F.split(text, " "), of_words), text)
+
+    return bind(F.trim(crs), of_text)
 
 
 def utm_code(zone: Column, south: Column) -> Column:
@@ -50,11 +52,11 @@ def home_zone(lon: Column, lat: Column) -> Column:
     return utm_code(F.least(F.floor((lon + 180) / 6) + 1, F.lit(60)), lat < 0)
 
 
-def nearby_zones(lon: Column) -> Column:
+@reusable
+def nearby_zones(lon: ColumnOrName) -> Column:
     """The codes of all zones, north and south, that may reach a longitude."""
-    zones = F.transform(
-        F.sequence(F.lit(-2), F.lit(2)), lambda step: F.pmod(F.floor(lon / 6) + 30 + step, 60) + 1
-    )
+    own = F.floor(as_column(lon) / 6) + 30
+    zones = F.transform(F.sequence(own - 2, own + 2), lambda index: F.pmod(index, 60) + 1)
     hemispheres = F.lit(False), F.lit(True)
     return F.flatten(
         F.transform(zones, lambda zone: F.array(*[utm_code(zone, it) for it in hemispheres]))

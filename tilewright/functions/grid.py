@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tilewright.functions.columns import ColumnOrName, as_column, floor_div
+from tilewright.functions.columns import ColumnOrName, as_column, floor_div, reusable
 
 
 def make_extent(xmin: Column, ymin: Column, xmax: Column, ymax: Column) -> Column:
@@ -22,6 +22,7 @@ def cell_count(dims: ColumnOrName = "dims") -> Column:
     return dims["cols"] * dims["rows"]
 
 
+@reusable
 def cell_size() -> tuple[Column, Column]:
     """The width and height of a cell of the row's ``extent`` and ``dims``."""
     extent, dims = F.col("extent"), F.col("dims")

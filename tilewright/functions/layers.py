@@ -41,11 +41,6 @@ def cells(layer: ColumnOrName) -> Column:
     return bind(layer, blanked)
 
 
-def cell_at(layer: ColumnOrName, position: Column) -> Column:
-    """The cell at a position counted row by row from 0, null for NoData."""
-    return bind(layer, lambda it: F.nullif(F.get(it["cells"], position), it["no_data"]))
-
-
 def _without_sentinel(layer: ColumnOrName) -> Column:
     return bind(
         layer, lambda it: F.coalesce(F.array_remove(it["cells"], it["no_data"]), it["cells"])

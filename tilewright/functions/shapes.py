@@ -7,7 +7,8 @@ and a ring lists ``struct<x, y>``. A point is one polygon of one ring of one ver
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tilewright.functions.columns import ColumnOrName, as_column, bind
+from tilewright.functions.columns import ColumnOrName, as_column, bind, reusable
+from tilewright.functions.crs import LONLAT_CODE, is_utm, utm_projection
 from tilewright.functions.grid import make_extent
 from tilewright.functions.projections import Projection, conversion_steps, parse_crs
 
@@ -38,6 +39,7 @@ def point_shape(point: Column) -> Column:
     return bind(F.array(F.array(F.array(point))), _shape)
 
 
+@reusable
 def extent_shape(extent: ColumnOrName) -> Column:
     """An extent as a polygon."""
     box = as_column(extent)
@@ -55,6 +57,7 @@ def parse_json_object(text: ColumnOrName, fields: str) -> Column:
     return bind(parsed, lambda it: F.when(it.complete, it.value))
 
 
+@reusable
 def parse_geometry(text: ColumnOrName, degrees: bool = True) -> Column:
     """Read a GeoJSON geometry as ``struct<type, problem, shape>``. Nothing is repaired.
 
@@ -140,6 +143,19 @@ def reproject_point(point: Column, source: Projection | str, target: Projection
     return reproject_vertices(F.array(point), source, target)[0]
 
 
+@reusable
+def to_utm(shape: ColumnOrName, code: ColumnOrName = "crs") -> Column:
+    """A lon/lat shape in each row's own UTM zone."""
+    return reproject(shape, LONLAT_CODE, utm_projection(code))
+
+
+@reusable
+def projected_outline(crs: str) -> Column:
+    """The corners of the row's ``extent`` as a shape in another system; null outside UTM."""
+    return F.when(is_utm("crs"), reproject(extent_shape("extent"), utm_projection("crs"), crs))
+
+
+@reusable
 def centroid(shape: ColumnOrName) -> Column:
     """The centre of area, holes subtracted; the first vertex of a shape without area.
 

@@ -3,8 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tilewright.functions.columns import ColumnOrName, as_column, bind, indices
+from tilewright.functions.columns import ColumnOrName, as_column, bind, indices, reusable
 from tilewright.functions.grid import cell_size, extents_meet
+from tilewright.functions.shapes import extent_shape
 
 
 def _crossings(polygon: Column, y: Column) -> Column:
@@ -68,6 +69,7 @@ def _edges_meet(first: Column, second: Column) -> Column:
     return boxes_meet & straddles(a, b) & straddles(b, a)
 
 
+@reusable
 def intersects(first: ColumnOrName, second: ColumnOrName) -> Column:
     """Whether two shapes share a point, inside or on a boundary.
 
@@ -93,6 +95,13 @@ def intersects(first: ColumnOrName, second: ColumnOrName) -> Column:
     return bind(first, lambda a: bind(second, lambda b: meet(a, b)))
 
 
+@reusable
+def meets_extent(shape: ColumnOrName, extent: ColumnOrName = "extent") -> Column:
+    """Whether a shape shares a point with a rectangle."""
+    return intersects(shape, extent_shape(extent))
+
+
+@reusable
 def covered_cells(shape: ColumnOrName) -> Column:
     """The positions of the cells of the row's ``extent`` and ``dims`` whose centres are in a shape.
 

@@ -67,7 +67,8 @@ class SceneCatalog:
             winner = F.max_by(F.struct(*others), F.struct("published_at", "change_id"))
             return versions.groupBy("scene_id").agg(winner.alias("it")).select("scene_id", "it.*")
 
-        self.table.merge(changes.where(F.col("op").isin("put", "delete")), newest, ["scene_id"])
+        known = changes.where(F.col("op").isin("put", "delete"))
+        self.table.merge(newest(known), newest, bucket_by=["scene_id"])
 
     def scenes(self) -> DataFrame:
         """The scenes that are not withdrawn."""

@@ -11,13 +11,11 @@ from tilewright.operators.cells import explode_tiles, usable_cells
 from tilewright.operators.render import Palette, class_image, read_palette, true_color_image
 from tilewright.operators.resample import projected_grids, warp
 from tilewright.operators.statistics import cell_value_counts, histogram, quantiles
-from tilewright.schemas import QUALITY, RGB, TILE_KEY
+from tilewright.schemas import COLORS, QUALITY, RGB, TILE_KEY
 from tilewright.sinks.geotiff import read_back, write_rasters
 from tilewright.sinks.tables import write_table
 from tilewright.sources.archive import Archive
 
-_COLORS = dict(zip(RGB, ("red", "green", "blue")))
-
 
 def scene_overviews(
     spark: SparkSession,
@@ -62,10 +60,10 @@ def stretch_composites(
     by_band = {row.band: row for row in found.collect()}
     bounds = {
         f"{color}_{end}": F.lit(by_band[band][end] if by_band else None).cast("int")
-        for band, color in _COLORS.items()
+        for band, color in zip(RGB, COLORS)
         for end in ("lo", "hi")
     }
-    ranges = [(f"{color}_lo", f"{color}_hi") for color in _COLORS.values()]
+    ranges = [(f"{color}_lo", f"{color}_hi") for color in COLORS]
     drawn = tiles.withColumns(bounds).select(
         *TILE_KEY,
         "dims",

@@ -13,6 +13,7 @@ from tilewright.ml.classifier import CellClassifier, NoTrainingCells
 from tilewright.ml.evaluation import accuracy, confusion_matrix
 from tilewright.operators.catalog import COLLECTION_BANDS, SENTINEL_2, SceneSearch
 from tilewright.operators.cells import explode_tiles, usable_cells
+from tilewright.operators.joins import with_rank
 from tilewright.operators.labels import (
     FUNNEL_STEPS,
     burn_features,
@@ -21,7 +22,7 @@ from tilewright.operators.labels import (
     with_label_layer,
 )
 from tilewright.operators.resample import shrunken_grids, warp
-from tilewright.runtime import concurrently, materialize
+from tilewright.runtime import concurrently, core_count, materialize
 from tilewright.schemas import BANDS, BLUE, GREEN, LAYERS, PLACEMENT, QUALITY, RED
 from tilewright.sinks.geotiff import write_rasters
 from tilewright.sinks.tables import read_table, write_table
@@ -37,50 +38,55 @@ def classify_land_cover(
     output: str,
     classifier: Classifier | None = None,
     shrink: int = 4,
-    mask_maps: bool = False,
+    mask_clouds: bool = False,
 ) -> DataFrame:
     """Learn land cover from the clear cells under the labels, then classify every cell.
 
-    Writes the decoded ``tiles``; ``maps``, a GeoTIFF per scene of the classes and true colours with
-    its sides divided by ``shrink``; and ``reports`` on the model and on the input that was set
-    aside. ``mask_maps`` leaves cloudy cells of the maps without a class. Returns a row per cell.
+    Writes ``maps``, a GeoTIFF per scene of the classes and true colours with its sides divided by
+    ``shrink``, and ``reports`` on the model and on the input that was set aside. ``mask_clouds``
+    leaves cloudy cells without a class. Returns a row per classified cell.
     """
     archive, reports = Archive(spark, source), f"{output}/reports"
     (scenes, tiles), features = concurrently(
-        spark, lambda: _read_imagery(archive, output), lambda: _read_labels(archive, reports)
+        spark, lambda: _read_imagery(archive, reports), lambda: _read_labels(archive, reports)
     )
-    burned = materialize(burn_features(tiles, features, priority=["path", "feature_index"]))
+    burned = materialize(burn_features(tiles, features, priority="rank"))
     under_labels = labelled_cells(tiles, burned, LAYERS).select(*LAYERS, "label")
     training = materialize(usable_cells(under_labels, BANDS))
     if training.isEmpty():
         raise NoTrainingCells(_explain_no_training(tiles, features))
     model = CellClassifier.train(training, BANDS, classifier)
 
-    fitted = model.predict(training)
-    classified = model.score_tiles(tiles, clear_only=mask_maps).withColumnsRenamed(_MAP_COLORS)
+    def write_reports():
+        fitted = model.predict(training)
+        write_table(accuracy(fitted), f"{reports}/training_accuracy")
+        write_table(confusion_matrix(fitted, model.labels), f"{reports}/confusion_matrix")
 
     def write_maps():
         bands = ["prediction", *_MAP_COLORS.values()]
         shrunken = warp(classified, shrunken_grids(scenes, shrink), bands, nearest=["prediction"])
         write_rasters(shrunken, f"{output}/maps")
 
+    scored = model.score_tiles(tiles, clear_only=mask_clouds).withColumnsRenamed(_MAP_COLORS)
+    classified = materialize(scored.drop(*BANDS))
     labelled, *_ = concurrently(
         spark,
-        lambda: with_label_layer(tiles, burned, keep_unlabelled=True),
+        lambda: with_label_layer(classified, burned, keep_unlabelled=True),
         write_maps,
-        lambda: write_table(accuracy(fitted), f"{reports}/training_accuracy"),
-        lambda: write_table(confusion_matrix(fitted, model.labels), f"{reports}/confusion_matrix"),
+        write_reports,
     )
-    cells = model.predict(explode_tiles(labelled), clear_only=False).withColumns(scene_position())
+    cells = explode_tiles(labelled, [QUALITY, "label", "prediction"]).withColumns(scene_position())
     clear, prediction = is_clear(QUALITY).alias("clear"), F.col("prediction").cast("bigint")
-    return cells.select("scene_id", "scene_col", "scene_row", clear, "label", prediction)
+    return cells.where(prediction.isNotNull()).select(
+        "scene_id", "scene_col", "scene_row", clear, "label", prediction
+    )
 
 
-def _read_imagery(archive: Archive, output: str) -> tuple[DataFrame, DataFrame]:
+def _read_imagery(archive: Archive, reports: str) -> tuple[DataFrame, DataFrame]:
     imagery, bands = archive.imagery(), COLLECTION_BANDS[SENTINEL_2]
     catalog = archive.scenes(SceneSearch(SENTINEL_2))
-    scenes = usable_scenes(imagery, catalog, bands, f"{output}/reports/skipped_scenes")
-    return scenes, write_table(imagery.read_tiles(scenes, bands), f"{output}/tiles")
+    scenes = usable_scenes(imagery, catalog, bands, f"{reports}/skipped_scenes")
+    return scenes, materialize(imagery.read_tiles(scenes, bands))
 
 
 def _read_labels(archive: Archive, reports: str) -> DataFrame:
@@ -90,7 +96,8 @@ def _read_labels(archive: Archive, reports: str) -> DataFrame:
     refused = features.select("path", "feature_index", problem.alias("reason")).dropna()
     write_table(refused, f"{reports}/skipped_labels")
     write_table(rejected_files(files), f"{reports}/skipped_label_files")
-    return features.where(problem.isNull()).select("path", "feature_index", "id", "geometry.shape")
+    ranked = with_rank(features.where(problem.isNull()), ["path", "feature_index"])
+    return ranked.select("rank", "id", "geometry.shape").repartition(core_count(archive.spark))
 
 
 def _explain_no_training(tiles: DataFrame, features: DataFrame) -> str:

@@ -6,16 +6,16 @@ from pyspark.sql import functions as F
 from tilewright.functions.grid import scene_position
 from tilewright.jobs.scenes import usable_scenes
 from tilewright.ml.clustering import (
-    assign_cells,
     cluster_columns,
-    cluster_layer,
+    cluster_layers,
     cluster_rows,
     fit_clusters,
     tile_blocks,
 )
 from tilewright.operators.catalog import COLLECTION_BANDS, LANDSAT_8, SceneSearch
 from tilewright.operators.cells import explode_tiles, layer_names
-from tilewright.runtime import concurrently, small_table
+from tilewright.runtime import concurrently, materialize, small_table
+from tilewright.schemas import PLACEMENT
 from tilewright.sinks.geotiff import write_rasters
 from tilewright.sinks.tables import write_table
 from tilewright.sources.archive import Archive
@@ -26,13 +26,13 @@ _RESULT = "scene_id bigint, scene_col int, scene_row int, prediction int, sq_dis
 def cluster_land_cover(spark: SparkSession, source: str, output: str, k: int = 5) -> DataFrame:
     """Group the cells of all scenes into ``k`` spectral clusters.
 
-    Writes the decoded ``tiles``; ``maps``, a full-resolution GeoTIFF of clusters per scene; and
-    ``reports`` of the centres, their cost and the scenes set aside. Returns a row per cell.
+    Writes ``maps``, a full-resolution GeoTIFF of clusters per scene, and ``reports`` of the
+    centres, their cost and the scenes set aside. Returns a row per cell.
     """
     archive, band_files = Archive(spark, source), COLLECTION_BANDS[LANDSAT_8]
     imagery, catalog = archive.imagery(), archive.scenes(SceneSearch(LANDSAT_8))
     scenes = usable_scenes(imagery, catalog, band_files, f"{output}/reports/skipped_scenes")
-    tiles = write_table(imagery.read_tiles(scenes, band_files), f"{output}/tiles")
+    tiles = materialize(imagery.read_tiles(scenes, band_files))
     bands = layer_names(tiles)
 
     fit = fit_clusters(tile_blocks(tiles, bands), [k]).get(k)
@@ -40,13 +40,12 @@ def cluster_land_cover(spark: SparkSession, source: str, output: str, k: int = 5
         return small_table(spark, [], _RESULT)
     clusters = small_table(spark, cluster_rows(fit), cluster_columns(bands))
     clusters = clusters.withColumn("total_cost", F.lit(float(fit.tally.costs.sum())))
-    clustered = tiles.withColumn("prediction", cluster_layer(bands, fit.centres))
+    assigned = tiles.withColumn("nearest", cluster_layers(bands, fit.centres))
+    clustered = materialize(assigned.select("scene_id", *PLACEMENT, "nearest.*"))
     concurrently(
         spark,
         lambda: write_rasters(clustered, f"{output}/maps", ["prediction"]),
         lambda: write_table(clusters.coalesce(1), f"{output}/reports/clusters"),
     )
-    cells = assign_cells(explode_tiles(tiles), bands, fit.centres.tolist())
-    return cells.withColumns(scene_position()).select(
-        "scene_id", "scene_col", "scene_row", F.col("cluster").alias("prediction"), "sq_distance"
-    )
+    cells = explode_tiles(clustered).withColumns(scene_position())
+    return cells.select("scene_id", "scene_col", "scene_row", "prediction", "sq_distance").dropna()

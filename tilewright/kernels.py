@@ -124,23 +124,23 @@ def _to_python(column: pa.Array) -> list:
 
 def _unpack_layers(column: pa.StructArray) -> list[Layer | None]:
     *described, cells = column.flatten()
-    values = cells.values.to_numpy(zero_copy_only=False).astype(np.float64, copy=False)
-    layers = []
-    starts = cells.offsets.to_numpy().tolist()
-    for start, cols, rows, cell_type, no_data in zip(starts, *map(_to_python, described)):
-        if cols is None:
-            layers.append(None)
-            continue
-        grid = values[start : start + cols * rows].reshape(rows, cols)
-        if no_data is not None:
-            grid = np.where(grid == no_data, np.nan, grid)
-        layers.append(Layer(grid, cell_type, no_data))
-    return layers
+    offsets = cells.offsets.to_numpy()
+    values = cells.values[offsets[0] : offsets[-1]].to_numpy(zero_copy_only=False).astype(np.float64)
+    sentinels = described[-1].to_numpy(zero_copy_only=False)
+    values[values == np.repeat(sentinels, np.diff(offsets))] = np.nan
+    starts = (offsets - offsets[0]).tolist()
+    return [
+        cols and Layer(values[start : start + cols * rows].reshape(rows, cols), cell_type, no_data)
+        for start, cols, rows, cell_type, no_data in zip(starts, *map(_to_python, described))
+    ]
 
 
 def _to_arrow(values: list, kind: pa.DataType) -> pa.Array:
     if _is_layer(kind):
         return _pack_layers(values, kind)
+    if pa.types.is_struct(kind) and any(_is_layer(field.type) for field in kind):
+        fields = [_to_arrow([row[n] for row in values], it.type) for n, it in enumerate(kind)]
+        return pa.StructArray.from_arrays(fields, fields=list(kind))
     if pa.types.is_list(kind) and values and all(isinstance(v, np.ndarray) for v in values):
         return _pack_arrays(values, kind)
     return pa.array(values, kind)

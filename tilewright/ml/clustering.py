@@ -7,7 +7,6 @@ sample only ever chooses where to start: every result has been measured and sett
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
 from functools import reduce
 from itertools import groupby
 from operator import add
@@ -33,7 +32,7 @@ from tilewright.ml.centres import (
 from tilewright.ml.stages import DropNoData
 from tilewright.operators.cells import drop_no_data
 from tilewright.operators.joins import join_lookup
-from tilewright.runtime import materialize
+from tilewright.runtime import cached, materialize
 from tilewright.schemas import layer_type
 
 _BLOCK_COLUMNS = "n_cells int, dtype string, points binary"
@@ -90,15 +89,6 @@ def cell_blocks(cells: DataFrame, bands: Sequence[str]) -> DataFrame:
     return drop_no_data(cells, bands).select(*bands).mapInArrow(pack, _BLOCK_COLUMNS)
 
 
-@contextmanager
-def _cached(blocks: DataFrame) -> Iterator[DataFrame]:
-    """Keep blocks at hand for repeated passes. Those of a lost executor are computed again."""
-    try:
-        yield blocks.persist()
-    finally:
-        blocks.unpersist()
-
-
 def _tallies(blocks: DataFrame, models_of: Callable[[dict], dict]) -> DataFrame:
     """One pass. ``models_of(block)`` maps models to centres; a tally comes as a row per number."""
 
@@ -145,9 +135,9 @@ def measure(blocks: DataFrame, models: dict[int, np.ndarray]) -> dict[int, Fit]:
 def refine_centres(blocks: DataFrame, start: Sequence[Sequence[float]], steps: int = 20) -> Fit:
     """Move given centres to the means of their cells, ``steps`` times. They keep their numbers."""
     centres = np.array(start, np.float64)
-    with _cached(blocks) as cached:
+    with cached(blocks):
         for _ in range(steps + 1):
-            fit = measure(cached, {0: centres})[0]
+            fit = measure(blocks, {0: centres})[0]
             if np.array_equal(centres := cluster_means(*fit), fit.centres):
                 break
     return fit
@@ -187,24 +177,30 @@ def fit_clusters(blocks: DataFrame, ks: Sequence[int]) -> dict[int, Fit]:
     def start(key, sample):
         yield {"centres": _fit_blocks(sample, key["k"]).centres.tolist()}
 
-    with _cached(blocks) as cached:
-        (n_cells,) = cached.agg(F.sum("n_cells")).first()
+    with cached(blocks):
+        (n_cells,) = blocks.agg(F.sum("n_cells")).first()
         if not n_cells:
             return {}
-        samples = _thin(cached, F.lit(n_cells), []).withColumn("k", F.explode(F.lit(list(ks))))
+        samples = _thin(blocks, F.lit(n_cells), []).withColumn("k", F.explode(F.lit(list(ks))))
         adds = "centres array<array<double>>"
         starts = map_groups(samples, start, ["k"], adds, partitions=len(ks)).collect()
-        return _settle(cached, {k: np.array(centres) for k, centres in sorted(starts)})
+        return _settle(blocks, {k: np.array(centres) for k, centres in sorted(starts)})
 
 
-def fit_cell_clusters(cells: DataFrame, bands: Sequence[str], k: int) -> Fit | None:
-    """A model of a cell table by Spark ML's k-means, then settled so that no cluster is empty."""
-    if drop_no_data(cells, bands).isEmpty():
-        return None
+def kmeans_pipeline(bands: Sequence[str], k: int, max_iter: int = 20) -> Pipeline:
+    """Spark ML's k-means on a cell table. Put :class:`ExplodeTiles` before it to take tiles."""
     assembler = VectorAssembler(inputCols=list(bands), outputCol="features")
-    stages = [DropNoData(bands), assembler, KMeans(k=k, maxIter=5, seed=_SEED)]
-    model = Pipeline(stages=stages).fit(cells.select(*bands)).stages[-1]
-    with _cached(cell_blocks(cells, bands)) as blocks:
+    return Pipeline(stages=[DropNoData(bands), assembler, KMeans(k=k, maxIter=max_iter, seed=_SEED)])
+
+
+def fit_cell_clusters(cells: DataFrame, bands: Sequence[str], k: int) -> Fit | None:
+    """A model of a cell table, started by Spark ML's k-means and settled on all cells."""
+    with cached(cell_blocks(cells, bands)) as blocks:
+        (n_cells,) = blocks.agg(F.sum("n_cells")).first()
+        if not n_cells:
+            return None
+        sample = cells.select(*bands).sample(min(1.0, _SEED_CELLS / n_cells), _SEED)
+        model = kmeans_pipeline(bands, k, max_iter=5).fit(materialize(sample)).stages[-1]
         return _settle(blocks, {k: np.unique(model.clusterCenters(), axis=0)})[k]
 
 
@@ -293,16 +289,17 @@ def assign_cells(
     )
 
 
-def cluster_layer(bands: Sequence[str], centres: np.ndarray) -> Column:
-    """A tile's layer of nearest centres, NoData where a band is."""
+def cluster_layers(bands: Sequence[str], centres: np.ndarray) -> Column:
+    """A tile's layers ``prediction``, the nearest centre, and ``sq_distance``, in a struct."""
 
     def assign(*layers):
         if any(layer is None for layer in layers):
-            return None
+            return None, None
         cells = np.stack([layer.cells for layer in layers])
         complete = ~np.isnan(cells.sum(axis=0))
-        clusters = np.full(complete.shape, np.nan)
-        clusters[complete] = nearest_centre(cells[:, complete], centres)[0]
-        return Layer(clusters, "int8" if len(centres) < 128 else "int32")
+        clusters, distances = np.full((2, *complete.shape), np.nan)
+        clusters[complete], distances[complete] = nearest_centre(cells[:, complete], centres)
+        return Layer(clusters, "int8" if len(centres) < 128 else "int32"), Layer(distances)
 
-    return tile_function(assign, layer_type("int"))(*bands)
+    returns = f"prediction {layer_type('int')}, sq_distance {layer_type('double')}"
+    return tile_function(assign, returns)(*bands)

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, StructType
 
-from tilewright.functions.columns import ColumnOrName, all_of, bind
+from tilewright.functions.columns import ColumnOrName, all_of, bind, per_row
 from tilewright.functions.grid import cell_count, cell_indices, cell_position
-from tilewright.functions.layers import cell_at, make_layer
+from tilewright.functions.layers import make_layer
 from tilewright.functions.quality import MASKED_CLASSES, is_clear
 from tilewright.schemas import QUALITY, TILE_KEY, WINDOW
 
@@ -36,20 +36,25 @@ def explode_tiles(tiles: DataFrame, layers: Sequence[str] | None = None) -> Data
     def values(name):
         cells = F.col(name).cells
         return (
-            F.when(cells.isNull(), F.array_repeat(F.lit(None), size))
+            F.when(cells.isNull(), F.array_repeat(F.get(cells, 0), size))
             .when(F.size(cells) == size, cells)
             .otherwise(F.raise_error(f"layer {name} does not have the size of its tile"))
             .alias(name)
         )
 
-    exploded = tiles.select(
-        *others,
-        F.arrays_zip(*map(values, layers)).alias("_cells"),
-        F.struct(*[F.col(name).no_data.alias(name) for name in layers]).alias("_no_data"),
-    ).select(*others, "_no_data", F.posexplode_outer("_cells").alias("_position", "_cell"))
+    unpacked = tiles.select(*others, *map(values, layers), _sentinels(layers))
+    cells = F.posexplode_outer(F.arrays_zip(*layers)).alias("_position", "_cell")
+    exploded = unpacked.select("*", cells)
+    return exploded.select(*others, *cell_indices("_position"), *_blanked(layers))
+
+
+def _sentinels(layers: Sequence[str]) -> Column:
+    return per_row(F.struct(*[F.col(it).no_data.alias(it) for it in layers])).alias("_no_data")
+
+
+def _blanked(layers: Sequence[str]) -> list[Column]:
     cell, no_data = F.col("_cell"), F.col("_no_data")
-    blanked = [F.nullif(cell[name], no_data[name]).alias(name) for name in layers]
-    return exploded.select(*others, *cell_indices("_position"), *blanked)
+    return [F.nullif(cell[name], no_data[name]).alias(name) for name in layers]
 
 
 def pick_cells(tiles: DataFrame, picks: str, layers: Sequence[str]) -> DataFrame:
@@ -57,17 +62,15 @@ def pick_cells(tiles: DataFrame, picks: str, layers: Sequence[str]) -> DataFrame
 
     ``picks`` is an array of structs with a ``position``; their other fields become columns.
     """
-    fields = tiles.schema[picks].dataType.elementType.names
-    dropped = [picks, *layer_names(tiles)]
-
-    def read(pick):
-        position = pick.position
-        values = [cell_at(name, position).alias(name) for name in layers]
-        return F.struct(*[pick[name].alias(name) for name in fields], *values)
-
-    others = [name for name in tiles.columns if name not in dropped]
-    picked = tiles.select(*others, F.inline(F.transform(picks, read)))
-    return picked.select("*", *cell_indices("position")).drop("position")
+    others = [name for name in tiles.columns if name not in (picks, *layer_names(tiles))]
+    arrays = [F.col(name).cells.alias(name) for name in layers]
+    unpacked = tiles.select(*others, picks, *arrays, _sentinels(layers))
+    values = F.transform(
+        F.col(picks).position, lambda at: F.struct(*[F.get(name, at).alias(name) for name in layers])
+    )
+    both = F.arrays_zip(F.col(picks).alias("_pick"), values.alias("_cell"))
+    picked, indices = unpacked.select("*", F.inline(both)), cell_indices("_pick.position")
+    return picked.select(*others, "_pick.*", *indices, *_blanked(layers)).drop("position")
 
 
 def is_data(cells: DataFrame, name: str) -> Column:

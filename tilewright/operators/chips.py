@@ -18,7 +18,7 @@ from tilewright.operators.cells import pick_cells
 from tilewright.operators.joins import join_lookup, split_hot_keys
 from tilewright.operators.regions import paste, tile_columns
 from tilewright.operators.spatial import join_windows
-from tilewright.runtime import core_count, materialize
+from tilewright.runtime import core_count, materialize, materialize_measured
 from tilewright.schemas import PLACEMENT, TILE_KEY, WINDOW
 
 _REGION_SIDE = 512
@@ -60,18 +60,17 @@ def cut_chips(
     centre = scene_position()
     col, row = centre["scene_col"] - cols // 2, centre["scene_row"] - rows // 2
     region = ["scene_id", "region_col", "region_row"]
-    chips = materialize(
-        centres.select(
-            "siteid",
-            "scene_id",
-            "tile_size",
-            col.alias("col"),
-            row.alias("row"),
-            floor_div(F.greatest(col, F.lit(0)), _REGION_SIDE).alias("region_col"),
-            floor_div(F.greatest(row, F.lit(0)), _REGION_SIDE).alias("region_row"),
-        )
+    placed = centres.select(
+        "siteid",
+        "scene_id",
+        "tile_size",
+        col.alias("col"),
+        row.alias("row"),
+        floor_div(F.greatest(col, F.lit(0)), _REGION_SIDE).alias("region_col"),
+        floor_div(F.greatest(row, F.lit(0)), _REGION_SIDE).alias("region_row"),
     )
-    n_cells = chips.count() * cols * rows * len(layers)
+    chips, n_chips = materialize_measured(placed, F.count("*"))
+    n_cells = n_chips * cols * rows * len(layers)
     chips = split_hot_keys(chips, region, "slice")
     needed = (
         chips.withColumn("tile_col", F.explode(blocks_spanned(chips.col, cols, chips.tile_size)))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tilewright.functions.grid import cell_centre
 from tilewright.operators.catalog import least_cloudy_first
 from tilewright.operators.cells import explode_tiles, usable_cells
-from tilewright.operators.joins import first_by, join_lookup
+from tilewright.operators.joins import first_by, join_lookup, with_rank
 from tilewright.schemas import QUALITY
 
 # A number comes first because Spark sorts by a prefix of the first key, and codes start alike.
@@ -27,10 +27,11 @@ def clear_observations(tiles: DataFrame, bands: Sequence[str]) -> DataFrame:
 def clear_mosaic(tiles: DataFrame, scenes: DataFrame, bands: Sequence[str]) -> DataFrame:
     """Each ground cell from the least cloudy scene that sees it clearly, and how many do."""
     covers = scenes.select("scene_id", "eo_cloud_cover")
-    rated = join_lookup(tiles, covers, ["scene_id"], "left")
-    seen = clear_observations(rated, bands).select(*GROUND_KEY, "scene_id", "eo_cloud_cover", *bands)
-    best = first_by(seen, GROUND_KEY, least_cloudy_first(), F.count("*").alias("n_scenes"))
-    return best.drop("eo_cloud_cover")
+    imaged = tiles.select("scene_id").distinct().join(covers, "scene_id", "left")
+    ranks = with_rank(imaged, least_cloudy_first()).drop("eo_cloud_cover")
+    seen = clear_observations(join_lookup(tiles, ranks, ["scene_id"]), bands)
+    seen = seen.select(*GROUND_KEY, "scene_id", "rank", *bands)
+    return first_by(seen, GROUND_KEY, ["rank"], F.count("*").alias("n_scenes")).drop("rank")
 
 
 def newest_first() -> list[Column]:
@@ -38,6 +39,15 @@ def newest_first() -> list[Column]:
     return [F.lit("1970-01-01").cast("timestamp_ntz") - F.col("datetime"), F.col("scene_id")]
 
 
+def latest_classes(tiles: DataFrame, bands: Sequence[str], prediction: Column) -> DataFrame:
+    """Each ground cell's ``prediction`` from its newest cloud-free observation."""
+    acquisition = ["scene_id", "datetime"]
+    ranks = with_rank(tiles.select(*acquisition).dropna().distinct(), newest_first())
+    seen = clear_observations(join_lookup(tiles, ranks, acquisition), bands)
+    seen = seen.select(*GROUND_KEY, prediction.alias("prediction"), *acquisition, "rank")
+    return first_by(seen, GROUND_KEY, ["rank"]).drop("rank")
+
+
 def class_transitions(observations: DataFrame, column: str) -> DataFrame:
     """For each ``crs``, how often a ground cell has one class and, when next seen, another."""
     history = Window.partitionBy(*GROUND_KEY).orderBy("datetime", "scene_id")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, StringType, StructType
 
 from tilewright.functions.columns import ColumnOrName
-from tilewright.runtime import concurrently, materialize, setting
+from tilewright.runtime import concurrently, materialize, materialize_measured, setting
 
 _BROADCAST_BYTES = 64 << 20
 _ROWS_PER_SLICE = 2000
@@ -52,8 +52,7 @@ def join_lookup(
     The lookup is computed once and measured. If it is small it is broadcast and ``rows`` stay where
     they are. Otherwise those that can find a partner are shuffled, with hot keys split.
     """
-    lookup = materialize(lookup)
-    n_rows, n_bytes = lookup.agg(F.count("*"), total_bytes(lookup)).first()
+    lookup, n_rows, n_bytes = materialize_measured(lookup, F.count("*"), total_bytes(lookup))
     if n_bytes <= broadcast_limit(rows):
         return rows.join(F.broadcast(lookup), list(on), how)
     if how == "inner":
@@ -63,8 +62,8 @@ def join_lookup(
 
 def drop_unmatched(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
     """Drop rows whose key is not wanted, where that takes no shuffle. Unwanted rows may remain."""
-    hashes = materialize(wanted.select(_key_hash(rows, on).alias("_key")))
-    return _thin(rows, hashes, hashes.count(), on)
+    hashes = wanted.select(_key_hash(rows, on).alias("_key"))
+    return _thin(rows, *materialize_measured(hashes, F.count("*")), on)
 
 
 def _thin(rows: DataFrame, hashes: DataFrame, n_hashes: int, on: Sequence[str]) -> DataFrame:
@@ -113,10 +112,7 @@ def split_hot_keys(rows: DataFrame, on: Sequence[str], name: str) -> DataFrame:
 
 
 def join_skewed(
-    left: DataFrame,
-    right: DataFrame,
-    on: Sequence[str],
-    how: str = "inner",
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """A shuffle join, inner or left, in which a hot key's rows are sliced over many tasks.
 
@@ -143,8 +139,19 @@ def first_by(
     """For each key, the whole row that sorts first by ``order``, and any further aggregates.
 
     This is an aggregate rather than a window, so each task reduces its rows before the shuffle.
+    With a single order, which must not be null, and numbers in the other columns, it needs no sort.
     """
     others = [name for name in rows.columns if name not in keys]
+    if len(order) == 1:
+        return rows.groupBy(*keys).agg(*[F.min_by(it, order[0]).alias(it) for it in others], *also)
     first = F.min_by(F.struct(*others), F.struct(*order)).alias("_first")
     chosen = rows.groupBy(*keys).agg(first, *also)
     return chosen.select(*keys, "_first.*", *chosen.columns[len(keys) + 1 :])
+
+
+def with_rank(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+    """Add ``rank``, one number that rises with an order of several columns. It has gaps.
+
+    Unlike a window, this sorts on all executors. The checkpoint pins the numbers down.
+    """
+    return materialize(rows.orderBy(*order).withColumn("rank", F.monotonically_increasing_id()))

@@ -12,12 +12,11 @@ from tilewright.functions.columns import all_of
 from tilewright.functions.grid import cell_count
 from tilewright.functions.layers import make_layer
 from tilewright.functions.quality import MASKED_CLASSES, is_clear
-from tilewright.functions.shapes import extent_shape
-from tilewright.functions.topology import covered_cells, intersects
+from tilewright.functions.topology import covered_cells, intersects, meets_extent
 from tilewright.operators.cells import fill_gaps, pick_cells
 from tilewright.operators.joins import first_by, join_lookup
 from tilewright.operators.spatial import join_windows, overlap_join
-from tilewright.runtime import materialize
+from tilewright.runtime import materialize, materialize_measured
 from tilewright.schemas import QUALITY, TILE_KEY, WINDOW
 
 # The steps from imagery to training cells, each with the column that counts what it keeps.
@@ -25,7 +24,7 @@ FUNNEL_STEPS = {"join": "n_joined", "burn": "n_labelled", "mask": "n_clear", "no
 
 
 def _meeting(tiles: DataFrame, features: DataFrame) -> DataFrame:
-    return join_windows(tiles, features, intersects("shape", extent_shape("extent")))
+    return join_windows(tiles, features, meets_extent("shape"))
 
 
 def _nearby(tiles: DataFrame, features: DataFrame) -> DataFrame:
@@ -33,10 +32,10 @@ def _nearby(tiles: DataFrame, features: DataFrame) -> DataFrame:
     return join_windows(tiles, features, F.lit(True))
 
 
-def _burn(pairs: DataFrame, priority: Sequence[str], keep: Sequence[str]) -> DataFrame:
+def _burn(pairs: DataFrame, priority: str, keep: Sequence[str]) -> DataFrame:
     position = F.explode(covered_cells("shape")).alias("position")
-    covered = pairs.select(*WINDOW, *dict.fromkeys([*priority, *keep, "id"]), position)
-    winners = first_by(covered, ["position", *WINDOW], priority)
+    covered = pairs.select(*WINDOW, *dict.fromkeys([priority, *keep, "id"]), position)
+    winners = first_by(covered, ["position", *WINDOW], [priority])
     entry = F.struct("position", *keep, F.col("id").alias("label"))
     return winners.groupBy(*WINDOW).agg(F.sort_array(F.collect_list(entry)).alias("burned"))
 
@@ -47,16 +46,13 @@ def join_features(tiles: DataFrame, features: DataFrame) -> DataFrame:
 
 
 def burn_features(
-    tiles: DataFrame,
-    features: DataFrame,
-    priority: Sequence[str] = ("feature_id",),
-    keep: Sequence[str] = (),
+    tiles: DataFrame, features: DataFrame, priority: str = "feature_id", keep: Sequence[str] = ()
 ) -> DataFrame:
     """Rasterize features on the grids of a tile table, once for all dates that share a window.
 
     For each window, ``burned`` lists the cells whose centre a feature covers: their ``position``,
-    the feature's columns ``keep``, and its ``id`` as ``label``. Where features overlap, the first
-    by ``priority`` wins.
+    the feature's columns ``keep``, and its ``id`` as ``label``. Where features overlap, the one with
+    the lowest ``priority`` wins.
     """
     return _burn(_nearby(tiles, features), priority, keep)
 
@@ -103,7 +99,7 @@ def training_funnel(
     clear = is_clear(QUALITY, masked)
     complete = clear & all_of(F.col(band).isNotNull() for band in bands)
     cell_counts = (
-        labelled_cells(tiles, _burn(pairs, ["id"], []), [QUALITY, *bands])
+        labelled_cells(tiles, _burn(pairs, "id", []), [QUALITY, *bands])
         .groupBy("scene_id")
         .agg(
             F.count("*").alias("n_labelled"),
@@ -122,8 +118,9 @@ def conflicting_features(features: DataFrame) -> DataFrame:
     Two different ids have a lowest bit in which they differ. Joining on that bit and on the bits
     below it finds each such pair once and never pairs shapes of one class, however many pile up.
     """
-    features = materialize(features.where(F.col("id").isNotNull()))
-    (varying,) = features.agg(F.bit_or("id").bitwiseXOR(F.bit_and("id"))).first()
+    features, varying = materialize_measured(
+        features.where(F.col("id").isNotNull()), F.bit_or("id").bitwiseXOR(F.bit_and("id"))
+    )
     bits = F.lit([bit for bit in range(64) if (varying or 0) >> bit & 1]).cast("array<int>")
     by_bit = features.withColumn("bit", F.explode(bits))
     lower_bits = F.expr("id & ~shiftleft(-1L, bit)").alias("lower_bits")

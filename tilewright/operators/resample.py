@@ -8,35 +8,35 @@ A table of *grids* has a row per scene: ``scene_id``, the extent of its raster a
 the ``target`` grid as ``struct<crs, extent, dims>``.
 """
 
-from collections.abc import Callable, Collection, Iterator, Sequence
+import math
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from itertools import groupby
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tilewright.functions.columns import blocks_spanned, floor_div
-from tilewright.functions.crs import is_utm, utm_projection
-from tilewright.functions.grid import cell_count, make_dims, union_extent, window_extent
-from tilewright.functions.layers import make_layer
+from tilewright.functions.grid import make_dims, union_extent, window_extent
 from tilewright.functions.projections import UnsupportedCrs, conversion_steps, parse_crs
-from tilewright.functions.shapes import extent_shape, reproject
 from tilewright.kernels import Layer, map_batches, map_groups, map_rows
-from tilewright.operators.cells import fill_gaps
 from tilewright.operators.joins import join_lookup
-from tilewright.runtime import materialize
-from tilewright.schemas import DIMS, EXTENT, TILE_KEY, TILE_SIZE, WINDOW, WINDOW_COLUMNS, layer_columns
+from tilewright.runtime import core_count, materialize
+from tilewright.schemas import (
+    DIMS,
+    EXTENT,
+    TILE_KEY,
+    TILE_SIZE,
+    WINDOW,
+    WINDOW_COLUMNS,
+    layer_columns,
+)
 
 # A target cell whose data neighbours weigh less than this is NoData.
 MIN_WEIGHT = 1e-6
 _TARGET = f"struct<crs: string, extent: {EXTENT}, dims: {DIMS}>"
 
 
-def projected_outline(crs: str) -> Column:
-    """The shape of a tile's four corners in another system; null unless the tile's code is UTM."""
-    return F.when(is_utm("crs"), reproject(extent_shape("extent"), utm_projection("crs"), crs))
-
-
 def scene_rasters(tiles: DataFrame) -> DataFrame:
     """For each scene, the ``crs``, ``extent`` and ``dims`` of the rectangle around its tiles."""
 
@@ -98,22 +98,12 @@ def warp(
     under the centre instead, so that no class is invented.
     """
     grids = materialize(grids.select("scene_id", "bounds", "target"))
+    shares = _scatter(join_lookup(tiles, grids, ["scene_id"]), ["scene_id"], layers, nearest)
 
-    def gather(_, group):
-        frame = next(group)
-        cols, rows = frame["dims"]
-        totals = np.zeros((2, len(layers), rows * cols))
-        for positions, sums in map(_unpack, group):
-            totals[:, :, positions] += sums
-        means = _means(totals).reshape(-1, rows, cols)
-        yield frame | dict(zip(layers, map(Layer, means)))
+    def fill(n_cells, parts):
+        return _add_up(parts, len(layers), n_cells)
 
-    shares = _scatter(join_lookup(tiles, grids, ["scene_id"]), ["scene_id"], layers, nearest)
-    adds = f"tile_size int, {WINDOW_COLUMNS}, {layer_columns(layers, 'double')}"
-    # A block's frame has no sums, so it sorts before them.
-    both = _frames(grids, "scene_id").unionByName(shares, allowMissingColumns=True)
-    both = both.withColumn("has_sums", F.col("sums").isNotNull())
-    return map_groups(both, gather, TILE_KEY, adds, order_by=["has_sums"])
+    return _fill_frames(_frames(grids, "scene_id"), shares, TILE_KEY, layers, fill)
 
 
 def warp_mosaic(
@@ -121,37 +111,55 @@ def warp_mosaic(
 ) -> DataFrame:
     """Like :func:`warp` for scenes that share a target, named by ``mosaic`` in ``grids``.
 
-    Where several scenes offer a value, that of the lowest ``scene_id`` wins.
+    Where several scenes offer a value, that of the lowest ``scene_id`` wins. A block may lie under
+    any number of scenes, so they are first merged in several shards, and then the shards.
     """
     grids = materialize(grids.select("scene_id", "mosaic", "bounds", "target"))
-    block = ["mosaic", "tile_col", "tile_row"]
-
-    def gather(_, group):
-        positions, sums = (np.concatenate(parts, axis=-1) for parts in zip(*map(_unpack, group)))
-        offered, slot = np.unique(positions, return_inverse=True)
-        totals = np.array([[np.bincount(slot, plane) for plane in planes] for planes in sums])
-        yield {"position": offered, **dict(zip(layers, _means(totals)))}
+    block, shape = ["mosaic", "tile_col", "tile_row"], (len(layers), TILE_SIZE**2)
+
+    def merge_scenes(_, group):
+        values, owners = np.full(shape, np.nan), np.zeros(shape, np.int64)
+        for scene_id, shares in groupby(group, lambda share: share["scene_id"]):
+            offered = _add_up(shares, *shape)
+            taken = np.isnan(values) & ~np.isnan(offered)
+            values[taken], owners[taken] = offered[taken], scene_id
+        yield {"values": values.tobytes(), "owners": owners.tobytes()}
+
+    def merge_shards(n_cells, shards):
+        values, owners = np.full(shape, np.nan), np.zeros(shape, np.int64)
+        for shard in shards:
+            offered = np.frombuffer(shard["values"]).reshape(shape)
+            owner = np.frombuffer(shard["owners"], np.int64).reshape(shape)
+            taken = ~np.isnan(offered) & (np.isnan(values) | (owner < owners))
+            values[taken], owners[taken] = offered[taken], owner[taken]
+        return values[:, :n_cells]
 
     routed = join_lookup(tiles, grids, ["scene_id"])
     shares = _scatter(routed, ["scene_id", "mosaic"], layers, nearest)
-    adds = ", ".join(["position array<int>", *[f"`{name}` array<double>" for name in layers]])
-    offers = map_groups(shares, gather, ["scene_id", *block], adds).select(
-        "scene_id", *block, F.inline(F.arrays_zip("position", *layers))
-    )
-    winners = [
-        F.min_by(name, F.when(F.col(name).isNotNull(), F.col("scene_id"))).alias(name)
-        for name in layers
-    ]
-    filled = (
-        offers.groupBy(*block, "position")
-        .agg(*winners)
-        .groupBy(*block)
-        .agg(F.sort_array(F.collect_list(F.struct("position", *layers))).alias("cells"))
+    n_shards = math.isqrt(core_count(tiles.sparkSession))
+    sharded = shares.withColumn("shard", F.pmod(F.xxhash64("scene_id"), F.lit(n_shards)))
+    merged = map_groups(
+        sharded, merge_scenes, [*block, "shard"], "values binary, owners binary", ["scene_id"]
     )
     frames = _frames(grids.select("mosaic", "target").distinct(), "mosaic")
-    dense = fill_gaps(F.coalesce("cells", F.array()), cell_count())
-    made = [make_layer("dims", F.col("cells")[name], "float64").alias(name) for name in layers]
-    return frames.join(filled, block, "left").withColumn("cells", dense).select(*frames.columns, *made)
+    return _fill_frames(frames, merged, block, layers, merge_shards)
+
+
+def _fill_frames(
+    frames: DataFrame, parts: DataFrame, keys: Sequence[str], layers: Sequence[str], fill: Callable
+) -> DataFrame:
+    """Tiles from frames. ``fill(n_cells, parts)`` gives a frame's cells as (layer, cell)."""
+
+    def gather(_, group):
+        frame = next(group)
+        cols, rows = frame["dims"]
+        cells = fill(cols * rows, group).reshape(-1, rows, cols)
+        yield frame | dict(zip(layers, map(Layer, cells)))
+
+    both = frames.unionByName(parts, allowMissingColumns=True)
+    both = both.withColumn("is_part", F.col("dims").isNull())
+    adds = f"tile_size int, {WINDOW_COLUMNS}, {layer_columns(layers, 'double')}"
+    return map_groups(both, gather, keys, adds, order_by=["is_part"])
 
 
 def _frames(grids: DataFrame, key: str) -> DataFrame:
@@ -285,11 +293,11 @@ def _sample(
     return near, sums
 
 
-def _unpack(share: dict) -> tuple[np.ndarray, np.ndarray]:
-    positions = np.frombuffer(share["positions"], np.uint16)
-    return positions, np.frombuffer(share["sums"]).reshape(2, -1, len(positions))
-
-
-def _means(totals: np.ndarray) -> np.ndarray:
+def _add_up(shares: Iterable[dict], n_layers: int, n_cells: int) -> np.ndarray:
+    """The weighted means of a block's cells from the shares of one scene's tiles."""
+    totals = np.zeros((2, n_layers, n_cells))
+    for share in shares:
+        positions = np.frombuffer(share["positions"], np.uint16)
+        totals[:, :, positions] += np.frombuffer(share["sums"]).reshape(2, n_layers, -1)
     sums, weights = totals
     return np.divide(sums, weights, out=np.full_like(sums, np.nan), where=weights >= MIN_WEIGHT)

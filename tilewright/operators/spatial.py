@@ -6,12 +6,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tilewright.functions.columns import reusable
 from tilewright.functions.crs import is_utm, nearby_zones, utm_projection, within_zone, zone_offset
 from tilewright.functions.grid import extents_meet, make_extent, union_extent
-from tilewright.functions.projections import LONLAT
-from tilewright.functions.shapes import parse_geometry, reproject, vertices
+from tilewright.functions.shapes import parse_geometry, to_utm, vertices
 from tilewright.operators.joins import broadcast_limit, join_skewed, total_bytes
-from tilewright.runtime import concurrently, materialize
+from tilewright.runtime import concurrently, core_count, materialize_measured
 from tilewright.schemas import WINDOW
 
 # Cells of level n are 4**n wide. Points have no size and belong to the finest level.
@@ -52,9 +52,13 @@ def overlap_join(
     or a continent, and there is no cell size to tune. A side that measures small is broadcast;
     otherwise crowded cells are sliced over several tasks.
     """
-    first, second = concurrently(
+    sides = concurrently(
         left.sparkSession, lambda: _measure(left, boxes[0]), lambda: _measure(right, boxes[1])
     )
+    return _join_sides(*sides, exact, on)
+
+
+def _join_sides(first: _Side, second: _Side, exact: Column, on: Sequence[str]) -> DataFrame:
     level = F.col("_level")
     # A grid is a level and the boxes of each side that take part in it. Ties go to the left.
     grids = [
@@ -66,7 +70,7 @@ def overlap_join(
     rights = _in_cells(second, [takes_part for _, _, takes_part in grids], size)
 
     keys = [*on, *_CELL]
-    if min(first.n_bytes, second.n_bytes) * 4 * len(grids) > broadcast_limit(left):
+    if min(first.n_bytes, second.n_bytes) * 4 * len(grids) > broadcast_limit(lefts):
         pairs = join_skewed(lefts, rights, keys)
     elif first.n_bytes < second.n_bytes:
         pairs = F.broadcast(lefts).join(rights, keys)
@@ -87,9 +91,12 @@ def _measure(rows: DataFrame, box_name: str) -> _Side:
     box = F.col(box_name)
     size = F.greatest(box.xmax - box.xmin, box.ymax - box.ymin)
     level = F.greatest(F.ceil(F.log(_LEVEL_BASE, size)), F.lit(_FINEST_LEVEL))
-    rows = materialize(rows.withColumn("_level", level))
-    levels, n_bytes = rows.agg(F.collect_set("_level"), total_bytes(rows)).first()
-    return _Side(rows, box, sorted(levels), n_bytes)
+    # The levels that occur, as one bit each.
+    present = F.bit_or(F.expr(f"shiftleft(1L, _level - ({_FINEST_LEVEL}))"))
+    levelled = rows.withColumn("_level", level.cast("int"))
+    rows, bits, n_bytes = materialize_measured(levelled, present, total_bytes(rows))
+    levels = [_FINEST_LEVEL + bit for bit in range(64) if (bits or 0) >> bit & 1]
+    return _Side(rows, box, levels, n_bytes)
 
 
 def _in_cells(side: _Side, takes_part: list[Column], size: Column) -> DataFrame:
@@ -113,28 +120,31 @@ def join_windows(tiles: DataFrame, shapes: DataFrame, exact: Column) -> DataFram
     ``shape`` projected to that ``crs``. Only the tiles' positions are read, and ground that many
     dates show is matched once.
     """
-    windows = materialize(tiles.select(*WINDOW).distinct().where(is_utm("crs")))
-    projected = _project_to_zones(shapes, windows)
-    return overlap_join(windows, projected, ("extent", "shape.bbox"), exact, on=["crs"])
+    windows = tiles.select(*WINDOW).distinct().where(is_utm("crs"))
+    # Windows take few bytes and make much work, so Spark alone would give them too few tasks.
+    windows = _measure(windows.repartition(core_count(tiles.sparkSession), *WINDOW), "extent")
+    # There are 120 UTM codes, which bounds this table.
+    zones = F.broadcast(windows.rows.groupBy("crs").agg(union_extent("extent").alias("imaged")))
+    projected = (
+        shapes.withColumn("crs", F.explode(nearby_zones("shape.bbox.xmin")))
+        .join(zones, "crs")
+        .where(_may_reach("shape", "imaged"))
+        .withColumn("shape", to_utm("shape"))
+        .drop("imaged")
+    )
+    return _join_sides(windows, _measure(projected, "shape.bbox"), exact, on=["crs"])
 
 
-def _project_to_zones(shapes: DataFrame, windows: DataFrame) -> DataFrame:
-    """A copy of each shape in every zone that reaches it and has imagery about there."""
-    # There are 120 UTM codes, which bounds this table.
-    zones = windows.groupBy("crs").agg(union_extent("extent").alias("_imaged"))
-    candidates = shapes.withColumn("crs", F.explode(nearby_zones(F.col("shape.bbox.xmin"))))
-    zone, points = utm_projection("crs"), vertices("shape")
+@reusable
+def _may_reach(shape: str, extent: str) -> Column:
+    """Whether a shape lies in the row's zone and, by a cheap estimate, near an extent of it."""
+    zone, points, box = utm_projection("crs"), vertices(shape), F.col(shape).bbox
     offsets = F.transform(points, lambda it: zone_offset(it.x, "crs") * F.cos(F.radians(it.y)))
     estimate = make_extent(
         F.array_min(offsets) * _METRES_PER_DEGREE + (zone.x_0 - _ESTIMATE_ERROR),
-        F.col("shape.bbox.ymin") * _METRES_PER_DEGREE + (zone.y_0 - _ESTIMATE_ERROR),
+        box.ymin * _METRES_PER_DEGREE + (zone.y_0 - _ESTIMATE_ERROR),
         F.array_max(offsets) * _METRES_PER_DEGREE + (zone.x_0 + _ESTIMATE_ERROR),
-        F.col("shape.bbox.ymax") * _METRES_PER_DEGREE + (zone.y_0 + _ESTIMATE_ERROR),
+        box.ymax * _METRES_PER_DEGREE + (zone.y_0 + _ESTIMATE_ERROR),
     )
     reached = F.forall(points, lambda it: within_zone(it.x, "crs"))
-    return (
-        candidates.join(F.broadcast(zones), "crs")
-        .where(F.when(extents_meet(estimate, F.col("_imaged")), reached))
-        .withColumn("shape", reproject("shape", LONLAT, zone))
-        .drop("_imaged")
-    )
+    return F.when(extents_meet(estimate, F.col(extent)), reached)

@@ -7,16 +7,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from tilewright.functions.columns import per_row
 from tilewright.functions.layers import layer_max, layer_min
 from tilewright.operators.joins import join_lookup
-from tilewright.runtime import materialize
+from tilewright.runtime import cached, materialize
 
 _BUCKET_BITS = 16
 
 
 def _all_values(tiles: DataFrame, layers: Sequence[str], keys: Sequence[str]) -> DataFrame:
     """One row per cell: ``keys``, the layer's number as ``band``, and ``value`` or null."""
-    by_layer = tiles.select(*keys, F.posexplode(F.array(*layers)).alias("band", "layer"))
+    by_layer = tiles.select(*keys, F.posexplode(per_row(F.array(*layers))).alias("band", "layer"))
     cells = by_layer.select(*keys, "band", "layer.no_data", "layer.cells")
     cells = cells.select(*keys, "band", "no_data", F.explode("cells").alias("cell"))
     return cells.select(*keys, "band", F.nullif("cell", "no_data").alias("value"))
@@ -85,20 +86,16 @@ def quantiles(counts: DataFrame, keys: Sequence[str], shares: Mapping[str, float
         return F.min(F.when(enough, F.col("value")))
 
     in_bucket = [*keys, "bucket"]
-    counts = counts.withColumn("bucket", F.shiftright("value", _BUCKET_BITS))
-    buckets = (
-        counts.groupBy(*in_bucket)
-        .agg(F.sum("n").alias("n"))
-        .select(
+    bucketed = counts.withColumn("bucket", F.shiftright("value", _BUCKET_BITS))
+    with cached(bucketed.withColumn("within", running(in_bucket, "value"))) as ranked:
+        totals = ranked.groupBy(*in_bucket).agg(F.sum("n").alias("n"))
+        buckets = totals.select(
             *in_bucket,
             (running(keys, "bucket") - F.col("n")).alias("before"),
             F.sum("n").over(Window.partitionBy(*keys)).alias("n_data"),
         )
-    )
-    ranked = counts.withColumn("within", running(in_bucket, "value")).join(buckets, in_bucket)
-    return ranked.groupBy(*keys).agg(
-        F.max("n_data").alias("n_data"), *[quantile(p).alias(name) for name, p in shares.items()]
-    )
+        found = [quantile(share).alias(name) for name, share in shares.items()]
+        return materialize(ranked.join(buckets, in_bucket).groupBy(*keys, "n_data").agg(*found))
 
 
 def approximate_quantiles(

@@ -14,10 +14,10 @@ from tilewright.ml.clustering import (
     refine_centres,
     tile_blocks,
 )
+from tilewright.ml.presets import SIGNATURE_BANDS, SIGNATURE_CENTRES
 from tilewright.operators.cells import explode_tiles
-from tilewright.operators.joins import first_by
-from tilewright.plans.common import SIGNATURE_BANDS, SIGNATURE_CENTRES, TILE_VIEWS_SQL
-from tilewright.runtime import materialize, small_table
+from tilewright.plans.common import TILE_VIEWS_SQL
+from tilewright.runtime import cached, small_table
 from tilewright.schemas import BANDS
 from tilewright.sources.archive import Archive
 
@@ -80,13 +80,12 @@ def kmeans_choose_k(spark: SparkSession, folder: str) -> DataFrame:
 
 def pixel_kmeans(spark: SparkSession, folder: str) -> DataFrame:
     """Five spectral groups of cells, each named by the commonest label that falls in it."""
-    cells = materialize(Archive(spark, folder).pixels(BANDS).select(*BANDS, "label"))
-    fit = fit_cell_clusters(cells, BANDS, k=5)
-    clusters = small_table(spark, cluster_rows(fit), cluster_columns(BANDS))
-    clusters = clusters.withColumnRenamed("n_cells", "n_pixels")
-    if fit is None:
-        return clusters.withColumn("top_label", F.lit(None).cast("int"))
-    labelled = assign_cells(cells.where(F.col("label").isNotNull()), BANDS, fit.centres.tolist())
-    votes = labelled.groupBy("cluster", F.col("label").alias("top_label")).count()
-    winners = first_by(votes, ["cluster"], [-F.col("count"), "top_label"]).drop("count")
-    return clusters.join(winners, "cluster", "left")
+    names = {}
+    with cached(Archive(spark, folder).pixels(BANDS).select(*BANDS, "label")) as cells:
+        if fit := fit_cell_clusters(cells, BANDS, k=5):
+            labelled = assign_cells(cells.dropna(subset="label"), BANDS, fit.centres.tolist())
+            commonest = F.mode("label", deterministic=True)
+            names = dict(labelled.groupBy("cluster").agg(commonest).collect())
+    rows = [(*row, names.get(row[0])) for row in cluster_rows(fit)]
+    clusters = small_table(spark, rows, f"{cluster_columns(BANDS)}, top_label int")
+    return clusters.withColumnRenamed("n_cells", "n_pixels")

@@ -1,28 +1,9 @@
-"""Values and SQL that several queries share."""
+"""Expressions and SQL that several queries share."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tilewright.ml.trees import below
-from tilewright.schemas import BANDS, LAYERS, NEAR_INFRARED, RED
-
-WATER, FOREST, CROPLAND, DEVELOPED = LAND_COVER_CLASSES = (0, 1, 2, 3)
-COLORS = ("red", "green", "blue")
-
-# A hand-made classifier: water is dark in the near infrared, and land is told apart by its red.
-THRESHOLD_TREE = below(
-    NEAR_INFRARED, 1200, WATER, below(RED, 550, FOREST, below(RED, 1000, CROPLAND, DEVELOPED))
-)
-
-# Typical values of water, forest, cropland, developed land and cloud in three bands.
-SIGNATURE_BANDS = ("b04", "b08", "b11")
-SIGNATURE_CENTRES = (
-    (400, 400, 300),
-    (450, 3000, 1600),
-    (750, 3200, 2200),
-    (1400, 2400, 2600),
-    (4500, 5000, 3800),
-)
+from tilewright.schemas import BANDS, LAYERS
 
 
 def count_present(array: str) -> Column:

@@ -1,29 +1,22 @@
 """Queries that write GeoTIFF files and describe what is read back from them."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tilewright.functions.columns import any_of, floor_div
+from tilewright.functions.columns import floor_div
 from tilewright.functions.crs import WEB_MERCATOR_CODE, is_utm
 from tilewright.functions.grid import make_dims, scene_position, union_extent, width_and_height
-from tilewright.functions.layers import has_data, layer_sum
+from tilewright.functions.layers import layer_sum
+from tilewright.functions.shapes import projected_outline
+from tilewright.jobs.export import export_projected, export_scenes, export_tiles
 from tilewright.operators.cells import explode_tiles
-from tilewright.operators.resample import (
-    projected_outline,
-    scene_rasters,
-    shrunken_grids,
-    warp,
-    warp_mosaic,
-)
+from tilewright.operators.resample import scene_rasters, shrunken_grids, warp, warp_mosaic
 from tilewright.operators.statistics import summarize
-from tilewright.plans.common import COLORS, IS_UTM_SQL, TILE_VIEWS_SQL
-from tilewright.runtime import concurrently, scratch_folder
-from tilewright.schemas import BLUE, GREEN, LAYERS, RED, RGB, WINDOW
-from tilewright.sinks.chips import chip_path, read_chips, write_chips
-from tilewright.sinks.geotiff import read_back, write_projected, write_rasters, written_rasters
-from tilewright.sinks.tables import write_table
+from tilewright.plans.common import IS_UTM_SQL, TILE_VIEWS_SQL
+from tilewright.runtime import scratch_folder
+from tilewright.schemas import BLUE, COLORS, GREEN, LAYERS, RED, RGB
+from tilewright.sinks.chips import read_chips
+from tilewright.sinks.geotiff import read_back, write_rasters, written_rasters
 from tilewright.sources.archive import Archive
 
 WORLD_MERCATOR = "+proj=merc +lon_0=0 +datum=WGS84 +units=m +no_defs"
@@ -39,21 +32,9 @@ raster AS (
     FROM cell WHERE {IS_UTM_SQL} GROUP BY scene_id, crs)"""
 
 
-def _write_utm_scenes(archive: Archive, layers: Sequence[str]) -> DataFrame:
-    """Write the UTM scenes at full resolution, report the others, and return the manifest."""
-    spark, output = archive.spark, scratch_folder(archive.spark, "scenes")
-    others = archive.tiles([]).where(~is_utm("crs")).select("scene_id", "crs").distinct()
-    manifest, _ = concurrently(
-        spark,
-        lambda: write_rasters(archive.tiles(layers).where(is_utm("crs")), output, layers),
-        lambda: write_table(others, f"{output}/_skipped_scenes"),
-    )
-    return manifest
-
-
 def geotiff_write(spark: SparkSession, folder: str) -> DataFrame:
     """Each scene's red band as a full-resolution GeoTIFF, with checksums of its cells."""
-    manifest = _write_utm_scenes(Archive(spark, folder), [RED])
+    manifest = export_scenes(spark, folder, scratch_folder(spark, "scenes"), [RED])
     cells = explode_tiles(read_back(manifest, [RED], "int")).withColumns(scene_position())
     red = F.coalesce(RED, F.lit(0)).cast("bigint")
     sums = cells.groupBy("scene_id").agg(
@@ -84,7 +65,7 @@ FROM raster JOIN cell USING (scene_id) GROUP BY ALL
 
 def geotiff_write_multiband(spark: SparkSession, folder: str) -> DataFrame:
     """All layers of each scene as one GeoTIFF with named bands, with a summary of each band."""
-    manifest = _write_utm_scenes(Archive(spark, folder), LAYERS)
+    manifest = export_scenes(spark, folder, scratch_folder(spark, "scenes"), LAYERS)
     summary = summarize(read_back(manifest, LAYERS, "int"), LAYERS, ["scene_id"])
     bands = written_rasters(manifest).select(
         "scene_id", "dims", F.posexplode("band_names").alias("index", "band")
@@ -152,8 +133,8 @@ FROM total
 
 def geotiff_write_any_crs(spark: SparkSession, folder: str) -> DataFrame:
     """The red band of every scene, whatever its own system, as a GeoTIFF in World Mercator."""
-    tiles, output = Archive(spark, folder).tiles([RED]), scratch_folder(spark, "projected")
-    manifest = write_projected(tiles, output, WORLD_MERCATOR, cell_type="float32")
+    output = scratch_folder(spark, "projected")
+    manifest = export_projected(spark, folder, output, [RED], WORLD_MERCATOR)
     summary = summarize(read_back(manifest, [RED]), [RED], ["scene_id"]).drop("band")
     rasters = written_rasters(manifest).select("scene_id", "crs", "extent.*", *width_and_height())
     return rasters.join(summary, "scene_id")
@@ -185,11 +166,8 @@ def overview_raster(spark: SparkSession, folder: str) -> DataFrame:
 
 def tile_files_export(spark: SparkSession, folder: str) -> DataFrame:
     """Every UTM tile with colour data as a GeoTIFF of its own, with checksums of its bands."""
-    tiles = Archive(spark, folder).tiles(RGB).where(is_utm("crs") & any_of(map(has_data, RGB)))
-    path = chip_path("scene_id", F.concat_ws("_", "tile_row", "tile_col")).alias("path")
-    chips = tiles.select(path, "scene_id", "datetime", *WINDOW, *RGB)
     output = scratch_folder(spark, "tile-files")
-    index = write_chips(chips, output, tags=["scene_id", "datetime"], rgb=True)
+    index = export_tiles(spark, folder, output)
     return read_chips(index.select("path"), output, COLORS, "int").select(
         "path",
         F.col("tags")["scene_id"].cast("bigint").alias("scene_id"),

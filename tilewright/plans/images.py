@@ -9,9 +9,9 @@ from tilewright.jobs.overviews import render_composites, scene_overviews
 from tilewright.operators import ground
 from tilewright.operators.joins import join_lookup
 from tilewright.operators.render import class_image, read_palette, true_color_image
-from tilewright.plans.common import COLORS, TILE_VIEWS_SQL
+from tilewright.plans.common import TILE_VIEWS_SQL
 from tilewright.runtime import scratch_folder
-from tilewright.schemas import QUALITY, RGB, TILE_KEY
+from tilewright.schemas import COLORS, QUALITY, RGB, TILE_KEY
 from tilewright.sources.archive import Archive
 
 

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from tilewright.functions.grid import cell_size, width_and_height
 from tilewright.jobs.supervised import classify_land_cover, score_imagery, train_model
 from tilewright.jobs.unsupervised import cluster_land_cover
+from tilewright.ml.presets import THRESHOLD_TREE
 from tilewright.ml.trees import tree_bands, tree_class, tree_layer
 from tilewright.operators.ground import class_transitions, clear_observations
 from tilewright.operators.patches import find_patches
-from tilewright.plans.common import THRESHOLD_TREE, TILE_VIEWS_SQL, count_present
+from tilewright.plans.common import TILE_VIEWS_SQL, count_present
 from tilewright.runtime import scratch_folder
 from tilewright.schemas import QUALITY, TILE_KEY
 from tilewright.sources.archive import Archive

@@ -11,8 +11,9 @@ from tilewright.ml.classifier import (
     logistic_regression,
     random_forest,
 )
+from tilewright.ml.presets import LAND_COVER_CLASSES, THRESHOLD_TREE
 from tilewright.ml.trees import describe_tree, tree_bands, tree_class
-from tilewright.plans.common import LAND_COVER_CLASSES, PIXEL_VIEWS_SQL, THRESHOLD_TREE
+from tilewright.plans.common import PIXEL_VIEWS_SQL
 from tilewright.runtime import materialize, scratch_folder
 from tilewright.schemas import BANDS, CELL_KEY, LAYERS
 from tilewright.sinks.tables import write_table

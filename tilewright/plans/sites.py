@@ -8,9 +8,8 @@ from tilewright.functions.shapes import centroid, parse_geometry
 from tilewright.jobs.chips import build_chip_dataset
 from tilewright.operators.chips import cut_chips, sample_sites
 from tilewright.operators.spatial import valid_shapes
-from tilewright.plans.common import COLORS
 from tilewright.runtime import scratch_folder
-from tilewright.schemas import BLUE, GREEN, NEAR_INFRARED, QUALITY, RED, RGB
+from tilewright.schemas import BLUE, COLORS, GREEN, NEAR_INFRARED, QUALITY, RED, RGB
 from tilewright.sinks.chips import read_chips
 from tilewright.sources.archive import Archive
 

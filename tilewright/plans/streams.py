@@ -3,31 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tilewright.operators.catalog import CROPLAND_AND_URBAN, LANDSAT_8, SceneSearch
-from tilewright.operators.spatial import valid_shapes
 from tilewright.plans.catalog import CATALOG_BUILD_SQL
-from tilewright.plans.common import THRESHOLD_TREE, TILE_VIEWS_SQL
+from tilewright.plans.common import TILE_VIEWS_SQL
 from tilewright.plans.tiles import TILE_ASSEMBLE_SQL
 from tilewright.runtime import scratch_folder
-from tilewright.schemas import RED, TILE_KEY
-from tilewright.sources.archive import Archive
-from tilewright.streaming.cells import TileAssembly
-from tilewright.streaming.files import RasterIngest, ReadyScenes
-from tilewright.streaming.scenes import BestScenes
-from tilewright.streaming.tiles import DailyClearCells, LatestLandCover
+from tilewright.schemas import TILE_KEY
+from tilewright.streaming import runners
 
 
 def stream_raster_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """For each arriving file, whether it was decoded into the tile table, and what it added."""
-    job = RasterIngest(spark, scratch_folder(spark, "raster-ingest"))
-    return job.catch_up(Archive(spark, folder).stream("raster_files"))
+    return runners.follow_files(spark, folder, scratch_folder(spark, "raster-ingest"))
 
 
 def stream_scene_ready(spark: SparkSession, folder: str) -> DataFrame:
     """Each scene whose band files have all arrived, so that its processing can start."""
-    archive = Archive(spark, folder)
-    job = ReadyScenes(spark, scratch_folder(spark, "ready-scenes"), archive.scenes())
-    return job.catch_up(archive.stream("raster_files"))
+    return runners.follow_ready_scenes(spark, folder, scratch_folder(spark, "ready-scenes"))
 
 
 READY_SCENES_SQL = f"""
@@ -40,17 +31,12 @@ GROUP BY scene_id HAVING count(path) = count(*)
 
 def stream_best_scene(spark: SparkSession, folder: str) -> DataFrame:
     """Each cropland or urban site's least cloudy Landsat scene, as scenes are published."""
-    archive = Archive(spark, folder)
-    sites = valid_shapes(archive.sites(CROPLAND_AND_URBAN))
-    search = SceneSearch(LANDSAT_8, max_cloud_cover=10)
-    job = BestScenes(spark, scratch_folder(spark, "best-scenes"), sites, search)
-    return job.catch_up(archive.stream("scenes"))
+    return runners.follow_best_scenes(spark, folder, scratch_folder(spark, "best-scenes"))
 
 
 def stream_landcover_latest(spark: SparkSession, folder: str) -> DataFrame:
     """Each ground cell's newest cloud-free class, as tiles arrive."""
-    job = LatestLandCover(spark, scratch_folder(spark, "latest-land-cover"), THRESHOLD_TREE)
-    latest = job.catch_up(Archive(spark, folder).stream("tiles"))
+    latest = runners.follow_land_cover(spark, folder, scratch_folder(spark, "land-cover"))
     return latest.select("crs", "x", "y", "prediction", "scene_id", "datetime")
 
 
@@ -62,8 +48,7 @@ QUALIFY row_number() OVER (PARTITION BY crs, x, y ORDER BY datetime DESC, scene_
 
 def stream_daily_clear_cells(spark: SparkSession, folder: str) -> DataFrame:
     """How much cloud-free imagery has come in, per acquisition day and coordinate system."""
-    job = DailyClearCells(spark, scratch_folder(spark, "daily-clear-cells"))
-    return job.catch_up(Archive(spark, folder).stream("tiles"))
+    return runners.follow_clear_cells(spark, folder, scratch_folder(spark, "clear-cells"))
 
 
 DAILY_CLEAR_CELLS_SQL = f"""{TILE_VIEWS_SQL}
@@ -75,8 +60,7 @@ FROM cell WHERE datetime IS NOT NULL GROUP BY ALL
 
 def stream_tile_assemble(spark: SparkSession, folder: str) -> DataFrame:
     """Red tiles rebuilt from a stream of single cells, whether complete or still waiting."""
-    job = TileAssembly(spark, scratch_folder(spark, "tile-assembly"), RED)
-    return job.catch_up(Archive(spark, folder).stream("pixels")).select(
+    return runners.follow_cells(spark, folder, scratch_folder(spark, "tile-assembly")).select(
         *TILE_KEY, "width", "height", "n_received", "complete", F.col("cells").alias("red")
     )
 

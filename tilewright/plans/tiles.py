@@ -13,24 +13,32 @@ from tilewright.functions.grid import (
     union_extent,
     width_and_height,
 )
-from tilewright.functions.shapes import extent_shape
-from tilewright.functions.topology import intersects
+from tilewright.functions.shapes import projected_outline
+from tilewright.functions.topology import meets_extent
 from tilewright.operators.catalog import EARLY_JUNE_LANDSAT
 from tilewright.operators.cells import assemble_tiles, explode_tiles
 from tilewright.operators.joins import join_lookup
 from tilewright.operators.pyramid import build_pyramid
 from tilewright.operators.regions import retile
-from tilewright.operators.resample import projected_outline
 from tilewright.operators.statistics import quantiles, value_counts
 from tilewright.plans.common import (
-    COLORS,
     CRS_CODE_SQL,
     IS_UTM_SQL,
     PIXEL_VIEWS_SQL,
     TILE_VIEWS_SQL,
     count_present,
 )
-from tilewright.schemas import CELL_KEY, LAYERS, NEAR_INFRARED, QUALITY, RED, RGB, TILE_KEY, WINDOW
+from tilewright.schemas import (
+    CELL_KEY,
+    COLORS,
+    LAYERS,
+    NEAR_INFRARED,
+    QUALITY,
+    RED,
+    RGB,
+    TILE_KEY,
+    WINDOW,
+)
 from tilewright.sources.archive import Archive
 
 # West, south, east and north of the area that exports are cut down to.
@@ -40,11 +48,9 @@ EXPORT_AREA = (-100.0, -30.0, 11.25, 60.0)
 def tile_describe(spark: SparkSession, folder: str) -> DataFrame:
     """A spatial index of the tile table. No cell is read."""
     present = F.array(*[F.when(F.col(name).cols.isNotNull(), name) for name in LAYERS])
+    archive, names = Archive(spark, folder), F.array_compact(present).alias("layers")
     tiles = (
-        Archive(spark, folder)
-        .table("tiles")
-        .select(*TILE_KEY, *WINDOW, F.array_compact(present).alias("layers"))
-        .dropDuplicates(list(TILE_KEY))
+        archive.distinct("tiles", archive.table("tiles").select(*TILE_KEY, *WINDOW, names), TILE_KEY)
         .withColumn("crs", crs_code("crs"))
         .withColumn("bounds", projected_outline(LONLAT_CODE).bbox)
     )
@@ -93,10 +99,12 @@ def extent_reprojected(spark: SparkSession, folder: str) -> DataFrame:
 
 def tile_space_time_filter(spark: SparkSession, folder: str) -> DataFrame:
     """The tiles of early June whose outline meets the export area."""
-    area = extent_shape(make_extent(*map(F.lit, EXPORT_AREA)))
     tiles = Archive(spark, folder).tiles([], where=EARLY_JUNE_LANDSAT.in_dates())
-    outlined = tiles.withColumn("outline", F.explode(F.array(projected_outline(LONLAT_CODE))))
-    kept = outlined.where(intersects("outline", area))
+    kept = (
+        tiles.withColumn("outline", F.explode(F.array(projected_outline(LONLAT_CODE))))
+        .withColumn("area", make_extent(*map(F.lit, EXPORT_AREA)))
+        .where(meets_extent("outline", "area"))
+    )
     return kept.select(*TILE_KEY, "datetime", "crs", "extent.*")
 
 

@@ -6,12 +6,13 @@ import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType, StructType
 
@@ -54,6 +55,28 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_measured(rows: DataFrame, *aggregates: Column) -> tuple:
+    """:func:`materialize`, followed by the values of aggregates that are taken on the way."""
+    observation = Observation()
+    named = [aggregate.alias(f"_{index}") for index, aggregate in enumerate(aggregates)]
+    stored = materialize(rows.observe(observation, *named))
+    return stored, *observation.get.values()
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows at hand for repeated passes. Those of a lost executor are computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
+def stored_bytes(scan: DataFrame) -> int:
+    """The size of the files behind a scan."""
+    return scan._jdf.queryExecution().analyzed().stats().sizeInBytes()
+
+
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
     """A few rows as a table. Sent by Arrow, they need no Python worker to be read."""
     schema = DataType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -71,7 +71,7 @@ class StoredTable:
         bucket_by: Sequence[ColumnOrName],
         batch_id: int | None = None,
     ) -> None:
-        """Upsert: ``combine`` reduces the stored and the new rows to one row per key.
+        """Upsert ``rows``, one per key. ``combine`` reduces them and the stored ones to one again.
 
         Rows are kept in buckets by ``bucket_by``, which must follow from the key, and only buckets
         that receive a row are rewritten. Pass a stream's ``batch_id`` if merging twice would differ
@@ -82,7 +82,7 @@ class StoredTable:
             return
         n_buckets = version["n_buckets"] or setting(self.spark, "buckets", core_count(self.spark))
         bucket = F.pmod(F.xxhash64(*bucket_by), F.lit(n_buckets))
-        rows, folders = combine(rows), dict(version["folders"])
+        folders = dict(version["folders"])
         if folders:
             rows = materialize(rows)
             touched = [f"bucket={number}" for (number,) in rows.select(bucket).distinct().collect()]

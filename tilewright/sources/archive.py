@@ -6,16 +6,28 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilewright.formats.files import file_exists
+from tilewright.functions.columns import per_row
 from tilewright.functions.crs import crs_code
 from tilewright.functions.quality import is_clear
 from tilewright.operators.catalog import SceneSearch
 from tilewright.operators.cells import drop_no_data
 from tilewright.operators.joins import broadcast_limit, total_bytes
 from tilewright.operators.spatial import valid_shapes
-from tilewright.runtime import core_count, full_address, materialize
+from tilewright.runtime import (
+    core_count,
+    full_address,
+    materialize_measured,
+    setting,
+    stored_bytes,
+)
 from tilewright.schemas import CELL_KEY, LAYERS, QUALITY, TABLES, TILE_KEY
 from tilewright.sources.imagery import Imagery, RemoteImagery, StoredImagery
 
+# Spark reads no less than this in one task.
+_SPLIT_BYTES = 4 << 20
+# From this size on, an extra pass over a tile table's keys costs less than shuffling its cells.
+_BULKY_BYTES = 128 << 20
+
 
 class Archive:
     """Reads an archive's tables with declared schemas. Rows that were delivered twice come once.
@@ -30,6 +42,18 @@ class Archive:
         """A table as it is stored."""
         return self.spark.read.schema(TABLES[name]).parquet(f"{self.folder}/{name}.parquet")
 
+    def spread(self, name: str, *key: str) -> DataFrame:
+        """A stored table, dealt out by key to all cores if its files are too small to busy them."""
+        scan, cores = self.table(name), core_count(self.spark)
+        return scan if stored_bytes(scan) > cores * _SPLIT_BYTES else scan.repartition(cores, *key)
+
+    def distinct(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """One row per key from ``rows``, which were taken from the table ``name``."""
+        if not self._is_bulky(name):
+            # Spark would merge so small a shuffle into one task, however costly the next step.
+            rows = rows.repartition(core_count(self.spark), *key)
+        return rows.dropDuplicates(list(key))
+
     def stream(self, name: str, files_per_batch: int = 1000) -> DataFrame:
         """A table as a stream of the files that arrive in it."""
         reader = self.spark.readStream.schema(TABLES[name])
@@ -39,7 +63,7 @@ class Archive:
 
     def scenes(self, search: SceneSearch = SceneSearch()) -> DataFrame:
         """The catalog, or the part of it within a search's limits, one row per scene."""
-        return self.table("scenes").where(search.matches()).dropDuplicates(["scene_id"])
+        return self.distinct("scenes", self.table("scenes").where(search.matches()), ["scene_id"])
 
     def pixels(self, needed: Sequence[str] = (), clear_only: bool = False) -> DataFrame:
         """Imagery as one row per cell, for the cells with data in the ``needed`` columns."""
@@ -50,22 +74,26 @@ class Archive:
 
     def tiles(self, layers: Sequence[str] = LAYERS, where: Column | None = None) -> DataFrame:
         """Imagery as one row per tile, with the named layers and with ``crs`` as a code."""
-        stored = self.table("tiles").drop(*set(LAYERS) - set(layers))
-        stored, distinct = stored if where is None else stored.where(where), None
-        if layers and not self._is_small(stored):
-            distinct = _skip_copies(stored)
-        if distinct is None:
-            distinct = stored.dropDuplicates(list(TILE_KEY))
-        return distinct.withColumn("crs", crs_code("crs"))
+        stored = self.table("tiles") if where is None else self.table("tiles").where(where)
+        if not layers:
+            tiles = self.distinct("tiles", stored.drop(*LAYERS), TILE_KEY)
+            return tiles.withColumn("crs", crs_code("crs"))
+        # As one array, the layers are copied by one short loop of generated code, not by twelve.
+        packed = stored.withColumn("layers", F.array(*layers)).drop(*LAYERS)
+        tiles = _skip_copies(packed) if self._is_bulky("tiles") else None
+        if tiles is None:
+            tiles = self.distinct("tiles", packed, TILE_KEY)
+        unpacked = {name: F.col("layers")[index] for index, name in enumerate(layers)}
+        return tiles.withColumns({"crs": crs_code("crs"), **unpacked}).drop("layers")
 
     def sites(self, classes: Sequence[int] | None = None) -> DataFrame:
         """The field sites, or those whose ``igbp`` class is listed."""
-        sites = self._spread("sites", "siteid")
+        sites = self.spread("sites", "siteid")
         return sites if classes is None else sites.where(F.col("igbp").isin(*classes))
 
     def label_polygons(self) -> DataFrame:
         """The label features, with ``geometry`` as GeoJSON."""
-        return self._spread("label_polygons", "feature_id")
+        return self.spread("label_polygons", "feature_id")
 
     def features(self, classed_only: bool = False) -> DataFrame:
         """The label features with a valid ``shape``, or only those that also have an ``id``."""
@@ -74,11 +102,11 @@ class Archive:
 
     def label_files(self) -> DataFrame:
         """GeoJSON files as ``path`` and ``content``."""
-        return self._spread("label_files", "path")
+        return self.spread("label_files", "path")
 
     def raster_files(self) -> DataFrame:
         """Raster files as ``path`` and ``content``."""
-        return self._spread("raster_files", "path")
+        return self.spread("raster_files", "path")
 
     def imagery(self) -> Imagery:
         """The catalog's band files: in the table of raster files, or else at their addresses."""
@@ -86,14 +114,8 @@ class Archive:
             return StoredImagery(self.raster_files())
         return RemoteImagery(full_address(self.spark, self.folder))
 
-    def _is_small(self, scan: DataFrame) -> bool:
-        """Whether Spark would read a table with fewer tasks than there are cores."""
-        return scan.select().rdd.getNumPartitions() < core_count(self.spark)
-
-    def _spread(self, name: str, key: str) -> DataFrame:
-        """A table whose rows are costly to decode, dealt out to all cores if it is small."""
-        scan = self.table(name)
-        return scan.repartition(core_count(self.spark), key) if self._is_small(scan) else scan
+    def _is_bulky(self, name: str) -> bool:
+        return stored_bytes(self.table(name)) > setting(self.spark, "bulkyBytes", _BULKY_BYTES)
 
 
 def _skip_copies(scan: DataFrame) -> DataFrame | None:
@@ -102,14 +124,16 @@ def _skip_copies(scan: DataFrame) -> DataFrame | None:
     A pass over the key columns alone finds the repeated tiles and the place of each one's first
     copy. That short list is broadcast, and the scan skips the other copies.
     """
-    located = scan.withColumn("_place", F.struct("_metadata.file_path", "_metadata.row_index"))
-    repeated = materialize(
+    place = per_row(F.struct("_metadata.file_path", "_metadata.row_index"))
+    located = scan.withColumn("_place", place)
+    repeated = (
         located.groupBy(*TILE_KEY)
         .agg(F.min("_place").alias("_first"), F.count("*").alias("_copies"))
         .where(F.col("_copies") > 1)
         .drop("_copies")
     )
-    if repeated.agg(total_bytes(repeated)).first()[0] > broadcast_limit(scan):
+    repeated, n_bytes = materialize_measured(repeated, total_bytes(repeated))
+    if n_bytes > broadcast_limit(scan):
         return None
     marked = located.join(F.broadcast(repeated), list(TILE_KEY), "left")
     is_first = F.col("_first").isNull() | (F.col("_first") == F.col("_place"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tilewright.functions.columns import bind
 from tilewright.functions.shapes import parse_geometry, parse_json_object
+from tilewright.runtime import core_count
 
 # For each column type, the JSON values that it takes, by the names Spark gives their types.
 _JSON_KINDS = {
@@ -27,7 +28,7 @@ def _entries(files: DataFrame) -> DataFrame:
     entries = files.select("path", F.posexplode(features).alias("feature_index", "feature"))
     fields = F.from_json("feature", "properties map<string, variant>, geometry string")
     # One file may hold a large share of all features, so they are dealt out before parsing.
-    spread = entries.repartition("path", "feature_index")
+    spread = entries.repartition(core_count(files.sparkSession), "path", "feature_index")
     return spread.select("path", "feature_index", F.inline(F.array(fields)))
 
 

@@ -16,7 +16,7 @@ from tilewright.formats.files import open_file
 from tilewright.formats.tiff_read import GeoTiff, UnreadableFile
 from tilewright.functions.columns import blocks_spanned
 from tilewright.kernels import Layer, map_rows
-from tilewright.runtime import core_count, materialize
+from tilewright.runtime import core_count, materialize_measured
 from tilewright.schemas import TILE_SIZE, WINDOW_COLUMNS, layer_columns
 
 _HEADER_COLUMNS = (
@@ -104,8 +104,8 @@ def read_window(image: GeoTiff, window: tuple) -> tuple[dict, list[Layer]]:
 
 def plan_tile_rows(rasters: DataFrame, tile_size: int, n_bands: int = 1) -> DataFrame:
     """One row per ``tile_row`` of each raster, dealt out by how many cells they will become."""
-    rasters = materialize(rasters)
-    (n_cells,) = rasters.agg(F.sum(F.col("dims.cols").cast("bigint") * F.col("dims.rows"))).first()
+    area = F.col("dims.cols").cast("bigint") * F.col("dims.rows")
+    rasters, n_cells = materialize_measured(rasters, F.sum(area))
     tasks = max(core_count(rasters.sparkSession), (n_cells or 0) * n_bands // _CELLS_PER_TASK)
     tile_row = F.explode(blocks_spanned(F.lit(0), F.col("dims.rows"), tile_size))
     return rasters.withColumn("tile_row", tile_row).drop("dims").repartition(tasks)

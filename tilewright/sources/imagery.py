@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tilewright.kernels import map_rows
 from tilewright.operators.catalog import band_address
 from tilewright.operators.joins import drop_unmatched, join_lookup, split_hot_keys
-from tilewright.runtime import core_count, materialize
+from tilewright.runtime import core_count, materialize_measured
 from tilewright.schemas import TILE_KEY, TILE_SIZE, WINDOW, WINDOW_COLUMNS, layer_columns
 from tilewright.sources.geotiff import (
     MISSING,
@@ -83,8 +83,10 @@ class Imagery(ABC):
         A row names a ``siteid``, a whole scene, and the window's first ``col`` and ``row``. Only
         the blocks under a chip are decoded, and a scene under many sites is shared by many tasks.
         """
-        chips = materialize(chips.select("siteid", "scene_id", "uri_template", "col", "row"))
-        tasks = max(core_count(chips.sparkSession), chips.count() // _CHIPS_PER_TASK)
+        chips, n_chips = materialize_measured(
+            chips.select("siteid", "scene_id", "uri_template", "col", "row"), F.count("*")
+        )
+        tasks = max(core_count(chips.sparkSession), n_chips // _CHIPS_PER_TASK)
         batches = (
             split_hot_keys(chips, ["scene_id"], "slice")
             .groupBy("scene_id", "uri_template", "slice")

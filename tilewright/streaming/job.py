@@ -33,9 +33,9 @@ class StreamJob(ABC):
             .start()
         )
 
-    def catch_up(self, stream: DataFrame) -> DataFrame:
-        """Process all that has arrived since the last run, stop, and return the result."""
-        self.start(stream).awaitTermination()
+    def run(self, stream: DataFrame, every: str | None = None) -> DataFrame:
+        """Start, wait until the stream ends or is stopped, and return the result."""
+        self.start(stream, every).awaitTermination()
         return self.result()
 
     def _table(self, name: str, schema: str) -> StoredTable:

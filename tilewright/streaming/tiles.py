@@ -7,7 +7,7 @@ from tilewright.functions.crs import crs_code
 from tilewright.functions.grid import cell_count
 from tilewright.functions.quality import clear_count
 from tilewright.ml.trees import Tree, tree_bands, tree_class
-from tilewright.operators.ground import GROUND_KEY, clear_observations, newest_first
+from tilewright.operators.ground import GROUND_KEY, latest_classes, newest_first
 from tilewright.operators.joins import first_by
 from tilewright.schemas import QUALITY, TILE_KEY, WINDOW
 from tilewright.streaming.job import StreamJob
@@ -26,14 +26,12 @@ class LatestLandCover(StreamJob):
         self.map = self._table("map", f"{columns}, datetime timestamp_ntz")
 
     def _prepare(self, stream):
-        dated = stream.where(F.col("datetime").isNotNull()).withColumn("crs", crs_code("crs"))
-        return dated.select("scene_id", "datetime", *WINDOW, QUALITY, *tree_bands(self._tree))
+        needed = stream.select("scene_id", "datetime", *WINDOW, QUALITY, *tree_bands(self._tree))
+        return needed.withColumn("crs", crs_code("crs"))
 
     def _store(self, batch, batch_id):
-        seen = clear_observations(batch, tree_bands(self._tree))
-        prediction = tree_class(self._tree).alias("prediction")
         self.map.merge(
-            seen.select(*GROUND_KEY, prediction, "scene_id", "datetime"),
+            latest_classes(batch, tree_bands(self._tree), tree_class(self._tree)),
             lambda rows: first_by(rows, GROUND_KEY, newest_first()),
             bucket_by=["crs", F.floor(F.col("x") / _MAP_SHEET), F.floor(F.col("y") / _MAP_SHEET)],
         )
@@ -72,7 +70,7 @@ class DailyClearCells(StreamJob):
         def add_up(rows):
             return rows.groupBy("day", "crs").agg(*[F.sum(n).alias(n) for n in self._COUNTS])
 
-        self.totals.merge(batch, add_up, bucket_by=["day"], batch_id=batch_id)
+        self.totals.merge(add_up(batch), add_up, bucket_by=["day"], batch_id=batch_id)
 
     def result(self):
         """One row per day and coordinate system."""
