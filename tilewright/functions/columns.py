@@ -25,14 +25,19 @@ def bind(value: ColumnOrName, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
-def per_row(value: Column) -> Column:
-    """``value``, computed in a step of its own.
+def quoted(name: str) -> str:
+    """A column's name for use in SQL text."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def own_step(expression: str) -> str:
+    """SQL text for the same value, computed in a step of its own.
 
     Spark fuses a scan, its joins and a loop over cells into one Java method, which for a dozen
     layers is too long for the JIT compiler and runs several times slower. It does not fuse across
     a higher-order function.
     """
-    return bind(value, lambda it: it)
+    return f"transform(array({expression}), it -> it)[0]"
 
 
 def reusable(build: Callable[..., Column]) -> Callable[..., Column]:

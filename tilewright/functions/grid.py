@@ -1,10 +1,16 @@
-"""Arithmetic on north-up grids. A cell is an area that holds its west and north edges."""
+"""Arithmetic on north-up grids. A cell is an area that holds its west and north edges.
+
+Functions without arguments read the row's own ``extent``, ``dims`` and indices.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tilewright.functions.columns import ColumnOrName, as_column, floor_div, reusable
 
+_CELL_WIDTH = "((extent.xmax - extent.xmin) / dims.cols)"
+_CELL_HEIGHT = "((extent.ymax - extent.ymin) / dims.rows)"
+
 
 def make_extent(xmin: Column, ymin: Column, xmax: Column, ymax: Column) -> Column:
     """An extent from its four bounds."""
@@ -16,25 +22,26 @@ def make_dims(cols: Column | int, rows: Column | int) -> Column:
     return F.struct(F.lit(cols).cast("int").alias("cols"), F.lit(rows).cast("int").alias("rows"))
 
 
-def cell_count(dims: ColumnOrName = "dims") -> Column:
-    """How many cells a grid of this size has."""
-    dims = as_column(dims)
-    return dims["cols"] * dims["rows"]
+def width_and_height() -> list[Column]:
+    """The row's ``dims`` as two plain columns."""
+    return [F.expr("dims.cols AS width"), F.expr("dims.rows AS height")]
+
+
+def cell_count() -> Column:
+    """How many cells the row's grid has."""
+    return F.expr("dims.cols * dims.rows")
 
 
-@reusable
 def cell_size() -> tuple[Column, Column]:
-    """The width and height of a cell of the row's ``extent`` and ``dims``."""
-    extent, dims = F.col("extent"), F.col("dims")
-    return (extent.xmax - extent.xmin) / dims.cols, (extent.ymax - extent.ymin) / dims.rows
+    """The width and height of a cell of the row's grid."""
+    return F.expr(_CELL_WIDTH), F.expr(_CELL_HEIGHT)
 
 
 def cell_centre() -> dict[str, Column]:
     """Columns ``x`` and ``y``: the centre of the cell at ``column_index`` and ``row_index``."""
-    width, height = cell_size()
     return {
-        "x": F.col("extent.xmin") + (F.col("column_index") + 0.5) * width,
-        "y": F.col("extent.ymax") - (F.col("row_index") + 0.5) * height,
+        "x": F.expr(f"extent.xmin + (column_index + 0.5D) * {_CELL_WIDTH}"),
+        "y": F.expr(f"extent.ymax - (row_index + 0.5D) * {_CELL_HEIGHT}"),
     }
 
 
@@ -48,21 +55,15 @@ def cell_holding(x: ColumnOrName, y: ColumnOrName) -> dict[str, Column]:
 
 
 def cell_position() -> Column:
-    """A cell's place in its tile's arrays, from ``column_index`` and ``row_index``."""
-    return F.col("row_index") * F.col("dims.cols") + F.col("column_index")
-
-
-def cell_indices(position: ColumnOrName) -> list[Column]:
-    """Columns ``column_index`` and ``row_index`` of a place in the tile's arrays."""
-    position, cols = as_column(position), F.col("dims.cols")
-    return [(position % cols).alias("column_index"), floor_div(position, cols).alias("row_index")]
+    """A cell's place in its tile's arrays."""
+    return F.expr("row_index * dims.cols + column_index")
 
 
 def scene_position() -> dict[str, Column]:
     """Columns ``scene_col`` and ``scene_row``: a cell's place in its scene."""
     return {
-        "scene_col": F.col("tile_col") * F.col("tile_size") + F.col("column_index"),
-        "scene_row": F.col("tile_row") * F.col("tile_size") + F.col("row_index"),
+        "scene_col": F.expr("tile_col * tile_size + column_index"),
+        "scene_row": F.expr("tile_row * tile_size + row_index"),
     }
 
 
@@ -78,19 +79,17 @@ def window_extent(col: Column, row: Column, cols: Column | int, rows: Column | i
     )
 
 
-def extents_meet(a: Column, b: Column) -> Column:
+@reusable
+def extents_meet(first: ColumnOrName, second: ColumnOrName) -> Column:
     """Whether two extents share a point."""
+    a, b = as_column(first), as_column(second)
     return (a.ymin <= b.ymax) & (b.ymin <= a.ymax) & (a.xmin <= b.xmax) & (b.xmin <= a.xmax)
 
 
+@reusable
 def union_extent(extent: ColumnOrName) -> Column:
     """Aggregate: the smallest extent that holds all of a group's extents."""
     extent = as_column(extent)
     return make_extent(
         F.min(extent.xmin), F.min(extent.ymin), F.max(extent.xmax), F.max(extent.ymax)
     )
-
-
-def width_and_height() -> list[Column]:
-    """The row's ``dims`` as two plain columns."""
-    return [F.col("dims.cols").alias("width"), F.col("dims.rows").alias("height")]

@@ -9,7 +9,6 @@ sample only ever chooses where to start: every result has been measured and sett
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
 from itertools import groupby
-from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +18,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tilewright.functions.columns import quoted
 from tilewright.kernels import Layer, map_batches, map_groups, map_rows, tile_function
 from tilewright.ml.centres import (
     Fit,
@@ -274,9 +274,9 @@ def assign_cells(
     """
 
     def distance(centre):
-        wide = [F.lit(at).cast("bigint" if isinstance(at, int) else "double") for at in centre]
-        offsets = [F.col(band) - at for band, at in zip(bands, wide)]
-        return reduce(add, [offset * offset for offset in offsets])
+        wide = [f"{at}{'L' if isinstance(at, int) else 'D'}" for at in centre]
+        offsets = [f"({quoted(band)} - ({at}))" for band, at in zip(bands, wide)]
+        return F.expr(" + ".join(f"{offset} * {offset}" for offset in offsets))
 
     distances = {f"_to_{number}": distance(centre) for number, centre in enumerate(centres)}
     nearest = [F.when(F.col(name) == F.col("sq_distance"), n) for n, name in enumerate(distances)]

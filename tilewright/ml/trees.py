@@ -10,9 +10,11 @@ from pyspark.ml.classification import DecisionTreeClassificationModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tilewright.functions.columns import quoted
 from tilewright.functions.quality import MASKED_CLASSES
 from tilewright.kernels import Layer, tile_function
 from tilewright.operators.joins import first_by
+from tilewright.runtime import small_table
 from tilewright.schemas import QUALITY, layer_type
 
 
@@ -64,10 +66,13 @@ def tree_bands(tree: Tree) -> list[str]:
 
 def tree_class(tree: Tree) -> Column:
     """The class of a row of a cell table, which must have data in the tree's bands."""
-    if not isinstance(tree, Split):
-        return F.lit(tree)
-    goes_low = F.col(tree.band) <= tree.threshold
-    return F.when(goes_low, tree_class(tree.low)).otherwise(tree_class(tree.high))
+
+    def rule(node):
+        if not isinstance(node, Split):
+            return str(node)
+        return f"if({quoted(node.band)} <= {node.threshold}D, {rule(node.low)}, {rule(node.high)})"
+
+    return F.expr(rule(tree))
 
 
 def tree_layer(
@@ -111,22 +116,19 @@ def describe_tree(tree: Tree, cells: DataFrame) -> DataFrame:
         low, high = numbered(node.low, 2 * node_id), numbered(node.high, 2 * node_id + 1)
         return node._replace(low=low, high=high)
 
-    def of_split(field, column_type):
-        known = [F.when(F.col("node_id") == n, getattr(it, field)) for n, it in _splits(tree)]
-        return F.coalesce(*known, F.lit(None).cast(column_type)).alias(field)
-
     leaves = cells.groupBy(tree_class(numbered(tree, 1)).alias("leaf"), "label").count()
-    ancestors = F.array_remove(F.array(*[F.shiftright("leaf", up) for up in range(31)]), 0)
+    ancestors = F.expr("array_remove(transform(sequence(0, 30), up -> shiftright(leaf, up)), 0)")
     by_label = (
         leaves.withColumn("node_id", F.explode(ancestors))
         .groupBy("node_id", "label")
         .agg(F.sum("count").alias("n"))
     )
     nodes = first_by(by_label, ["node_id"], [-F.col("n"), "label"], F.sum("n").alias("n_pixels"))
-    return nodes.select(
-        "node_id",
-        of_split("band", "string"),
-        of_split("threshold", "double"),
-        "n_pixels",
-        F.col("label").alias("prediction"),
+    splits = small_table(
+        cells.sparkSession,
+        [(node_id, split.band, split.threshold) for node_id, split in _splits(tree)],
+        "node_id int, band string, threshold double",
+    )
+    return nodes.join(splits, "node_id", "left").select(
+        "node_id", "band", "threshold", "n_pixels", F.col("label").alias("prediction")
     )

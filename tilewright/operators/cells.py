@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, StructType
 
-from tilewright.functions.columns import ColumnOrName, all_of, bind, per_row
-from tilewright.functions.grid import cell_count, cell_indices, cell_position
+from tilewright.functions.columns import ColumnOrName, bind, own_step, quoted, reusable
+from tilewright.functions.grid import cell_count, cell_position
 from tilewright.functions.layers import make_layer
 from tilewright.functions.quality import MASKED_CLASSES, is_clear
 from tilewright.schemas import QUALITY, TILE_KEY, WINDOW
@@ -28,61 +28,64 @@ def explode_tiles(tiles: DataFrame, layers: Sequence[str] | None = None) -> Data
     NoData and null layers give null. Layers that are not named are dropped, and all other columns
     pass through. A layer whose size is not ``dims`` is an error.
     """
-    present = layer_names(tiles)
-    layers = present if layers is None else list(layers)
-    others = [name for name in tiles.columns if name not in present]
-    size = cell_count()
+    layers = layer_names(tiles) if layers is None else list(layers)
+    others, names = _other_columns(tiles), list(map(quoted, layers))
+    arrays = [
+        f"""CASE WHEN {name}.cells IS NULL THEN array_repeat({name}.cells[0], dims.cols * dims.rows)
+                 WHEN size({name}.cells) = dims.cols * dims.rows THEN {name}.cells
+                 ELSE raise_error('a layer does not have the size of its tile') END AS {name}"""
+        for name in names
+    ]
+    cells = f"posexplode_outer(arrays_zip({', '.join(names)})) AS (_position, _cell)"
+    exploded = tiles.selectExpr(*others, *arrays, _sentinels(names)).selectExpr("*", cells)
+    return exploded.selectExpr(*others, *_cell_columns("_position", names))
 
-    def values(name):
-        cells = F.col(name).cells
-        return (
-            F.when(cells.isNull(), F.array_repeat(F.get(cells, 0), size))
-            .when(F.size(cells) == size, cells)
-            .otherwise(F.raise_error(f"layer {name} does not have the size of its tile"))
-            .alias(name)
-        )
 
-    unpacked = tiles.select(*others, *map(values, layers), _sentinels(layers))
-    cells = F.posexplode_outer(F.arrays_zip(*layers)).alias("_position", "_cell")
-    exploded = unpacked.select("*", cells)
-    return exploded.select(*others, *cell_indices("_position"), *_blanked(layers))
+def pick_cells(tiles: DataFrame, picks: str, layers: Sequence[str]) -> DataFrame:
+    """Like :func:`explode_tiles` for only the cells listed in ``picks``.
 
+    ``picks`` is an array of structs with a ``position``; their other fields become columns.
+    """
+    others, names = _other_columns(tiles.drop(picks)), list(map(quoted, layers))
+    arrays = [f"{name}.cells AS {name}" for name in names]
+    values = ", ".join(f"get({name}, it.position) AS {name}" for name in names)
+    picked = f"inline(transform(_picks, it -> struct(it AS _pick, struct({values}) AS _cell)))"
+    return (
+        tiles.selectExpr(*others, f"{quoted(picks)} AS _picks", *arrays, _sentinels(names))
+        .selectExpr("*", picked)
+        .selectExpr(*others, "_pick.*", *_cell_columns("_pick.position", names))
+        .drop("position")
+    )
 
-def _sentinels(layers: Sequence[str]) -> Column:
-    return per_row(F.struct(*[F.col(it).no_data.alias(it) for it in layers])).alias("_no_data")
 
+def _other_columns(tiles: DataFrame) -> list[str]:
+    layers = layer_names(tiles)
+    return [quoted(name) for name in tiles.columns if name not in layers]
 
-def _blanked(layers: Sequence[str]) -> list[Column]:
-    cell, no_data = F.col("_cell"), F.col("_no_data")
-    return [F.nullif(cell[name], no_data[name]).alias(name) for name in layers]
 
+def _sentinels(names: Sequence[str]) -> str:
+    fields = ", ".join(f"{name}.no_data AS {name}" for name in names)
+    return own_step(f"struct({fields})") + " AS _no_data"
 
-def pick_cells(tiles: DataFrame, picks: str, layers: Sequence[str]) -> DataFrame:
-    """Like :func:`explode_tiles` for only the cells listed in ``picks``.
 
-    ``picks`` is an array of structs with a ``position``; their other fields become columns.
-    """
-    others = [name for name in tiles.columns if name not in (picks, *layer_names(tiles))]
-    arrays = [F.col(name).cells.alias(name) for name in layers]
-    unpacked = tiles.select(*others, picks, *arrays, _sentinels(layers))
-    values = F.transform(
-        F.col(picks).position, lambda at: F.struct(*[F.get(name, at).alias(name) for name in layers])
-    )
-    both = F.arrays_zip(F.col(picks).alias("_pick"), values.alias("_cell"))
-    picked, indices = unpacked.select("*", F.inline(both)), cell_indices("_pick.position")
-    return picked.select(*others, "_pick.*", *indices, *_blanked(layers)).drop("position")
+def _cell_columns(position: str, names: Sequence[str]) -> list[str]:
+    return [
+        f"{position} % dims.cols AS column_index",
+        f"int({position} / dims.cols) AS row_index",
+        *[f"nullif(_cell.{name}, _no_data.{name}) AS {name}" for name in names],
+    ]
 
 
-def is_data(cells: DataFrame, name: str) -> Column:
-    """Whether a column of a cell table is neither null nor NaN."""
-    present = F.col(name).isNotNull()
-    fractional = isinstance(cells.schema[name].dataType, FractionalType)
-    return present & ~F.isnan(name) if fractional else present
+def _is_fractional(cells: DataFrame, name: str) -> bool:
+    return isinstance(cells.schema[name].dataType, FractionalType)
 
 
 def drop_no_data(cells: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Keep the cells with data in the named columns. Names that the table lacks are ignored."""
-    return cells.where(all_of(is_data(cells, name) for name in names if name in cells.columns))
+    """Keep the cells that are neither null nor NaN in the named columns, as far as they exist."""
+    present = [name for name in names if name in cells.columns]
+    tests = [f"{quoted(name)} IS NOT NULL" for name in present]
+    tests += [f"NOT isnan({quoted(name)})" for name in present if _is_fractional(cells, name)]
+    return cells.where(" AND ".join(tests)) if tests else cells
 
 
 def usable_cells(
@@ -92,8 +95,10 @@ def usable_cells(
     return drop_no_data(cells.where(is_clear(QUALITY, masked)), bands)
 
 
-def fill_gaps(sparse: ColumnOrName, size: Column) -> Column:
-    """Spread structs, sorted by their ``position``, over an array that is null elsewhere."""
+@reusable
+def fill_gaps(sparse: ColumnOrName) -> Column:
+    """Spread structs, sorted by their ``position``, over a tile's cells, with null elsewhere."""
+    size = cell_count()
 
     def filled(entries):
         absent = F.get(entries, -1)
@@ -123,18 +128,22 @@ def assemble_tiles(
     dims = F.col("dims")
     inside = F.col("column_index").between(0, dims.cols - 1)
     inside &= F.col("row_index").between(0, dims.rows - 1)
-    position = F.when(inside, cell_position()).otherwise(F.raise_error("a cell is outside its tile"))
-    values = [F.when(is_data(cells, name), F.col(name)).alias(name) for name in layers]
+    outside = F.raise_error("a cell is outside its tile")
+    position = F.when(inside, cell_position()).otherwise(outside)
+    values = [
+        F.nanvl(name, F.lit(None)).alias(name) if _is_fractional(cells, name) else name
+        for name in layers
+    ]
     listed = F.sort_array(F.collect_set(F.struct(position.alias("position"), *values)))
 
     positions = F.col("_cells.position")
     dense = F.when(
-        F.size(F.array_distinct(positions)) == F.size(positions), fill_gaps("_cells", cell_count())
+        F.size(F.array_distinct(positions)) == F.size(positions), fill_gaps("_cells")
     ).otherwise(F.raise_error("a cell has several rows with different values"))
 
     def layer(name):
-        fractional = isinstance(cells.schema[name].dataType, FractionalType)
-        cell_type = (cell_types or {}).get(name, "float64" if fractional else "int32")
+        usual = "float64" if _is_fractional(cells, name) else "int32"
+        cell_type = (cell_types or {}).get(name, usual)
         return make_layer(dims, F.col("_cells")[name], cell_type).alias(name)
 
     gathered = cells.groupBy(*keys).agg(listed.alias("_cells"))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, StringType, StructType
 
-from tilewright.functions.columns import ColumnOrName
+from tilewright.functions.columns import ColumnOrName, quoted
 from tilewright.runtime import concurrently, materialize, materialize_measured, setting
 
 _BROADCAST_BYTES = 64 << 20
@@ -16,27 +16,33 @@ _HOT_KEYS = 10_000
 _WORD = 8
 
 
-def _value_bytes(value: Column, kind: DataType) -> Column | int:
-    """Roughly what a value takes in memory; a plain number if that is the same in every row."""
+def _value_bytes(value: str, kind: DataType) -> str | int:
+    """SQL for roughly what a value takes in memory; a number if that is the same in every row."""
     if isinstance(kind, (StringType, BinaryType)):
-        return F.coalesce(F.octet_length(value), F.lit(0)).cast("bigint") + _WORD
+        return f"{_WORD} + coalesce(octet_length({value}), 0L)"
     if isinstance(kind, StructType):
-        return sum((_value_bytes(value[f.name], f.dataType) for f in kind), 2 * _WORD)
+        fields = [_value_bytes(f"{value}.{quoted(it.name)}", it.dataType) for it in kind]
+        return _added([2 * _WORD, *fields])
     if not isinstance(kind, ArrayType):
         return _WORD
-    element = kind.elementType
-    if isinstance(element, ArrayType):
-        return _value_bytes(F.flatten(value), element)
-    each, header = _value_bytes(value[0], element), F.lit(3 * _WORD).cast("bigint")
+    if isinstance(kind.elementType, ArrayType):
+        return _value_bytes(f"flatten({value})", kind.elementType)
+    each = _value_bytes("element", kind.elementType)
     if isinstance(each, int):
-        return F.coalesce(header + F.array_size(value).cast("bigint") * each, header)
-    return F.coalesce(F.aggregate(value, header, lambda n, v: n + _value_bytes(v, element)), header)
+        return f"{3 * _WORD} + coalesce(array_size({value}), 0L) * {each}"
+    return f"{3 * _WORD} + coalesce(aggregate({value}, 0L, (n, element) -> n + {each}), 0L)"
+
+
+def _added(sizes: list[str | int]) -> str | int:
+    fixed = sum(size for size in sizes if isinstance(size, int))
+    varying = [size for size in sizes if isinstance(size, str)]
+    return " + ".join([str(fixed), *varying]) if varying else fixed
 
 
 def total_bytes(rows: DataFrame) -> Column:
     """Aggregate: roughly what all of ``rows`` take in memory."""
-    each = sum((_value_bytes(F.col(f.name), f.dataType) for f in rows.schema), _WORD)
-    return F.coalesce(F.sum(F.lit(each)), F.lit(0))
+    each = _added([_WORD, *[_value_bytes(quoted(it.name), it.dataType) for it in rows.schema]])
+    return F.expr(f"coalesce(sum({each}), 0)")
 
 
 def broadcast_limit(rows: DataFrame) -> int:

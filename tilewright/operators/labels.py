@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tilewright.functions.columns import all_of
-from tilewright.functions.grid import cell_count
 from tilewright.functions.layers import make_layer
 from tilewright.functions.quality import MASKED_CLASSES, is_clear
 from tilewright.functions.topology import covered_cells, intersects, meets_extent
@@ -62,7 +61,7 @@ def with_label_layer(
 ) -> DataFrame:
     """Add burned features as the layer ``label``. Other tiles are left out, or get a null layer."""
     joined = join_lookup(tiles, burned, WINDOW, "left" if keep_unlabelled else "inner")
-    label = make_layer("dims", fill_gaps("burned", cell_count()).label, "int32")
+    label = make_layer("dims", fill_gaps("burned").label, "int32")
     return joined.withColumn("label", F.when(F.col("burned").isNotNull(), label)).drop("burned")
 
 

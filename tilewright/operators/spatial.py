@@ -26,7 +26,7 @@ _ESTIMATE_ERROR = 100_000
 
 class _Side(NamedTuple):
     rows: DataFrame
-    box: Column
+    box: str
     levels: list[int]
     n_bytes: int
 
@@ -59,15 +59,12 @@ def overlap_join(
 
 
 def _join_sides(first: _Side, second: _Side, exact: Column, on: Sequence[str]) -> DataFrame:
-    level = F.col("_level")
-    # A grid is a level and the boxes of each side that take part in it. Ties go to the left.
-    grids = [
-        (n, level == n, level <= n) for n in first.levels if any(m <= n for m in second.levels)
-    ] + [(n, level < n, level == n) for n in second.levels if any(m < n for m in first.levels)]
-    sizes = F.lit([_LEVEL_BASE**n for n, _, _ in grids]).cast("array<double>")
-    size = F.get(sizes, F.col("_grid"))
-    lefts = _in_cells(first, [takes_part for _, takes_part, _ in grids], size)
-    rights = _in_cells(second, [takes_part for _, _, takes_part in grids], size)
+    # A grid is a level, and how the levels of each side's boxes in it compare. Ties go to the left.
+    grids = [(n, "=", "<=") for n in first.levels if any(m <= n for m in second.levels)]
+    grids += [(n, "<", "=") for n in second.levels if any(m < n for m in first.levels)]
+    size = f"get(array({', '.join(f'{_LEVEL_BASE**n}D' for n, _, _ in grids)}), _grid)"
+    lefts = _in_cells(first, [f"_level {test} {n}" for n, test, _ in grids], size)
+    rights = _in_cells(second, [f"_level {test} {n}" for n, _, test in grids], size)
 
     keys = [*on, *_CELL]
     if min(first.n_bytes, second.n_bytes) * 4 * len(grids) > broadcast_limit(lefts):
@@ -79,37 +76,37 @@ def _join_sides(first: _Side, second: _Side, exact: Column, on: Sequence[str]) -
 
     # Two boxes may share several cells. The one with the south-west corner of their overlap counts.
     a, b = first.box, second.box
-    candidate = (
-        extents_meet(a, b)
-        & (F.floor(F.greatest(a.xmin, b.xmin) / size) == F.col("_cell_x"))
-        & (F.floor(F.greatest(a.ymin, b.ymin) / size) == F.col("_cell_y"))
+    counts_here = F.expr(
+        f"floor(greatest({a}.xmin, {b}.xmin) / {size}) = _cell_x AND "
+        f"floor(greatest({a}.ymin, {b}.ymin) / {size}) = _cell_y"
     )
-    return pairs.where(F.when(candidate, exact)).drop(*_CELL)
+    return pairs.where(F.when(extents_meet(a, b) & counts_here, exact)).drop(*_CELL)
 
 
-def _measure(rows: DataFrame, box_name: str) -> _Side:
-    box = F.col(box_name)
-    size = F.greatest(box.xmax - box.xmin, box.ymax - box.ymin)
-    level = F.greatest(F.ceil(F.log(_LEVEL_BASE, size)), F.lit(_FINEST_LEVEL))
+def _measure(rows: DataFrame, box: str) -> _Side:
+    size = f"greatest({box}.xmax - {box}.xmin, {box}.ymax - {box}.ymin)"
+    level = f"int(greatest(ceil(log({_LEVEL_BASE}, {size})), {_FINEST_LEVEL})) AS _level"
     # The levels that occur, as one bit each.
-    present = F.bit_or(F.expr(f"shiftleft(1L, _level - ({_FINEST_LEVEL}))"))
-    levelled = rows.withColumn("_level", level.cast("int"))
+    present = F.expr(f"bit_or(shiftleft(1L, _level - ({_FINEST_LEVEL})))")
+    levelled = rows.selectExpr("*", level)
     rows, bits, n_bytes = materialize_measured(levelled, present, total_bytes(rows))
     levels = [_FINEST_LEVEL + bit for bit in range(64) if (bits or 0) >> bit & 1]
     return _Side(rows, box, levels, n_bytes)
 
 
-def _in_cells(side: _Side, takes_part: list[Column], size: Column) -> DataFrame:
-    def spanned(low, high):
-        return F.explode(F.sequence(F.floor(low / size), F.floor(high / size)))
+def _in_cells(side: _Side, takes_part: list[str], size: str) -> DataFrame:
+    """A copy of each row for every cell that its box touches, in every grid it takes part in."""
 
-    grids = F.array(*[F.when(condition, grid) for grid, condition in enumerate(takes_part)])
+    def spanned(axis):
+        first, last = (f"floor({side.box}.{axis}{end} / {size})" for end in ("min", "max"))
+        return f"explode(sequence({first}, {last})) AS _cell_{axis}"
+
+    grids = ", ".join(f"if({test}, {grid}, NULL)" for grid, test in enumerate(takes_part))
     return (
-        side.rows.withColumn("_grid", F.explode(grids.cast("array<int>")))
-        .where(F.col("_grid").isNotNull())
-        .withColumn("_cell_x", spanned(side.box.xmin, side.box.xmax))
-        .withColumn("_cell_y", spanned(side.box.ymin, side.box.ymax))
-        .drop("_level")
+        side.rows.selectExpr("* EXCEPT (_level)", f"explode(array({grids})::array<int>) AS _grid")
+        .where("_grid IS NOT NULL")
+        .selectExpr("*", spanned("x"))
+        .selectExpr("*", spanned("y"))
     )
 
 

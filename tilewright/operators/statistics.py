@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from tilewright.functions.columns import per_row
+from tilewright.functions.columns import own_step, quoted
 from tilewright.functions.layers import layer_max, layer_min
 from tilewright.operators.joins import join_lookup
 from tilewright.runtime import cached, materialize
@@ -17,10 +17,13 @@ _BUCKET_BITS = 16
 
 def _all_values(tiles: DataFrame, layers: Sequence[str], keys: Sequence[str]) -> DataFrame:
     """One row per cell: ``keys``, the layer's number as ``band``, and ``value`` or null."""
-    by_layer = tiles.select(*keys, F.posexplode(per_row(F.array(*layers))).alias("band", "layer"))
-    cells = by_layer.select(*keys, "band", "layer.no_data", "layer.cells")
-    cells = cells.select(*keys, "band", "no_data", F.explode("cells").alias("cell"))
-    return cells.select(*keys, "band", F.nullif("cell", "no_data").alias("value"))
+    keys, listed = list(map(quoted, keys)), own_step(f"array({', '.join(map(quoted, layers))})")
+    return (
+        tiles.selectExpr(*keys, f"posexplode({listed}) AS (band, layer)")
+        .selectExpr(*keys, "band", "layer.no_data", "layer.cells")
+        .selectExpr(*keys, "band", "no_data", "explode(cells) AS cell")
+        .selectExpr(*keys, "band", "nullif(cell, no_data) AS value")
+    )
 
 
 def _values(tiles: DataFrame, layers: Sequence[str], keys: Sequence[str]) -> DataFrame:

@@ -62,7 +62,7 @@ def raster_metadata_scan(spark: SparkSession, folder: str) -> DataFrame:
 def raster_catalog_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The Sentinel-2 band files as a stored table of aligned twelve-layer tiles."""
     tiles = ingest_scenes(spark, folder, scratch_folder(spark, "ingest"))
-    layers = [F.col(name).cells.alias(name) for name in LAYERS]
+    layers = [F.col(f"{name}.cells").alias(name) for name in LAYERS]
     return tiles.select(*TILE_KEY, "crs", "extent.*", *width_and_height(), *layers)
 
 

@@ -13,6 +13,10 @@ SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Drop a checkpoint's files when its DataFrame goes out of use, as long-running streams need.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Jobs of many steps share much generated code, which the default of 100 classes would evict.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # With a class loader per session, every generated class is compiled twice, and slowly.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Noting the Python call site of every expression makes geometry slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilewright.formats.files import file_exists
-from tilewright.functions.columns import per_row
+from tilewright.functions.columns import own_step
 from tilewright.functions.crs import crs_code
 from tilewright.functions.quality import is_clear
 from tilewright.operators.catalog import SceneSearch
@@ -37,10 +37,14 @@ class Archive:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, str(folder).rstrip("/")
+        self._scans: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
-        """A table as it is stored."""
-        return self.spark.read.schema(TABLES[name]).parquet(f"{self.folder}/{name}.parquet")
+        """A table as it is stored. Its files are listed once, so all of a job sees the same."""
+        if name not in self._scans:
+            reader = self.spark.read.schema(TABLES[name])
+            self._scans[name] = reader.parquet(f"{self.folder}/{name}.parquet")
+        return self._scans[name]
 
     def spread(self, name: str, *key: str) -> DataFrame:
         """A stored table, dealt out by key to all cores if its files are too small to busy them."""
@@ -83,8 +87,8 @@ class Archive:
         tiles = _skip_copies(packed) if self._is_bulky("tiles") else None
         if tiles is None:
             tiles = self.distinct("tiles", packed, TILE_KEY)
-        unpacked = {name: F.col("layers")[index] for index, name in enumerate(layers)}
-        return tiles.withColumns({"crs": crs_code("crs"), **unpacked}).drop("layers")
+        unpacked = [f"layers[{index}] AS {name}" for index, name in enumerate(layers)]
+        return tiles.withColumn("crs", crs_code("crs")).selectExpr("* EXCEPT (layers)", *unpacked)
 
     def sites(self, classes: Sequence[int] | None = None) -> DataFrame:
         """The field sites, or those whose ``igbp`` class is listed."""
@@ -124,7 +128,7 @@ def _skip_copies(scan: DataFrame) -> DataFrame | None:
     A pass over the key columns alone finds the repeated tiles and the place of each one's first
     copy. That short list is broadcast, and the scan skips the other copies.
     """
-    place = per_row(F.struct("_metadata.file_path", "_metadata.row_index"))
+    place = F.expr(own_step("struct(_metadata.file_path, _metadata.row_index)"))
     located = scan.withColumn("_place", place)
     repeated = (
         located.groupBy(*TILE_KEY)

@@ -12,6 +12,7 @@ from contextlib import ExitStack
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tilewright.functions.columns import quoted
 from tilewright.kernels import map_rows
 from tilewright.operators.catalog import band_address
 from tilewright.operators.joins import drop_unmatched, join_lookup, split_hot_keys
@@ -153,8 +154,8 @@ class StoredImagery(Imagery):
 
 def _side_by_side(layers: DataFrame, keys: Sequence[str], bands: Sequence[str]) -> DataFrame:
     by_name = F.map_from_entries(F.collect_list(F.struct("name", "layer"))).alias("layers")
-    named = [F.col("layers")[band].alias(band.lower()) for band in bands]
-    return layers.groupBy(*keys, *WINDOW).agg(by_name).select(*keys, *WINDOW, *named)
+    named = [f"layers.{quoted(band)} AS {quoted(band.lower())}" for band in bands]
+    return layers.groupBy(*keys, *WINDOW).agg(by_name).selectExpr(*keys, *WINDOW, *named)
 
 
 class RemoteImagery(Imagery):
