@@ -114,8 +114,8 @@ def _read_tiff(content):
                 block = block.astype(f"u{dtype.itemsize}").reshape(-1, block_cols, depth)
                 for col in range(1, block_cols if first.get(317) == 2 else 0):
                     block[:, col] += block[:, col - 1]
-                window = np.s_[band : band + depth, top : top + len(block), left : left + block_cols]
-                cells[window] = block.view(dtype).transpose(2, 0, 1)
+                window = cells[band : band + depth, top : top + len(block), left:]
+                window[..., :block_cols] = block.view(dtype).transpose(2, 0, 1)
     cells = cells[:, :height, :width]
     no_data = first[42113][:-1].decode() if 42113 in first else None
     if no_data is not None:

@@ -20,6 +20,7 @@ from tests.brute_force.tables import (
     stack,
 )
 
+SCORED_LAYERS = ["scl", "b04", "b08"]
 SIGNATURES = [
     (400, 400, 300),
     (450, 3000, 1600),
@@ -151,8 +152,12 @@ def stream_raster_ingest(tables):
             yield path, "rejected", 0, 0, 0.0
 
 
-def raster_catalog_ingest(tables):
-    for image in tables.whole_scenes("sentinel2_l2a"):
+def raster_catalog_scan(tables):
+    return raster_catalog_ingest(tables, "landsat8_l1tp")
+
+
+def raster_catalog_ingest(tables, collection="sentinel2_l2a"):
+    for image in tables.whole_scenes(collection):
         for place, cells in cut_tiles(image):
             yield image.scene_id, *place, *map(listed, cells)
 
@@ -307,7 +312,7 @@ def label_band_signatures(tables):
 
 def polygon_band_statistics(tables):
     found = [
-        ((feature.feature_id, tile.scene_id, feature.id), stack(tile, ["scl", "b04", "b08"])[:, under])
+        ((feature.feature_id, tile.scene_id, feature.id), stack(tile, SCORED_LAYERS)[:, under])
         for tile, covering in _tile_coverage(tables)
         for feature, under in covering
         if under.any()
@@ -402,12 +407,14 @@ def flood_patches(classes):
             yield *start, int(value), len(patch)
 
 
+def threshold_classes(quality, red, infrared):
+    classes = np.select([infrared < 1200, red < 550, red < 1000], [0.0, 1.0, 2.0], 3.0)
+    return np.where(is_clear(quality) & ~np.isnan(red + infrared), classes, np.nan)
+
+
 def landcover_patches(tables):
-    for raster in tables.rasters(["scl", "b04", "b08"]):
-        quality, red, infrared = raster.cells
-        classes = np.select([infrared < 1200, red < 550, red < 1000], [0.0, 1.0, 2.0], 3.0)
-        classes[~is_clear(quality) | np.isnan(red + infrared)] = np.nan
-        for row, col, value, size in flood_patches(classes):
+    for raster in tables.rasters(SCORED_LAYERS):
+        for row, col, value, size in flood_patches(threshold_classes(*raster.cells)):
             yield raster.scene_id, row + raster.row, col + raster.col, value, size
 
 
@@ -426,14 +433,32 @@ def bilinear(raster, x, y):
     return values
 
 
-def overview_raster(tables):
-    rasters = [raster for raster in tables.rasters(["b04"]) if is_utm(raster.crs)]
+def _zone_overviews(tables, layers, sample):
+    rasters = [raster for raster in tables.rasters(layers) if is_utm(raster.crs)]
     for code, scenes in grouped(rasters, lambda raster: raster.crs).items():
         extent = _web_bounds([tile for scene in scenes for tile in scene.tiles])
         x, y = geometry.to_utm(*geometry.from_web(*centres(extent, 558, 507)), code)
         overview = np.full(x.shape, np.nan)
         for scene in scenes:
-            overview = np.where(np.isnan(overview), bilinear(scene, x, y), overview)
+            overview = np.where(np.isnan(overview), sample(scene, x, y), overview)
+        yield code, overview
+
+
+def landcover_overview(tables):
+    def nearest_class(raster, x, y):
+        xmin, ymin, xmax, ymax = raster.extent
+        col = np.floor((x - xmin) / (xmax - xmin) * raster.width).clip(-1, raster.width)
+        row = np.floor((ymax - y) / (ymax - ymin) * raster.height).clip(-1, raster.height)
+        padded = np.pad(threshold_classes(*raster.cells), 1, constant_values=np.nan)
+        return padded[row.astype(int) + 1, col.astype(int) + 1]
+
+    for code, overview in _zone_overviews(tables, SCORED_LAYERS, nearest_class):
+        for value, count in zip(*np.unique(overview[~np.isnan(overview)], return_counts=True)):
+            yield code, value, count
+
+
+def overview_raster(tables):
+    for code, overview in _zone_overviews(tables, ["b04"], bilinear):
         for row, col in np.ndindex(16, 18):
             block = overview[32 * row : 32 * row + 32, 32 * col : 32 * col + 32]
             if len(data := block[~np.isnan(block)]):

@@ -162,7 +162,8 @@ class Tables:
 
     def whole_scenes(self, collection, bands=None):
         scenes = [scene for scene in self.scenes if scene.collection == collection]
-        return list(filter(None, (self.whole(it, bands or BAND_FILES[collection]) for it in scenes)))
+        images = [self.whole(scene, bands or BAND_FILES[collection]) for scene in scenes]
+        return [image for image in images if image]
 
     @cached_property
     def pixels(self):

@@ -127,7 +127,7 @@ def tiles():
 
 def pixels():
     rows, random = [], np.random.default_rng(7)
-    for tile in [*cut(21, landscape(21, 70, 78)), *cut(22, landscape(22, 70, 78), crs="epsg:32633")]:
+    for tile in cut(21, landscape(21, 70, 78)) + cut(22, landscape(22, 70, 78), crs="epsg:32633"):
         cols = tile["dims"]["cols"]
         placed = {name: tile[name] for name in "scene_id tile_col tile_row crs extent dims".split()}
         for index, quality in enumerate(tile["scl"]["cells"]):
@@ -146,8 +146,8 @@ def _geometries():
     turns = np.linspace(0, 2 * np.pi, 300, endpoint=False)
     circle = ring(*zip(25 + 4.1 * np.cos(turns), 30 + 4.1 * np.sin(turns)))
     overlapping = [[square(11.2, 1.2, 4)], [square(13.2, 3.2, 5)[::-1]]]
-    corner = square(1.2, 1.2, 8)[2]
-    touching = [corner, [corner[0] + 0.001, corner[1] - 0.002], [corner[0] + 0.002, corner[1]], corner]
+    lon, lat = corner = square(1.2, 1.2, 8)[2]
+    touching = [corner, [lon + 0.001, lat - 0.002], [lon + 0.002, lat], corner]
     return [
         polygon(square(1.2, 1.2, 8)),
         json.dumps({"type": "MultiPolygon", "coordinates": overlapping}),

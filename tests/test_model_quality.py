@@ -7,11 +7,9 @@ import pytest
 from tests.brute_force.learning import cost_at_own_means, greedy_tree, lowest_cost
 from tests.brute_force.queries import assign, coverage, first_features, tile_points
 from tests.brute_force.tables import BANDS, LAYERS, grouped, is_clear, stack
-from tests.conftest import MADE_UP
 from tilewright.plans import clusters, landcover, learning
 from tilewright.schemas import CELL_KEY
 
-ARCHIVES = [MADE_UP]
 SEVEN_BANDS = BANDS[:7]
 
 
@@ -32,7 +30,8 @@ def indexed(result, key):
 
 def assert_nearly_as_accurate(predicted, cells, training, margin):
     assert set(predicted) <= set(training.label)
-    assert (predicted == cells.label).mean() >= (yardstick(training)(cells) == cells.label).mean() - margin
+    best = (yardstick(training)(cells) == cells.label).mean()
+    assert (predicted == cells.label).mean() >= best - margin
 
 
 def test_tree_is_accurate_on_seen_and_unseen_tiles(spark, archive):
@@ -46,6 +45,14 @@ def test_tree_is_accurate_on_seen_and_unseen_tiles(spark, archive):
         assert_nearly_as_accurate(result.prediction[cells.held_out], unseen, training, 0.04)
 
 
+def test_unlabelled_cells_are_scored_like_labelled_ones(spark, archive):
+    usable, training = archive.pixels.query("clear").dropna(subset=BANDS), labelled_pixels(archive)
+    result = indexed(learning.pixel_score(spark, archive.folder), CELL_KEY)
+    assert result.index.equals(usable.index)
+    assert_nearly_as_accurate(result.prediction[training.index], training, training, 0.02)
+    assert (result.prediction == yardstick(training)(usable)).mean() >= 0.8
+
+
 def test_every_compared_classifier_is_accurate_on_unseen_tiles(spark, archive):
     cells = labelled_pixels(archive)
     training, unseen = cells[~cells.held_out], cells[cells.held_out]
@@ -67,15 +74,16 @@ def test_rules_count_the_cells_that_reach_each_node(spark, archive):
             assert node.threshold is None and node_id < 64
             return pd.Series(node.prediction, reaching.index)
         low = reaching[node.band] <= node.threshold
-        sides = predictions(2 * node_id, reaching[low]), predictions(2 * node_id + 1, reaching[~low])
-        return pd.concat(sides)
+        sides = enumerate([reaching[low], reaching[~low]], start=2 * node_id)
+        return pd.concat([predictions(child, side) for child, side in sides])
 
     assert_nearly_as_accurate(predictions(1, cells).sort_index(), cells, cells, 0.02)
     assert not nodes
 
 
 def test_saved_model_scores_every_usable_cell_of_the_tiles(spark, archive):
-    result = {row[:3]: row for row in landcover.saved_model_scoring(spark, archive.folder).collect()}
+    scored = landcover.saved_model_scoring(spark, archive.folder)
+    result = {row[:3]: row for row in scored.collect()}
     points, predicted = [], []
     for tile in archive.tiles:
         cells = stack(tile, LAYERS).reshape(12, -1)

@@ -7,6 +7,7 @@ from tests.brute_force import queries as brute_force
 from tests.brute_force.images import read_png
 from tests.brute_force.tables import RGB, grouped, is_clear, stack
 from tests.compare import assert_same_rows, rows_of
+from tilewright.ml.presets import LAND_COVER_PALETTE
 from tilewright.plans import (
     catalog,
     clusters,
@@ -27,6 +28,7 @@ QUERIES = [
     catalog.site_coverage_gaps,
     catalog.site_scene_join,
     clusters.kmeans_refine,
+    exports.landcover_overview,
     exports.overview_raster,
     labels.geometry_reproject,
     labels.label_band_signatures,
@@ -40,6 +42,7 @@ QUERIES = [
     landcover.landcover_patches,
     scans.geojson_scan,
     scans.raster_catalog_ingest,
+    scans.raster_catalog_scan,
     scans.raster_metadata_scan,
     scans.raster_scan,
     sites.chip_dataset,
@@ -93,8 +96,8 @@ def test_thumbnails_decode_to_the_expected_pixels(spark, archive, query):
 def test_stretched_composite_uses_the_quantiles_of_all_usable_cells(spark, archive):
     drawn = []
     for tile in archive.tiles:
-        cells = stack(tile, RGB)
-        drawn.append((tile, cells, is_clear(stack(tile, ["scl"])[0]) & ~np.isnan(cells).any(axis=0)))
+        cells, (quality,) = stack(tile, RGB), stack(tile, ["scl"])
+        drawn.append((tile, cells, is_clear(quality) & ~np.isnan(cells).any(axis=0)))
     values = np.sort(np.hstack([cells[:, usable] for _, cells, usable in drawn]))
     low, high = (values[:, -(-percent * values.shape[1] // 100) - 1] for percent in (3, 97))
     bounds = np.column_stack([low, high]).ravel()
@@ -121,3 +124,25 @@ def test_scene_overview_counts_the_warped_cells(spark, archive):
             assert (values < edges[1] - 0.01).sum() <= counted <= (values < edges[1] + 0.01).sum()
         assert counted == len(values)
     assert not histograms
+
+
+def test_land_cover_thumbnails_show_the_predicted_classes(spark, archive):
+    by_key = {tile.key: tile for tile in archive.tiles}
+    rows = images.landcover_thumbnails(spark, archive.folder).collect()
+    assert rows
+    for row in rows:
+        classes = brute_force.threshold_classes(*stack(by_key[row[:3]], brute_force.SCORED_LAYERS))
+        wanted = brute_force.class_colors(classes, LAND_COVER_PALETTE)
+        np.testing.assert_equal(read_png(row.class_png), wanted)
+
+
+def test_file_quantiles_are_within_a_hundredth_of_their_rank(spark, archive):
+    found = {row[:2]: row for row in scans.raster_quantiles(spark, archive.folder).collect()}
+    for path, image in archive.images.items():
+        for band, cells in enumerate(image.cells if image else [], 1):
+            if n_data := len(data := cells[~np.isnan(cells)]):
+                row, slack = found.pop((path, band)), n_data / 100 + 1
+                assert row.n_data == n_data
+                for value, rank in ((row.q03, 0.03 * n_data), (row.q97, 0.97 * n_data)):
+                    assert (data < value).sum() - slack <= rank <= (data <= value).sum() + slack
+    assert not found

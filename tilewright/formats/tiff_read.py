@@ -1,6 +1,7 @@
 """Read the header and windows of a classic, north-up GeoTIFF, fetching only the blocks needed."""
 
 import struct
+import sys
 import zlib
 from xml.etree import ElementTree
 
@@ -127,7 +128,8 @@ class GeoTiff:
 
         tiled = tag.TILE_OFFSETS in self._fields
         self._block_cols = self._number(tag.TILE_WIDTH) if tiled else self.width
-        self._block_rows = self._number(tag.TILE_HEIGHT if tiled else tag.ROWS_PER_STRIP, self.height)
+        strip_rows = self._number(tag.ROWS_PER_STRIP, self.height)
+        self._block_rows = self._number(tag.TILE_HEIGHT) if tiled else strip_rows
         if min(self.width, self.height, self.bands, self._block_cols, self._block_rows) < 1:
             raise UnreadableFile("no image size")
         self._planes = self.bands if self._number(tag.PLANAR_CONFIGURATION, 1) == 2 else 1
@@ -152,7 +154,8 @@ class GeoTiff:
         self.extent = self.window_extent(0, 0, self.width, self.height)
 
         listed = self._numbers(tag.GEO_KEYS)[4:]
-        keys = {key: v for key, place, v in zip(listed[::4], listed[1::4], listed[3::4]) if not place}
+        entries = zip(listed[::4], listed[1::4], listed[3::4])
+        keys = {key: value for key, kept_elsewhere, value in entries if not kept_elsewhere}
         code = keys.get(tag.PROJECTED_CRS_KEY) or keys.get(tag.GEOGRAPHIC_CRS_KEY)
         citation = (self._text(tag.GEO_TEXT) or "").partition("|")[0]
         if code == tag.USER_DEFINED and "+proj=" in citation:
@@ -165,14 +168,11 @@ class GeoTiff:
     def _inflate(self, index: int) -> bytes:
         """The bytes of those rows of a block that lie within the image."""
         top = index // self._across % self._down * self._block_rows
-        n_cells = min(self._block_rows, self.height - top) * self._block_cols
-        needed = n_cells * (self.bands // self._planes) * self._dtype.itemsize
+        row_bytes = self._block_cols * (self.bands // self._planes) * self._dtype.itemsize
+        needed = min(self._block_rows, self.height - top) * row_bytes
         raw = self._file.read_at(self._lengths[index], self._offsets[index])
         if self._compression == tag.DEFLATE:
-            try:
-                raw = zlib.decompressobj().decompress(raw, needed)
-            except zlib.error:
-                raw = b""
+            raw = _inflated(raw, limit=min(self._block_rows * row_bytes + 1, sys.maxsize))
         if len(raw) < needed:
             raise UnreadableFile(f"block {index} is damaged")
         return raw[:needed]
@@ -186,6 +186,16 @@ class GeoTiff:
         return block.transpose(2, 0, 1)
 
 
+def _inflated(stream: bytes, limit: int) -> bytes:
+    """What a zlib stream holds; nothing unless it ends within the limit with the right checksum."""
+    inflater = zlib.decompressobj()
+    try:
+        raw = inflater.decompress(stream, limit)
+    except zlib.error:
+        return b""
+    return raw if inflater.eof else b""
+
+
 def _parse_no_data(text: str | None, dtype: np.dtype) -> float | None:
     """The NoData number as the file's cells hold it; none if no cell can equal it."""
     try:

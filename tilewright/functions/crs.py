@@ -20,9 +20,9 @@ def crs_code(crs: ColumnOrName) -> Column:
     def of_words(words):
         zone = F.get(F.filter(words, lambda word: word.startswith("+zone=")), 0)
         number = F.substring_index(zone, "=", -1).try_cast("int")
-        is_wgs84_utm = F.array_contains(words, "+proj=utm") & F.array_contains(words, "+datum=WGS84")
+        utm, wgs84 = F.array_contains(words, "+proj=utm"), F.array_contains(words, "+datum=WGS84")
         code = utm_code(number, F.array_contains(words, "+south"))
-        return F.when(is_wgs84_utm & number.between(1, 60), code)
+        return F.when(utm & wgs84 & number.between(1, 60), code)
 
     def of_text(text):
         epsg = F.when(text.rlike(r"(?i)^EPSG:\d+\z"), F.translate(text, "epsg", "EPSG"))

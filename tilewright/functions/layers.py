@@ -85,7 +85,8 @@ def map_cells(
         sentinel = it["no_data"]
         values = F.transform(it["cells"], lambda v: F.when(~v.eqNullSafe(sentinel), change(v)))
         declared = None if no_data is None else F.lit(no_data)
-        return F.when(it.isNotNull(), make_layer(it, values, cell_type or it["cell_type"], declared))
+        made = make_layer(it, values, cell_type or it["cell_type"], declared)
+        return F.when(it.isNotNull(), made)
 
     return bind(layer, changed)
 

@@ -64,7 +64,7 @@ def build_chip_dataset(
         chips = imagery.read_chips(windows, bands, size, "int").withColumnsRenamed(names)
         described = chosen.select(*_TAGS, chip_path("igbp", "siteid").alias("path"))
         filled = chips.where(layer_max("red") > 0)
-        return materialize(filled.join(described, ["scene_id", "siteid"]))
+        return materialize(filled.join(described.hint("merge"), ["scene_id", "siteid"]))
 
     unserved = placed.where(~has_imagery).select("siteid", "scene_id")
     chips, _ = concurrently(

@@ -76,7 +76,7 @@ def stretch_composites(
 
 
 def render_composites(spark: SparkSession, source: str, output: str) -> DataFrame:
-    """Store the stretched thumbnails of an archive, each beside its class map, as ``composites``."""
+    """Store an archive's stretched thumbnails, each beside its class map, as ``composites``."""
     archive = Archive(spark, source)
     tiles, palette = archive.tiles([QUALITY, *RGB]), read_palette(archive.table("class_colors"))
     return write_table(stretch_composites(tiles, palette), f"{output}/composites")

@@ -35,7 +35,7 @@ def map_batches(
     keep: Sequence[str],
     adds: str,
 ) -> DataFrame:
-    """Give ``kernel`` a partition's batches. It yields rows of the columns ``keep`` and ``adds``."""
+    """Give ``kernel`` a partition's batches. It yields rows of ``keep`` and ``adds``."""
     schema = StructType([rows.schema[name] for name in keep] + DataType.fromDDL(adds).fields)
     schema = schema.toNullable()
     arrow_schema = to_arrow_schema(schema)
@@ -125,7 +125,8 @@ def _to_python(column: pa.Array) -> list:
 def _unpack_layers(column: pa.StructArray) -> list[Layer | None]:
     *described, cells = column.flatten()
     offsets = cells.offsets.to_numpy()
-    values = cells.values[offsets[0] : offsets[-1]].to_numpy(zero_copy_only=False).astype(np.float64)
+    flat = cells.values[offsets[0] : offsets[-1]]
+    values = flat.to_numpy(zero_copy_only=False).astype(np.float64)
     sentinels = described[-1].to_numpy(zero_copy_only=False)
     values[values == np.repeat(sentinels, np.diff(offsets))] = np.nan
     starts = (offsets - offsets[0]).tolist()

@@ -122,4 +122,4 @@ class CellClassifier:
         cells = explode_tiles(tiles, [QUALITY, *self.bands] if clear_only else self.bands)
         scored = self.predict(cells, clear_only=clear_only).select(*CELL_KEY, "dims", "prediction")
         classes = assemble_tiles(scored, ["prediction"], keys=[*TILE_KEY, "dims"]).drop("dims")
-        return tiles.join(classes, list(TILE_KEY), "left")
+        return tiles.join(classes.hint("merge"), list(TILE_KEY), "left")

@@ -1,7 +1,7 @@
 """K-means over cells, including the cases that Spark ML's estimator does not serve.
 
-It fits one model on rows of vectors. Imagery also calls for starting from given centres, for a model
-per scene, and for several values of k from the same passes. Here cells stay packed in *blocks*, a
+That fits one model on rows of vectors. Imagery also calls for starting from given centres, a model
+per scene, and several values of k from the same passes. Here cells stay packed in *blocks*, a
 pass is a map over blocks and a sum by cluster, and clusters are numbered by ascending centre. A
 sample only ever chooses where to start: every result has been measured and settled on all cells.
 """
@@ -190,7 +190,8 @@ def fit_clusters(blocks: DataFrame, ks: Sequence[int]) -> dict[int, Fit]:
 def kmeans_pipeline(bands: Sequence[str], k: int, max_iter: int = 20) -> Pipeline:
     """Spark ML's k-means on a cell table. Put :class:`ExplodeTiles` before it to take tiles."""
     assembler = VectorAssembler(inputCols=list(bands), outputCol="features")
-    return Pipeline(stages=[DropNoData(bands), assembler, KMeans(k=k, maxIter=max_iter, seed=_SEED)])
+    kmeans = KMeans(k=k, maxIter=max_iter, seed=_SEED)
+    return Pipeline(stages=[DropNoData(bands), assembler, kmeans])
 
 
 def fit_cell_clusters(cells: DataFrame, bands: Sequence[str], k: int) -> Fit | None:

@@ -4,6 +4,12 @@ from tilewright.ml.trees import below
 from tilewright.schemas import NEAR_INFRARED, RED
 
 WATER, FOREST, CROPLAND, DEVELOPED = LAND_COVER_CLASSES = (0, 1, 2, 3)
+LAND_COVER_PALETTE = {
+    WATER: (40, 100, 200),
+    FOREST: (20, 110, 50),
+    CROPLAND: (230, 200, 80),
+    DEVELOPED: (200, 50, 50),
+}
 
 # Water is dark in the near infrared, and land is told apart by its red.
 THRESHOLD_TREE = below(

@@ -19,7 +19,7 @@ from tilewright.schemas import QUALITY, layer_type
 
 
 class Split(NamedTuple):
-    """A cell goes to the tree ``low`` if its ``band`` is at most ``threshold``, else to ``high``."""
+    """A cell goes to ``low`` if its ``band`` is at most ``threshold``, else to ``high``."""
 
     band: str
     threshold: float

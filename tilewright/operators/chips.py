@@ -56,7 +56,8 @@ def cut_chips(
     are not shuffled at all. Cells where the scene has no tile are NoData.
     """
     cols, rows = size
-    centres = join_lookup(tiles.select("scene_id", *PLACEMENT), _locate(sites, tiles), WINDOW)
+    positions = tiles.select("scene_id", *PLACEMENT)
+    centres = join_lookup(positions, _locate(sites, tiles), WINDOW, many_per_key=True)
     centre = scene_position()
     col, row = centre["scene_col"] - cols // 2, centre["scene_row"] - rows // 2
     region = ["scene_id", "region_col", "region_row"]

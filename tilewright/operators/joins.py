@@ -51,18 +51,25 @@ def broadcast_limit(rows: DataFrame) -> int:
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    many_per_key: bool = False,
 ) -> DataFrame:
     """Join bulky ``rows`` to a lighter table, inner or left, moving as few of them as possible.
 
     The lookup is computed once and measured. If it is small it is broadcast and ``rows`` stay where
-    they are. Otherwise those that can find a partner are shuffled, with hot keys split.
+    they are. Otherwise those that can find a partner are shuffled, with hot keys split. A lookup
+    with ``many_per_key`` is not broadcast if it has a hot key, whose matches one task would make.
     """
     lookup, n_rows, n_bytes = materialize_measured(lookup, F.count("*"), total_bytes(lookup))
-    if n_bytes <= broadcast_limit(rows):
+    key = _key_hash(rows, on)
+    may_be_hot = many_per_key and n_rows > _rows_per_slice(rows)
+    if n_bytes <= broadcast_limit(rows) and not (may_be_hot and _hot_keys(lookup, key) is not None):
         return rows.join(F.broadcast(lookup), list(on), how)
     if how == "inner":
-        rows = _thin(rows, lookup.select(_key_hash(rows, on).alias("_key")), n_rows, on)
+        rows = _thin(rows, lookup.select(key.alias("_key")), n_rows, on)
     return join_skewed(rows, lookup, on, how)
 
 
@@ -81,16 +88,20 @@ def _thin(rows: DataFrame, hashes: DataFrame, n_hashes: int, on: Sequence[str])
 def _key_hash(typed_like: DataFrame, on: Sequence[str]) -> Column:
     """One number per key. Equal values of different widths hash apart, hence the cast."""
     types = typed_like.schema.toNullable()
-    return F.xxhash64(*[F.col(name).cast(types[name].dataType) for name in on])
+    typed = [f"cast({quoted(name)} AS {types[name].dataType.simpleString()})" for name in on]
+    return F.expr(f"xxhash64({', '.join(typed)})")
+
+
+def _rows_per_slice(rows: DataFrame) -> int:
+    return setting(rows.sparkSession, "rowsPerSlice", _ROWS_PER_SLICE)
 
 
 def _hot_keys(rows: DataFrame, key: Column) -> DataFrame | None:
     """The keys with too many rows for one task, and into how many slices each should go."""
-    spark = rows.sparkSession
-    per_slice = setting(spark, "rowsPerSlice", _ROWS_PER_SLICE)
-    sliced = rows.groupBy(key.alias("_hot")).agg(F.ceil(F.count("*") / per_slice).alias("_slices"))
+    slices = F.ceil(F.count("*") / _rows_per_slice(rows)).alias("_slices")
+    sliced = rows.groupBy(key.alias("_hot")).agg(slices)
     hot = sliced.where(F.col("_slices") > 1).orderBy(F.desc("_slices")).limit(_HOT_KEYS).toArrow()
-    return spark.createDataFrame(hot) if hot.num_rows else None
+    return rows.sparkSession.createDataFrame(hot) if hot.num_rows else None
 
 
 def _with_slice(rows: DataFrame, hot: DataFrame, key: Column, name: str, every: bool) -> DataFrame:
@@ -136,7 +147,8 @@ def join_skewed(
             left = _with_slice(left, hot, key, name, every=hot is hot_right)
             right = _with_slice(right, hot, key, name, every=hot is hot_left)
             slices.append(name)
-    return left.join(right, [*on, *slices], how).drop(*slices)
+    # Spark's estimates miss what generators and kernels add, so it must not choose to broadcast.
+    return left.join(right.hint("merge"), [*on, *slices], how).drop(*slices)
 
 
 def first_by(

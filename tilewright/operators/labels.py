@@ -41,7 +41,7 @@ def _burn(pairs: DataFrame, priority: str, keep: Sequence[str]) -> DataFrame:
 
 def join_features(tiles: DataFrame, features: DataFrame) -> DataFrame:
     """One row per tile and feature that, projected to the tile's UTM zone, meets its extent."""
-    return join_lookup(tiles, _meeting(tiles, features).drop("shape"), WINDOW)
+    return join_lookup(tiles, _meeting(tiles, features).drop("shape"), WINDOW, many_per_key=True)
 
 
 def burn_features(
@@ -50,8 +50,8 @@ def burn_features(
     """Rasterize features on the grids of a tile table, once for all dates that share a window.
 
     For each window, ``burned`` lists the cells whose centre a feature covers: their ``position``,
-    the feature's columns ``keep``, and its ``id`` as ``label``. Where features overlap, the one with
-    the lowest ``priority`` wins.
+    the feature's columns ``keep``, and its ``id`` as ``label``. Where features overlap, the one
+    with the lowest ``priority`` wins.
     """
     return _burn(_nearby(tiles, features), priority, keep)
 
@@ -78,7 +78,7 @@ def cells_under(
     covered = _nearby(tiles, features).select(*WINDOW, *per, position)
     picks = F.arrays_zip(F.collect_set("position").alias("position"))
     zones = covered.groupBy(*per, *WINDOW).agg(picks.alias("covered"))
-    return pick_cells(join_lookup(tiles, zones, WINDOW), "covered", layers)
+    return pick_cells(join_lookup(tiles, zones, WINDOW, many_per_key=True), "covered", layers)
 
 
 def training_funnel(
@@ -87,7 +87,7 @@ def training_funnel(
     bands: Sequence[str],
     masked: Sequence[int] = MASKED_CLASSES,
 ) -> DataFrame:
-    """For each scene, what is left after each step toward training cells, and which left nothing."""
+    """For each scene, what each step toward training cells leaves, and which left nothing."""
     pairs = materialize(_meeting(tiles, features.select("id", "shape")))
     met = pairs.select(*WINDOW).distinct().withColumn("met", F.lit(True))
     tile_counts = (
@@ -125,9 +125,8 @@ def conflicting_features(features: DataFrame) -> DataFrame:
     lower_bits = F.expr("id & ~shiftleft(-1L, bit)").alias("lower_bits")
 
     def side(name, value):
-        return by_bit.where(F.bit_get("id", "bit") == value).select(
-            "bit", lower_bits, *[F.col(c).alias(f"{name}_{c}") for c in ("feature_id", "id", "shape")]
-        )
+        renamed = [F.col(it).alias(f"{name}_{it}") for it in ("feature_id", "id", "shape")]
+        return by_bit.where(F.bit_get("id", "bit") == value).select("bit", lower_bits, *renamed)
 
     pairs = overlap_join(
         side("left", 0),

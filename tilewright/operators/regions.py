@@ -64,7 +64,7 @@ def _common_storage(declared: set[tuple[str, float | None]]) -> tuple[str, float
 
 
 def _copy_overlap(source: np.ndarray, target: np.ndarray, col: int, row: int) -> None:
-    """Copy ``source`` into ``target`` with its first cell at ``col`` and ``row``, as far as fits."""
+    """Copy what fits of ``source`` into ``target``, with its first cell at ``col`` and ``row``."""
     c0, c1 = max(col, 0), min(col + source.shape[-1], target.shape[-1])
     r0, r1 = max(row, 0), min(row + source.shape[-2], target.shape[-2])
     if c0 < c1 and r0 < r1:

@@ -17,8 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tilewright.functions.columns import blocks_spanned, floor_div
+from tilewright.functions.crs import is_utm
 from tilewright.functions.grid import make_dims, union_extent, window_extent
 from tilewright.functions.projections import UnsupportedCrs, conversion_steps, parse_crs
+from tilewright.functions.shapes import projected_outline
 from tilewright.kernels import Layer, map_batches, map_groups, map_rows
 from tilewright.operators.joins import join_lookup
 from tilewright.runtime import core_count, materialize
@@ -79,7 +81,7 @@ def projected_grids(
         (x,), (y,) = convert(*_lattice(np.array([raster["extent"]]), points_per_edge))
         if not np.isfinite(x + y).all():
             return [{"problem": "the scene lies outside the target system"}]
-        diagonals = [[x[-1, -1] - x[0, 0], y[-1, -1] - y[0, 0]], [x[0, -1] - x[-1, 0], y[0, -1] - y[-1, 0]]]
+        diagonals = [[it[-1, -1] - it[0, 0], it[0, -1] - it[-1, 0]] for it in (x, y)]
         cell = np.sqrt(abs(np.linalg.det(diagonals)) / 2 / np.prod(raster["dims"]))
         natural = tuple(max(1, round(np.ptp(axis) / cell)) for axis in (x, y))
         return [{"target": (target_crs, (x.min(), y.min(), x.max(), y.max()), dims or natural)}]
@@ -88,6 +90,18 @@ def projected_grids(
     return planned.withColumnRenamed("extent", "bounds")
 
 
+def zone_grids(tiles: DataFrame, crs: str, dims: tuple[int, int]) -> DataFrame:
+    """For UTM tiles, one grid per zone in ``crs``, over the box of all its tiles' corners."""
+    boxes = tiles.select("crs", projected_outline(crs).bbox.alias("box"))
+    target = F.struct(
+        F.lit(crs).alias("crs"), union_extent("box").alias("extent"), make_dims(*dims).alias("dims")
+    )
+    # There are 120 UTM codes, which bounds this table.
+    zones = F.broadcast(boxes.where(is_utm("crs")).groupBy("crs").agg(target.alias("target")))
+    grids = scene_rasters(tiles).join(zones, "crs")
+    return grids.withColumnsRenamed({"crs": "mosaic", "extent": "bounds"})
+
+
 def warp(
     tiles: DataFrame, grids: DataFrame, layers: Sequence[str], nearest: Collection[str] = ()
 ) -> DataFrame:
@@ -193,13 +207,27 @@ def _scatter(
     def run(batches):
         for batch in batches:
             for (source, target), group in groupby(sorted(batch, key=systems), systems):
-                group, back = list(group), _converter(target, source)
+                group = list(map(_from_target_corner, group) if source == target else group)
+                back = _converter(target, source)
                 for tile, reach in zip(group, _reaches(group, _converter(source, target))):
                     for share in _shares(tile, reach, back, layers, by_nearest):
                         yield {name: tile[name] for name in keep} | share
 
     needed = tiles.select(*keep, *WINDOW, "bounds", "target", *layers)
-    return map_batches(needed, run, keep, "tile_col int, tile_row int, positions binary, sums binary")
+    adds = "tile_col int, tile_row int, positions binary, sums binary"
+    return map_batches(needed, run, keep, adds)
+
+
+def _from_target_corner(tile: dict) -> dict:
+    """A tile measured from its target's corner. Small coordinates keep the weights accurate."""
+    crs, extent, dims = tile["target"]
+    corner = (extent[0], extent[3]) * 2
+
+    def moved(box):
+        return tuple(side - origin for side, origin in zip(box, corner))
+
+    boxes = {"extent": moved(tile["extent"]), "bounds": moved(tile["bounds"])}
+    return tile | boxes | {"target": (crs, moved(extent), dims)}
 
 
 def _converter(source: str, target: str) -> Callable:

@@ -5,16 +5,23 @@ from pyspark.sql import functions as F
 
 from tilewright.functions.columns import floor_div
 from tilewright.functions.crs import WEB_MERCATOR_CODE, is_utm
-from tilewright.functions.grid import make_dims, scene_position, union_extent, width_and_height
+from tilewright.functions.grid import scene_position, width_and_height
 from tilewright.functions.layers import layer_sum
-from tilewright.functions.shapes import projected_outline
 from tilewright.jobs.export import export_projected, export_scenes, export_tiles
+from tilewright.ml.presets import THRESHOLD_TREE
+from tilewright.ml.trees import tree_bands, tree_layer
 from tilewright.operators.cells import explode_tiles
-from tilewright.operators.resample import scene_rasters, shrunken_grids, warp, warp_mosaic
+from tilewright.operators.resample import (
+    scene_rasters,
+    shrunken_grids,
+    warp,
+    warp_mosaic,
+    zone_grids,
+)
 from tilewright.operators.statistics import summarize
 from tilewright.plans.common import IS_UTM_SQL, TILE_VIEWS_SQL
 from tilewright.runtime import scratch_folder
-from tilewright.schemas import BLUE, COLORS, GREEN, LAYERS, RED, RGB
+from tilewright.schemas import BLUE, COLORS, GREEN, LAYERS, QUALITY, RED, RGB
 from tilewright.sinks.chips import read_chips
 from tilewright.sinks.geotiff import read_back, write_rasters, written_rasters
 from tilewright.sources.archive import Archive
@@ -143,16 +150,7 @@ def geotiff_write_any_crs(spark: SparkSession, folder: str) -> DataFrame:
 def overview_raster(spark: SparkSession, folder: str) -> DataFrame:
     """One web Mercator GeoTIFF of all scenes of each UTM zone, summarised in blocks of 32 cells."""
     tiles = Archive(spark, folder).tiles([RED]).where(is_utm("crs"))
-    boxes = tiles.select("crs", projected_outline(WEB_MERCATOR_CODE).bbox.alias("box"))
-    target = F.struct(
-        F.lit(WEB_MERCATOR_CODE).alias("crs"),
-        union_extent("box").alias("extent"),
-        make_dims(*ZONE_OVERVIEW_DIMS).alias("dims"),
-    )
-    # There are 120 UTM codes, which bounds this table.
-    zones = F.broadcast(boxes.groupBy("crs").agg(target.alias("target")))
-    grids = scene_rasters(tiles).join(zones, "crs")
-    grids = grids.withColumnsRenamed({"crs": "mosaic", "extent": "bounds"})
+    grids = zone_grids(tiles, WEB_MERCATOR_CODE, ZONE_OVERVIEW_DIMS)
     output = scratch_folder(spark, "zone-overviews")
     manifest = write_rasters(warp_mosaic(tiles, grids, [RED]), output, raster="mosaic")
     cells = explode_tiles(read_back(manifest, [RED])).where(F.col(RED).isNotNull())
@@ -164,6 +162,21 @@ def overview_raster(spark: SparkSession, folder: str) -> DataFrame:
     ).agg(F.count("*").alias("n_data"), F.avg(RED).alias("mean_value"))
 
 
+def landcover_overview(spark: SparkSession, folder: str) -> DataFrame:
+    """One web Mercator class map of all scenes of each UTM zone, with its cells per class.
+
+    Classes come from the nearest cell, so none is invented, and later scenes fill in under cloud.
+    """
+    tiles = Archive(spark, folder).tiles([QUALITY, *tree_bands(THRESHOLD_TREE)])
+    classes = tiles.withColumn("prediction", tree_layer(THRESHOLD_TREE))
+    grids, layers = zone_grids(tiles, WEB_MERCATOR_CODE, ZONE_OVERVIEW_DIMS), ["prediction"]
+    maps = warp_mosaic(classes, grids, layers, nearest=layers)
+    manifest = write_rasters(maps, scratch_folder(spark, "maps"), raster="mosaic", cell_type="int8")
+    cells = explode_tiles(read_back(manifest, layers, "int")).where(F.col("prediction").isNotNull())
+    by_class = cells.groupBy(F.col("mosaic").alias("crs"), "prediction")
+    return by_class.agg(F.count("*").alias("n_cells"))
+
+
 def tile_files_export(spark: SparkSession, folder: str) -> DataFrame:
     """Every UTM tile with colour data as a GeoTIFF of its own, with checksums of its bands."""
     output = scratch_folder(spark, "tile-files")

@@ -5,13 +5,15 @@ from pyspark.sql import functions as F
 
 from tilewright.functions.grid import width_and_height
 from tilewright.functions.layers import layer_max, layer_min
-from tilewright.jobs.overviews import render_composites, scene_overviews
+from tilewright.jobs.overviews import render_composites, scene_overviews, stretch_composites
+from tilewright.ml.presets import LAND_COVER_PALETTE, THRESHOLD_TREE
+from tilewright.ml.trees import tree_layer
 from tilewright.operators import ground
 from tilewright.operators.joins import join_lookup
 from tilewright.operators.render import class_image, read_palette, true_color_image
 from tilewright.plans.common import TILE_VIEWS_SQL
 from tilewright.runtime import scratch_folder
-from tilewright.schemas import COLORS, QUALITY, RGB, TILE_KEY
+from tilewright.schemas import COLORS, NEAR_INFRARED, QUALITY, RGB, TILE_KEY
 from tilewright.sources.archive import Archive
 
 
@@ -43,6 +45,14 @@ def stretched_composite(spark: SparkSession, folder: str) -> DataFrame:
     return composites.select(*TILE_KEY, *width_and_height(), "n_usable", *bounds, "png")
 
 
+def landcover_thumbnails(spark: SparkSession, folder: str) -> DataFrame:
+    """Each tile's predicted land cover as a PNG beside its true colours, to check it by eye."""
+    tiles = Archive(spark, folder).tiles([QUALITY, *RGB, NEAR_INFRARED])
+    classified = tiles.withColumn("prediction", tree_layer(THRESHOLD_TREE))
+    drawn = stretch_composites(classified, LAND_COVER_PALETTE, class_layer="prediction")
+    return drawn.select(*TILE_KEY, *width_and_height(), "png", "class_png")
+
+
 def scene_overview(spark: SparkSession, folder: str) -> DataFrame:
     """The histogram of a 256 by 256 lon/lat overview of each Landsat scene's blue band."""
     return scene_overviews(spark, folder, scratch_folder(spark, "scene-overviews"))

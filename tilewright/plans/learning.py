@@ -15,7 +15,7 @@ from tilewright.ml.presets import LAND_COVER_CLASSES, THRESHOLD_TREE
 from tilewright.ml.trees import describe_tree, tree_bands, tree_class
 from tilewright.plans.common import PIXEL_VIEWS_SQL
 from tilewright.runtime import materialize, scratch_folder
-from tilewright.schemas import BANDS, CELL_KEY, LAYERS
+from tilewright.schemas import BANDS, CELL_KEY, LAYERS, WINDOW
 from tilewright.sinks.tables import write_table
 from tilewright.sources.archive import Archive
 
@@ -81,6 +81,13 @@ def pixel_classify(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select(*CELL_KEY, "label", "held_out", "prediction")
 
 
+def pixel_score(spark: SparkSession, folder: str) -> DataFrame:
+    """A class for every usable cell, labelled or not, from a tree trained on the labelled ones."""
+    usable = materialize(Archive(spark, folder).pixels(BANDS, clear_only=True).drop(*WINDOW))
+    scored = CellClassifier.train(usable, BANDS).predict(usable)
+    return scored.select(*CELL_KEY, "label", "prediction")
+
+
 def classifier_rules(spark: SparkSession, folder: str) -> DataFrame:
     """The nodes of a trained tree, to see which bands and thresholds separate the classes."""
     cells = _labelled_pixels(spark, folder)

@@ -6,8 +6,12 @@ from pyspark.sql import functions as F
 from tilewright.functions.grid import width_and_height
 from tilewright.functions.shapes import vertices
 from tilewright.jobs.ingest import ingest_scenes
+from tilewright.jobs.scenes import usable_scenes
+from tilewright.operators.catalog import COLLECTION_BANDS, LANDSAT_8, SceneSearch
+from tilewright.operators.cells import layer_names
+from tilewright.operators.statistics import approximate_quantiles
 from tilewright.runtime import scratch_folder
-from tilewright.schemas import LAYERS, TILE_KEY
+from tilewright.schemas import TILE_KEY
 from tilewright.sinks.tables import write_table
 from tilewright.sources.archive import Archive
 from tilewright.sources.geojson import read_features, rejected_files
@@ -59,11 +63,30 @@ def raster_metadata_scan(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def raster_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """A contrast stretch for every band of every file, fractional ones included, as estimates."""
+    tiles = read_tiles(Archive(spark, folder).raster_files().select("path", "content"))
+    numbered, shares = tiles.withColumnRenamed("band", "number"), {"q03": 0.03, "q97": 0.97}
+    found = approximate_quantiles(numbered, ["layer"], shares, ["path", "number"], accuracy=200)
+    return found.select("path", F.col("number").alias("band"), "n_data", *shares)
+
+
+def raster_catalog_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The Landsat band files as aligned seven-layer tiles, read on demand rather than stored."""
+    archive, bands = Archive(spark, folder), COLLECTION_BANDS[LANDSAT_8]
+    imagery, catalog = archive.imagery(), archive.scenes(SceneSearch(LANDSAT_8))
+    scenes = usable_scenes(imagery, catalog, bands, scratch_folder(spark, "skipped-scenes"))
+    return _flattened(imagery.read_tiles(scenes, bands, element="int"))
+
+
+def _flattened(tiles: DataFrame) -> DataFrame:
+    layers = [F.col(f"{name}.cells").alias(name) for name in layer_names(tiles)]
+    return tiles.select(*TILE_KEY, "crs", "extent.*", *width_and_height(), *layers)
+
+
 def raster_catalog_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The Sentinel-2 band files as a stored table of aligned twelve-layer tiles."""
-    tiles = ingest_scenes(spark, folder, scratch_folder(spark, "ingest"))
-    layers = [F.col(f"{name}.cells").alias(name) for name in LAYERS]
-    return tiles.select(*TILE_KEY, "crs", "extent.*", *width_and_height(), *layers)
+    return _flattened(ingest_scenes(spark, folder, scratch_folder(spark, "ingest")))
 
 
 def geojson_scan(spark: SparkSession, folder: str) -> DataFrame:

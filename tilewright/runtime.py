@@ -1,7 +1,6 @@
 """What the library needs from a session: a shared folder, checkpoints and concurrent actions."""
 
 import atexit
-import re
 import shutil
 import tempfile
 import threading
@@ -21,16 +20,16 @@ _FOLDER_LOCK = threading.Lock()
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which all executors can reach."""
-    context = spark.sparkContext
+    context, configured = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
     with _FOLDER_LOCK:
-        if context.getCheckpointDir() is None:
-            configured = spark.conf.get("spark.checkpoint.dir", None)
+        current = context.getCheckpointDir()
+        if not current or (configured and not current.startswith(full_address(spark, configured))):
             context.setCheckpointDir(configured or _single_machine_folder(context.master))
         return context.getCheckpointDir()
 
 
 def _single_machine_folder(master: str) -> str:
-    if not re.fullmatch(r"local(\[.*\])?", master):
+    if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     folder = tempfile.mkdtemp(prefix="tilewright-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)

@@ -2,10 +2,11 @@
 
 A raster is split into square parts, each a georeferenced file of its own that one task encodes, so
 a small scene is one file and a continental mosaic is many. The writers return the manifest, which
-is also stored as ``_manifest``: the raster's key, then each file's ``path``, the ``col`` and ``row``
-of its first cell, and its ``crs``, ``extent`` and ``dims``.
+is also stored as ``_manifest``: the raster's key, then each file's ``path``, the ``col`` and
+``row`` of its first cell, and its ``crs``, ``extent`` and ``dims``.
 """
 
+import math
 from collections.abc import Collection, Sequence
 from urllib.parse import quote
 
@@ -25,7 +26,8 @@ from tilewright.sinks.tables import write_table
 from tilewright.sources.geotiff import describe_files, open_image, read_window, tile_windows
 
 BLOCK_SIZE = 256
-# A part holds at most this many values over all its bands, which bounds the memory of a task.
+# Limits on a part's side and on its values over all bands, which bound the memory of a task.
+_PART_BLOCKS = 8
 _VALUES_PER_PART = 1 << 24
 
 
@@ -45,7 +47,7 @@ def write_rasters(
     """
     layers = layer_names(tiles) if layers is None else list(layers)
     folder = full_address(tiles.sparkSession, folder)
-    blocks_across = max(1, int((_VALUES_PER_PART / len(layers)) ** 0.5) // BLOCK_SIZE)
+    fitting = max(1, math.isqrt(_VALUES_PER_PART // len(layers)) // BLOCK_SIZE)
 
     def write(key, canvas):
         declared = set().union(*canvas.layers)
@@ -61,7 +63,7 @@ def write_rasters(
         ground = {"crs": canvas.crs, "extent": extent, "dims": (cols, rows)}
         yield {"path": path, "col": canvas.col, "row": canvas.row, **ground}
 
-    side = (part_blocks or blocks_across) * BLOCK_SIZE
+    side = (part_blocks or min(fitting, _PART_BLOCKS)) * BLOCK_SIZE
     adds = f"path string, col int, row int, {WINDOW_COLUMNS}"
     written = map_regions(tiles, layers, side, write, adds, raster)
     return write_table(written.drop("region_col", "region_row"), f"{folder}/_manifest")
@@ -117,7 +119,7 @@ def read_back(manifest: DataFrame, layers: Sequence[str], element: str = "double
 
 
 def written_rasters(manifest: DataFrame) -> DataFrame:
-    """For each raster, the ``crs``, ``extent``, ``dims`` and ``band_names`` that its files state."""
+    """For each raster, the ``crs``, ``extent``, ``dims`` and ``band_names`` in its files."""
     raster = manifest.columns[0]
     headers = describe_files(_dealt_out(manifest.select(raster, "path", "col", "row")))
     names = F.filter("tags", lambda tag: tag["name"] == BAND_NAME_TAG).value

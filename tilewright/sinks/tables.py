@@ -60,7 +60,7 @@ class StoredTable:
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add a stream's batch, unless the table already has it."""
         version = self._latest()
-        if batch_id > version["batch_id"]:
+        if not _is_replay(version, rows, batch_id):
             folders = version["folders"] | {f"batch={batch_id}": self._write(rows)}
             self._commit(version, rows, folders=folders, batch_id=batch_id)
 
@@ -78,7 +78,7 @@ class StoredTable:
         from merging once.
         """
         version = self._latest()
-        if batch_id is not None and batch_id <= version["batch_id"]:
+        if _is_replay(version, rows, batch_id):
             return
         n_buckets = version["n_buckets"] or setting(self.spark, "buckets", core_count(self.spark))
         bucket = F.pmod(F.xxhash64(*bucket_by), F.lit(n_buckets))
@@ -88,7 +88,8 @@ class StoredTable:
             touched = [f"bucket={number}" for (number,) in rows.select(bucket).distinct().collect()]
             stored = self._read(version, [folders.pop(name) for name in touched if name in folders])
             rows = combine(stored.unionByName(rows))
-        folder = self._write(rows.withColumn("bucket", bucket).hint("rebalance", "bucket"), "bucket")
+        balanced = rows.withColumn("bucket", bucket).hint("rebalance", "bucket")
+        folder = self._write(balanced, "bucket")
         for name in list_folder(f"{self.path}/{folder}"):
             if name.startswith("bucket="):
                 folders[name] = f"{folder}/{name}"
@@ -124,6 +125,14 @@ class StoredTable:
         return self.spark.read.load(paths, file_format, schema, **_OPTIONS[file_format])
 
 
+def _is_replay(version: dict, rows: DataFrame, batch_id: int | None) -> bool:
+    """Whether a table has this batch. If so it is still computed, for the stream's state."""
+    if batch_id is None or batch_id > version["batch_id"]:
+        return False
+    rows.write.format("noop").mode("append").save()
+    return True
+
+
 def write_table(rows: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
     """Replace the table at ``path`` and return its rows as stored."""
     return StoredTable(rows.sparkSession, path, file_format=file_format).replace(rows)

@@ -20,7 +20,8 @@ _MAX_PROPERTIES = 1000
 
 
 def _collection() -> Column:
-    return parse_json_object(F.col("content").cast("string"), "type: string, features: array<string>")
+    text = F.col("content").cast("string")
+    return parse_json_object(text, "type: string, features: array<string>")
 
 
 def _entries(files: DataFrame) -> DataFrame:

@@ -39,11 +39,12 @@ class Imagery(ABC):
         """Check each scene's files for the given bands, or for those in its ``bands`` column.
 
         ``status`` is absent, incomplete, unreadable, misaligned or whole, and ``problems`` says
-        what is wrong with which band. A whole scene comes with its ``crs``, ``extent`` and ``dims``.
+        what is wrong with which band. A whole scene has its ``crs``, ``extent`` and ``dims``.
         """
         wanted = _band_files(scenes, F.col("bands") if bands is None else F.lit(list(bands)))
         problem = F.when(F.col("crs").isNull(), F.coalesce("problem", F.lit(MISSING)))
         grid = F.when(F.col("crs").isNotNull(), F.struct(*WINDOW, "n_bands"))
+        named_problem = F.concat("band", F.lit(": "), problem)
         found = (
             self._headers(wanted)
             .groupBy("scene_id", "uri_template")
@@ -51,7 +52,7 @@ class Imagery(ABC):
                 F.count("*").cast("int").alias("n_expected"),
                 F.count_if(~problem.eqNullSafe(MISSING)).cast("int").alias("n_present"),
                 F.count("crs").cast("int").alias("n_readable"),
-                F.sort_array(F.collect_list(F.concat("band", F.lit(": "), problem))).alias("problems"),
+                F.sort_array(F.collect_list(named_problem)).alias("problems"),
                 F.collect_set(grid).alias("grids"),
             )
         )
@@ -132,7 +133,8 @@ class StoredImagery(Imagery):
 
     def _contents(self, scenes: DataFrame, bands: Sequence[str], *also: str) -> DataFrame:
         wanted = _band_files(scenes, F.lit(list(bands)), *also).drop("uri_template")
-        return join_lookup(self._files, wanted.withColumnRenamed("band", "name"), ["path"])
+        named = wanted.withColumnRenamed("band", "name")
+        return join_lookup(self._files, named, ["path"], many_per_key=True)
 
     def read_tiles(self, whole, bands, tile_size=TILE_SIZE, element="double"):
         layers = read_tiles(self._contents(whole, bands), tile_size, element)
@@ -185,7 +187,8 @@ class RemoteImagery(Imagery):
 
         rasters = whole.select("scene_id", "uri_template", "dims")
         parts = plan_tile_rows(rasters, tile_size, len(bands))
-        return self._read(parts, windows, bands, element, "tile_col int, tile_row int, tile_size int")
+        place_columns = "tile_col int, tile_row int, tile_size int"
+        return self._read(parts, windows, bands, element, place_columns)
 
     def _read_batches(self, batches, windows, bands, element, tasks):
         spread = batches.repartition(tasks, "scene_id", "slice")

@@ -19,7 +19,9 @@ from tilewright.streaming.tiles import DailyClearCells, LatestLandCover
 Interval = str | None
 
 
-def follow_files(spark: SparkSession, source: str, output: str, every: Interval = None) -> DataFrame:
+def follow_files(
+    spark: SparkSession, source: str, output: str, every: Interval = None
+) -> DataFrame:
     """Decode arriving GeoTIFF files into a tile table."""
     return RasterIngest(spark, output).run(Archive(spark, source).stream("raster_files"), every)
 
