@@ -31,6 +31,7 @@ def pytest_generate_tests(metafunc):
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.default.parallelism": "4",
         "spark.driver.memory": "6g",
         # The tests run many small plans once each, which the optimising compiler never repays.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",

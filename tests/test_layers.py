@@ -10,7 +10,8 @@ from tilewright.functions import layers
 from tilewright.functions.crs import crs_code, is_utm
 from tilewright.functions.quality import MASKED_CLASSES, cloud_mask
 from tilewright.operators.cells import assemble_tiles, drop_no_data, explode_tiles
-from tilewright.operators.statistics import approximate_quantiles, quantiles
+from tilewright.operators.sketches import approximate_quantiles
+from tilewright.operators.statistics import quantiles
 from tilewright.runtime import small_table
 from tilewright.schemas import DIMS, TILE_KEY, layer_type
 
@@ -121,8 +122,9 @@ def test_exact_quantiles_hold_over_the_whole_range_of_integers(spark):
     assert found.collect() == [(1, 300, numbers[6], numbers[97], numbers[99])]
 
 
-def test_approximate_quantiles_take_fractions(spark):
-    cells = np.random.default_rng(0).permutation(5000) / 8
-    tiles = one_row_tiles(spark, *[(None, it) for it in cells.reshape(5, -1)], element="double")
-    found = approximate_quantiles(tiles, ["layer"], {"low": 0.03}, accuracy=1000).first()
-    assert found.n_data == 5000 and abs(found.low * 8 - 150) <= 6
+def test_approximate_quantiles_of_many_fractions_keep_their_rank(spark):
+    cells = np.random.default_rng(0).permutation(1_000_000) / 8
+    tiles = one_row_tiles(spark, *[(None, it) for it in cells.reshape(10, -1)], element="double")
+    found = approximate_quantiles(tiles, ["layer"], {"low": 0.03, "high": 0.97}).first()
+    assert found.n_data == 1_000_000
+    assert (found.low * 8, found.high * 8) == pytest.approx((30_000, 970_000), abs=100)

@@ -14,6 +14,7 @@ from tilewright.operators.cells import explode_tiles
 from tilewright.operators.patches import find_patches
 from tilewright.operators.pyramid import build_pyramid
 from tilewright.plans.exports import geotiff_write_any_crs
+from tilewright.schemas import PLACEMENT
 from tilewright.sinks.geotiff import write_projected, write_rasters
 from tilewright.sinks.tables import read_table
 from tilewright.sources.archive import Archive
@@ -75,6 +76,20 @@ def test_a_ramp_stays_a_ramp_in_another_system(spark, tmp_path, source, target,
     assert [it.scene_id for it in read_table(spark, tmp_path / "_skipped_scenes").collect()] == [2]
 
 
+def test_scenes_merge_into_one_raster_with_the_lowest_id_on_top(spark, tmp_path):
+    first, second = np.full((20, 200), 100), np.full((20, 200), 200)
+    first[5, 150] = 0
+    stored = made_up.cut(1, {"b04": first}) + made_up.cut(2, {"b04": second}, west=606000.0)
+    kept = ["scene_id", *PLACEMENT, "b04"]
+    write_projected(made_up.frame(spark, "tiles", stored).select(*kept), tmp_path, merge=True)
+    wanted = np.hstack([np.where(first == 0, 200, first), second[:, 100:]])
+    np.testing.assert_allclose(read_tiff((tmp_path / "mosaic.tif").read_bytes()).cells[0], wanted)
+
+    mixed = made_up.frame(spark, "tiles", stored + made_up.cut(3, {"b04": first}, crs="EPSG:32634"))
+    with pytest.raises(ValueError, match="one coordinate system"):
+        write_projected(mixed.select(*kept), tmp_path, merge=True)
+
+
 def test_every_scene_is_exported_in_world_mercator(spark, archive):
     exported = {row.scene_id: row for row in geotiff_write_any_crs(spark, archive.folder).collect()}
     for raster in archive.rasters(["b04"]):

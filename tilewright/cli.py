@@ -54,6 +54,7 @@ OPTIONS = {
     "k": {"type": int, "help": "the number of clusters"},
     "layers": {"nargs": "+", "choices": LAYERS},
     "mask_clouds": {"action": "store_true", "help": "leave cloudy cells without a class"},
+    "merge": {"action": "store_true", "help": "put all scenes into one raster"},
     "shrink": {"type": int, "help": "divide the sides of the maps by this"},
     "size": {"type": size_in_cells, "help": "the size of a chip, such as 50x50"},
     "tile_size": {"type": int, "help": "the side of a tile in cells"},

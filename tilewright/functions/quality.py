@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,6 +23,14 @@ def is_clear(quality: ColumnOrName, masked: Sequence[int] = MASKED_CLASSES) -> C
     return quality.isNotNull() & ~quality.isin(*masked)
 
 
+def clear_cells(quality: np.ndarray, masked: Sequence[int] = MASKED_CLASSES) -> np.ndarray:
+    """:func:`is_clear` for the cells of a tile inside a kernel."""
+    clear = ~np.isnan(quality)
+    for hidden in masked:
+        clear &= quality != hidden
+    return clear
+
+
 def clear_count(quality: str = QUALITY, masked: Sequence[int] = MASKED_CLASSES) -> Column:
     """How many cells of a tile are clear."""
     layer = F.col(quality)

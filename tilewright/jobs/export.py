@@ -40,13 +40,15 @@ def export_projected(
     layers: Sequence[str] = RGB,
     crs: str | None = None,
     dims: tuple[int, int] | None = None,
+    merge: bool = False,
 ) -> DataFrame:
     """Write each scene in another coordinate system, at another size, or both.
 
-    Bands are resampled bilinearly, and quality classes by the nearest cell. Returns the manifest.
+    Bands are resampled bilinearly, and quality classes by the nearest cell. With ``merge``, all
+    scenes go into one raster. Returns the manifest.
     """
     tiles = Archive(spark, source).tiles(layers)
-    return write_projected(tiles, output, crs, dims, nearest=[QUALITY], cell_type="float32")
+    return write_projected(tiles, output, crs, dims, [QUALITY], cell_type="float32", merge=merge)
 
 
 def export_tiles(spark: SparkSession, source: str, output: str) -> DataFrame:

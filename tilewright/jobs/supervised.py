@@ -23,7 +23,7 @@ from tilewright.operators.labels import (
 )
 from tilewright.operators.resample import shrunken_grids, warp
 from tilewright.runtime import concurrently, core_count, materialize
-from tilewright.schemas import BANDS, BLUE, GREEN, LAYERS, PLACEMENT, QUALITY, RED
+from tilewright.schemas import BANDS, BLUE, CELL_KEY, GREEN, LAYERS, PLACEMENT, QUALITY, RED
 from tilewright.sinks.geotiff import write_rasters
 from tilewright.sinks.tables import read_table, write_table
 from tilewright.sources.archive import Archive
@@ -51,7 +51,7 @@ def classify_land_cover(
         spark, lambda: _read_imagery(archive, reports), lambda: _read_labels(archive, reports)
     )
     burned = materialize(burn_features(tiles, features, priority="rank"))
-    under_labels = labelled_cells(tiles, burned, LAYERS).select(*LAYERS, "label")
+    under_labels = labelled_cells(tiles, burned, LAYERS).select(*CELL_KEY, *LAYERS, "label")
     training = materialize(usable_cells(under_labels, BANDS))
     if training.isEmpty():
         raise NoTrainingCells(_explain_no_training(tiles, features))
@@ -117,7 +117,7 @@ def train_model(
     scoring can go on while training runs. Returns that table's one row.
     """
     pixels = Archive(spark, source).pixels([*BANDS, "label"], clear_only=True)
-    cells = materialize(pixels.select(*LAYERS, "label"))
+    cells = materialize(pixels.select(*CELL_KEY, *LAYERS, "label"))
     model = CellClassifier.train(cells, BANDS, classifier)
     folder = f"models/{uuid.uuid4().hex[:12]}"
     model.save(f"{output}/{folder}")

@@ -150,9 +150,18 @@ def _to_arrow(values: list, kind: pa.DataType) -> pa.Array:
 def _pack_arrays(arrays: list[np.ndarray], kind: pa.ListType) -> pa.ListArray:
     offsets = np.cumsum([0] + [array.size for array in arrays])
     flat = np.concatenate([array.ravel() for array in arrays]) if arrays else np.empty(0)
-    missing = np.isnan(flat)
-    values = pa.array(flat, mask=missing if missing.any() else None)
-    return pa.ListArray.from_arrays(offsets, values.cast(kind.value_type, safe=False), kind)
+    return pa.ListArray.from_arrays(offsets, _pack_numbers(flat, kind.value_type), kind)
+
+
+def _pack_numbers(numbers: np.ndarray, kind: pa.DataType) -> pa.Array:
+    """Null stands for NaN, and for what a type of whole numbers cannot hold."""
+    dtype = np.dtype(kind.to_pandas_dtype())
+    if dtype.kind == "f":
+        missing = np.isnan(numbers)
+    else:
+        missing = ~((numbers >= np.iinfo(dtype).min) & (numbers <= np.iinfo(dtype).max))
+    with np.errstate(invalid="ignore"):
+        return pa.array(numbers.astype(dtype, copy=False), mask=missing if missing.any() else None)
 
 
 def _pack_layers(layers: list[Layer | None], kind: pa.StructType) -> pa.StructArray:
@@ -161,7 +170,7 @@ def _pack_layers(layers: list[Layer | None], kind: pa.StructType) -> pa.StructAr
         pa.array([layer.cells.shape[1] for layer in filled], pa.int32()),
         pa.array([layer.cells.shape[0] for layer in filled], pa.int32()),
         pa.array([layer.cell_type for layer in filled], pa.string()),
-        pa.array([layer.no_data for layer in filled], pa.float64()).cast(kind["no_data"].type),
+        _pack_numbers(np.array([layer.no_data for layer in filled], float), kind["no_data"].type),
         _pack_arrays([layer.cells for layer in filled], kind["cells"].type),
     ]
     absent = pa.array([layer is None for layer in layers], pa.bool_())

@@ -35,8 +35,8 @@ def nearest_centre(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray,
     scores = points.T @ (-2 * centres.T)
     scores += (centres**2).sum(axis=1)
     nearest = scores.argmin(axis=1)
-    offsets = points - centres.T.take(nearest, axis=1)
-    return nearest, np.einsum("ij,ij->j", offsets, offsets)
+    # Adding band by band gives equal points the same distance to the last bit.
+    return nearest, sum(np.square(points - centres.T.take(nearest, axis=1)))
 
 
 def tally_points(points: np.ndarray, centres: np.ndarray) -> Tally:

@@ -18,6 +18,7 @@ from tilewright.functions.quality import MASKED_CLASSES
 from tilewright.ml.stages import DropMasked, DropNoData, RestoreLabels
 from tilewright.ml.trees import Tree, read_tree, tree_class, tree_layer
 from tilewright.operators.cells import assemble_tiles, explode_tiles, usable_cells
+from tilewright.runtime import core_count
 from tilewright.schemas import CELL_KEY, QUALITY, TILE_KEY
 
 _MAX_CLASSES = 1000
@@ -84,7 +85,10 @@ class CellClassifier:
         index = (F.array_position(F.lit(labels), F.col("label")) - 1).cast("double")
         # Declaring the number of classes spares the classifier a pass to count them.
         declared = {"ml_attr": {"type": "nominal", "num_vals": max(len(labels), 2)}}
-        indexed = training.select(*bands, index.alias("_label", metadata=declared))
+        # Classifiers draw rows by position. In a fixed order, the same cells give the same model.
+        ordered = training.repartition(core_count(cells.sparkSession), *training.columns)
+        ordered = ordered.sortWithinPartitions(*bands, "label")
+        indexed = ordered.select(*bands, index.alias("_label", metadata=declared))
         estimator = (classifier or decision_tree()).copy()
         estimator.setFeaturesCol("_features").setLabelCol("_label").setPredictionCol("_class")
         model = estimator.fit(assembler.transform(indexed))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tilewright.functions.columns import quoted
-from tilewright.functions.quality import MASKED_CLASSES
+from tilewright.functions.quality import MASKED_CLASSES, clear_cells
 from tilewright.kernels import Layer, tile_function
 from tilewright.operators.joins import first_by
 from tilewright.runtime import small_table
@@ -96,8 +96,8 @@ def tree_layer(
             return None
         cells = {name: layer.cells for name, layer in zip(names, layers)}
         skipped = np.isnan(sum(cells.values()))
-        for quality in masked or ():
-            skipped |= cells[QUALITY] == quality
+        if masked is not None:
+            skipped |= ~clear_cells(cells[QUALITY], masked)
         if skipped.all():
             return None
         return Layer(np.where(skipped, np.nan, classes(tree, cells)), "int32")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tilewright.formats.png import encode_png
 from tilewright.functions.columns import ColumnOrName
-from tilewright.functions.quality import MASKED_CLASSES
+from tilewright.functions.quality import MASKED_CLASSES, clear_cells
 from tilewright.kernels import tile_function
 
 Palette = Mapping[int, tuple[int, int, int]]
@@ -48,7 +48,7 @@ def true_color_image(
             cells = np.stack([layer.cells for layer in layers], axis=-1)
             shown = ~np.isnan(cells.sum(axis=-1))
             if len(layers) > 3:
-                shown &= ~np.isin(cells[..., 3], masked)
+                shown &= clear_cells(cells[..., 3], masked)
             if shown.any():
                 low, high = np.array(bounds, np.float64).reshape(3, 2).T
                 limited = np.clip(cells[shown][:, :3], low, high)

@@ -9,16 +9,16 @@ the ``target`` grid as ``struct<crs, extent, dims>``.
 """
 
 import math
-from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from itertools import groupby
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tilewright.functions.columns import blocks_spanned, floor_div
 from tilewright.functions.crs import is_utm
-from tilewright.functions.grid import make_dims, union_extent, window_extent
+from tilewright.functions.grid import cell_size, make_dims, make_extent, union_extent, window_extent
 from tilewright.functions.projections import UnsupportedCrs, conversion_steps, parse_crs
 from tilewright.functions.shapes import projected_outline
 from tilewright.kernels import Layer, map_batches, map_groups, map_rows
@@ -86,16 +86,34 @@ def projected_grids(
         natural = tuple(max(1, round(np.ptp(axis) / cell)) for axis in (x, y))
         return [{"target": (target_crs, (x.min(), y.min(), x.max(), y.max()), dims or natural)}]
 
-    planned = map_rows(rasters, plan, ["scene_id", "extent"], f"target {_TARGET}, problem string")
+    spread = rasters.repartition(core_count(rasters.sparkSession), "scene_id")
+    planned = map_rows(spread, plan, ["scene_id", "extent"], f"target {_TARGET}, problem string")
     return planned.withColumnRenamed("extent", "bounds")
 
 
+def shared_grids(grids: DataFrame, dims: tuple[int, int] | None = None) -> DataFrame:
+    """Put all scenes on one grid over all their targets, which must be in one coordinate system.
+
+    Without ``dims``, its cells are as small as the smallest of any target.
+    """
+    targets = grids.select("target.*").groupBy("crs")
+    found = targets.agg(union_extent("extent"), *map(F.min, cell_size())).limit(2).collect()
+    if len(found) != 1:
+        raise ValueError(f"a mosaic needs one coordinate system, not {[it.crs for it in found]}")
+    crs, box, width, height = found[0]
+    natural = round((box.xmax - box.xmin) / width), round((box.ymax - box.ymin) / height)
+    target = _target(crs, make_extent(*map(F.lit, box)), dims or natural)
+    return grids.withColumns({"mosaic": F.lit("mosaic"), "target": target})
+
+
+def _target(crs: str, extent: Column, dims: tuple[int, int]) -> Column:
+    return F.struct(F.lit(crs).alias("crs"), extent.alias("extent"), make_dims(*dims).alias("dims"))
+
+
 def zone_grids(tiles: DataFrame, crs: str, dims: tuple[int, int]) -> DataFrame:
     """For UTM tiles, one grid per zone in ``crs``, over the box of all its tiles' corners."""
     boxes = tiles.select("crs", projected_outline(crs).bbox.alias("box"))
-    target = F.struct(
-        F.lit(crs).alias("crs"), union_extent("box").alias("extent"), make_dims(*dims).alias("dims")
-    )
+    target = _target(crs, union_extent("box"), dims)
     # There are 120 UTM codes, which bounds this table.
     zones = F.broadcast(boxes.where(is_utm("crs")).groupBy("crs").agg(target.alias("target")))
     grids = scene_rasters(tiles).join(zones, "crs")
@@ -115,7 +133,11 @@ def warp(
     shares = _scatter(join_lookup(tiles, grids, ["scene_id"]), ["scene_id"], layers, nearest)
 
     def fill(n_cells, parts):
-        return _add_up(parts, len(layers), n_cells)
+        cells = np.full((len(layers), n_cells), np.nan)
+        if parts := list(parts):
+            positions, means = _add_up(parts)
+            cells[:, positions] = means
+        return cells
 
     return _fill_frames(_frames(grids, "scene_id"), shares, TILE_KEY, layers, fill)
 
@@ -134,9 +156,10 @@ def warp_mosaic(
     def merge_scenes(_, group):
         values, owners = np.full(shape, np.nan), np.zeros(shape, np.int64)
         for scene_id, shares in groupby(group, lambda share: share["scene_id"]):
-            offered = _add_up(shares, *shape)
-            taken = np.isnan(values) & ~np.isnan(offered)
-            values[taken], owners[taken] = offered[taken], scene_id
+            positions, offered = _add_up(list(shares))
+            layer, cell = np.nonzero(np.isnan(values[:, positions]) & ~np.isnan(offered))
+            values[layer, positions[cell]] = offered[layer, cell]
+            owners[layer, positions[cell]] = scene_id
         yield {"values": values.tobytes(), "owners": owners.tobytes()}
 
     def merge_shards(n_cells, shards):
@@ -321,11 +344,14 @@ def _sample(
     return near, sums
 
 
-def _add_up(shares: Iterable[dict], n_layers: int, n_cells: int) -> np.ndarray:
-    """The weighted means of a block's cells from the shares of one scene's tiles."""
-    totals = np.zeros((2, n_layers, n_cells))
-    for share in shares:
-        positions = np.frombuffer(share["positions"], np.uint16)
-        totals[:, :, positions] += np.frombuffer(share["sums"]).reshape(2, n_layers, -1)
+def _add_up(shares: list[dict]) -> tuple[np.ndarray, np.ndarray]:
+    """The cells of a block that one scene's tiles reach, at most four each, and their means."""
+    reached = [np.frombuffer(share["positions"], np.uint16) for share in shares]
+    parts = [np.frombuffer(it["sums"]).reshape(2, -1, len(at)) for it, at in zip(shares, reached)]
+    positions, totals = reached[0], parts[0]
+    if len(shares) > 1:
+        positions, slot = np.unique(np.concatenate(reached), return_inverse=True)
+        joined = np.concatenate(parts, axis=-1)
+        totals = np.array([[np.bincount(slot, layer) for layer in plane] for plane in joined])
     sums, weights = totals
-    return np.divide(sums, weights, out=np.full_like(sums, np.nan), where=weights >= MIN_WEIGHT)
+    return positions, sums / np.where(weights >= MIN_WEIGHT, weights, np.nan)

@@ -101,20 +101,6 @@ def quantiles(counts: DataFrame, keys: Sequence[str], shares: Mapping[str, float
         return materialize(ranked.join(buckets, in_bucket).groupBy(*keys, "n_data").agg(*found))
 
 
-def approximate_quantiles(
-    tiles: DataFrame,
-    layers: Sequence[str],
-    shares: Mapping[str, float],
-    keys: Sequence[str] = (),
-    accuracy: int = 10_000,
-) -> DataFrame:
-    """Quantiles of layers of any type, each off by at most ``n_data / accuracy`` positions."""
-    sketch = F.percentile_approx("value", list(shares.values()), accuracy)
-    found = [sketch[index].alias(name) for index, name in enumerate(shares)]
-    grouped = _values(tiles, layers, keys).groupBy(*keys, "band")
-    return _named(grouped.agg(F.count("*").alias("n_data"), *found), layers)
-
-
 def histogram_of_counts(counts: DataFrame, keys: Sequence[str], bins: int) -> DataFrame:
     """Equal bins from each key's least to its greatest value, with one pass over the imagery."""
     counts = materialize(counts)

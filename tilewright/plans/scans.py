@@ -9,7 +9,7 @@ from tilewright.jobs.ingest import ingest_scenes
 from tilewright.jobs.scenes import usable_scenes
 from tilewright.operators.catalog import COLLECTION_BANDS, LANDSAT_8, SceneSearch
 from tilewright.operators.cells import layer_names
-from tilewright.operators.statistics import approximate_quantiles
+from tilewright.operators.sketches import approximate_quantiles
 from tilewright.runtime import scratch_folder
 from tilewright.schemas import TILE_KEY
 from tilewright.sinks.tables import write_table
@@ -67,7 +67,7 @@ def raster_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """A contrast stretch for every band of every file, fractional ones included, as estimates."""
     tiles = read_tiles(Archive(spark, folder).raster_files().select("path", "content"))
     numbered, shares = tiles.withColumnRenamed("band", "number"), {"q03": 0.03, "q97": 0.97}
-    found = approximate_quantiles(numbered, ["layer"], shares, ["path", "number"], accuracy=200)
+    found = approximate_quantiles(numbered, ["layer"], shares, ["path", "number"])
     return found.select("path", F.col("number").alias("band"), "n_data", *shares)
 
 

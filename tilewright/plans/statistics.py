@@ -3,15 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tilewright.functions.quality import CLOUD_CLASSES, MISSING_CLASS, is_clear
+from tilewright.functions.quality import CLOUD_CLASSES, MASKED_CLASSES, MISSING_CLASS, is_clear
 from tilewright.operators.cells import explode_tiles
-from tilewright.operators.statistics import (
-    cell_value_counts,
-    histogram_of_counts,
-    quantiles,
-    summarize,
-    value_counts,
-)
+from tilewright.operators.sketches import approximate_quantiles
+from tilewright.operators.statistics import histogram_of_counts, quantiles, summarize, value_counts
 from tilewright.plans.common import TILE_VIEWS_SQL
 from tilewright.runtime import small_table
 from tilewright.schemas import BANDS, LAYERS, QUALITY, RGB, TILE_KEY
@@ -53,9 +48,10 @@ FROM unnest({list(BANDS)}) AS bands(band) LEFT JOIN band_value USING (band) GROU
 
 def scene_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Each scene's stretch range and median per colour band, over its cloud-free cells."""
-    clear = explode_tiles(Archive(spark, folder).tiles([QUALITY, *RGB])).where(is_clear(QUALITY))
-    counts = cell_value_counts(clear, RGB, ["scene_id"])
-    return quantiles(counts, ["scene_id", "band"], {"q03": 0.03, "q50": 0.5, "q97": 0.97})
+    tiles = Archive(spark, folder).tiles([QUALITY, *RGB])
+    shares = {"q03": 0.03, "q50": 0.5, "q97": 0.97}
+    found = approximate_quantiles(tiles, RGB, shares, ["scene_id"], MASKED_CLASSES)
+    return found.withColumns({name: F.col(name).cast("int") for name in shares})
 
 
 SCENE_QUANTILES_SQL = f"""{TILE_VIEWS_SQL}

@@ -20,7 +20,7 @@ from tilewright.operators.cells import assemble_tiles, explode_tiles
 from tilewright.operators.joins import join_lookup
 from tilewright.operators.pyramid import build_pyramid
 from tilewright.operators.regions import retile
-from tilewright.operators.statistics import quantiles, value_counts
+from tilewright.operators.sketches import exact_quantiles
 from tilewright.plans.common import (
     CRS_CODE_SQL,
     IS_UTM_SQL,
@@ -162,8 +162,7 @@ GROUP BY scene_id, tile_col, tile_row
 def tile_clamp(spark: SparkSession, folder: str) -> DataFrame:
     """The red band limited to its scene's exact 3% to 97% range, which removes glare and shadow."""
     tiles = Archive(spark, folder).tiles([RED]).where(F.col(RED).isNotNull())
-    counts = value_counts(tiles, [RED], ["scene_id"])
-    bounds = quantiles(counts, ["scene_id"], {"lo": 0.03, "hi": 0.97})
+    bounds = exact_quantiles(tiles, [RED], {"lo": 0.03, "hi": 0.97}, ["scene_id"])
     clamped = layers.clamp(RED, F.col("lo"), F.col("hi")).cells.alias("cells")
     return join_lookup(tiles, bounds, ["scene_id"], "left").select(*TILE_KEY, "lo", "hi", clamped)
 

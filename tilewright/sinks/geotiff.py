@@ -81,18 +81,23 @@ def write_projected(
     dims: tuple[int, int] | None = None,
     nearest: Collection[str] = (),
     cell_type: str = "float64",
+    merge: bool = False,
 ) -> DataFrame:
     """Write each scene in another coordinate system, at another size (columns, rows), or both.
 
     ``crs`` is an EPSG code or PROJ4 text. Layers are resampled bilinearly unless named in
-    ``nearest``. Scenes that cannot be projected are listed in ``_skipped_scenes``.
+    ``nearest``. With ``merge``, all scenes go into one raster named mosaic, the lowest ``scene_id``
+    on top. Scenes that cannot be projected are listed in ``_skipped_scenes``.
     """
     grids = materialize(projected_grids(scene_rasters(tiles), crs, dims))
-    failed = F.col("problem").isNotNull()
-    warped = warp(tiles, grids.where(~failed), layer_names(tiles), nearest)
+    failed, layers = F.col("problem").isNotNull(), layer_names(tiles)
+    if merge:
+        warped = warp_mosaic(tiles, shared_grids(grids.where(~failed), dims), layers, nearest)
+    else:
+        warped = warp(tiles, grids.where(~failed), layers, nearest)
     manifest, _ = concurrently(
         tiles.sparkSession,
-        lambda: write_rasters(warped, folder, cell_type=cell_type),
+        lambda: write_rasters(warped, folder, layers, "mosaic" if merge else "scene_id", cell_type),
         lambda: write_table(
             grids.where(failed).select("scene_id", "problem"), f"{folder}/_skipped_scenes"
         ),

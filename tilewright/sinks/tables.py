@@ -18,7 +18,8 @@ from tilewright.functions.columns import ColumnOrName
 from tilewright.runtime import core_count, full_address, materialize, setting, small_table
 
 _OPTIONS = {
-    "parquet": {},
+    # By default the writer looks at its buffer only every 100 rows, too seldom for tiles.
+    "parquet": {"parquet.page.size.row.check.min": 4},
     "csv": {
         "header": True,
         "escape": '"',

@@ -52,18 +52,19 @@ class Archive:
         return scan if stored_bytes(scan) > cores * _SPLIT_BYTES else scan.repartition(cores, *key)
 
     def distinct(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """One row per key from ``rows``, which were taken from the table ``name``."""
-        if not self._is_bulky(name):
-            # Spark would merge so small a shuffle into one task, however costly the next step.
-            rows = rows.repartition(core_count(self.spark), *key)
-        return rows.dropDuplicates(list(key))
+        """One row per key from the light columns ``rows`` of the table ``name``."""
+        rows = rows.dropDuplicates(list(key))
+        # Spark would merge a small shuffle into one task, however costly the next step.
+        return rows if self._is_bulky(name) else rows.repartition(core_count(self.spark))
 
     def stream(self, name: str, files_per_batch: int = 1000) -> DataFrame:
         """A table as a stream of the files that arrive in it."""
         reader = self.spark.readStream.schema(TABLES[name])
         # Written as a pattern, the path may name a single file as well as a folder.
         pattern = f"{self.folder}/{{{name}.parquet}}"
-        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+        # By default, Spark ignores a file that is dated a week before the newest.
+        reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+        return reader.parquet(pattern)
 
     def scenes(self, search: SceneSearch = SceneSearch()) -> DataFrame:
         """The catalog, or the part of it within a search's limits, one row per scene."""
@@ -86,9 +87,10 @@ class Archive:
         packed = stored.withColumn("layers", F.array(*layers)).drop(*LAYERS)
         tiles = _skip_copies(packed) if self._is_bulky("tiles") else None
         if tiles is None:
-            tiles = self.distinct("tiles", packed, TILE_KEY)
+            tiles = packed.dropDuplicates(list(TILE_KEY))
         unpacked = [f"layers[{index}] AS {name}" for index, name in enumerate(layers)]
-        return tiles.withColumn("crs", crs_code("crs")).selectExpr("* EXCEPT (layers)", *unpacked)
+        coded = tiles.withColumns({"crs": crs_code("crs"), "layers": F.expr(own_step("layers"))})
+        return coded.selectExpr("* EXCEPT (layers)", *unpacked)
 
     def sites(self, classes: Sequence[int] | None = None) -> DataFrame:
         """The field sites, or those whose ``igbp`` class is listed."""
@@ -128,8 +130,7 @@ def _skip_copies(scan: DataFrame) -> DataFrame | None:
     A pass over the key columns alone finds the repeated tiles and the place of each one's first
     copy. That short list is broadcast, and the scan skips the other copies.
     """
-    place = F.expr(own_step("struct(_metadata.file_path, _metadata.row_index)"))
-    located = scan.withColumn("_place", place)
+    located = scan.withColumn("_place", F.struct("_metadata.file_path", "_metadata.row_index"))
     repeated = (
         located.groupBy(*TILE_KEY)
         .agg(F.min("_place").alias("_first"), F.count("*").alias("_copies"))
