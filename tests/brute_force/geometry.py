@@ -76,7 +76,7 @@ def from_web(x, y):
     return np.degrees(x / RADIUS), np.degrees(2 * np.arctan(np.exp(y / RADIUS)) - np.pi / 2)
 
 
-def judge(geometry):
+def validate(geometry):
     """(problem, shape) of a decoded GeoJSON geometry."""
     if not isinstance(geometry, dict):
         return "unparsable", None
@@ -103,7 +103,7 @@ def parse(text):
     if text is None:
         return "missing", None
     try:
-        return judge(json.loads(text))
+        return validate(json.loads(text))
     except ValueError:
         return "unparsable", None
 

@@ -100,7 +100,7 @@ class Tables:
             id=member(properties, "id", int),
             note=member(properties, "note", str),
             type=member(drawn, "type", str),
-            shape=geometry.judge(drawn)[1],
+            shape=geometry.validate(drawn)[1],
         )
 
     @cached_property

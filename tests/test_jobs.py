@@ -153,10 +153,10 @@ def test_each_composite_is_stored_beside_its_class_map(spark, made_up_archive, t
 def test_command_line_runs_a_job(spark, made_up_archive, tmp_path, monkeypatch):
     monkeypatch.setattr("tilewright.cli.build_session", lambda settings: spark)
     main(["validate-labels", made_up_archive.folder, str(tmp_path)])
-    judged = list(brute_force.label_validation(made_up_archive))
-    refused = [row for row in judged if row[1] != "ok"]
+    checked = list(brute_force.label_validation(made_up_archive))
+    refused = [row for row in checked if row[1] != "ok"]
     assert_same_rows(stored(spark, tmp_path / "quarantine", "feature_id", "status"), refused)
-    assert len(stored(spark, tmp_path / "accepted", "geometry")) == len(judged) - len(refused)
+    assert len(stored(spark, tmp_path / "accepted", "geometry")) == len(checked) - len(refused)
 
 
 def test_command_line_offers_each_job_with_its_own_options():

@@ -67,7 +67,7 @@ def parse_geometry(text: ColumnOrName, degrees: bool = True) -> Column:
     """
     text = as_column(text)
 
-    def judged(head, shape):
+    def checked(head, shape):
         box = shape.bbox
         off_globe = (box.xmin < -180) | (box.xmax > 180) | (box.ymin < -90) | (box.ymax > 90)
         off_globe &= F.lit(degrees)
@@ -84,7 +84,7 @@ def parse_geometry(text: ColumnOrName, degrees: bool = True) -> Column:
     def parsed(head):
         parts = _map_rings(_coordinates(text, head.type), _ring_from_positions)
         shape = bind(parts, lambda it: F.when(_well_formed(it, head.type == "Point"), _shape(it)))
-        return bind(shape, lambda it: judged(head, it))
+        return bind(shape, lambda it: checked(head, it))
 
     return bind(parse_json_object(text, "type: string"), parsed)
 

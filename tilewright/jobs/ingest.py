@@ -34,14 +34,14 @@ def validate_labels(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Sort label features into the tables ``accepted`` and ``quarantine``; give each a status."""
     no_class = F.when(F.col("id").isNull(), "no_class")
     status = F.coalesce(parse_geometry("geometry").problem, no_class, F.lit("ok"))
-    judged = materialize(Archive(spark, source).label_polygons().withColumn("status", status))
+    checked = materialize(Archive(spark, source).label_polygons().withColumn("status", status))
     is_ok = F.col("status") == "ok"
     concurrently(
         spark,
-        lambda: write_table(judged.where(is_ok).drop("status"), f"{output}/accepted"),
-        lambda: write_table(judged.where(~is_ok), f"{output}/quarantine"),
+        lambda: write_table(checked.where(is_ok).drop("status"), f"{output}/accepted"),
+        lambda: write_table(checked.where(~is_ok), f"{output}/quarantine"),
     )
-    return judged
+    return checked
 
 
 class SceneCatalog:

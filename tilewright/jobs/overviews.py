@@ -9,8 +9,9 @@ from tilewright.jobs.scenes import usable_scenes
 from tilewright.operators.catalog import LANDSAT_8, SceneSearch
 from tilewright.operators.cells import explode_tiles, usable_cells
 from tilewright.operators.render import Palette, class_image, read_palette, true_color_image
-from tilewright.operators.resample import projected_grids, warp
+from tilewright.operators.resample import warp
 from tilewright.operators.statistics import cell_value_counts, histogram, quantiles
+from tilewright.operators.targets import projected_grids
 from tilewright.schemas import COLORS, QUALITY, RGB, TILE_KEY
 from tilewright.sinks.geotiff import read_back, write_rasters
 from tilewright.sinks.tables import write_table

@@ -13,7 +13,7 @@ from tilewright.ml.classifier import CellClassifier, NoTrainingCells
 from tilewright.ml.evaluation import accuracy, confusion_matrix
 from tilewright.operators.catalog import COLLECTION_BANDS, SENTINEL_2, SceneSearch
 from tilewright.operators.cells import explode_tiles, usable_cells
-from tilewright.operators.joins import with_rank
+from tilewright.operators.joins import join_lookup, with_rank
 from tilewright.operators.labels import (
     FUNNEL_STEPS,
     burn_features,
@@ -21,14 +21,27 @@ from tilewright.operators.labels import (
     training_funnel,
     with_label_layer,
 )
-from tilewright.operators.resample import shrunken_grids, warp
+from tilewright.operators.resample import warp
+from tilewright.operators.targets import shrunken_grids, tile_frames
 from tilewright.runtime import concurrently, core_count, materialize
-from tilewright.schemas import BANDS, BLUE, CELL_KEY, GREEN, LAYERS, PLACEMENT, QUALITY, RED
+from tilewright.schemas import (
+    BANDS,
+    BLUE,
+    CELL_KEY,
+    GREEN,
+    LAYERS,
+    PLACEMENT,
+    QUALITY,
+    RED,
+    TILE_KEY,
+    WINDOW,
+)
 from tilewright.sinks.geotiff import write_rasters
 from tilewright.sinks.tables import read_table, write_table
 from tilewright.sources.archive import Archive
 from tilewright.sources.geojson import read_features, rejected_files
 
+_BAND_FILES = COLLECTION_BANDS[SENTINEL_2]
 _MAP_COLORS = {RED: "red", GREEN: "grn", BLUE: "blu"}
 
 
@@ -47,12 +60,20 @@ def classify_land_cover(
     leaves cloudy cells without a class. Returns a row per classified cell.
     """
     archive, reports = Archive(spark, source), f"{output}/reports"
-    (scenes, tiles), features = concurrently(
-        spark, lambda: _read_imagery(archive, reports), lambda: _read_labels(archive, reports)
+    imagery, catalog = archive.imagery(), archive.scenes(SceneSearch(SENTINEL_2))
+    scenes, features = concurrently(
+        spark,
+        lambda: usable_scenes(imagery, catalog, _BAND_FILES, f"{reports}/skipped_scenes"),
+        lambda: _read_labels(archive, reports),
     )
-    burned = materialize(burn_features(tiles, features, priority="rank"))
-    under_labels = labelled_cells(tiles, burned, LAYERS).select(*CELL_KEY, *LAYERS, "label")
-    training = materialize(usable_cells(under_labels, BANDS))
+    # Labels are burned from the headers alone, so that training decodes only labelled scenes.
+    frames = tile_frames(scenes.select("scene_id", *WINDOW))
+    by_window = burn_features(frames, features, priority="rank")
+    burned = materialize(join_lookup(frames, by_window, WINDOW).select(*TILE_KEY, "burned"))
+    labelled_scenes = scenes.join(burned.select("scene_id").distinct(), "scene_id", "left_semi")
+    under_labels = labelled_cells(imagery.read_tiles(labelled_scenes, _BAND_FILES), burned, LAYERS)
+    training = materialize(usable_cells(under_labels, BANDS).select(*CELL_KEY, *LAYERS, "label"))
+    tiles = imagery.read_tiles(scenes, _BAND_FILES)
     if training.isEmpty():
         raise NoTrainingCells(_explain_no_training(tiles, features))
     model = CellClassifier.train(training, BANDS, classifier)
@@ -82,13 +103,6 @@ def classify_land_cover(
     )
 
 
-def _read_imagery(archive: Archive, reports: str) -> tuple[DataFrame, DataFrame]:
-    imagery, bands = archive.imagery(), COLLECTION_BANDS[SENTINEL_2]
-    catalog = archive.scenes(SceneSearch(SENTINEL_2))
-    scenes = usable_scenes(imagery, catalog, bands, f"{reports}/skipped_scenes")
-    return scenes, materialize(imagery.read_tiles(scenes, bands))
-
-
 def _read_labels(archive: Archive, reports: str) -> DataFrame:
     files = archive.label_files()
     features = materialize(read_features(files, {"id": "bigint"}))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tilewright.functions.columns import all_of
 from tilewright.functions.shapes import parse_geometry
 from tilewright.functions.topology import intersects
-from tilewright.operators.joins import first_by
+from tilewright.operators.joins import first_by, join_lookup
 from tilewright.operators.spatial import overlap_join, valid_shapes
 from tilewright.runtime import materialize
 
@@ -81,9 +81,10 @@ def join_sites(sites: DataFrame, scenes: DataFrame) -> DataFrame:
 
 
 def scenes_over(sites: DataFrame, scenes: DataFrame) -> DataFrame:
-    """The scenes that meet at least one of the sites."""
-    met = join_sites(sites, scenes.select("scene_id", "footprint"))
-    return scenes.join(met.select("scene_id").distinct(), "scene_id", "left_semi")
+    """The scenes that meet at least one of the sites. Equal footprints are tested once."""
+    keyed = scenes.withColumn("_digest", F.sha2("footprint", 256))
+    met = join_sites(sites, keyed.select("_digest", "footprint").distinct())
+    return join_lookup(keyed, met.select("_digest").distinct(), ["_digest"]).drop("_digest")
 
 
 def least_cloudy_first() -> list[Column]:

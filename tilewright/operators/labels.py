@@ -56,18 +56,23 @@ def burn_features(
     return _burn(_nearby(tiles, features), priority, keep)
 
 
+def _join_burned(tiles: DataFrame, burned: DataFrame, how: str) -> DataFrame:
+    """Join on the other columns of ``burned``, which name a window or a tile."""
+    return join_lookup(tiles, burned, [name for name in burned.columns if name != "burned"], how)
+
+
 def with_label_layer(
     tiles: DataFrame, burned: DataFrame, keep_unlabelled: bool = False
 ) -> DataFrame:
     """Add burned features as the layer ``label``. Other tiles are left out, or get a null layer."""
-    joined = join_lookup(tiles, burned, WINDOW, "left" if keep_unlabelled else "inner")
+    joined = _join_burned(tiles, burned, "left" if keep_unlabelled else "inner")
     label = make_layer("dims", fill_gaps("burned").label, "int32")
     return joined.withColumn("label", F.when(F.col("burned").isNotNull(), label)).drop("burned")
 
 
 def labelled_cells(tiles: DataFrame, burned: DataFrame, layers: Sequence[str]) -> DataFrame:
     """One row per burned cell, with its ``label`` and values. Other cells are never unpacked."""
-    return pick_cells(join_lookup(tiles, burned, WINDOW), "burned", layers)
+    return pick_cells(_join_burned(tiles, burned, "inner"), "burned", layers)
 
 
 def cells_under(

@@ -4,120 +4,23 @@ Each tile works out, where it lies, what it adds to the target cells near it: a
 weight. Only those sums are shuffled, by block of the target. Cells next to a seam thus get their
 share from every tile, without tiles exchanging borders, and shrinking a scene moves almost nothing.
 
-A table of *grids* has a row per scene: ``scene_id``, the extent of its raster as ``bounds``, and
-the ``target`` grid as ``struct<crs, extent, dims>``.
+:mod:`tilewright.operators.targets` makes the tables of ``grids`` that say where scenes go.
 """
 
 import math
-from collections.abc import Callable, Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Sequence
 from itertools import groupby
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tilewright.functions.columns import blocks_spanned, floor_div
-from tilewright.functions.crs import is_utm
-from tilewright.functions.grid import cell_size, make_dims, make_extent, union_extent, window_extent
-from tilewright.functions.projections import UnsupportedCrs, conversion_steps, parse_crs
-from tilewright.functions.shapes import projected_outline
-from tilewright.kernels import Layer, map_batches, map_groups, map_rows
+from tilewright.kernels import Layer, map_batches, map_groups
+from tilewright.operators.bilinear import add_up, tile_shares
 from tilewright.operators.joins import join_lookup
+from tilewright.operators.targets import tile_frames
 from tilewright.runtime import core_count, materialize
-from tilewright.schemas import (
-    DIMS,
-    EXTENT,
-    TILE_KEY,
-    TILE_SIZE,
-    WINDOW,
-    WINDOW_COLUMNS,
-    layer_columns,
-)
-
-# A target cell whose data neighbours weigh less than this is NoData.
-MIN_WEIGHT = 1e-6
-_TARGET = f"struct<crs: string, extent: {EXTENT}, dims: {DIMS}>"
-
-
-def scene_rasters(tiles: DataFrame) -> DataFrame:
-    """For each scene, the ``crs``, ``extent`` and ``dims`` of the rectangle around its tiles."""
-
-    def span(index, length):
-        start = F.col(index) * F.col("tile_size")
-        return F.max(start + F.col(length)) - F.min(start)
-
-    dims = make_dims(span("tile_col", "dims.cols"), span("tile_row", "dims.rows"))
-    by_scene = tiles.groupBy("scene_id", "crs")
-    return by_scene.agg(union_extent("extent").alias("extent"), dims.alias("dims"))
-
-
-def shrunken_grids(rasters: DataFrame, factor: int) -> DataFrame:
-    """Grids with the rasters' own system and extent, and sides divided by ``factor``."""
-    sides = [F.greatest(floor_div(side, factor), F.lit(1)) for side in ("dims.cols", "dims.rows")]
-    target = F.struct("crs", "extent", make_dims(*sides).alias("dims"))
-    return rasters.select("scene_id", F.col("extent").alias("bounds"), target.alias("target"))
-
-
-def projected_grids(
-    rasters: DataFrame,
-    crs: str | None = None,
-    dims: tuple[int, int] | None = None,
-    points_per_edge: int = 21,
-) -> DataFrame:
-    """Grids in ``crs`` over the box of each raster's outline, sampled at so many points per edge.
-
-    Without ``crs`` a raster keeps its own. Without ``dims``, cells are square and as large as the
-    raster's own. A raster that cannot be projected has a null ``target`` and a ``problem``.
-    """
-    if crs:
-        parse_crs(crs)
-
-    def plan(raster):
-        target_crs = crs or raster["crs"]
-        try:
-            convert = _converter(raster["crs"], target_crs)
-        except UnsupportedCrs as error:
-            return [{"problem": str(error)}]
-        (x,), (y,) = convert(*_lattice(np.array([raster["extent"]]), points_per_edge))
-        if not np.isfinite(x + y).all():
-            return [{"problem": "the scene lies outside the target system"}]
-        diagonals = [[it[-1, -1] - it[0, 0], it[0, -1] - it[-1, 0]] for it in (x, y)]
-        cell = np.sqrt(abs(np.linalg.det(diagonals)) / 2 / np.prod(raster["dims"]))
-        natural = tuple(max(1, round(np.ptp(axis) / cell)) for axis in (x, y))
-        return [{"target": (target_crs, (x.min(), y.min(), x.max(), y.max()), dims or natural)}]
-
-    spread = rasters.repartition(core_count(rasters.sparkSession), "scene_id")
-    planned = map_rows(spread, plan, ["scene_id", "extent"], f"target {_TARGET}, problem string")
-    return planned.withColumnRenamed("extent", "bounds")
-
-
-def shared_grids(grids: DataFrame, dims: tuple[int, int] | None = None) -> DataFrame:
-    """Put all scenes on one grid over all their targets, which must be in one coordinate system.
-
-    Without ``dims``, its cells are as small as the smallest of any target.
-    """
-    targets = grids.select("target.*").groupBy("crs")
-    found = targets.agg(union_extent("extent"), *map(F.min, cell_size())).limit(2).collect()
-    if len(found) != 1:
-        raise ValueError(f"a mosaic needs one coordinate system, not {[it.crs for it in found]}")
-    crs, box, width, height = found[0]
-    natural = round((box.xmax - box.xmin) / width), round((box.ymax - box.ymin) / height)
-    target = _target(crs, make_extent(*map(F.lit, box)), dims or natural)
-    return grids.withColumns({"mosaic": F.lit("mosaic"), "target": target})
-
-
-def _target(crs: str, extent: Column, dims: tuple[int, int]) -> Column:
-    return F.struct(F.lit(crs).alias("crs"), extent.alias("extent"), make_dims(*dims).alias("dims"))
-
-
-def zone_grids(tiles: DataFrame, crs: str, dims: tuple[int, int]) -> DataFrame:
-    """For UTM tiles, one grid per zone in ``crs``, over the box of all its tiles' corners."""
-    boxes = tiles.select("crs", projected_outline(crs).bbox.alias("box"))
-    target = _target(crs, union_extent("box"), dims)
-    # There are 120 UTM codes, which bounds this table.
-    zones = F.broadcast(boxes.where(is_utm("crs")).groupBy("crs").agg(target.alias("target")))
-    grids = scene_rasters(tiles).join(zones, "crs")
-    return grids.withColumnsRenamed({"crs": "mosaic", "extent": "bounds"})
+from tilewright.schemas import TILE_KEY, TILE_SIZE, WINDOW, WINDOW_COLUMNS, layer_columns
 
 
 def warp(
@@ -135,11 +38,12 @@ def warp(
     def fill(n_cells, parts):
         cells = np.full((len(layers), n_cells), np.nan)
         if parts := list(parts):
-            positions, means = _add_up(parts)
+            positions, means = add_up(parts)
             cells[:, positions] = means
         return cells
 
-    return _fill_frames(_frames(grids, "scene_id"), shares, TILE_KEY, layers, fill)
+    frames = tile_frames(grids.select("scene_id", "target.*"))
+    return _fill_frames(frames, shares, TILE_KEY, layers, fill)
 
 
 def warp_mosaic(
@@ -156,7 +60,7 @@ def warp_mosaic(
     def merge_scenes(_, group):
         values, owners = np.full(shape, np.nan), np.zeros(shape, np.int64)
         for scene_id, shares in groupby(group, lambda share: share["scene_id"]):
-            positions, offered = _add_up(list(shares))
+            positions, offered = add_up(list(shares))
             layer, cell = np.nonzero(np.isnan(values[:, positions]) & ~np.isnan(offered))
             values[layer, positions[cell]] = offered[layer, cell]
             owners[layer, positions[cell]] = scene_id
@@ -178,7 +82,7 @@ def warp_mosaic(
     merged = map_groups(
         sharded, merge_scenes, [*block, "shard"], "values binary, owners binary", ["scene_id"]
     )
-    frames = _frames(grids.select("mosaic", "target").distinct(), "mosaic")
+    frames = tile_frames(grids.select("mosaic", "target.*").distinct())
     return _fill_frames(frames, merged, block, layers, merge_shards)
 
 
@@ -199,159 +103,16 @@ def _fill_frames(
     return map_groups(both, gather, keys, adds, order_by=["is_part"])
 
 
-def _frames(grids: DataFrame, key: str) -> DataFrame:
-    """The place of every tile of each target grid."""
-    col, row = F.col("tile_col") * TILE_SIZE, F.col("tile_row") * TILE_SIZE
-    cols = F.least(F.lit(TILE_SIZE), F.col("dims.cols") - col)
-    rows = F.least(F.lit(TILE_SIZE), F.col("dims.rows") - row)
-    return (
-        grids.select(key, "target.*")
-        .withColumn("tile_row", F.explode(blocks_spanned(F.lit(0), F.col("dims.rows"), TILE_SIZE)))
-        .withColumn("tile_col", F.explode(blocks_spanned(F.lit(0), F.col("dims.cols"), TILE_SIZE)))
-        .withColumns(
-            {
-                "tile_size": F.lit(TILE_SIZE),
-                "extent": window_extent(col, row, cols, rows),
-                "dims": make_dims(cols, rows),
-            }
-        )
-    )
-
-
 def _scatter(
     tiles: DataFrame, keep: Sequence[str], layers: Sequence[str], nearest: Collection[str]
 ) -> DataFrame:
     """What each tile adds to each block of its target: cell ``positions`` and their ``sums``."""
-    by_nearest = [index for index, name in enumerate(layers) if name in nearest]
-
-    def systems(tile):
-        return tile["crs"], tile["target"][0]
 
     def run(batches):
         for batch in batches:
-            for (source, target), group in groupby(sorted(batch, key=systems), systems):
-                group = list(map(_from_target_corner, group) if source == target else group)
-                back = _converter(target, source)
-                for tile, reach in zip(group, _reaches(group, _converter(source, target))):
-                    for share in _shares(tile, reach, back, layers, by_nearest):
-                        yield {name: tile[name] for name in keep} | share
+            for tile, share in tile_shares(batch, layers, nearest):
+                yield {name: tile[name] for name in keep} | share
 
     needed = tiles.select(*keep, *WINDOW, "bounds", "target", *layers)
     adds = "tile_col int, tile_row int, positions binary, sums binary"
     return map_batches(needed, run, keep, adds)
-
-
-def _from_target_corner(tile: dict) -> dict:
-    """A tile measured from its target's corner. Small coordinates keep the weights accurate."""
-    crs, extent, dims = tile["target"]
-    corner = (extent[0], extent[3]) * 2
-
-    def moved(box):
-        return tuple(side - origin for side, origin in zip(box, corner))
-
-    boxes = {"extent": moved(tile["extent"]), "bounds": moved(tile["bounds"])}
-    return tile | boxes | {"target": (crs, moved(extent), dims)}
-
-
-def _converter(source: str, target: str) -> Callable:
-    steps = [] if source == target else conversion_steps(parse_crs(source), parse_crs(target), np)
-
-    def convert(x, y):
-        with np.errstate(all="ignore"):
-            for step in steps:
-                x, y = step(x, y)
-        return np.broadcast_arrays(x, y)
-
-    return convert
-
-
-def _lattice(extents: np.ndarray, n_points: int) -> tuple[np.ndarray, np.ndarray]:
-    """Evenly spaced x and y over each extent, to be broadcast to (extent, row, column)."""
-    xmin, ymin, xmax, ymax = extents.T
-    x, y = np.linspace(xmin, xmax, n_points, axis=1), np.linspace(ymin, ymax, n_points, axis=1)
-    return x[:, None, :], y[:, :, None]
-
-
-def _reaches(tiles: list[dict], convert: Callable) -> list[list[int]]:
-    """For each tile, the (west, north, east, south) range of the target cells it may affect."""
-    extents = np.array([tile["extent"] for tile in tiles])
-    cell = (extents[:, 2:] - extents[:, :2]) / [tile["dims"] for tile in tiles]
-    # Half a cell is the reach of bilinear weights; the other half allows for edges that bend.
-    x, y = convert(*_lattice(extents + np.hstack([-cell, cell]), 5))
-    xmin, ymin, xmax, ymax = np.array([tile["target"][1] for tile in tiles]).T[..., None, None]
-    dims = np.array([tile["target"][2] for tile in tiles])
-    shares = np.stack([(x - xmin) / (xmax - xmin), (ymax - y) / (ymax - ymin)], axis=1)
-    first = np.ceil(np.fmin.reduce(shares, axis=(2, 3)) * dims - 0.5)
-    stop = np.floor(np.fmax.reduce(shares, axis=(2, 3)) * dims + 0.5)
-    limited = [np.nan_to_num(bound).clip(0, dims) for bound in (first, stop)]
-    return np.hstack(limited).astype(int).tolist()
-
-
-def _shares(
-    tile: dict, reach: list[int], back: Callable, layers: Sequence[str], by_nearest: list[int]
-) -> Iterator[dict]:
-    west, north, east, south = reach
-    if west >= east or north >= south:
-        return
-    _, (xmin, ymin, xmax, ymax), (cols, rows) = tile["target"]
-    planes = _planes(tile, layers)
-    for top in range(north - north % TILE_SIZE, south, TILE_SIZE):
-        row = np.arange(max(north, top), min(south, top + TILE_SIZE))[:, None]
-        for left in range(west - west % TILE_SIZE, east, TILE_SIZE):
-            col = np.arange(max(west, left), min(east, left + TILE_SIZE))
-            x = xmin + (col + 0.5) * ((xmax - xmin) / cols)
-            y = ymax - (row + 0.5) * ((ymax - ymin) / rows)
-            near, sums = _sample(tile, planes, *back(x, y), by_nearest)
-            if sums.size:
-                positions = ((row - top) * min(TILE_SIZE, cols - left) + (col - left))[near]
-                yield {
-                    "tile_col": left // TILE_SIZE,
-                    "tile_row": top // TILE_SIZE,
-                    "positions": positions.astype(np.uint16).tobytes(),
-                    "sums": sums.tobytes(),
-                }
-
-
-def _planes(tile: dict, layers: Sequence[str]) -> np.ndarray:
-    """A tile's values and weights as (2, layer, cell), 0 for NoData and in a border of one cell."""
-    cols, rows = tile["dims"]
-    planes = np.zeros((2, len(layers), rows + 2, cols + 2))
-    for index, name in enumerate(layers):
-        if tile[name] is not None:
-            is_data = ~np.isnan(tile[name].cells)
-            np.copyto(planes[0, index, 1:-1, 1:-1], tile[name].cells, where=is_data)
-            planes[1, index, 1:-1, 1:-1] = is_data
-    return planes.reshape(2, len(layers), -1)
-
-
-def _sample(
-    tile: dict, planes: np.ndarray, x: np.ndarray, y: np.ndarray, by_nearest: list[int]
-) -> tuple[np.ndarray, np.ndarray]:
-    """Which points lie in the scene and near the tile, and the tile's sums for them."""
-    (xmin, ymin, xmax, ymax), (cols, rows) = tile["extent"], tile["dims"]
-    west, south, east, north = tile["bounds"]
-    u, v = (x - xmin) / ((xmax - xmin) / cols) + 0.5, (ymax - y) / ((ymax - ymin) / rows) + 0.5
-    near = (u > 0) & (u < cols + 1) & (v > 0) & (v < rows + 1)
-    near &= (x >= west) & (x <= east) & (y >= south) & (y <= north)
-    u, v = u[near], v[near]
-    col, row, stride = u.astype(np.intp), v.astype(np.intp), cols + 2
-    u, v, at = u - col, v - row, row * stride + col
-    upper = planes.take(at, axis=-1) * (1 - u) + planes.take(at + 1, axis=-1) * u
-    lower = planes.take(at + stride, axis=-1) * (1 - u) + planes.take(at + stride + 1, axis=-1) * u
-    sums = upper * (1 - v) + lower * v
-    for index in by_nearest:
-        sums[:, index] = planes[:, index, at + (v >= 0.5) * stride + (u >= 0.5)]
-    return near, sums
-
-
-def _add_up(shares: list[dict]) -> tuple[np.ndarray, np.ndarray]:
-    """The cells of a block that one scene's tiles reach, at most four each, and their means."""
-    reached = [np.frombuffer(share["positions"], np.uint16) for share in shares]
-    parts = [np.frombuffer(it["sums"]).reshape(2, -1, len(at)) for it, at in zip(shares, reached)]
-    positions, totals = reached[0], parts[0]
-    if len(shares) > 1:
-        positions, slot = np.unique(np.concatenate(reached), return_inverse=True)
-        joined = np.concatenate(parts, axis=-1)
-        totals = np.array([[np.bincount(slot, layer) for layer in plane] for plane in joined])
-    sums, weights = totals
-    return positions, sums / np.where(weights >= MIN_WEIGHT, weights, np.nan)

@@ -11,14 +11,9 @@ from tilewright.jobs.export import export_projected, export_scenes, export_tiles
 from tilewright.ml.presets import THRESHOLD_TREE
 from tilewright.ml.trees import tree_bands, tree_layer
 from tilewright.operators.cells import explode_tiles
-from tilewright.operators.resample import (
-    scene_rasters,
-    shrunken_grids,
-    warp,
-    warp_mosaic,
-    zone_grids,
-)
+from tilewright.operators.resample import warp, warp_mosaic
 from tilewright.operators.statistics import summarize
+from tilewright.operators.targets import scene_rasters, shrunken_grids, zone_grids
 from tilewright.plans.common import IS_UTM_SQL, TILE_VIEWS_SQL
 from tilewright.runtime import scratch_folder
 from tilewright.schemas import BLUE, COLORS, GREEN, LAYERS, QUALITY, RED, RGB

@@ -26,8 +26,8 @@ from tilewright.sources.archive import Archive
 
 def label_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each label can be used, and if not, why. The others go to a quarantine."""
-    judged = validate_labels(spark, folder, scratch_folder(spark, "labels"))
-    return judged.select("feature_id", "status")
+    checked = validate_labels(spark, folder, scratch_folder(spark, "labels"))
+    return checked.select("feature_id", "status")
 
 
 def geometry_reproject(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,7 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # A row of twelve full tiles takes 3 MB, so batches of the default thousands are too large.
-    "spark.sql.parquet.columnarReaderBatchSize": "256",
+    "spark.sql.parquet.columnarReaderBatchSize": "128",
     "spark.sql.inMemoryColumnarStorage.batchSize": "256",
     # Compressed cells are costly to decode, so small inputs are worth spreading over the cores.
     "spark.sql.files.openCostInBytes": "1m",

@@ -61,8 +61,8 @@ def _check_paths(chips: DataFrame) -> None:
         .when(F.col("path").rlike(_UNSAFE_PATH), "does not name a file within the folder")
         .when(F.col("count") > 1, "is repeated")
     )
-    judged = chips.groupBy("path").count().select("path", problem.alias("problem"))
-    if refused := judged.where(F.col("problem").isNotNull()).first():
+    checked = chips.groupBy("path").count().select("path", problem.alias("problem"))
+    if refused := checked.where(F.col("problem").isNotNull()).first():
         raise ValueError(f"the chip path {refused.path!r} {refused.problem}")
 
 

@@ -19,13 +19,8 @@ from tilewright.functions.grid import make_dims, union_extent
 from tilewright.kernels import map_rows
 from tilewright.operators.cells import layer_names
 from tilewright.operators.regions import map_regions
-from tilewright.operators.resample import (
-    projected_grids,
-    scene_rasters,
-    shared_grids,
-    warp,
-    warp_mosaic,
-)
+from tilewright.operators.resample import warp, warp_mosaic
+from tilewright.operators.targets import projected_grids, scene_rasters, shared_grids
 from tilewright.runtime import concurrently, core_count, full_address, materialize
 from tilewright.schemas import WINDOW_COLUMNS, layer_columns
 from tilewright.sinks.tables import write_table

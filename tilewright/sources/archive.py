@@ -127,13 +127,13 @@ class Archive:
 def _skip_copies(scan: DataFrame) -> DataFrame | None:
     """Leave out repeated tiles without shuffling any cells; ``None`` if too many are repeated.
 
-    A pass over the key columns alone finds the repeated tiles and the place of each one's first
-    copy. That short list is broadcast, and the scan skips the other copies.
+    A pass over the key columns alone finds the repeated tiles and picks one copy of each by its
+    place in the files. That short list is broadcast, and the scan skips the other copies.
     """
-    located = scan.withColumn("_place", F.struct("_metadata.file_path", "_metadata.row_index"))
+    located = scan.withColumn("_place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
     repeated = (
         located.groupBy(*TILE_KEY)
-        .agg(F.min("_place").alias("_first"), F.count("*").alias("_copies"))
+        .agg(F.min("_place").alias("_kept"), F.count("*").alias("_copies"))
         .where(F.col("_copies") > 1)
         .drop("_copies")
     )
@@ -141,8 +141,8 @@ def _skip_copies(scan: DataFrame) -> DataFrame | None:
     if n_bytes > broadcast_limit(scan):
         return None
     marked = located.join(F.broadcast(repeated), list(TILE_KEY), "left")
-    is_first = F.col("_first").isNull() | (F.col("_first") == F.col("_place"))
-    return marked.where(is_first).drop("_place", "_first")
+    is_kept = F.col("_kept").isNull() | (F.col("_kept") == F.col("_place"))
+    return marked.where(is_kept).drop("_place", "_kept")
 
 
 def read_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:

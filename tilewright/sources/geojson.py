@@ -86,5 +86,5 @@ def rejected_files(files: DataFrame) -> DataFrame:
             ~collection.type.eqNullSafe("FeatureCollection"), "not a FeatureCollection"
         )
 
-    judged = files.select("path", bind(_collection(), reason).alias("reason"))
-    return judged.where(F.col("reason").isNotNull())
+    checked = files.select("path", bind(_collection(), reason).alias("reason"))
+    return checked.where(F.col("reason").isNotNull())
