@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 
 from tilewright.jobs import chips, export, ingest, overviews, supervised, unsupervised
@@ -87,8 +88,9 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name."""
     options = vars(build_parser().parse_args(argv))
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("tilewright").setLevel(logging.INFO)
     spark = build_session(settings=dict(pair.split("=", 1) for pair in options.pop("conf")))
     if "classifier" in options:
         options["classifier"] = CLASSIFIERS[options["classifier"]]()
     options.pop("job")(spark, **options)
-    print(f"wrote {options['output']}")

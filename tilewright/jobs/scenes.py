@@ -1,16 +1,19 @@
 """The first step of every job that starts from band files."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tilewright.functions.crs import is_utm
-from tilewright.runtime import materialize
+from tilewright.runtime import materialize_measured
 from tilewright.schemas import WINDOW
 from tilewright.sinks.tables import write_table
 from tilewright.sources.imagery import WHOLE, Imagery
 
+_log = logging.getLogger(__name__)
+
 
 def usable_scenes(
     imagery: Imagery, scenes: DataFrame, bands: Sequence[str], report: str, utm_only: bool = False
@@ -22,7 +25,10 @@ def usable_scenes(
     reason = F.when(F.col("status") != WHOLE, F.col("status"))
     if utm_only:
         reason = reason.when(~is_utm("crs"), "not_utm")
-    audit = materialize(imagery.audit(scenes, bands).withColumn("reason", reason))
+    audit, n_scenes, n_refused = materialize_measured(
+        imagery.audit(scenes, bands).withColumn("reason", reason), F.count("*"), F.count("reason")
+    )
+    _log.info("%d of %d scenes cannot be used; %s says why", n_refused, n_scenes, report)
     refused = audit.where(F.col("reason").isNotNull())
     write_table(refused.select("scene_id", "uri_template", "reason", "problems"), report)
     return audit.where(F.col("reason").isNull()).select("scene_id", "uri_template", *WINDOW)

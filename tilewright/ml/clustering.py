@@ -135,7 +135,7 @@ def measure(blocks: DataFrame, models: dict[int, np.ndarray]) -> dict[int, Fit]:
 def refine_centres(blocks: DataFrame, start: Sequence[Sequence[float]], steps: int = 20) -> Fit:
     """Move given centres to the means of their cells, ``steps`` times. They keep their numbers."""
     centres = np.array(start, np.float64)
-    with cached(blocks):
+    with cached(materialize(blocks)) as blocks:
         for _ in range(steps + 1):
             fit = measure(blocks, {0: centres})[0]
             if np.array_equal(centres := cluster_means(*fit), fit.centres):
@@ -177,7 +177,7 @@ def fit_clusters(blocks: DataFrame, ks: Sequence[int]) -> dict[int, Fit]:
     def start(key, sample):
         yield {"centres": _fit_blocks(sample, key["k"]).centres.tolist()}
 
-    with cached(blocks):
+    with cached(materialize(blocks)) as blocks:
         (n_cells,) = blocks.agg(F.sum("n_cells")).first()
         if not n_cells:
             return {}
@@ -196,7 +196,7 @@ def kmeans_pipeline(bands: Sequence[str], k: int, max_iter: int = 20) -> Pipelin
 
 def fit_cell_clusters(cells: DataFrame, bands: Sequence[str], k: int) -> Fit | None:
     """A model of a cell table, started by Spark ML's k-means and settled on all cells."""
-    with cached(cell_blocks(cells, bands)) as blocks:
+    with cached(materialize(cell_blocks(cells, bands))) as blocks:
         (n_cells,) = blocks.agg(F.sum("n_cells")).first()
         if not n_cells:
             return None

@@ -108,17 +108,19 @@ def _with_slice(rows: DataFrame, hot: DataFrame, key: Column, name: str, every:
     """Put each row in one slice of its key, or copy it to ``every`` slice."""
     slices = F.coalesce("_slices", F.lit(1))
     # The slice follows from the row's values, so a task that runs again makes the same choice.
-    plain = [
-        field.name
-        for field in rows.schema
-        if isinstance(field.dataType, AtomicType) and not isinstance(field.dataType, BinaryType)
-    ]
+    plain = [field.name for field in rows.schema if _is_light(field.dataType)]
     one = F.pmod(F.xxhash64(F.lit(name), *plain), slices)
     chosen = F.explode(F.sequence(F.lit(0), slices - 1)) if every else one
     marked = rows.join(F.broadcast(hot), key == F.col("_hot"), "left")
     return marked.withColumn(name, chosen).drop("_hot", "_slices")
 
 
+def _is_light(kind: DataType) -> bool:
+    if isinstance(kind, StructType):
+        return all(_is_light(field.dataType) for field in kind)
+    return isinstance(kind, AtomicType) and not isinstance(kind, BinaryType)
+
+
 def split_hot_keys(rows: DataFrame, on: Sequence[str], name: str) -> DataFrame:
     """Add a column that, together with ``on``, divides the rows into groups of bounded size."""
     key = _key_hash(rows, on)

@@ -17,7 +17,7 @@ from tilewright.ml.clustering import (
 from tilewright.ml.presets import SIGNATURE_BANDS, SIGNATURE_CENTRES
 from tilewright.operators.cells import explode_tiles
 from tilewright.plans.common import TILE_VIEWS_SQL
-from tilewright.runtime import cached, small_table
+from tilewright.runtime import materialize, small_table
 from tilewright.schemas import BANDS
 from tilewright.sources.archive import Archive
 
@@ -80,12 +80,10 @@ def kmeans_choose_k(spark: SparkSession, folder: str) -> DataFrame:
 
 def pixel_kmeans(spark: SparkSession, folder: str) -> DataFrame:
     """Five spectral groups of cells, each named by the commonest label that falls in it."""
-    names = {}
-    with cached(Archive(spark, folder).pixels(BANDS).select(*BANDS, "label")) as cells:
-        if fit := fit_cell_clusters(cells, BANDS, k=5):
-            labelled = assign_cells(cells.dropna(subset="label"), BANDS, fit.centres.tolist())
-            commonest = F.mode("label", deterministic=True)
-            names = dict(labelled.groupBy("cluster").agg(commonest).collect())
+    cells, names = materialize(Archive(spark, folder).pixels(BANDS).select(*BANDS, "label")), {}
+    if fit := fit_cell_clusters(cells, BANDS, k=5):
+        labelled = assign_cells(cells.dropna(subset="label"), BANDS, fit.centres.tolist())
+        names = dict(labelled.groupBy("cluster").agg(F.mode("label", deterministic=True)).collect())
     rows = [(*row, names.get(row[0])) for row in cluster_rows(fit)]
     clusters = small_table(spark, rows, f"{cluster_columns(BANDS)}, top_label int")
     return clusters.withColumnRenamed("n_cells", "n_pixels")

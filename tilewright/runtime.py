@@ -24,12 +24,16 @@ def shared_folder(spark: SparkSession) -> str:
     with _FOLDER_LOCK:
         current = context.getCheckpointDir()
         if not current or (configured and not current.startswith(full_address(spark, configured))):
-            context.setCheckpointDir(configured or _single_machine_folder(context.master))
+            context.setCheckpointDir(configured or _single_machine_folder(spark))
         return context.getCheckpointDir()
 
 
-def _single_machine_folder(master: str) -> str:
-    if not master.startswith("local"):
+def _is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
+def _single_machine_folder(spark: SparkSession) -> str:
+    if not _is_single_machine(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     folder = tempfile.mkdtemp(prefix="tilewright-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)
@@ -89,8 +93,11 @@ def setting(spark: SparkSession, name: str, default: int) -> int:
 
 
 def core_count(spark: SparkSession) -> int:
-    """How many tasks the cluster runs at once."""
-    return spark.sparkContext.defaultParallelism
+    """How many tasks keep the cluster busy. It may not have all its executors yet."""
+    cores = spark.sparkContext.defaultParallelism
+    if _is_single_machine(spark):
+        return cores
+    return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:

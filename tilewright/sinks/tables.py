@@ -6,6 +6,7 @@ nothing, and nothing is ever deleted or overwritten. A table has one writer at a
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 
@@ -17,6 +18,8 @@ from tilewright.formats.files import list_folder, publish_file, read_file
 from tilewright.functions.columns import ColumnOrName
 from tilewright.runtime import core_count, full_address, materialize, setting, small_table
 
+_log = logging.getLogger(__name__)
+
 _OPTIONS = {
     # By default the writer looks at its buffer only every 100 rows, too seldom for tiles.
     "parquet": {"parquet.page.size.row.check.min": 4},
@@ -58,12 +61,13 @@ class StoredTable:
         self._commit(self._latest(), rows, folders={"all": self._write(rows)})
         return self.read()
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Add a stream's batch, unless the table already has it."""
-        version = self._latest()
+    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Add a stream's batch, unless the table already has it, and return it as stored."""
+        version, name = self._latest(), f"batch={batch_id}"
         if not _is_replay(version, rows, batch_id):
-            folders = version["folders"] | {f"batch={batch_id}": self._write(rows)}
-            self._commit(version, rows, folders=folders, batch_id=batch_id)
+            folders = version["folders"] | {name: self._write(rows)}
+            version = self._commit(version, rows, folders=folders, batch_id=batch_id)
+        return self._read(version, [version["folders"][name]])
 
     def merge(
         self,
@@ -103,11 +107,13 @@ class StoredTable:
             return {"number": 0, "folders": {}, "batch_id": -1, "n_buckets": None}
         return json.loads(read_file(f"{self.path}/_versions/{max(names)}"))
 
-    def _commit(self, previous: dict, rows: DataFrame, **changes) -> None:
+    def _commit(self, previous: dict, rows: DataFrame, **changes) -> dict:
         number = previous["number"] + 1
         described = {"number": number, "format": self._format, "schema": rows.schema.jsonValue()}
-        content = json.dumps(previous | described | changes).encode()
-        publish_file(f"{self.path}/_versions/{number:010d}.json", content)
+        version = previous | described | changes
+        publish_file(f"{self.path}/_versions/{number:010d}.json", json.dumps(version).encode())
+        _log.info("wrote version %d of the table %s", number, self.path)
+        return version
 
     def _write(self, rows: DataFrame, *partition_by: str) -> str:
         folder = f"data-{uuid.uuid4().hex[:12]}"

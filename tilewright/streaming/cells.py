@@ -3,7 +3,7 @@
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
@@ -23,13 +23,15 @@ class TileAssembly(StreamJob):
     """Rebuilds one band's tiles from arriving cells and appends each to ``tiles`` when complete.
 
     Cells may come however late, so no tile times out. A finished tile leaves an empty marker in the
-    state, so that cells which are delivered again do not start it anew.
+    state, so that cells which are delivered again do not start it anew. When the input ends, the
+    tiles that still wait are written to ``incomplete``; a later run can still complete them.
     """
 
     def __init__(self, spark: SparkSession, output: str, band: str):
         super().__init__(spark, output)
         self._band = band
         self.tiles = self._table("tiles", f"{_KEY_COLUMNS}, {_CONTENT_COLUMNS}")
+        self.incomplete = self._table("incomplete", f"{_KEY_COLUMNS}, {_CONTENT_COLUMNS}")
 
     def _prepare(self, stream):
         value = F.coalesce(F.col(self._band).cast("double"), F.lit(np.nan)).alias("value")
@@ -48,10 +50,9 @@ class TileAssembly(StreamJob):
     def _store(self, batch, batch_id):
         self.tiles.append(batch, batch_id)
 
-    def incomplete_tiles(self) -> DataFrame:
-        """The tiles that still wait for cells, read from the stream's state."""
+    def _finish(self):
         if not self.tiles.exists():
-            return self.tiles.read()
+            return
 
         def unpack(tile):
             n_received = np.count_nonzero(np.frombuffer(tile["received"], bool))
@@ -59,12 +60,12 @@ class TileAssembly(StreamJob):
 
         state = self.spark.read.format("statestore").load(self.checkpoint)
         waiting = state.select("key.*", "value.groupState.*").where(F.col("received").isNotNull())
-        return map_rows(waiting, unpack, _KEY, _CONTENT_COLUMNS)
+        self.incomplete.replace(map_rows(waiting, unpack, _KEY, _CONTENT_COLUMNS))
 
     def result(self):
         """Every tile seen so far, and whether it is ``complete``."""
         complete = F.col("n_received") == F.col("width") * F.col("height")
-        every_tile = self.tiles.read().unionByName(self.incomplete_tiles())
+        every_tile = self.tiles.read().unionByName(self.incomplete.read())
         return every_tile.withColumn("complete", complete)
 
 

@@ -12,7 +12,10 @@ from tilewright.streaming.job import StreamJob
 
 
 class RasterIngest(StreamJob):
-    """Decodes arriving GeoTIFF files into ``tiles``, and lists the others in ``quarantine``."""
+    """Decodes arriving GeoTIFF files into ``tiles``, and lists the others in ``quarantine``.
+
+    The table ``log`` has a row per file: whether it was taken, and what was stored of it.
+    """
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
@@ -20,28 +23,31 @@ class RasterIngest(StreamJob):
         columns = f"{placed}, {WINDOW_COLUMNS}, {layer_columns(['layer'], 'double')}"
         self.tiles = self._table("tiles", columns)
         self.quarantine = self._table("quarantine", "path string, reason string")
+        counts = "n_tiles bigint, n_data bigint, cell_sum double"
+        self.log = self._table("log", f"path string, status string, {counts}")
 
     def _prepare(self, stream):
         return stream.select("path", "content")
 
     def _store(self, batch, batch_id):
-        concurrently(
+        tiles, refused = concurrently(
             self.spark,
             lambda: self.tiles.append(read_tiles(batch), batch_id),
             lambda: self.quarantine.append(unreadable_files(batch), batch_id),
         )
-
-    def result(self):
-        """One row per file: whether it was taken, and what the tile table holds of it."""
-        tiles = self.tiles.read().withColumnRenamed("band", "number")
-        by_tile = summarize(tiles, ["layer"], ["path", "number", "tile_col", "tile_row"])
+        numbered = tiles.withColumnRenamed("band", "number")
+        by_tile = summarize(numbered, ["layer"], ["path", "number", "tile_col", "tile_row"])
         taken = by_tile.groupBy("path", F.lit("ingested").alias("status")).agg(
             F.count("*").alias("n_tiles"),
             F.sum("n_data").alias("n_data"),
             F.sum("cell_sum").alias("cell_sum"),
         )
-        rejected = self.quarantine.read().select("path", F.lit("rejected").alias("status"))
-        return taken.unionByName(rejected, allowMissingColumns=True).fillna(0)
+        rejected = refused.select("path", F.lit("rejected").alias("status"))
+        self.log.append(taken.unionByName(rejected, allowMissingColumns=True).fillna(0), batch_id)
+
+    def result(self):
+        """The log."""
+        return self.log.read()
 
 
 class ReadyScenes(StreamJob):

@@ -36,6 +36,7 @@ class StreamJob(ABC):
     def run(self, stream: DataFrame, every: str | None = None) -> DataFrame:
         """Start, wait until the stream ends or is stopped, and return the result."""
         self.start(stream, every).awaitTermination()
+        self._finish()
         return self.result()
 
     def _table(self, name: str, schema: str) -> StoredTable:
@@ -45,6 +46,9 @@ class StreamJob(ABC):
         """The part of the job that Spark runs as a stream."""
         return stream
 
+    def _finish(self) -> None:
+        """Hand over what only the stream's state holds, once the input has ended."""
+
     @abstractmethod
     def _store(self, batch: DataFrame, batch_id: int) -> None:
         """Bring one batch into the tables."""
