@@ -104,7 +104,8 @@ class HttpFile:
         for attempt in range(1, _HTTP_ATTEMPTS + 1):
             try:
                 with urllib.request.urlopen(request, timeout=_HTTP_TIMEOUT_SECONDS) as response:
-                    body, sent = response.read(), response.headers.get("Content-Range")
+                    body = response.read()
+                    sent = response.headers.get("Content-Range")
                     return body, int(sent.rpartition("/")[2]) if sent else len(body)
             except OSError as error:
                 status = error.code if isinstance(error, urllib.error.HTTPError) else None

@@ -111,7 +111,8 @@ class GeoTiff:
         return self._fields[number].tobytes().rstrip(b"\0").decode(errors="replace")
 
     def _read_layout(self) -> None:
-        self.width, self.height = self._number(tag.WIDTH), self._number(tag.HEIGHT)
+        self.width = self._number(tag.WIDTH)
+        self.height = self._number(tag.HEIGHT)
         self.bands = self._number(tag.SAMPLES_PER_PIXEL, 1)
         self._compression = self._number(tag.COMPRESSION, tag.UNCOMPRESSED)
         if self._compression not in (tag.UNCOMPRESSED, tag.DEFLATE):
@@ -145,10 +146,12 @@ class GeoTiff:
             raise UnreadableFile("cut off: a block lies past the end of the file")
 
     def _read_grid(self) -> None:
-        scale, tie = self._numbers(tag.PIXEL_SCALE), self._numbers(tag.TIE_POINT)
+        scale = self._numbers(tag.PIXEL_SCALE)
+        tie = self._numbers(tag.TIE_POINT)
         if len(scale) < 2 or len(tie) < 6 or not (scale[0] > 0 and scale[1] > 0):
             raise UnreadableFile("no pixel scale and tie point")
-        self.cell_width, self.cell_height = float(scale[0]), float(scale[1])
+        self.cell_width = float(scale[0])
+        self.cell_height = float(scale[1])
         self._west = tie[3] - tie[0] * self.cell_width
         self._north = tie[4] + tie[1] * self.cell_height
         self.extent = self.window_extent(0, 0, self.width, self.height)

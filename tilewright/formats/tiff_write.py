@@ -172,7 +172,8 @@ def _lay_out(blocks: bytes, fields: dict) -> bytes:
             packed = values.encode() + b"\0"
             count = len(packed)
         else:
-            packed, count = np.array(values, "<" + tag.FIELD_TYPES[kind]).tobytes(), len(values)
+            packed = np.array(values, "<" + tag.FIELD_TYPES[kind]).tobytes()
+            count = len(values)
         if len(packed) > 4:
             body += bytes(len(body) % 2) + packed
             packed = struct.pack("<I", 8 + len(body) - len(packed))

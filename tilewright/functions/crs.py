@@ -20,7 +20,8 @@ def crs_code(crs: ColumnOrName) -> Column:
     def of_words(words):
         zone = F.get(F.filter(words, lambda word: word.startswith("+zone=")), 0)
         number = F.substring_index(zone, "=", -1).try_cast("int")
-        utm, wgs84 = F.array_contains(words, "+proj=utm"), F.array_contains(words, "+datum=WGS84")
+        utm = F.array_contains(words, "+proj=utm")
+        wgs84 = F.array_contains(words, "+datum=WGS84")
         code = utm_code(number, F.array_contains(words, "+south"))
         return F.when(utm & wgs84 & number.between(1, 60), code)
 

@@ -155,7 +155,8 @@ def _mercator(p: Projection, m) -> tuple[list[Step], list[Step]]:
 
 
 def _transverse_mercator(p: Projection, m) -> tuple[list[Step], list[Step]]:
-    earth, fixed = _Ellipsoid(p.flattening, m), _Ellipsoid(p.flattening, math)
+    earth = _Ellipsoid(p.flattening, m)
+    fixed = _Ellipsoid(p.flattening, math)
     origin = fixed.convert(_CONFORMAL_TO_RECTIFYING, fixed.conformal(math.radians(p.lat_0)))
     scale = earth.meridian_scale
 
@@ -204,7 +205,8 @@ def _cone(n: float, rho_0: float, m) -> tuple[Step, Step]:
 
 
 def _lambert_conic(p: Projection, m) -> tuple[list[Step], list[Step]]:
-    earth, fixed = _Ellipsoid(p.flattening, m), _Ellipsoid(p.flattening, math)
+    earth = _Ellipsoid(p.flattening, m)
+    fixed = _Ellipsoid(p.flattening, math)
     origin, first, second = map(math.radians, (p.lat_0, p.lat_1, p.lat_2))
     n = math.sin(first)
     if first != second:
@@ -218,13 +220,15 @@ def _lambert_conic(p: Projection, m) -> tuple[list[Step], list[Step]]:
 
 
 def _albers(p: Projection, m) -> tuple[list[Step], list[Step]]:
-    earth, fixed = _Ellipsoid(p.flattening, m), _Ellipsoid(p.flattening, math)
+    earth = _Ellipsoid(p.flattening, m)
+    fixed = _Ellipsoid(p.flattening, math)
     origin, first, second = map(math.radians, (p.lat_0, p.lat_1, p.lat_2))
     n = math.sin(first)
     if first != second:
         shrinkage = fixed.parallel(first) ** 2 - fixed.parallel(second) ** 2
         n = shrinkage / (fixed.zone_area(second) - fixed.zone_area(first))
-    c, pole = fixed.parallel(first) ** 2 + n * fixed.zone_area(first), fixed.zone_area(math.pi / 2)
+    c = fixed.parallel(first) ** 2 + n * fixed.zone_area(first)
+    pole = fixed.zone_area(math.pi / 2)
     unroll, roll = _cone(n, math.sqrt(c - n * fixed.zone_area(origin)) / n, m)
     forward = [lambda lam, phi: (lam, m.sqrt(c - earth.zone_area(phi) * n) / n), unroll]
     inverse = [

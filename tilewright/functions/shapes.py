@@ -43,7 +43,10 @@ def point_shape(point: Column) -> Column:
 def extent_shape(extent: ColumnOrName) -> Column:
     """An extent as a polygon."""
     box = as_column(extent)
-    west, south, east, north = box.xmin, box.ymin, box.xmax, box.ymax
+    west = box.xmin
+    south = box.ymin
+    east = box.xmax
+    north = box.ymax
     corners = [(west, south), (east, south), (east, north), (west, north), (west, south)]
     ring = F.array(*[make_vertex(x, y) for x, y in corners])
     return F.struct(box.alias("bbox"), F.array(F.array(ring)).alias("parts"))
@@ -191,7 +194,8 @@ def centroid(shape: ColumnOrName) -> Column:
             size = box.xmax - box.xmin + box.ymax - box.ymin
             noise = size * (F.abs(first.x) + F.abs(first.y) + size) * 1e-15
             area = F.when(F.abs(sums[0]) > noise, sums[0])
-            x, y = first.x + sums[1] / area / 3, first.y + sums[2] / area / 3
+            x = first.x + sums[1] / area / 3
+            y = first.y + sums[2] / area / 3
             in_box = x.between(box.xmin, box.xmax) & y.between(box.ymin, box.ymax)
             return F.when(in_box, make_vertex(x, y)).otherwise(first)
 

@@ -128,7 +128,8 @@ def covered_cells(shape: ColumnOrName) -> Column:
         return bind(bounds, lambda it: fill(row, it))
 
     def of_shape(it):
-        top, bottom = (north - it.bbox.ymax) / height, (north - it.bbox.ymin) / height
+        top = (north - it.bbox.ymax) / height
+        bottom = (north - it.bbox.ymin) / height
         lines = indices(centres_before(top, rows), centres_before(bottom, rows - 1))
         filled = F.transform(
             it.parts, lambda polygon: F.flatten(F.transform(lines, lambda r: of_line(polygon, r)))

@@ -46,7 +46,9 @@ def build_chip_dataset(
     Chips whose red band is empty are left out.
     """
     archive = Archive(spark, source)
-    imagery, bands, reports = archive.imagery(), list(CHIP_BANDS), f"{output}/reports"
+    imagery = archive.imagery()
+    bands = list(CHIP_BANDS)
+    reports = f"{output}/reports"
     sites = archive.sites(classes).withColumn("shape", F.col("geometry"))
     sites = materialize(valid_shapes(sites, "shape"))
     best = best_scenes(sites, archive.scenes(search))

@@ -24,8 +24,10 @@ def ingest_scenes(
     Writes ``tiles`` and, for the scenes that are not whole, ``quarantine``. Running it again
     replaces both.
     """
-    archive, bands = Archive(spark, source), COLLECTION_BANDS[collection]
-    imagery, scenes = archive.imagery(), archive.scenes(SceneSearch(collection))
+    archive = Archive(spark, source)
+    bands = COLLECTION_BANDS[collection]
+    imagery = archive.imagery()
+    scenes = archive.scenes(SceneSearch(collection))
     whole = usable_scenes(imagery, scenes, bands, f"{output}/quarantine")
     return write_table(imagery.read_tiles(whole, bands, tile_size, "int"), f"{output}/tiles")
 
@@ -77,7 +79,8 @@ class SceneCatalog:
 
 def update_catalog(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Merge the change feed into the table ``catalog``, which starts as the archive's scenes."""
-    archive, catalog = Archive(spark, source), SceneCatalog(spark, f"{output}/catalog")
+    archive = Archive(spark, source)
+    catalog = SceneCatalog(spark, f"{output}/catalog")
     if not catalog.table.exists():
         catalog.load(archive.table("scenes"))
     catalog.apply(archive.table("scene_changes"))

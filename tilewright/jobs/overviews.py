@@ -33,7 +33,8 @@ def scene_overviews(
     report of the scenes set aside.
     """
     archive, layer = Archive(spark, source), band.lower()
-    imagery, catalog = archive.imagery(), archive.scenes(SceneSearch(collection))
+    imagery = archive.imagery()
+    catalog = archive.scenes(SceneSearch(collection))
     report = f"{output}/reports/skipped_scenes"
     scenes = usable_scenes(imagery, catalog, [band], report, utm_only=True)
     grids = projected_grids(scenes, LONLAT_CODE, dims, points_per_edge=2)
@@ -79,5 +80,6 @@ def stretch_composites(
 def render_composites(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Store an archive's stretched thumbnails, each beside its class map, as ``composites``."""
     archive = Archive(spark, source)
-    tiles, palette = archive.tiles([QUALITY, *RGB]), read_palette(archive.table("class_colors"))
+    tiles = archive.tiles([QUALITY, *RGB])
+    palette = read_palette(archive.table("class_colors"))
     return write_table(stretch_composites(tiles, palette), f"{output}/composites")

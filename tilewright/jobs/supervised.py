@@ -40,6 +40,7 @@ from tilewright.sinks.geotiff import write_rasters
 from tilewright.sinks.tables import read_table, write_table
 from tilewright.sources.archive import Archive
 from tilewright.sources.geojson import read_features, rejected_files
+from tilewright.sources.imagery import Imagery
 
 _BAND_FILES = COLLECTION_BANDS[SENTINEL_2]
 _MAP_COLORS = {RED: "red", GREEN: "grn", BLUE: "blu"}
@@ -59,51 +60,40 @@ def classify_land_cover(
     ``shrink``, and ``reports`` on the model and on the input that was set aside. ``mask_clouds``
     leaves cloudy cells without a class. Returns a row per classified cell.
     """
-    archive, reports = Archive(spark, source), f"{output}/reports"
-    imagery, catalog = archive.imagery(), archive.scenes(SceneSearch(SENTINEL_2))
+    archive = Archive(spark, source)
+    reports = f"{output}/reports"
+    imagery = archive.imagery()
+    catalog = archive.scenes(SceneSearch(SENTINEL_2))
     scenes, features = concurrently(
         spark,
         lambda: usable_scenes(imagery, catalog, _BAND_FILES, f"{reports}/skipped_scenes"),
         lambda: _read_labels(archive, reports),
     )
-    # Labels are burned from the headers alone, so that training decodes only labelled scenes.
-    frames = tile_frames(scenes.select("scene_id", *WINDOW))
-    by_window = burn_features(frames, features, priority="rank")
-    burned = materialize(join_lookup(frames, by_window, WINDOW).select(*TILE_KEY, "burned"))
-    labelled_scenes = scenes.join(burned.select("scene_id").distinct(), "scene_id", "left_semi")
-    under_labels = labelled_cells(imagery.read_tiles(labelled_scenes, _BAND_FILES), burned, LAYERS)
-    training = materialize(usable_cells(under_labels, BANDS).select(*CELL_KEY, *LAYERS, "label"))
+    burned = _burn_labels(scenes, features)
+    training = _training_cells(imagery, scenes, burned)
     tiles = imagery.read_tiles(scenes, _BAND_FILES)
     if training.isEmpty():
         raise NoTrainingCells(_explain_no_training(tiles, features))
     model = CellClassifier.train(training, BANDS, classifier)
 
-    def write_reports():
-        fitted = model.predict(training)
-        write_table(accuracy(fitted), f"{reports}/training_accuracy")
-        write_table(confusion_matrix(fitted, model.labels), f"{reports}/confusion_matrix")
-
-    def write_maps():
-        bands = ["prediction", *_MAP_COLORS.values()]
-        shrunken = warp(classified, shrunken_grids(scenes, shrink), bands, nearest=["prediction"])
-        write_rasters(shrunken, f"{output}/maps")
-
     scored = model.score_tiles(tiles, clear_only=mask_clouds).withColumnsRenamed(_MAP_COLORS)
     classified = materialize(scored.drop(*BANDS))
     labelled, *_ = concurrently(
         spark,
         lambda: with_label_layer(classified, burned, keep_unlabelled=True),
-        write_maps,
-        write_reports,
+        lambda: _write_maps(classified, shrunken_grids(scenes, shrink), f"{output}/maps"),
+        lambda: _report_fit(model, training, reports),
     )
     cells = explode_tiles(labelled, [QUALITY, "label", "prediction"]).withColumns(scene_position())
-    clear, prediction = is_clear(QUALITY).alias("clear"), F.col("prediction").cast("bigint")
+    clear = is_clear(QUALITY).alias("clear")
+    prediction = F.col("prediction").cast("bigint")
     return cells.where(prediction.isNotNull()).select(
         "scene_id", "scene_col", "scene_row", clear, "label", prediction
     )
 
 
 def _read_labels(archive: Archive, reports: str) -> DataFrame:
+    """The usable features, ranked by path and position. The others are reported."""
     files = archive.label_files()
     features = materialize(read_features(files, {"id": "bigint"}))
     problem = F.coalesce("geometry.problem", F.when(F.col("id").isNull(), "no_class"))
@@ -114,6 +104,31 @@ def _read_labels(archive: Archive, reports: str) -> DataFrame:
     return ranked.select("rank", "id", "geometry.shape").repartition(core_count(archive.spark))
 
 
+def _burn_labels(scenes: DataFrame, features: DataFrame) -> DataFrame:
+    """The labelled cells of each tile, found from the scenes' headers alone."""
+    frames = tile_frames(scenes.select("scene_id", *WINDOW))
+    by_window = burn_features(frames, features, priority="rank")
+    return materialize(join_lookup(frames, by_window, WINDOW).select(*TILE_KEY, "burned"))
+
+
+def _training_cells(imagery: Imagery, scenes: DataFrame, burned: DataFrame) -> DataFrame:
+    """The usable cells under the labels. Scenes without labels are not decoded."""
+    labelled = scenes.join(burned.select("scene_id").distinct(), "scene_id", "left_semi")
+    cells = labelled_cells(imagery.read_tiles(labelled, _BAND_FILES), burned, LAYERS)
+    return materialize(usable_cells(cells, BANDS).select(*CELL_KEY, *LAYERS, "label"))
+
+
+def _report_fit(model: CellClassifier, training: DataFrame, reports: str) -> None:
+    fitted = model.predict(training)
+    write_table(accuracy(fitted), f"{reports}/training_accuracy")
+    write_table(confusion_matrix(fitted, model.labels), f"{reports}/confusion_matrix")
+
+
+def _write_maps(classified: DataFrame, grids: DataFrame, folder: str) -> None:
+    bands = ["prediction", *_MAP_COLORS.values()]
+    write_rasters(warp(classified, grids, bands, nearest=["prediction"]), folder)
+
+
 def _explain_no_training(tiles: DataFrame, features: DataFrame) -> str:
     steps = {"read": "n_tiles", **FUNNEL_STEPS}
     totals = training_funnel(tiles, features, BANDS).agg(*map(F.sum, steps.values())).first()

@@ -29,8 +29,10 @@ def cluster_land_cover(spark: SparkSession, source: str, output: str, k: int = 5
     Writes ``maps``, a full-resolution GeoTIFF of clusters per scene, and ``reports`` of the
     centres, their cost and the scenes set aside. Returns a row per cell.
     """
-    archive, band_files = Archive(spark, source), COLLECTION_BANDS[LANDSAT_8]
-    imagery, catalog = archive.imagery(), archive.scenes(SceneSearch(LANDSAT_8))
+    archive = Archive(spark, source)
+    band_files = COLLECTION_BANDS[LANDSAT_8]
+    imagery = archive.imagery()
+    catalog = archive.scenes(SceneSearch(LANDSAT_8))
     scenes = usable_scenes(imagery, catalog, band_files, f"{output}/reports/skipped_scenes")
     tiles = materialize(imagery.read_tiles(scenes, band_files))
     bands = layer_names(tiles)

@@ -4,7 +4,6 @@ from typing import NamedTuple
 
 import numpy as np
 
-_RESTARTS = 2
 _LOCAL_STEPS = 100
 
 
@@ -44,7 +43,8 @@ def tally_points(points: np.ndarray, centres: np.ndarray) -> Tally:
     nearest, distances = nearest_centre(points, centres)
     k, worst = len(centres), distances.argmax()
     sums = np.array([np.bincount(nearest, band, k) for band in points]).T
-    counts, costs = np.bincount(nearest, minlength=k), np.bincount(nearest, distances, k)
+    counts = np.bincount(nearest, minlength=k)
+    costs = np.bincount(nearest, distances, k)
     return Tally(counts, sums, costs, distances[worst], points[:, worst].copy())
 
 
@@ -62,7 +62,7 @@ def improve(centres: np.ndarray, tally: Tally, k: int, tolerance: float) -> np.n
     """
     means, used = cluster_means(centres, tally), tally.counts > 0
     # Differences in squared distance below this are lost in the arithmetic of the assignment.
-    noise = 1e-15 * (centres**2).sum(axis=1).max()
+    noise = 1e-14 * (centres**2).sum(axis=1).max()
     if used.sum() < k and tally.worst_distance > noise:
         return _ascending(np.vstack([centres[used], tally.worst_point]))
     gain = tally.counts @ ((means - centres) ** 2).sum(axis=1)
@@ -71,10 +71,10 @@ def improve(centres: np.ndarray, tally: Tally, k: int, tolerance: float) -> np.n
     return _ascending(means[used])
 
 
-def fit_points(points: np.ndarray, k: int, tolerance: float, seed: int) -> Fit:
-    """Settled centres for as many points as one task can hold."""
+def fit_points(points: np.ndarray, k: int, tolerance: float, seed: int, restarts: int = 2) -> Fit:
+    """Settled centres for as many points as one task can hold; the best of several runs."""
     random, fits = np.random.default_rng(seed), []
-    for _ in range(_RESTARTS):
+    for _ in range(restarts):
         centres = _spread_seeds(points, k, random)
         for _ in range(_LOCAL_STEPS):
             fit = Fit(centres, tally_points(points, centres))
@@ -86,7 +86,8 @@ def fit_points(points: np.ndarray, k: int, tolerance: float, seed: int) -> Fit:
 
 def _spread_seeds(points: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
     """Up to k different points, by k-means++ (Arthur and Vassilvitskii, 2007)."""
-    chosen, distances = [random.integers(points.shape[1])], np.inf
+    chosen = [random.integers(points.shape[1])]
+    distances = np.inf
     while len(chosen) < k:
         distances = np.minimum(distances, ((points - points[:, chosen[-1:]]) ** 2).sum(axis=0))
         running = distances.cumsum()

@@ -58,7 +58,8 @@ class CellClassifier:
     def __init__(self, pipeline: PipelineModel):
         self.pipeline = pipeline
         mask, _, assembler, model, restore = pipeline.stages
-        self.bands, self.masked = assembler.getInputCols(), mask.getMasked()
+        self.bands = assembler.getInputCols()
+        self.masked = mask.getMasked()
         self.labels = restore.getLabels()
         self.tree: Tree | None = None
         if isinstance(model, DecisionTreeClassificationModel):

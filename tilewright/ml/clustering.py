@@ -1,17 +1,14 @@
 """K-means over cells, including the cases that Spark ML's estimator does not serve.
 
 That fits one model on rows of vectors. Imagery also calls for starting from given centres, a model
-per scene, and several values of k from the same passes. Here cells stay packed in *blocks*, a
-pass is a map over blocks and a sum by cluster, and clusters are numbered by ascending centre. A
-sample only ever chooses where to start: every result has been measured and settled on all cells.
+per scene, and several values of k from the same passes. Clusters are numbered by ascending centre.
+A sample only ever chooses where to start: every result is measured and settled on all cells.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
-from itertools import groupby
 
 import numpy as np
-import pyarrow as pa
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
@@ -19,117 +16,32 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tilewright.functions.columns import quoted
-from tilewright.kernels import Layer, map_batches, map_groups, map_rows, tile_function
-from tilewright.ml.centres import (
-    Fit,
-    Tally,
-    cluster_means,
-    fit_points,
-    improve,
-    nearest_centre,
-    tally_points,
+from tilewright.kernels import Layer, map_groups, map_rows, tile_function
+from tilewright.ml.blocks import (
+    SEED,
+    START_CELLS,
+    cell_blocks,
+    draw_start_cells,
+    measure,
+    read_tally,
+    tally_blocks,
+    tile_blocks,
+    unpack,
 )
+from tilewright.ml.centres import Fit, Tally, cluster_means, fit_points, improve, nearest_centre
 from tilewright.ml.stages import DropNoData
 from tilewright.operators.cells import drop_no_data
 from tilewright.operators.joins import join_lookup
-from tilewright.runtime import cached, materialize
+from tilewright.runtime import cached, materialize, materialize_measured
 from tilewright.schemas import layer_type
 
-_BLOCK_COLUMNS = "n_cells int, dtype string, points binary"
-_BLOCK_CELLS = 16_384
-_SEED_CELLS = 32_768
 # Centres are settled once a further step would lower the cost by less than this share. A start is
 # taken further, so that one pass over all cells usually confirms it.
 _TOLERANCE = 0.01
 _START_TOLERANCE = 0.002
-_SEED = 42
-
-
-def _pack(points: np.ndarray) -> Iterator[dict]:
-    """Blocks of points in the narrowest type that keeps them exact, as each pass reads them all."""
-    for start in range(0, points.shape[1], _BLOCK_CELLS):
-        block = points[:, start : start + _BLOCK_CELLS]
-        with np.errstate(invalid="ignore", over="ignore"):
-            narrowed = (block.astype(dtype) for dtype in ("int16", "uint16", "float32", "float64"))
-            stored = next(it for it in narrowed if (it == block).all())
-        yield {"n_cells": block.shape[1], "dtype": stored.dtype.name, "points": stored.tobytes()}
-
-
-def _unpack(block: dict) -> np.ndarray:
-    points = np.frombuffer(block["points"], block["dtype"])
-    return points.reshape(-1, block["n_cells"]).astype(np.float64)
-
-
-def tile_blocks(tiles: DataFrame, bands: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
-    """Blocks of the cells of tiles that have data in all ``bands``, kept apart by ``keys``."""
-
-    def key_of(tile):
-        return [tile[name] for name in keys]
-
-    def pack(batches):
-        for batch in batches:
-            complete = [tile for tile in batch if all(tile[band] for band in bands)]
-            for key, group in groupby(sorted(complete, key=key_of), key_of):
-                points = np.hstack([[tile[band].cells.ravel() for band in bands] for tile in group])
-                for block in _pack(points.compress(~np.isnan(points.sum(axis=0)), axis=1)):
-                    yield dict(zip(keys, key)) | block
-
-    return map_batches(tiles.select(*keys, *bands), pack, keys, _BLOCK_COLUMNS)
-
-
-def cell_blocks(cells: DataFrame, bands: Sequence[str]) -> DataFrame:
-    """Blocks of the rows of a cell table that have data in all ``bands``."""
-    schema = pa.schema({"n_cells": pa.int32(), "dtype": pa.string(), "points": pa.binary()})
-
-    def pack(batches):
-        for batch in batches:
-            points = np.array([column.to_numpy() for column in batch.columns], np.float64)
-            yield pa.RecordBatch.from_pylist(list(_pack(points)), schema)
-
-    return drop_no_data(cells, bands).select(*bands).mapInArrow(pack, _BLOCK_COLUMNS)
-
-
-def _tallies(blocks: DataFrame, models_of: Callable[[dict], dict]) -> DataFrame:
-    """One pass. ``models_of(block)`` maps models to centres; a tally comes as a row per number."""
-
-    def run(batches):
-        totals = {}
-        for block in (block for batch in batches for block in batch):
-            points = _unpack(block)
-            for model, centres in models_of(block).items():
-                tally = tally_points(points, centres)
-                totals[model] = totals[model].plus(tally) if model in totals else tally
-        for model, tally in totals.items():
-            numbers = np.column_stack([tally.counts, tally.costs, tally.sums])
-            worst = np.append(tally.worst_distance, tally.worst_point)
-            yield {"model": model, "numbers": numbers, "worst": worst}
-
-    return (
-        map_batches(blocks, run, [], "model bigint, numbers array<double>, worst array<double>")
-        .select("model", "worst", F.posexplode_outer("numbers").alias("slot", "number"))
-        .groupBy("model", "slot")
-        .agg(F.sum("number").alias("number"), F.max("worst").alias("worst"))
-    )
-
-
-def _read_tally(slots: Iterable) -> Tally:
-    slots = sorted(slots, key=lambda slot: slot["slot"])
-    worst = np.array(slots[0]["worst"])
-    numbers = np.array([slot["number"] for slot in slots]).reshape(-1, 1 + len(worst))
-    return Tally(numbers[:, 0].astype(int), numbers[:, 2:], numbers[:, 1], worst[0], worst[1:])
-
-
-def measure(blocks: DataFrame, models: dict[int, np.ndarray]) -> dict[int, Fit]:
-    """The tally of all cells for each of a few sets of centres, in one pass."""
-    slots = _tallies(blocks, lambda _: models).collect()
-
-    def tally(model, centres):
-        if slots:
-            return _read_tally(slot for slot in slots if slot.model == model)
-        k = len(centres)
-        return Tally(np.zeros(k, int), np.zeros(centres.shape), np.zeros(k), 0.0, centres[0])
-
-    return {model: Fit(centres, tally(model, centres)) for model, centres in models.items()}
+_SCENE_STATE = (
+    "settled boolean, centres array<array<double>>, counts array<bigint>, costs array<double>"
+)
 
 
 def refine_centres(blocks: DataFrame, start: Sequence[Sequence[float]], steps: int = 20) -> Fit:
@@ -153,56 +65,42 @@ def _settle(blocks: DataFrame, starts: dict[int, np.ndarray]) -> dict[int, Fit]:
     return fits
 
 
-def _thin(blocks: DataFrame, n_all: Column, keep: Sequence[str]) -> DataFrame:
-    """Blocks with about as many of ``n_all`` cells as one task should fit; all, if they are few."""
-
-    def draw(block):
-        chances = np.random.default_rng([_SEED, block["checksum"]]).random(block["n_cells"])
-        return _pack(_unpack(block).compress(chances < block["share"], axis=1))
-
-    drawn = blocks.withColumns({"share": _SEED_CELLS / n_all, "checksum": F.crc32("points")})
-    return map_rows(drawn, draw, keep, _BLOCK_COLUMNS)
-
-
-def _fit_blocks(blocks: Iterable[dict], k: int) -> Fit:
+def _fit_blocks(blocks: Iterable[dict], k: int, restarts: int) -> Fit:
     """A fit in one task. Sorting makes it independent of the order in which the cells came."""
-    points = np.hstack([_unpack(block) for block in blocks])
+    points = np.hstack([unpack(block) for block in blocks])
     mixed = np.sqrt(np.arange(len(points)) + 2.5) @ points
-    return fit_points(points.take(mixed.argsort(), axis=1), k, _START_TOLERANCE, _SEED)
+    return fit_points(points.take(mixed.argsort(), axis=1), k, _START_TOLERANCE, SEED, restarts)
 
 
 def fit_clusters(blocks: DataFrame, ks: Sequence[int]) -> dict[int, Fit]:
     """A model for each k, with fewer clusters only if there are fewer different cells."""
 
     def start(key, sample):
-        yield {"centres": _fit_blocks(sample, key["k"]).centres.tolist()}
+        yield {"centres": _fit_blocks(sample, key["k"], restarts=5).centres.tolist()}
 
-    with cached(materialize(blocks)) as blocks:
-        (n_cells,) = blocks.agg(F.sum("n_cells")).first()
-        if not n_cells:
-            return {}
-        samples = _thin(blocks, F.lit(n_cells), []).withColumn("k", F.explode(F.lit(list(ks))))
-        adds = "centres array<array<double>>"
-        starts = map_groups(samples, start, ["k"], adds, partitions=len(ks)).collect()
-        return _settle(blocks, {k: np.array(centres) for k, centres in sorted(starts)})
+    blocks, n_cells = materialize_measured(blocks, F.sum("n_cells"))
+    if not n_cells:
+        return {}
+    drawn = draw_start_cells(blocks, F.lit(n_cells), []).withColumn("k", F.explode(F.lit(list(ks))))
+    starts = map_groups(drawn, start, ["k"], "centres array<array<double>>", partitions=len(ks))
+    return _settle(blocks, {k: np.array(centres) for k, centres in sorted(starts.collect())})
 
 
 def kmeans_pipeline(bands: Sequence[str], k: int, max_iter: int = 20) -> Pipeline:
     """Spark ML's k-means on a cell table. Put :class:`ExplodeTiles` before it to take tiles."""
     assembler = VectorAssembler(inputCols=list(bands), outputCol="features")
-    kmeans = KMeans(k=k, maxIter=max_iter, seed=_SEED)
+    kmeans = KMeans(k=k, maxIter=max_iter, seed=SEED)
     return Pipeline(stages=[DropNoData(bands), assembler, kmeans])
 
 
 def fit_cell_clusters(cells: DataFrame, bands: Sequence[str], k: int) -> Fit | None:
     """A model of a cell table, started by Spark ML's k-means and settled on all cells."""
-    with cached(materialize(cell_blocks(cells, bands))) as blocks:
-        (n_cells,) = blocks.agg(F.sum("n_cells")).first()
-        if not n_cells:
-            return None
-        sample = cells.select(*bands).sample(min(1.0, _SEED_CELLS / n_cells), _SEED)
-        model = kmeans_pipeline(bands, k, max_iter=5).fit(materialize(sample)).stages[-1]
-        return _settle(blocks, {k: np.unique(model.clusterCenters(), axis=0)})[k]
+    blocks, n_cells = materialize_measured(cell_blocks(cells, bands), F.sum("n_cells"))
+    if not n_cells:
+        return None
+    drawn = cells.select(*bands).sample(min(1.0, START_CELLS / n_cells), SEED)
+    model = kmeans_pipeline(bands, k, max_iter=5).fit(materialize(drawn)).stages[-1]
+    return _settle(blocks, {k: np.unique(model.clusterCenters(), axis=0)})[k]
 
 
 def fit_scene_clusters(tiles: DataFrame, bands: Sequence[str], k: int) -> DataFrame:
@@ -211,35 +109,17 @@ def fit_scene_clusters(tiles: DataFrame, bands: Sequence[str], k: int) -> DataFr
     A small scene is fitted in one task. A large one gets only its start from one task, and is then
     settled by passes that all large scenes share.
     """
-    blocks = materialize(tile_blocks(tiles, bands, ["scene_id"]))
-    sizes = blocks.groupBy("scene_id").agg(F.sum("n_cells").alias("n_all"))
-    samples = _thin(join_lookup(blocks, sizes, ["scene_id"]), F.col("n_all"), ["scene_id", "n_all"])
-    state = (
-        "settled boolean, centres array<array<double>>, counts array<bigint>, costs array<double>"
-    )
-
-    def described(centres, tally, settled):
-        numbers = {"centres": centres.tolist(), "counts": tally.counts, "costs": tally.costs}
-        return [{"settled": settled, **numbers}]
 
     def start(key, sample):
-        return described(*_fit_blocks(sample, k), settled=key["n_all"] <= _SEED_CELLS)
-
-    def step(scene):
-        centres, tally = np.array(scene["centres"]), _read_tally(scene["slots"])
-        better = improve(centres, tally, k, _TOLERANCE)
-        return described(centres if better is None else better, tally, settled=better is None)
+        return _scene_state(*_fit_blocks(sample, k, restarts=2), key["n_all"] <= START_CELLS)
 
-    states = [materialize(map_groups(samples, start, ["scene_id", "n_all"], state).drop("n_all"))]
+    blocks = materialize(tile_blocks(tiles, bands, ["scene_id"]))
+    sizes = blocks.groupBy("scene_id").agg(F.sum("n_cells").alias("n_all"))
+    keys = ["scene_id", "n_all"]
+    drawn = draw_start_cells(join_lookup(blocks, sizes, ["scene_id"]), F.col("n_all"), keys)
+    states = [materialize(map_groups(drawn, start, keys, _SCENE_STATE).drop("n_all"))]
     while not (moving := states[-1].where(~F.col("settled"))).isEmpty():
-        assigned = join_lookup(blocks, moving.select("scene_id", "centres"), ["scene_id"])
-        measured = (
-            _tallies(assigned, lambda block: {block["scene_id"]: np.array(block["centres"])})
-            .groupBy(F.col("model").alias("scene_id"))
-            .agg(F.collect_list(F.struct("slot", "number", "worst")).alias("slots"))
-            .join(moving, "scene_id")
-        )
-        states.append(materialize(map_rows(measured, step, ["scene_id"], state)))
+        states.append(materialize(_improve_scenes(blocks, moving.select("scene_id", "centres"), k)))
 
     settled = reduce(DataFrame.unionByName, states).where("settled")
     listed = F.posexplode(F.arrays_zip("centres", "counts", "costs")).alias("cluster", "it")
@@ -252,6 +132,30 @@ def fit_scene_clusters(tiles: DataFrame, bands: Sequence[str], k: int) -> DataFr
     )
 
 
+def _scene_state(centres: np.ndarray, tally: Tally, settled: bool) -> list[dict]:
+    numbers = {"centres": centres.tolist(), "counts": tally.counts, "costs": tally.costs}
+    return [{"settled": settled, **numbers}]
+
+
+def _improve_scenes(blocks: DataFrame, moving: DataFrame, k: int) -> DataFrame:
+    """One pass over the cells of the scenes whose ``centres`` are not settled yet."""
+
+    def step(scene):
+        centres = np.array(scene["centres"])
+        tally = read_tally(scene["slots"])
+        better = improve(centres, tally, k, _TOLERANCE)
+        return _scene_state(centres if better is None else better, tally, settled=better is None)
+
+    assigned = join_lookup(blocks, moving, ["scene_id"])
+    measured = (
+        tally_blocks(assigned, lambda block: {block["scene_id"]: np.array(block["centres"])})
+        .groupBy(F.col("model").alias("scene_id"))
+        .agg(F.collect_list(F.struct("slot", "number", "worst")).alias("slots"))
+        .join(moving, "scene_id")
+    )
+    return map_rows(measured, step, ["scene_id"], _SCENE_STATE)
+
+
 def cluster_rows(fit: Fit | None) -> list[tuple]:
     """A fit as rows of cluster number, centre, number of cells and cost."""
     if fit is None:

@@ -22,7 +22,8 @@ def is_held_out(every: int = 4) -> Column:
 
 def accuracy(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """For each group: ``n_pixels``, ``n_correct`` and their ratio."""
-    n_pixels, n_correct = F.count("*"), F.count_if(F.col("prediction") == F.col("label"))
+    n_pixels = F.count("*")
+    n_correct = F.count_if(F.col("prediction") == F.col("label"))
     return scored.groupBy(*by).agg(
         n_pixels.alias("n_pixels"),
         n_correct.alias("n_correct"),
@@ -45,7 +46,8 @@ def compare(
 
     Returns the held-out cells with a column of classes per classifier, and each one's accuracy.
     """
-    training, scored = cells.where(~is_held_out()), cells.where(is_held_out())
+    training = cells.where(~is_held_out())
+    scored = cells.where(is_held_out())
     fits = [partial(CellClassifier.train, training, bands, it) for it in classifiers.values()]
     for name, model in zip(classifiers, concurrently(cells.sparkSession, *fits)):
         scored = model.predict(scored, name)

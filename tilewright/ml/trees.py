@@ -113,7 +113,8 @@ def describe_tree(tree: Tree, cells: DataFrame) -> DataFrame:
     def numbered(node, node_id):
         if not isinstance(node, Split):
             return node_id
-        low, high = numbered(node.low, 2 * node_id), numbered(node.high, 2 * node_id + 1)
+        low = numbered(node.low, 2 * node_id)
+        high = numbered(node.high, 2 * node_id + 1)
         return node._replace(low=low, high=high)
 
     leaves = cells.groupBy(tree_class(numbered(tree, 1)).alias("leaf"), "label").count()

@@ -57,7 +57,8 @@ def converter(source: str, target: str) -> Callable:
 def lattice(extents: np.ndarray, n_points: int) -> tuple[np.ndarray, np.ndarray]:
     """Evenly spaced x and y over each extent, to be broadcast to (extent, row, column)."""
     xmin, ymin, xmax, ymax = extents.T
-    x, y = np.linspace(xmin, xmax, n_points, axis=1), np.linspace(ymin, ymax, n_points, axis=1)
+    x = np.linspace(xmin, xmax, n_points, axis=1)
+    y = np.linspace(ymin, ymax, n_points, axis=1)
     return x[:, None, :], y[:, :, None]
 
 
@@ -117,13 +118,17 @@ def _sample(
     tile: dict, planes: np.ndarray, x: np.ndarray, y: np.ndarray, by_nearest: list[int]
 ) -> tuple[np.ndarray, np.ndarray]:
     """Which points lie in the scene and near the tile, and the tile's sums for them."""
-    (xmin, ymin, xmax, ymax), (cols, rows) = tile["extent"], tile["dims"]
+    (xmin, ymin, xmax, ymax) = tile["extent"]
+    (cols, rows) = tile["dims"]
     west, south, east, north = tile["bounds"]
-    u, v = (x - xmin) / ((xmax - xmin) / cols) + 0.5, (ymax - y) / ((ymax - ymin) / rows) + 0.5
+    u = (x - xmin) / ((xmax - xmin) / cols) + 0.5
+    v = (ymax - y) / ((ymax - ymin) / rows) + 0.5
     near = (u > 0) & (u < cols + 1) & (v > 0) & (v < rows + 1)
     near &= (x >= west) & (x <= east) & (y >= south) & (y <= north)
     u, v = u[near], v[near]
-    col, row, stride = u.astype(np.intp), v.astype(np.intp), cols + 2
+    col = u.astype(np.intp)
+    row = v.astype(np.intp)
+    stride = cols + 2
     u, v, at = u - col, v - row, row * stride + col
     upper = planes.take(at, axis=-1) * (1 - u) + planes.take(at + 1, axis=-1) * u
     lower = planes.take(at + stride, axis=-1) * (1 - u) + planes.take(at + stride + 1, axis=-1) * u

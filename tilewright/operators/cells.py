@@ -29,7 +29,8 @@ def explode_tiles(tiles: DataFrame, layers: Sequence[str] | None = None) -> Data
     pass through. A layer whose size is not ``dims`` is an error.
     """
     layers = layer_names(tiles) if layers is None else list(layers)
-    others, names = _other_columns(tiles), list(map(quoted, layers))
+    others = _other_columns(tiles)
+    names = list(map(quoted, layers))
     arrays = [
         f"""CASE WHEN {name}.cells IS NULL THEN array_repeat({name}.cells[0], dims.cols * dims.rows)
                  WHEN size({name}.cells) = dims.cols * dims.rows THEN {name}.cells
@@ -46,7 +47,8 @@ def pick_cells(tiles: DataFrame, picks: str, layers: Sequence[str]) -> DataFrame
 
     ``picks`` is an array of structs with a ``position``; their other fields become columns.
     """
-    others, names = _other_columns(tiles.drop(picks)), list(map(quoted, layers))
+    others = _other_columns(tiles.drop(picks))
+    names = list(map(quoted, layers))
     arrays = [f"{name}.cells AS {name}" for name in names]
     values = ", ".join(f"get({name}, it.position) AS {name}" for name in names)
     picked = f"inline(transform(_picks, it -> struct(it AS _pick, struct({values}) AS _cell)))"

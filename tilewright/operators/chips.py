@@ -18,7 +18,7 @@ from tilewright.operators.cells import pick_cells
 from tilewright.operators.joins import join_lookup, split_hot_keys
 from tilewright.operators.regions import paste, tile_columns
 from tilewright.operators.spatial import join_windows
-from tilewright.runtime import core_count, materialize, materialize_measured
+from tilewright.runtime import core_count, materialize_measured
 from tilewright.schemas import PLACEMENT, TILE_KEY, WINDOW
 
 _REGION_SIDE = 512
@@ -35,15 +35,28 @@ def _locate(sites: DataFrame, tiles: DataFrame) -> DataFrame:
 
 def sample_sites(sites: DataFrame, tiles: DataFrame, layers: Sequence[str]) -> DataFrame:
     """One row per site and scene, with the values of the cell under the site's centroid."""
-    located = materialize(_locate(sites, tiles))
-    pick = F.struct(cell_position().alias("position"), "siteid")
-    picks = (
-        split_hot_keys(located, WINDOW, "slice")
-        .groupBy(*WINDOW, "slice")
-        .agg(F.collect_list(pick).alias("sites"))
+    pick = F.array(F.struct(cell_position().alias("position"))).alias("cell")
+    picks = _locate(sites, tiles).select("siteid", *WINDOW, pick)
+    joined = join_lookup(tiles, picks, WINDOW, many_per_key=True)
+    return pick_cells(joined, "cell", layers).withColumns(scene_position())
+
+
+def _place_chips(sites: DataFrame, tiles: DataFrame, size: tuple[int, int]) -> DataFrame:
+    """For each site and scene, the first ``col`` and ``row`` of its chip, and their region."""
+    positions = tiles.select("scene_id", *PLACEMENT)
+    centres = join_lookup(positions, _locate(sites, tiles), WINDOW, many_per_key=True)
+    centre = scene_position()
+    col = centre["scene_col"] - size[0] // 2
+    row = centre["scene_row"] - size[1] // 2
+    return centres.select(
+        "siteid",
+        "scene_id",
+        "tile_size",
+        col.alias("col"),
+        row.alias("row"),
+        floor_div(F.greatest(col, F.lit(0)), _REGION_SIDE).alias("region_col"),
+        floor_div(F.greatest(row, F.lit(0)), _REGION_SIDE).alias("region_row"),
     )
-    sampled = pick_cells(join_lookup(tiles, picks, WINDOW).drop("slice"), "sites", layers)
-    return sampled.withColumns(scene_position())
 
 
 def cut_chips(
@@ -56,21 +69,8 @@ def cut_chips(
     are not shuffled at all. Cells where the scene has no tile are NoData.
     """
     cols, rows = size
-    positions = tiles.select("scene_id", *PLACEMENT)
-    centres = join_lookup(positions, _locate(sites, tiles), WINDOW, many_per_key=True)
-    centre = scene_position()
-    col, row = centre["scene_col"] - cols // 2, centre["scene_row"] - rows // 2
     region = ["scene_id", "region_col", "region_row"]
-    placed = centres.select(
-        "siteid",
-        "scene_id",
-        "tile_size",
-        col.alias("col"),
-        row.alias("row"),
-        floor_div(F.greatest(col, F.lit(0)), _REGION_SIDE).alias("region_col"),
-        floor_div(F.greatest(row, F.lit(0)), _REGION_SIDE).alias("region_row"),
-    )
-    chips, n_chips = materialize_measured(placed, F.count("*"))
+    chips, n_chips = materialize_measured(_place_chips(sites, tiles, size), F.count("*"))
     n_cells = n_chips * cols * rows * len(layers)
     chips = split_hot_keys(chips, region, "slice")
     needed = (
@@ -82,6 +82,7 @@ def cut_chips(
     imagery = join_lookup(tiles.select("scene_id", *PLACEMENT, *layers), needed, TILE_KEY)
 
     def cut(_, group):
+        # Tiles have no siteid, so they sort before the chips.
         for is_imagery, records in groupby(group, lambda record: record["siteid"] is None):
             if is_imagery:
                 canvas = paste(records, layers)

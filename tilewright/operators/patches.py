@@ -91,11 +91,13 @@ def _label(canvas: Canvas) -> tuple[np.ndarray, np.ndarray]:
 
     seams = []
     last_row, last_col = cells.shape[0] - 1, cells.shape[1] - 1
-    across, down = np.arange(last_col + 1), np.arange(last_row + 1)
+    across = np.arange(last_col + 1)
+    down = np.arange(last_row + 1)
     sides = ((0, across, 0, 1), (last_row, across, 2, 1), (down, 0, 1, 0), (down, last_col, 1, 2))
     for rows, cols, dy, dx in sides:
         rows, cols = (index[is_data[rows, cols]] for index in np.broadcast_arrays(rows, cols))
-        x, y = 2 * (cols + canvas.col) + dx, 2 * (rows + canvas.row) + dy
+        x = 2 * (cols + canvas.col) + dx
+        y = 2 * (rows + canvas.row) + dy
         seams.append(np.column_stack([x, y, patch_of_run[run[rows, cols]]]))
     return patches, np.concatenate(seams)
 

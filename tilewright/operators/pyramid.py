@@ -69,7 +69,8 @@ def _halve(cells: np.ndarray) -> np.ndarray:
     rows, cols = cells.shape
     is_data = ~np.isnan(cells)
     padded = np.zeros((2, rows + rows % 2, cols + cols % 2))
-    padded[0, :rows, :cols], padded[1, :rows, :cols] = np.where(is_data, cells, 0), is_data
+    padded[0, :rows, :cols] = np.where(is_data, cells, 0)
+    padded[1, :rows, :cols] = is_data
     paired = padded[:, ::2] + padded[:, 1::2]
     totals, counts = paired[:, :, ::2] + paired[:, :, 1::2]
     return np.divide(totals, counts, out=np.full_like(totals, np.nan), where=counts > 0)

@@ -65,8 +65,10 @@ def _common_storage(declared: set[tuple[str, float | None]]) -> tuple[str, float
 
 def _copy_overlap(source: np.ndarray, target: np.ndarray, col: int, row: int) -> None:
     """Copy what fits of ``source`` into ``target``, with its first cell at ``col`` and ``row``."""
-    c0, c1 = max(col, 0), min(col + source.shape[-1], target.shape[-1])
-    r0, r1 = max(row, 0), min(row + source.shape[-2], target.shape[-2])
+    c0 = max(col, 0)
+    c1 = min(col + source.shape[-1], target.shape[-1])
+    r0 = max(row, 0)
+    r1 = min(row + source.shape[-2], target.shape[-2])
     if c0 < c1 and r0 < r1:
         target[..., r0:r1, c0:c1] = source[..., r0 - row : r1 - row, c0 - col : c1 - col]
 
@@ -74,7 +76,8 @@ def _copy_overlap(source: np.ndarray, target: np.ndarray, col: int, row: int) ->
 def paste(tiles: Iterable[dict], layers: Sequence[str], clip: tuple | None = None) -> Canvas:
     """The smallest canvas that holds tiles of one scene, within (west, north, east, south)."""
     placed = {(t["tile_col"] * t["tile_size"], t["tile_row"] * t["tile_size"]): t for t in tiles}
-    west, north = min(col for col, _ in placed), min(row for _, row in placed)
+    west = min(col for col, _ in placed)
+    north = min(row for _, row in placed)
     east = max(col + tile["dims"][0] for (col, _), tile in placed.items())
     south = max(row + tile["dims"][1] for (_, row), tile in placed.items())
     if clip:
@@ -90,7 +93,8 @@ def paste(tiles: Iterable[dict], layers: Sequence[str], clip: tuple | None = Non
     col, row = min(placed)
     first = placed[col, row]
     xmin, ymin, xmax, ymax = first["extent"]
-    width, height = (xmax - xmin) / first["dims"][0], (ymax - ymin) / first["dims"][1]
+    width = (xmax - xmin) / first["dims"][0]
+    height = (ymax - ymin) / first["dims"][1]
     origin = xmin - col * width, ymax + row * height
     return Canvas(cells, west, north, first["crs"], *origin, width, height, declared)
 
@@ -112,7 +116,8 @@ def map_regions(
         return F.explode(blocks_spanned(F.col(index) * F.col("tile_size"), F.col(length), side))
 
     def run(key, group):
-        west, north = key["region_col"] * side, key["region_row"] * side
+        west = key["region_col"] * side
+        north = key["region_row"] * side
         return kernel(key, paste(group, layers, (west, north, west + side, north + side)))
 
     routed = (

@@ -55,10 +55,12 @@ def warp_mosaic(
     any number of scenes, so they are first merged in several shards, and then the shards.
     """
     grids = materialize(grids.select("scene_id", "mosaic", "bounds", "target"))
-    block, shape = ["mosaic", "tile_col", "tile_row"], (len(layers), TILE_SIZE**2)
+    block = ["mosaic", "tile_col", "tile_row"]
+    shape = (len(layers), TILE_SIZE**2)
 
     def merge_scenes(_, group):
-        values, owners = np.full(shape, np.nan), np.zeros(shape, np.int64)
+        values = np.full(shape, np.nan)
+        owners = np.zeros(shape, np.int64)
         for scene_id, shares in groupby(group, lambda share: share["scene_id"]):
             positions, offered = add_up(list(shares))
             layer, cell = np.nonzero(np.isnan(values[:, positions]) & ~np.isnan(offered))
@@ -67,7 +69,8 @@ def warp_mosaic(
         yield {"values": values.tobytes(), "owners": owners.tobytes()}
 
     def merge_shards(n_cells, shards):
-        values, owners = np.full(shape, np.nan), np.zeros(shape, np.int64)
+        values = np.full(shape, np.nan)
+        owners = np.zeros(shape, np.int64)
         for shard in shards:
             offered = np.frombuffer(shard["values"]).reshape(shape)
             owner = np.frombuffer(shard["owners"], np.int64).reshape(shape)

@@ -95,7 +95,8 @@ def _thinned(values: np.ndarray, counts: np.ndarray) -> bytes:
     if len(values) > _ENTRIES:
         reached = counts.cumsum()
         kept = np.unique(reached.searchsorted(np.linspace(0, reached[-1], _ENTRIES)))
-        values, counts = values[kept], np.diff(reached[kept], prepend=0)
+        values = values[kept]
+        counts = np.diff(reached[kept], prepend=0)
     return np.array([values, counts], np.float64).tobytes()
 
 

@@ -135,7 +135,9 @@ def join_windows(tiles: DataFrame, shapes: DataFrame, exact: Column) -> DataFram
 @reusable
 def _may_reach(shape: str, extent: str) -> Column:
     """Whether a shape lies in the row's zone and, by a cheap estimate, near an extent of it."""
-    zone, points, box = utm_projection("crs"), vertices(shape), F.col(shape).bbox
+    zone = utm_projection("crs")
+    points = vertices(shape)
+    box = F.col(shape).bbox
     offsets = F.transform(points, lambda it: zone_offset(it.x, "crs") * F.cos(F.radians(it.y)))
     estimate = make_extent(
         F.array_min(offsets) * _METRES_PER_DEGREE + (zone.x_0 - _ESTIMATE_ERROR),

@@ -17,7 +17,8 @@ _BUCKET_BITS = 16
 
 def _all_values(tiles: DataFrame, layers: Sequence[str], keys: Sequence[str]) -> DataFrame:
     """One row per cell: ``keys``, the layer's number as ``band``, and ``value`` or null."""
-    keys, listed = list(map(quoted, keys)), own_step(f"array({', '.join(map(quoted, layers))})")
+    keys = list(map(quoted, keys))
+    listed = own_step(f"array({', '.join(map(quoted, layers))})")
     return (
         tiles.selectExpr(*keys, f"posexplode({listed}) AS (band, layer)")
         .selectExpr(*keys, "band", "layer.no_data", "layer.cells")

@@ -28,7 +28,8 @@ def tile_frames(rasters: DataFrame) -> DataFrame:
     def every_tile(side):
         return F.explode(blocks_spanned(F.lit(0), F.col(side), TILE_SIZE))
 
-    col, row = F.col("tile_col") * TILE_SIZE, F.col("tile_row") * TILE_SIZE
+    col = F.col("tile_col") * TILE_SIZE
+    row = F.col("tile_row") * TILE_SIZE
     cols = F.least(F.lit(TILE_SIZE), F.col("dims.cols") - col)
     rows = F.least(F.lit(TILE_SIZE), F.col("dims.rows") - row)
     return (

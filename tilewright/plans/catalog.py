@@ -70,7 +70,8 @@ QUALIFY op = 'put' AND row_number()
 
 def site_scene_join(spark: SparkSession, folder: str) -> DataFrame:
     """Every site with every scene whose footprint it meets."""
-    archive, described = Archive(spark, folder), ("collection", "datetime", "eo_cloud_cover")
+    archive = Archive(spark, folder)
+    described = ("collection", "datetime", "eo_cloud_cover")
     scenes = archive.scenes().select("scene_id", "footprint", *described)
     pairs = join_sites(valid_shapes(archive.sites()), scenes)
     return pairs.select("siteid", "scene_id", "igbp", *described)

@@ -80,7 +80,8 @@ def kmeans_choose_k(spark: SparkSession, folder: str) -> DataFrame:
 
 def pixel_kmeans(spark: SparkSession, folder: str) -> DataFrame:
     """Five spectral groups of cells, each named by the commonest label that falls in it."""
-    cells, names = materialize(Archive(spark, folder).pixels(BANDS).select(*BANDS, "label")), {}
+    cells = materialize(Archive(spark, folder).pixels(BANDS).select(*BANDS, "label"))
+    names = {}
     if fit := fit_cell_clusters(cells, BANDS, k=5):
         labelled = assign_cells(cells.dropna(subset="label"), BANDS, fit.centres.tolist())
         names = dict(labelled.groupBy("cluster").agg(F.mode("label", deterministic=True)).collect())

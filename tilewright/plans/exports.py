@@ -164,7 +164,8 @@ def landcover_overview(spark: SparkSession, folder: str) -> DataFrame:
     """
     tiles = Archive(spark, folder).tiles([QUALITY, *tree_bands(THRESHOLD_TREE)])
     classes = tiles.withColumn("prediction", tree_layer(THRESHOLD_TREE))
-    grids, layers = zone_grids(tiles, WEB_MERCATOR_CODE, ZONE_OVERVIEW_DIMS), ["prediction"]
+    grids = zone_grids(tiles, WEB_MERCATOR_CODE, ZONE_OVERVIEW_DIMS)
+    layers = ["prediction"]
     maps = warp_mosaic(classes, grids, layers, nearest=layers)
     manifest = write_rasters(maps, scratch_folder(spark, "maps"), raster="mosaic", cell_type="int8")
     cells = explode_tiles(read_back(manifest, layers, "int")).where(F.col("prediction").isNotNull())

@@ -100,7 +100,8 @@ def label_band_signatures(spark: SparkSession, folder: str) -> DataFrame:
 
 def polygon_band_statistics(spark: SparkSession, folder: str) -> DataFrame:
     """Red and near infrared under every shape in every scene, to spot wrong or clouded labels."""
-    archive, layers = Archive(spark, folder), [QUALITY, RED, NEAR_INFRARED]
+    archive = Archive(spark, folder)
+    layers = [QUALITY, RED, NEAR_INFRARED]
     per = ["feature_id", "id"]
     cells = labels.cells_under(archive.tiles(layers), archive.features(), layers, per)
     red, infrared = F.col(RED), F.col(NEAR_INFRARED)

@@ -66,15 +66,18 @@ def raster_metadata_scan(spark: SparkSession, folder: str) -> DataFrame:
 def raster_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """A contrast stretch for every band of every file, fractional ones included, as estimates."""
     tiles = read_tiles(Archive(spark, folder).raster_files().select("path", "content"))
-    numbered, shares = tiles.withColumnRenamed("band", "number"), {"q03": 0.03, "q97": 0.97}
+    numbered = tiles.withColumnRenamed("band", "number")
+    shares = {"q03": 0.03, "q97": 0.97}
     found = approximate_quantiles(numbered, ["layer"], shares, ["path", "number"])
     return found.select("path", F.col("number").alias("band"), "n_data", *shares)
 
 
 def raster_catalog_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The Landsat band files as aligned seven-layer tiles, read on demand rather than stored."""
-    archive, bands = Archive(spark, folder), COLLECTION_BANDS[LANDSAT_8]
-    imagery, catalog = archive.imagery(), archive.scenes(SceneSearch(LANDSAT_8))
+    archive = Archive(spark, folder)
+    bands = COLLECTION_BANDS[LANDSAT_8]
+    imagery = archive.imagery()
+    catalog = archive.scenes(SceneSearch(LANDSAT_8))
     scenes = usable_scenes(imagery, catalog, bands, scratch_folder(spark, "skipped-scenes"))
     return _flattened(imagery.read_tiles(scenes, bands, element="int"))
 

@@ -25,7 +25,8 @@ def geometry_centroid(spark: SparkSession, folder: str) -> DataFrame:
 
 def site_time_series(spark: SparkSession, folder: str) -> DataFrame:
     """The band values at every site on every date that the imagery shows it."""
-    archive, bands = Archive(spark, folder), [BLUE, GREEN, RED, NEAR_INFRARED]
+    archive = Archive(spark, folder)
+    bands = [BLUE, GREEN, RED, NEAR_INFRARED]
     layers = [QUALITY, *bands]
     samples = sample_sites(valid_shapes(archive.sites()), archive.tiles(layers), layers)
     clear = is_clear(QUALITY).alias("clear")

@@ -48,7 +48,8 @@ EXPORT_AREA = (-100.0, -30.0, 11.25, 60.0)
 def tile_describe(spark: SparkSession, folder: str) -> DataFrame:
     """A spatial index of the tile table. No cell is read."""
     present = F.array(*[F.when(F.col(name).cols.isNotNull(), name) for name in LAYERS])
-    archive, names = Archive(spark, folder), F.array_compact(present).alias("layers")
+    archive = Archive(spark, folder)
+    names = F.array_compact(present).alias("layers")
     described = archive.table("tiles").select(*TILE_KEY, *WINDOW, names)
     tiles = (
         archive.distinct("tiles", described, TILE_KEY)

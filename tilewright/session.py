@@ -13,6 +13,11 @@ SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Drop a checkpoint's files when its DataFrame goes out of use, as long-running streams need.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streams remember every key, since data may come however late, so their state goes off-heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Jobs of many steps share much generated code, which the default of 100 classes would evict.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # With a class loader per session, every generated class is compiled twice, and slowly.

@@ -70,7 +70,8 @@ def _encode(chip: dict, layers: Sequence[str], tags: Sequence[str], rgb: bool) -
     present = [chip[name] for name in layers if chip[name] is not None]
     blank = np.full(chip["dims"][::-1], np.nan)
     cells = np.stack([blank if chip[name] is None else chip[name].cells for name in layers])
-    cell_types, sentinels = [it.cell_type for it in present], [it.no_data for it in present]
+    cell_types = [it.cell_type for it in present]
+    sentinels = [it.no_data for it in present]
     storage = choose_storage(cells, cell_types, sentinels)
     texts = {name: str(chip[name]) for name in tags if chip[name] is not None}
     return encode_geotiff(cells, storage, chip["crs"], chip["extent"], layers, texts, rgb=rgb)

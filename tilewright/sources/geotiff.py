@@ -91,7 +91,8 @@ def tile_windows(
     tile_cols = range(start[0] // size, -(-(start[0] + image.width) // size))
     tile_rows = range(start[1] // size, -(-(start[1] + image.height) // size))
     for tile_row, tile_col in product(tile_rows if only_row is None else [only_row], tile_cols):
-        col, row = tile_col * size - start[0], tile_row * size - start[1]
+        col = tile_col * size - start[0]
+        row = tile_row * size - start[1]
         window = col, row, min(size, image.width - col), min(size, image.height - row)
         yield {"tile_col": tile_col, "tile_row": tile_row, "tile_size": size}, window
 
@@ -117,7 +118,8 @@ def read_tiles(files: DataFrame, tile_size: int = TILE_SIZE, element: str = "dou
     Files given by path are read in two steps: the headers first, then rows of tiles spread over the
     cluster, so that a huge file is shared by many tasks. ``element`` is int or double.
     """
-    keep, by_path = _passed_through(files), "content" not in files.columns
+    keep = _passed_through(files)
+    by_path = "content" not in files.columns
     if by_path:
         readable = describe_files(files).where(F.col("problem").isNull())
         files = plan_tile_rows(readable.select(*keep, "dims"), tile_size)

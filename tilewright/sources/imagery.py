@@ -124,7 +124,8 @@ class StoredImagery(Imagery):
     """
 
     def __init__(self, files: DataFrame, verify: bool = True):
-        self._files, self._verify = files.select("path", "content"), verify
+        self._files = files.select("path", "content")
+        self._verify = verify
 
     def _headers(self, wanted):
         headers = describe_files(drop_unmatched(self._files, wanted, ["path"]), self._verify)

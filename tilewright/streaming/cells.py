@@ -80,12 +80,14 @@ def _gather(batches):
 
 def _assemble(key, frames, state):
     *_, width, height = key
-    received, cells = np.zeros(width * height, bool), np.full(width * height, np.nan)
+    received = np.zeros(width * height, bool)
+    cells = np.full(width * height, np.nan)
     if state.exists:
         saved_received, saved_cells = state.get
         if saved_received is None:
             return
-        received[:], cells[:] = np.frombuffer(saved_received, bool), np.frombuffer(saved_cells)
+        received[:] = np.frombuffer(saved_received, bool)
+        cells[:] = np.frombuffer(saved_cells)
     for frame in frames:
         for positions, values in zip(frame["position"], frame["value"]):
             received[positions], cells[positions] = True, values

@@ -13,7 +13,8 @@ class BestScenes(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str, sites: DataFrame, search: SceneSearch):
         super().__init__(spark, output)
-        self._sites, self._search = materialize(sites.select("siteid", "shape")), search
+        self._sites = materialize(sites.select("siteid", "shape"))
+        self._search = search
         columns = "siteid bigint, scene_id bigint, datetime timestamp_ntz, eo_cloud_cover double"
         self.best = self._table("best", columns)
 
