@@ -1,5 +1,7 @@
 """Results do not depend on where tiles, regions and files end."""
 
+from datetime import timedelta
+
 import numpy as np
 import pytest
 
@@ -8,12 +10,13 @@ from tests.brute_force import geometry
 from tests.brute_force import queries as brute_force
 from tests.brute_force.images import read_tiff
 from tests.brute_force.tables import centres
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, run_sql
 from tilewright.functions.grid import scene_position
 from tilewright.operators.cells import explode_tiles
 from tilewright.operators.patches import find_patches
 from tilewright.operators.pyramid import build_pyramid
 from tilewright.plans.exports import geotiff_write_any_crs
+from tilewright.plans.landcover import LANDCOVER_CHANGE_SQL, landcover_change
 from tilewright.schemas import PLACEMENT
 from tilewright.sinks.geotiff import write_projected, write_rasters
 from tilewright.sinks.tables import read_table
@@ -38,6 +41,19 @@ def test_a_pyramid_is_the_same_over_several_shuffles(spark, made_up_archive):
     assert_same_rows(levels, brute_force.overview_pyramid(made_up_archive))
 
 
+def test_change_is_counted_across_batches_and_stretches(spark, tmp_path):
+    stored = []
+    for scene_id in range(7):
+        place = {"west": 655000.0 + 120 * scene_id, "day": made_up.JUNE - timedelta(scene_id // 2)}
+        stored += made_up.cut(scene_id, made_up.landscape(scene_id, 3, 30), 5 + scene_id, **place)
+    folder = made_up.write_archive(tmp_path, tiles=stored)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    try:
+        assert_same_rows(landcover_change(spark, folder), run_sql(folder, LANDCOVER_CHANGE_SQL)[1])
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
 def _from_sinusoidal(x, y):
     return np.degrees(x / 6371007 / np.cos(y / 6371007)), np.degrees(y / 6371007)
 

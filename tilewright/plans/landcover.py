@@ -8,7 +8,8 @@ from tilewright.jobs.supervised import classify_land_cover, score_imagery, train
 from tilewright.jobs.unsupervised import cluster_land_cover
 from tilewright.ml.presets import THRESHOLD_TREE
 from tilewright.ml.trees import tree_bands, tree_class, tree_layer
-from tilewright.operators.ground import class_transitions, clear_observations
+from tilewright.operators.change import class_transitions
+from tilewright.operators.ground import clear_observations
 from tilewright.operators.patches import find_patches
 from tilewright.plans.common import TILE_VIEWS_SQL, count_present
 from tilewright.runtime import scratch_folder
@@ -92,8 +93,7 @@ FROM scored GROUP BY scene_id, prediction
 
 def landcover_change(spark: SparkSession, folder: str) -> DataFrame:
     """How the class of ground cells changes from one cloud-free date to the next."""
-    dated = _tiles(spark, folder).where(F.col("datetime").isNotNull())
-    return class_transitions(_class_cells(dated), "prediction")
+    return class_transitions(_class_tiles(_tiles(spark, folder)), "prediction")
 
 
 LANDCOVER_CHANGE_SQL = f"""{TILE_VIEWS_SQL}
