@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.brute_force.geometry import to_utm
 from tilewright.functions.projections import UnsupportedCrs, conversion_steps, parse_crs
 from tilewright.functions.shapes import make_vertex, reproject_point
+from tilewright.operators.bilinear import convert_grid, converter
 
 CLARKE = "+a=6378206.4 +b=6356583.8"
 # The first three are by definition; the others are the worked examples of Snyder (1987).
@@ -61,6 +62,13 @@ def test_utm_is_within_a_tenth_of_a_millimetre_ten_degrees_out(lon, lat):
     assert convert(wanted, "EPSG:32633", "EPSG:4326") == pytest.approx((lon, lat), abs=1e-9)
 
 
+@pytest.mark.parametrize("degrees", [0.05, 1, 18])
+def test_a_grid_is_interpolated_only_where_that_is_accurate(degrees):
+    exact = converter("EPSG:4326", "EPSG:32633")
+    lon, lat = 6 + np.linspace(0, degrees, 200), 75 - np.linspace(0, degrees, 90)[:, None]
+    assert abs(np.array(convert_grid(exact, lon, lat, slack=1e-6)) - exact(lon, lat)).max() < 2e-6
+
+
 @pytest.mark.parametrize(
     "crs", ["EPSG:27700", "+proj=robin", "+proj=merc +units=ft", "+proj=merc +datum=NAD27", ""]
 )

@@ -10,6 +10,9 @@ from tilewright.schemas import TILE_SIZE
 
 # A target cell whose data neighbours weigh less than this is NoData.
 MIN_WEIGHT = 1e-6
+# Positions are interpolated from this many nodes a side, if that is off by at most so many cells.
+_NODES = 6
+_SLACK_CELLS = 1e-8
 
 
 def tile_shares(
@@ -54,6 +57,28 @@ def converter(source: str, target: str) -> Callable:
     return convert
 
 
+def convert_grid(convert: Callable, x: np.ndarray, y: np.ndarray, slack: float) -> np.ndarray:
+    """``convert`` on the grid of an evenly spaced row ``x`` and column ``y``.
+
+    Projections are so smooth over a block that a polynomial through a few exact points matches
+    them, at a small share of the cost. Where a probe shows otherwise, every point is converted.
+    """
+
+    def weights(count):
+        nodes, places = (np.vander(np.linspace(-1, 1, n), _NODES) for n in (_NODES, count))
+        return places @ np.linalg.inv(nodes)
+
+    if min(len(x), len(y)) > 4 * _NODES:
+        known = np.array(convert(*[np.linspace(axis[0], axis[-1], _NODES) for axis in (x, y)]))
+        corner = known[:, :1, :1]
+        fitted = weights(len(y)) @ (known - corner) @ weights(len(x)).T + corner
+        # Interpolation is worst near the ends of each axis.
+        cols, rows = ([len(axis) // 12, -1 - len(axis) // 12] for axis in (x, y))
+        if (abs(fitted[:, rows][..., cols] - convert(x[cols], y[rows])) <= slack).all():
+            return fitted
+    return convert(x, y)
+
+
 def lattice(extents: np.ndarray, n_points: int) -> tuple[np.ndarray, np.ndarray]:
     """Evenly spaced x and y over each extent, to be broadcast to (extent, row, column)."""
     xmin, ymin, xmax, ymax = extents.T
@@ -85,13 +110,14 @@ def _shares(
         return
     _, (xmin, ymin, xmax, ymax), (cols, rows) = tile["target"]
     planes = _planes(tile, layers)
+    slack = _SLACK_CELLS * (tile["extent"][2] - tile["extent"][0]) / tile["dims"][0]
     for top in range(north - north % TILE_SIZE, south, TILE_SIZE):
         row = np.arange(max(north, top), min(south, top + TILE_SIZE))[:, None]
         for left in range(west - west % TILE_SIZE, east, TILE_SIZE):
             col = np.arange(max(west, left), min(east, left + TILE_SIZE))
             x = xmin + (col + 0.5) * ((xmax - xmin) / cols)
             y = ymax - (row + 0.5) * ((ymax - ymin) / rows)
-            near, sums = _sample(tile, planes, *back(x, y), by_nearest)
+            near, sums = _sample(tile, planes, *convert_grid(back, x, y, slack), by_nearest)
             if sums.size:
                 positions = ((row - top) * min(TILE_SIZE, cols - left) + (col - left))[near]
                 yield {

@@ -20,6 +20,7 @@ from tilewright.runtime import core_count, full_address, materialize, setting, s
 
 _log = logging.getLogger(__name__)
 
+_BUCKETS_PER_CORE = 3
 _OPTIONS = {
     # By default the writer looks at its buffer only every 100 rows, too seldom for tiles.
     "parquet": {"parquet.page.size.row.check.min": 4},
@@ -85,7 +86,8 @@ class StoredTable:
         version = self._latest()
         if _is_replay(version, rows, batch_id):
             return
-        n_buckets = version["n_buckets"] or setting(self.spark, "buckets", core_count(self.spark))
+        usual = _BUCKETS_PER_CORE * core_count(self.spark)
+        n_buckets = version["n_buckets"] or setting(self.spark, "buckets", usual)
         bucket = F.pmod(F.xxhash64(*bucket_by), F.lit(n_buckets))
         folders = dict(version["folders"])
         if folders:
