@@ -159,6 +159,12 @@ def test_command_line_runs_a_job(spark, made_up_archive, tmp_path, monkeypatch):
     assert len(stored(spark, tmp_path / "accepted", "geometry")) == len(checked) - len(refused)
 
 
+def test_command_line_stores_a_query(spark, made_up_archive, tmp_path, monkeypatch):
+    monkeypatch.setattr("tilewright.cli.build_session", lambda settings: spark)
+    main(["query", "geometry-centroid", made_up_archive.folder, str(tmp_path)])
+    assert_same_rows(read_table(spark, tmp_path), brute_force.geometry_centroid(made_up_archive))
+
+
 def test_command_line_offers_each_job_with_its_own_options():
     parser = build_parser()
     for job in JOBS:

@@ -1,15 +1,25 @@
-"""Run a job from the command line: ``python -m tilewright JOB SOURCE OUTPUT [options]``."""
+"""Run a job from the command line: ``python -m tilewright JOB SOURCE OUTPUT [options]``.
+
+``python -m tilewright query NAME SOURCE OUTPUT`` stores the result of a ready-made query.
+"""
 
 import argparse
+import importlib
 import inspect
 import logging
-from collections.abc import Sequence
+import pkgutil
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
+
+from pyspark.sql import SparkSession
 
+from tilewright import plans
 from tilewright.jobs import chips, export, ingest, overviews, supervised, unsupervised
 from tilewright.ml.classifier import decision_tree, logistic_regression, random_forest
 from tilewright.operators.catalog import COLLECTION_BANDS
 from tilewright.schemas import LAYERS
 from tilewright.session import build_session
+from tilewright.sinks.tables import write_table
 from tilewright.streaming import runners
 
 JOBS = (
@@ -63,25 +73,46 @@ OPTIONS = {
 }
 
 
+def ready_made_queries() -> Iterator[Callable]:
+    """The public functions of a session and a folder in :mod:`tilewright.plans`."""
+    for found in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
+        for name, query in vars(importlib.import_module(found.name)).items():
+            is_public = inspect.isfunction(query) and not name.startswith("_")
+            if is_public and list(inspect.signature(query).parameters) == ["spark", "folder"]:
+                yield query
+
+
+def _store_query(query: Callable, spark: SparkSession, source: str, output: str) -> None:
+    write_table(query(spark, source), output)
+
+
+def _add_command(commands, function: Callable, job: Callable) -> None:
+    described = inspect.getdoc(function)
+    command = commands.add_parser(
+        function.__name__.replace("_", "-"),
+        help=described.splitlines()[0].replace("%", "%%"),
+        description=described,
+        argument_default=argparse.SUPPRESS,
+    )
+    command.set_defaults(job=job)
+    command.add_argument("source", help="the folder of the archive")
+    command.add_argument("output", help="the folder to write to")
+    command.add_argument("--conf", action="append", default=[], metavar="SETTING=VALUE")
+    for name in inspect.signature(function).parameters:
+        if name in OPTIONS:
+            command.add_argument(f"--{name.replace('_', '-')}", **OPTIONS[name])
+
+
 def build_parser() -> argparse.ArgumentParser:
-    """A parser with one command per job."""
+    """A parser with one command per job, and one per query under ``query``."""
     parser = argparse.ArgumentParser(prog="tilewright")
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for job in JOBS:
-        described = inspect.getdoc(job)
-        command = commands.add_parser(
-            job.__name__.replace("_", "-"),
-            help=described.splitlines()[0],
-            description=described,
-            argument_default=argparse.SUPPRESS,
-        )
-        command.set_defaults(job=job)
-        command.add_argument("source", help="the folder of the archive")
-        command.add_argument("output", help="the folder to write to")
-        command.add_argument("--conf", action="append", default=[], metavar="SETTING=VALUE")
-        for name in inspect.signature(job).parameters:
-            if name in OPTIONS:
-                command.add_argument(f"--{name.replace('_', '-')}", **OPTIONS[name])
+        _add_command(commands, job, job)
+    by_name = commands.add_parser("query", help="Store the result of a ready-made query.")
+    queries = by_name.add_subparsers(required=True, metavar="NAME")
+    for query in ready_made_queries():
+        _add_command(queries, query, partial(_store_query, query))
     return parser
 
 

@@ -6,6 +6,7 @@ from operator import and_, or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.utils import get_active_spark_context
 
 ColumnOrName = Column | str
 
@@ -48,9 +49,10 @@ def reusable(build: Callable[..., Column]) -> Callable[..., Column]:
     def cached_build(*args, **options):
         if options or not all(isinstance(arg, (str, bool)) for arg in args):
             return build(*args, **options)
-        if args not in built:
-            built[args] = build(*args)
-        return built[args]
+        key = get_active_spark_context(), args
+        if key not in built:
+            built[key] = build(*args)
+        return built[key]
 
     return cached_build
 
