@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, StringType, StructType
 
 from tilewright.functions.columns import ColumnOrName, quoted
+from tilewright.operators.key_filter import KeyFilter
 from tilewright.runtime import concurrently, materialize, materialize_measured, setting
 
 _BROADCAST_BYTES = 64 << 20
@@ -80,9 +81,24 @@ def drop_unmatched(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> Dat
 
 
 def _thin(rows: DataFrame, hashes: DataFrame, n_hashes: int, on: Sequence[str]) -> DataFrame:
-    if n_hashes * 2 * _WORD > broadcast_limit(rows):
-        return rows
-    return rows.join(F.broadcast(hashes), _key_hash(rows, on) == F.col("_key"), "left_semi")
+    key, limit = _key_hash(rows, on), broadcast_limit(rows)
+    if n_hashes * 2 * _WORD > limit:
+        return KeyFilter(hashes, n_hashes, limit).passing(rows, key)
+    return rows.join(F.broadcast(hashes), key == F.col("_key"), "left_semi")
+
+
+def split_repeated(rows: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key surely comes once, and the others. Only the keys are shuffled for it.
+
+    This lets bulky rows with few copies bypass the shuffle that removes the copies.
+    """
+    key = _key_hash(rows, on)
+    repeated = rows.groupBy(key.alias("_key")).count().where("count > 1").select("_key")
+    repeated, n_repeated = materialize_measured(repeated, F.count("*"))
+    if not n_repeated:
+        return rows, rows.limit(0)
+    known = KeyFilter(repeated, n_repeated, broadcast_limit(rows))
+    return known.failing(rows, key), known.passing(rows, key)
 
 
 def _key_hash(typed_like: DataFrame, on: Sequence[str]) -> Column:

@@ -16,6 +16,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType, StructType
 
 _FOLDER_LOCK = threading.Lock()
+# Spark reads no less than this in one task.
+_SPLIT_BYTES = 4 << 20
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -101,6 +103,12 @@ def core_count(spark: SparkSession) -> int:
     return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def spread(scan: DataFrame, *key: str) -> DataFrame:
+    """A scan, dealt out by key to all cores if its files are too small to busy them."""
+    cores = core_count(scan.sparkSession)
+    return scan if stored_bytes(scan) > cores * _SPLIT_BYTES else scan.repartition(cores, *key)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:

@@ -57,6 +57,15 @@ class StoredTable:
         version = self._latest()
         return self._read(version, version["folders"].values())
 
+    def last_batch_id(self) -> int:
+        """The id of the newest batch that the table has taken in; -1 before the first."""
+        return self._latest()["batch_id"]
+
+    def read_last_batch(self) -> DataFrame:
+        """The rows that were appended last."""
+        version = self._latest()
+        return self._read(version, [version["folders"][f"batch={version['batch_id']}"]])
+
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
         self._commit(self._latest(), rows, folders={"all": self._write(rows)})

@@ -18,13 +18,12 @@ from tilewright.runtime import (
     full_address,
     materialize_measured,
     setting,
+    spread,
     stored_bytes,
 )
 from tilewright.schemas import CELL_KEY, LAYERS, QUALITY, TABLES, TILE_KEY
 from tilewright.sources.imagery import Imagery, RemoteImagery, StoredImagery
 
-# Spark reads no less than this in one task.
-_SPLIT_BYTES = 4 << 20
 # From this size on, an extra pass over a tile table's keys costs less than shuffling its cells.
 _BULKY_BYTES = 128 << 20
 
@@ -48,8 +47,7 @@ class Archive:
 
     def spread(self, name: str, *key: str) -> DataFrame:
         """A stored table, dealt out by key to all cores if its files are too small to busy them."""
-        scan, cores = self.table(name), core_count(self.spark)
-        return scan if stored_bytes(scan) > cores * _SPLIT_BYTES else scan.repartition(cores, *key)
+        return spread(self.table(name), *key)
 
     def distinct(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """One row per key from the light columns ``rows`` of the table ``name``."""
