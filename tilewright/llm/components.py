@@ -1,0 +1,72 @@
+"""Connected components of a table of links."""
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tilewright.operators.joins import join_skewed
+from tilewright.runtime import materialize, materialize_measured, setting
+
+_LINKS_PER_TASK = 1_000_000
+
+
+def smallest_reachable(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For the nodes 0 to ``n_nodes`` - 1, the smallest node of their component."""
+    roots = np.arange(n_nodes)
+    while (apart := roots[left] != roots[right]).any():
+        left, right = roots[left[apart]], roots[right[apart]]
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+    return roots
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """Each ``id`` in the links (``a``, ``b``), and as ``component`` the smallest that it reaches.
+
+    While the links are too many for one task, every node merges into a random one of its
+    neighbours, which shrinks the graph by a constant factor each time, chains and stars alike.
+    """
+    limit = setting(links.sparkSession, "linksPerTask", _LINKS_PER_TASK)
+    merges = []
+    links, n_links = materialize_measured(links, F.count("*"))
+    while n_links > limit:
+        merges.append(materialize(_merge_targets(links, seed=len(merges))))
+        links, n_links = materialize_measured(_contract(links, merges[-1]), F.count("*"))
+    components = links.coalesce(1).mapInArrow(_solve_remainder, "id bigint, component bigint")
+    if not merges:
+        return components
+    for merged in reversed(merges):
+        joined = join_skewed(merged, components.toDF("target", "component"), ["target"], "left")
+        components = joined.select("id", F.coalesce("component", "target").alias("component"))
+    components = materialize(components.toDF("id", "label"))
+    smallest = components.groupBy("label").agg(F.min("id").alias("component"))
+    return join_skewed(components, smallest, ["label"], "left").select("id", "component")
+
+
+def _merge_targets(links: DataFrame, seed: int) -> DataFrame:
+    """For each node, the one with the smallest hash among itself and its neighbours."""
+    ranks = [F.xxhash64(end, F.lit(seed)) for end in ("a", "b")]
+    ends = links.select(
+        F.explode(F.array("a", "b")).alias("id"),
+        F.when(ranks[0] < ranks[1], F.col("a")).otherwise(F.col("b")).alias("target"),
+        F.least(*ranks).alias("rank"),
+    )
+    return ends.groupBy("id").agg(F.min_by("target", "rank").alias("target"))
+
+
+def _contract(links: DataFrame, merged: DataFrame) -> DataFrame:
+    for end in ("a", "b"):
+        moved = join_skewed(links, merged.toDF(end, "target"), [end], "left")
+        links = moved.drop(end).withColumnRenamed("target", end)
+    ordered = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    return ordered.where("a < b").distinct()
+
+
+def _solve_remainder(batches):
+    ends = [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
+    if ends:
+        ids, nodes = np.unique(np.concatenate(ends, axis=1), return_inverse=True)
+        roots = smallest_reachable(len(ids), *nodes.reshape(2, -1))
+        yield pa.record_batch({"id": ids, "component": ids[roots]})
