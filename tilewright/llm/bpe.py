@@ -30,7 +30,7 @@ from tilewright.llm.arrays import (
 from tilewright.llm.batches import map_texts
 from tilewright.llm.merges import MAX_TOKENS, Merger
 from tilewright.llm.perfect_hash import StringIndex
-from tilewright.llm.words import SPACE, CharacterClasses, is_continuation
+from tilewright.llm.words import SPACE, character_classes, is_continuation
 
 # What makes a pre-token of its own after an apostrophe.
 CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
@@ -47,7 +47,6 @@ class Vocabulary:
         self._tokens = pa.array(tokens, pa.binary())
         self._index = StringIndex(self._tokens)
         self._merger = Merger(self._tokens, self._index)
-        self._classes = CharacterClasses()
 
     @classmethod
     def parse(cls, content: bytes) -> "Vocabulary":
@@ -62,7 +61,7 @@ class Vocabulary:
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text."""
         data, bounds = flat_bytes(texts)
-        cuts = _pretoken_bounds(data, bounds, self._classes.of_bytes(data))
+        cuts = _pretoken_bounds(data, bounds, character_classes(data))
         pretokens = as_binaries(data, cuts).dictionary_encode()
         whole = self._index.find(pretokens.dictionary)
         misses = np.flatnonzero(whole < 0)

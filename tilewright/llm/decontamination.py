@@ -24,7 +24,7 @@ from tilewright.llm.arrays import as_lists, as_structs, changes, find_runs, flat
 from tilewright.llm.batches import map_texts, text_or_empty
 from tilewright.llm.cgk import WalkHasher, WindowIndex, substring_distances
 from tilewright.llm.hashing import mix
-from tilewright.llm.words import LETTER, NUMBER, CharacterClasses, word_hashes
+from tilewright.llm.words import LETTER, NUMBER, character_classes, word_hashes
 from tilewright.runtime import materialize, setting
 
 # Scripts that are written without spaces; each of their characters counts as a word.
@@ -58,7 +58,7 @@ def find_contamination(
     """
     if not (0 <= max_edit_rate < 0.5 and 0 < recall < 1):
         raise ValueError("max_edit_rate must be in [0, 0.5) and recall in (0, 1)")
-    spark, classes = documents.sparkSession, CharacterClasses()
+    spark = documents.sparkSession
     items = items.select(F.col(quoted(item_key)).alias("id"), text_or_empty(quoted(text)))
     items = items.toDF("id", "text").distinct()
     item_type = items.schema["id"].dataType.simpleString()
@@ -74,7 +74,7 @@ def find_contamination(
     results = []
     for block in range(n_blocks):
         chosen = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(n_blocks)) == block).toArrow()
-        index = spark.sparkContext.broadcast(_ItemIndex(chosen, classes, max_edit_rate, recall))
+        index = spark.sparkContext.broadcast(_ItemIndex(chosen, max_edit_rate, recall))
         results.append(materialize(matches(index)))
         index.destroy()
     return reduce(DataFrame.union, results)
@@ -106,8 +106,8 @@ class _SizeClass:
 class _ItemIndex:
     """A block of items, ready to be searched for."""
 
-    def __init__(self, items: pa.Table, classes: CharacterClasses, rate: float, recall: float):
-        self._ids, self._classes = items["id"].combine_chunks(), classes
+    def __init__(self, items: pa.Table, rate: float, recall: float):
+        self._ids = items["id"].combine_chunks()
         self._words, self._bounds = self._read_words(items["text"])
         self._lengths = np.diff(self._bounds)
         self._allowed = np.floor(self._lengths * rate + 1e-9).astype(np.int64)
@@ -145,7 +145,7 @@ class _ItemIndex:
         data, bounds = flat_bytes(folded)
         if (data >= 0xE0).any():
             data, bounds = flat_bytes(pc.replace_substring_regex(folded, _UNSPACED, r" \0 "))
-        classes = self._classes.of_bytes(data)
+        classes = character_classes(data)
         words = find_runs((classes == LETTER) | (classes == NUMBER), bounds)
         return word_hashes(data, words), words.bounds
 

@@ -1,15 +1,13 @@
 """Words and character classes of many UTF-8 texts at once."""
 
-import sys
-
 import numpy as np
-import regex
+import pyarrow as pa
+import pyarrow.compute as pc
 
-from tilewright.llm.arrays import Runs, as_binaries, bounds_of, dense_codes, find_runs
+from tilewright.llm.arrays import Runs, as_binaries, bounds_of, dense_codes, find_runs, group_bounds
 from tilewright.llm.hashing import PrefixHashes, mix
 
 OTHER, SPACE, LETTER, NUMBER = range(4)
-_CLASS_PATTERNS = {SPACE: r"\s+", LETTER: r"\p{L}+", NUMBER: r"\p{N}+"}
 
 
 def is_word_byte(data: np.ndarray) -> np.ndarray:
@@ -49,25 +47,21 @@ def window_codes(codes: np.ndarray, length: int) -> np.ndarray:
     return codes
 
 
-class CharacterClasses:
-    """Tells Unicode white space, letters and numbers from other characters."""
-
-    def __init__(self):
-        code_points = np.arange(sys.maxunicode + 1, dtype="<u4")
-        characters = code_points.tobytes().decode("utf-32-le", "surrogatepass")
-        classes = np.full(len(characters), OTHER, np.uint8)
-        for kind, pattern in _CLASS_PATTERNS.items():
-            for found in regex.finditer(pattern, characters):
-                classes[found.start() : found.end()] = kind
-        self._of_ascii = classes[:256].copy()
-        self._range_ends = np.flatnonzero(np.diff(classes, append=-1))
-        self._of_range = classes[self._range_ends]
-
-    def of_bytes(self, data: np.ndarray) -> np.ndarray:
-        """For each byte of valid UTF-8, the class of the character that it is part of."""
-        classes = self._of_ascii.take(data)
-        wide = np.flatnonzero(data >= 0x80)
-        points = np.frombuffer(data[wide].tobytes().decode().encode("utf-32-le"), "<u4")
-        widths = 2 + (points >= 0x800) + (points >= 0x10000)
-        classes[wide] = np.repeat(self._of_range[np.searchsorted(self._range_ends, points)], widths)
-        return classes
+def character_classes(data: np.ndarray) -> np.ndarray:
+    """For each byte of valid UTF-8, the Unicode class of the character that it is part of."""
+    narrow = np.arange(0x80, dtype=np.uint8)
+    of_narrow = _classify(narrow)
+    # Arrow also counts four ASCII separators as white space, which Unicode does not.
+    of_narrow[(of_narrow == SPACE) & is_word_byte(narrow)] = OTHER
+    classes = of_narrow.take(data, mode="clip")
+    wide = np.flatnonzero(data >= 0x80)
+    classes[wide] = _classify(data[wide])
+    return classes
+
+
+def _classify(data: np.ndarray) -> np.ndarray:
+    bounds = group_bounds(~is_continuation(data))
+    characters = as_binaries(data, bounds).view(pa.string())
+    tests = {SPACE: pc.utf8_is_space, LETTER: pc.utf8_is_alpha, NUMBER: pc.utf8_is_numeric}
+    passed = [test(characters).to_numpy(zero_copy_only=False) for test in tests.values()]
+    return np.repeat(np.select(passed, list(tests), OTHER).astype(np.uint8), np.diff(bounds))
