@@ -92,7 +92,9 @@ class MainTextExtractor:
             return ""
         features, declared = _weigh(page)
         gains = (np.array(features) @ self.weights + declared) * _CAPACITY_UNITS
-        content = minimum_cut(gains.astype(int).tolist(), _smoothness_edges(page.blocks))
+        # Where the markup draws a line, such as around an advert, parting blocks costs nothing.
+        edges = [it for it in _smoothness_edges(page.blocks) if declared[it[0]] == declared[it[1]]]
+        content = minimum_cut(gains.astype(int).tolist(), edges)
         return " ".join([page.blocks[number].text for number in content])
 
 
