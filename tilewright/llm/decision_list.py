@@ -1,8 +1,8 @@
 """Quality rules learned as a decision list, by sequential covering (IREP; Cohen, 1995).
 
 A rule is a conjunction of thresholds on text statistics, and the first rule that a text meets
-rejects it. Each rule is grown on two thirds of the examples that no earlier rule covers, and pruned
-on the other third.
+rejects it. Each rule is grown on two thirds of the examples that no earlier rule covers, pruned on
+the other third, and tuned on both.
 """
 
 from collections.abc import Sequence
@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from tilewright.functions.columns import all_of, quoted
 from tilewright.llm.text_statistics import FEATURE_NAMES, Examples, text_statistics
 
+# A single example, which may well be mislabelled, does not justify a rule.
+_LEAST_WORTH = 2
+
 
 class Condition(NamedTuple):
     """That the feature with this number is above a threshold, or that it is not."""
@@ -52,8 +55,8 @@ class DecisionList:
         while len(rules) < max_rules:
             for_pruning = _every_third_of_each_class(examples.is_good)
             grown = _grow(_where(examples, ~for_pruning), max_conditions)
-            rule = _prune(grown, _where(examples, for_pruning))
-            if not rule or _worth(rule, examples) <= 0:
+            rule = _tune(_prune(grown, _where(examples, for_pruning)), examples)
+            if not rule or _worth(rule, examples) < _LEAST_WORTH:
                 break
             rules.append(rule)
             examples = _where(examples, ~_covers(rule, examples))
@@ -120,12 +123,20 @@ def _best_condition(examples: Examples, feature: int) -> tuple[float, float, Con
 
 
 def _prune(rule: Rule, unseen: Examples) -> Rule:
-    """Drop last conditions that do not help on unseen examples, or all if the rule does harm."""
-    prefixes = [rule[:length] for length in range(1, len(rule) + 1)]
+    """Drop the last conditions if the rule then does better on unseen examples; all if it harms."""
+    prefixes = [rule[:length] for length in range(len(rule), 0, -1)]
     best = max(prefixes, key=lambda prefix: _worth(prefix, unseen), default=())
-    if _worth(best, unseen) > 0:
-        return best
-    return () if _covers(rule, unseen).any() else rule
+    return best if _worth(best, unseen) >= 0 else ()
+
+
+def _tune(rule: Rule, examples: Examples) -> Rule:
+    """Move each threshold to where all examples put it, unless that makes the rule worse."""
+    for place, condition in enumerate(rule):
+        before, after = rule[:place], rule[place + 1 :]
+        reaching = _where(examples, _covers(before + after, examples))
+        moved = (*before, _best_condition(reaching, condition.feature)[-1], *after)
+        rule = max(moved, rule, key=lambda it: _worth(it, examples))
+    return rule
 
 
 def _worth(rule: Rule, examples: Examples) -> int:

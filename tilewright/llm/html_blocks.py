@@ -82,7 +82,7 @@ class Page(NamedTuple):
 def parse_page(source: str) -> Page:
     """Read any text as HTML, closing what its author left open. The time is linear in its size."""
     reader = _Reader()
-    pieces = _MARKUP.split(source.removeprefix("﻿"))
+    pieces = _MARKUP.split(source.removeprefix("\ufeff"))
     reader.add_text(pieces[0])
     for slash, tag, attributes, text in zip(*(pieces[group::5] for group in range(2, 6))):
         if slash:

@@ -31,7 +31,6 @@ from tilewright.llm.words import (
 )
 
 SYMBOLS = b"#*$%&|<>"
-SENTENCE_ENDS = b'.!?"'
 REPEAT_WINDOW_WORDS = 8
 MAX_TRAINING_ROWS = 50_000
 
@@ -39,7 +38,7 @@ COUNTS = (
     "n_words",
     "word_chars",
     "n_symbols",
-    "n_letters",
+    "n_punctuation",
     "n_capitals",
     "n_digits",
     "n_short_words",
@@ -48,13 +47,12 @@ COUNTS = (
     "n_repeat_words",
     "n_lines",
     "n_dup_lines",
-    "n_ended_lines",
 )
 # Each feature of the quality models is one count divided by another.
 FEATURES = {
     "word_length": ("word_chars", "n_words"),
     "symbol_share": ("n_symbols", "word_chars"),
-    "letter_share": ("n_letters", "word_chars"),
+    "punctuation_share": ("n_punctuation", "word_chars"),
     "capital_share": ("n_capitals", "word_chars"),
     "digit_share": ("n_digits", "word_chars"),
     "short_word_share": ("n_short_words", "n_words"),
@@ -63,7 +61,6 @@ FEATURES = {
     "repeat_word_share": ("n_repeat_words", "n_words"),
     "line_length": ("n_words", "n_lines"),
     "dup_line_share": ("n_dup_lines", "n_lines"),
-    "ended_line_share": ("n_ended_lines", "n_lines"),
 }
 FEATURE_NAMES = (*FEATURES, "n_words")
 _SCHEMA = ", ".join([*(f"{it} bigint" for it in COUNTS), *(f"{it} double" for it in FEATURES)])
@@ -79,10 +76,10 @@ class Examples(NamedTuple):
 def text_statistics(text: ColumnOrName) -> Column:
     """A struct of :data:`COUNTS` and :data:`FEATURES`; all are 0 for a null or empty text.
 
-    Words lie between ASCII white space, and ``word_chars`` counts their code points. Letters are
-    A to Z and all beyond ASCII. Lines lie between line feeds and count only if they hold a word;
-    ``n_dup_lines`` are those equal to an earlier one. ``n_repeat_words`` are the words in windows
-    of eight that the text holds more than once, the first time included.
+    Words lie between ASCII white space, and ``word_chars`` counts their code points. Punctuation,
+    capitals and digits are those of ASCII. Lines lie between line feeds and count only if they hold
+    a word; ``n_dup_lines`` are those equal to an earlier one. ``n_repeat_words`` are the words in
+    windows of eight that the text holds more than once, the first time included.
     """
     return map_texts(text, measure_texts, _SCHEMA)
 
@@ -135,13 +132,13 @@ def _count_characters(data: np.ndarray, bounds: np.ndarray) -> dict[str, np.ndar
     def between(first: str, last: str) -> np.ndarray:
         return (data >= ord(first)) & (data <= ord(last))
 
-    capitals, opens_wide = between("A", "Z"), data >= 0xC0
+    capitals, digits = between("A", "Z"), between("0", "9")
     kinds = {
         "word_chars": is_word_byte(data) & ~is_continuation(data),
-        "n_symbols": _is_among(data, SYMBOLS),
-        "n_letters": capitals | between("a", "z") | opens_wide,
+        "n_symbols": np.logical_or.reduce([data == byte for byte in SYMBOLS]),
+        "n_punctuation": between("!", "~") & ~(capitals | digits | between("a", "z")),
         "n_capitals": capitals,
-        "n_digits": between("0", "9"),
+        "n_digits": digits,
     }
     return {name: sums(found, bounds) for name, found in kinds.items()}
 
@@ -174,14 +171,9 @@ def _count_lines(data: np.ndarray, bounds: np.ndarray, words: Runs) -> dict[str,
     return {
         "n_lines": sums(has_word, lines.bounds),
         "n_dup_lines": sums(has_word & ~_is_first(codes), lines.bounds),
-        "n_ended_lines": sums(_is_among(data[lines.ends - 1], SENTENCE_ENDS), lines.bounds),
     }
 
 
-def _is_among(data: np.ndarray, wanted: bytes) -> np.ndarray:
-    return np.logical_or.reduce([data == byte for byte in wanted])
-
-
 def _is_first(codes: np.ndarray) -> np.ndarray:
     """Where each of the :func:`dense_codes` first appears."""
     return changes(np.maximum.accumulate(codes))
