@@ -47,7 +47,9 @@ def near_duplicate_groups(rows, threshold, length):
             holders[shingle].append(key)
     overlapping = {it for keys in set(map(tuple, holders.values())) for it in combinations(keys, 2)}
     least = Fraction(str(threshold))
-    links = [(a, b) for a, b in overlapping if len(sets[a] & sets[b]) >= least * len(sets[a] | sets[b])]
+    links = [
+        (a, b) for a, b in overlapping if len(sets[a] & sets[b]) >= least * len(sets[a] | sets[b])
+    ]
     first = components(sets, links)
     return [(key, len(sets[key]), first[key], first[key] == key) for key, _ in rows]
 

@@ -64,7 +64,8 @@ def test_best_paths_of_bushy_and_deep_trees(spark, branches):
 def test_cycles_null_ids_and_rival_rows(spark):
     cycle = [(1, 5, 6), (1, 6, 5), (1, 7, 6), (1, 8, 8), (None, 1, None), (1, None, 1)]
     rows = [(*ids, 9.0, "user", "lost") for ids in cycle]
-    rows += [(1, 1, None, float("nan"), None, None), (1, 2, 1, 1.0, "a", "x"), (1, 2, 1, 4.0, "a", "y")]
+    rows += [(1, 1, None, float("nan"), None, None)]
+    rows += [(1, 2, 1, 1.0, "a", "x"), (1, 2, 1, 4.0, "a", "y")]
     wanted = [(1, 1, 2.0, 0, None, None), (1, 1, 2.0, 1, "a", "y")]
     assert_same_rows(best_paths(small_table(spark, rows, MESSAGES), None), wanted)
 

@@ -43,7 +43,8 @@ def test_statistics_of_awkward_texts(spark):
     table = documents(spark, rows, "statistics", "kept", "rule", "n_words")
     judged = apply_quality_rules(table, DecisionList(()))
     got = judged.select("doc_id", *[f"statistics.{name}" for name in BASE], "base_failed")
-    assert_same_rows(got, [(k, *with_base_verdict(brute_force.base_statistics(t))) for k, t in rows])
+    wanted = [(key, *with_base_verdict(brute_force.base_statistics(text))) for key, text in rows]
+    assert_same_rows(got, wanted)
 
 
 def test_rules_query_counts_exactly_and_agrees_with_held_out_labels(spark, corpus):
@@ -105,7 +106,7 @@ def test_the_sample_is_bounded_and_independent_of_partitions(spark):
     table = documents(spark, [(key, prose(key, key)) for key in range(200)], "label", "draw")
     odd = [(None, 1), (5, None), (6, 7), (999, 1), (7, 1)]
     labels = small_table(spark, [(n, n % 2) for n in range(200)] + odd, "doc_id long, quality int")
-    one, other = (labelled_examples(it, labels, max_rows=50) for it in (table, table.repartition(3)))
+    one, other = (labelled_examples(table.repartition(n), labels, max_rows=50) for n in (1, 3))
     assert 49 <= len(one.is_good) <= 50 and (one.features == other.features).all()
 
 

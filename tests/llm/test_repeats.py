@@ -80,8 +80,8 @@ def test_strings_keep_whole_characters_and_rows_their_columns(spark):
     table = documents(spark, rows, "block", "id", "kept", "a.b", "removed")
     cut = remove_repeats(table, 10)
     assert cut.columns == ["doc_id", "text", "block", "id", "kept", "a.b", "n_bytes", "removed"]
-    wanted = [(1, rows[0][1], "extra"), (2, "ĩè!", "extra"), (None, "", "extra"), (4, None, "extra")]
-    assert_same_rows(cut.select("doc_id", "text", "block"), wanted)
+    wanted = [rows[0], (2, "ĩè!"), (None, ""), (4, None)]
+    assert_same_rows(cut.select("doc_id", "text", "block"), [(*row, "extra") for row in wanted])
 
 
 def test_texts_are_shuffled_once(spark, corpus):

@@ -13,7 +13,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows
 from tests.llm.brute_force import library_tokenizer
 from tests.llm.made_up import ODD_TEXTS, documents, prose
 from tilewright.llm import queries
@@ -115,7 +115,8 @@ def test_totals_follow_random_changes_and_ignore_replays(spark, tokenizer, tmp_p
             for number in range(size)
         ]
         touched = {row[1] for row in batch} - {None}
-        live = [it for it in live if it[1] not in touched] + [it for it in batch if it[0] != "delete"]
+        live = [it for it in live if it[1] not in touched]
+        live += [it for it in batch if it[0] != "delete"]
         rollup = TokenRollup(spark, str(tmp_path), [tokenizer])
         for sent_as in (batch_id, batch_id, 0):
             rollup.apply(small_table(spark, batch, CHANGES), sent_as)
@@ -133,6 +134,7 @@ def test_a_stopped_batch_is_completed_and_versions_are_counted_apart(
         patched.setattr(StoredTable, "merge", stop)
         TokenRollup(spark, str(tmp_path), [tokenizer]).apply(small_table(spark, first, CHANGES), 0)
     both = [tokenizer, load_tokenizer(spark, "byte_bpe_50k.tiktoken")]
-    rollup, second = TokenRollup(spark, str(tmp_path), both), [("revise", 2, "deux été", "web", "fr")]
+    rollup = TokenRollup(spark, str(tmp_path), both)
+    second = [("revise", 2, "deux été", "web", "fr")]
     rollup.apply(small_table(spark, second, CHANGES), 1)
     assert_same_rows(rollup.totals(), recount(first[:1], tokenizer) + recount(second, *both))

@@ -21,7 +21,7 @@ def record(fields, block):
     return b"WARC/1.0\r\n%b\r\ncontent-length:  %d\r\n\r\n%b\r\n\r\n" % (fields, len(block), block)
 
 
-# A crawl that is made up for the test, with unusual spelling and a payload that looks like a record.
+# A crawl that is made up for the test, with odd spelling and a payload that looks like a record.
 HTTP = b"WARC-Type: response\r\nContent-Type: application/http;msgtype=response"
 CRAWL = [
     record(b"WARC-Type: warcinfo\r\nX-Folded: one\r\n two", b"software: none\r\n\r\nmore"),
@@ -47,7 +47,8 @@ def test_large_equal_payloads_revisit_the_largest_id(spark, tmp_path, limits, hu
     if huge:
         limits(broadcastBytes=0, rowsPerSlice=2)
     large, small = "é" * 500, "x" * 999
-    htmls = [(n, large) for n in (3, 9, 9, 1, 2, None)] + [(4, small), (5, small), (6, None), (7, "")]
+    htmls = [(n, large) for n in (3, 9, 9, 1, 2, None)]
+    htmls += [(4, small), (5, small), (6, None), (7, "")]
     rows = [(key, key and "http://a.example/ b\r\nWARC-Type: x", html) for key, html in htmls]
     small_table(spark, rows, TABLES["pages"]).write.parquet(str(tmp_path / "pages.parquet"))
     wanted = [

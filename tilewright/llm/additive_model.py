@@ -111,7 +111,8 @@ def _grow_tree(histogram: np.ndarray) -> np.ndarray:
     else:
         corner = below.cumsum(axis=2)
         rows, cols, whole = corner[:, :, -1:], corner[:, -1:, :], corner[:, -1:, -1:]
-        gains = sum(map(_gain, (corner, rows - corner, cols - corner, whole - rows - cols + corner)))
+        quadrants = corner, rows - corner, cols - corner, whole - rows - cols + corner
+        gains = sum(map(_gain, quadrants))
     first, second = np.unravel_index(gains.argmax(), gains.shape)
     places = np.indices(histogram.shape[1:])
     leaves = (places[0] > first) + 2 * (places[-1] > second)

@@ -23,15 +23,16 @@ MARKERS = {
 }
 # Any other role is spelled out before its text.
 ROLE, TEXT, TEXT_END = "[ROLE]", "[TEXT]", "[/TEXT]"
-CONTROL_STRINGS = (BEGIN, END, *(it for pair in MARKERS.values() for it in pair), ROLE, TEXT, TEXT_END)
+_OPENINGS, _CLOSINGS = zip(*MARKERS.values())
+CONTROL_STRINGS = (BEGIN, END, *_OPENINGS, *_CLOSINGS, ROLE, TEXT, TEXT_END)
 
 
 def _any_of(strings: Sequence[str]) -> str:
     return "(?:" + "|".join(map(re.escape, strings)) + ")"
 
 
-_TO_ESCAPE = "|".join([r"\\", *(f"{re.escape(s[0])}(?={re.escape(s[1:])})" for s in CONTROL_STRINGS)])
-_OPENINGS, _CLOSINGS = zip(*MARKERS.values())
+_CONTROL_STARTS = [f"{re.escape(it[0])}(?={re.escape(it[1:])})" for it in CONTROL_STRINGS]
+_TO_ESCAPE = "|".join([r"\\", *_CONTROL_STARTS])
 _TURN = (
     f"(?s)(?:{_any_of(_OPENINGS)}|{re.escape(ROLE)}(.*?){re.escape(TEXT)})"
     f"(.*?){_any_of([*_CLOSINGS, TEXT_END])}"

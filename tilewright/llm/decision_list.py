@@ -7,7 +7,7 @@ the other third, and tuned on both.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -46,7 +46,7 @@ class DecisionList:
     rules: tuple[Rule, ...]
 
     @classmethod
-    def fit(cls, examples: Examples, max_rules: int = 16, max_conditions: int = 4) -> "DecisionList":
+    def fit(cls, examples: Examples, max_rules: int = 16, max_conditions: int = 4) -> Self:
         """Add rules for as long as they reject more bad examples than good ones.
 
         Without examples of both kinds there is nothing to tell apart, and the list is empty.

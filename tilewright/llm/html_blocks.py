@@ -3,7 +3,7 @@
 import html
 import re
 from collections import Counter
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 _ATTRIBUTES = r"""(?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*+"""
 # Comments, declarations and elements of raw text match without a tag name, and are skipped. Every
@@ -57,7 +57,7 @@ class Element:
 
     __slots__ = ("tag", "kind", "marks", "parent", "first", "end")
 
-    def __init__(self, tag: str, names: str, marks: frozenset, parent: "Element | None", first: int):
+    def __init__(self, tag: str, names: str, marks: frozenset, parent: Self | None, first: int):
         self.tag, self.marks, self.parent = tag, marks, parent
         self.kind = (tag, names)
         # The blocks from ``first`` up to ``end`` lie within the element.

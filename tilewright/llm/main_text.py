@@ -9,7 +9,7 @@ a doubtful line within an article and drops a wordy one within a menu.
 import math
 from dataclasses import dataclass
 from itertools import accumulate
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -57,7 +57,7 @@ class MainTextExtractor:
     weights: tuple[float, ...] = tuple(PRIOR_WEIGHTS.values())
 
     @classmethod
-    def fit(cls, pages: DataFrame, html: str = "html", max_pages: int = 1000) -> "MainTextExtractor":
+    def fit(cls, pages: DataFrame, html: str = "html", max_pages: int = 1000) -> Self:
         """Train the classifier on at most ``max_pages`` pages, chosen by hashes of their content.
 
         The labels are what pages with an ``article`` element declare, so that what is learned from
@@ -191,7 +191,7 @@ def _smoothness_edges(blocks: list[Block]) -> list[tuple[int, int, int]]:
 
 
 def _tree_distance(before: Element, after: Element, number: int) -> int:
-    """The steps between the elements of block ``number`` and the one before, as far as it matters."""
+    """The steps from the element of block ``number`` to that of the one before, up to a limit."""
     for steps in range(len(_NEIGHBOUR_COSTS)):
         if before.end <= number:
             before = before.parent
@@ -213,7 +213,7 @@ def _declared_examples(sources: pa.Array) -> pa.Array:
 
 
 def _fit_logistic(features: np.ndarray, labels: np.ndarray) -> tuple[float, ...]:
-    """Minimise the mean log loss, with a pull to the prior, by steps under its largest curvature."""
+    """Minimise the mean log loss plus a pull to the prior, by steps that cannot overshoot."""
     weights = prior = np.array(list(PRIOR_WEIGHTS.values()))
     curvature = features.T @ features / (4 * len(labels)) + _PULL_TO_PRIOR * np.eye(len(prior))
     for _ in range(100):

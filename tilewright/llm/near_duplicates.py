@@ -162,8 +162,8 @@ def _remaining_cells(members: DataFrame, homes: DataFrame, groups: DataFrame) ->
     unsettled = join_lookup(labelled, layouts.where("n_outside > 0"), ["area"])
 
     inside, n_outside = F.col("component") == F.col("largest"), F.col("n_outside")
-    dealt = F.xxhash64("id")
-    block = F.when(inside, n_outside + F.pmod(dealt, "n_inside")).otherwise(F.pmod(dealt, n_outside))
+    lot = F.xxhash64("id")
+    block = F.when(inside, n_outside + F.pmod(lot, "n_inside")).otherwise(F.pmod(lot, n_outside))
     n_partners = F.when(inside, n_outside).otherwise(n_outside + F.col("n_inside"))
     partner = F.explode(F.sequence(F.lit(0), n_partners - 1))
     meetings = unsettled.select("area", "id", block.alias("block"), partner.alias("partner"))

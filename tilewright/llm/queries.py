@@ -108,7 +108,7 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def chat_round_trip(turns: DataFrame) -> DataFrame:
-    """Format conversations, then read the turns and the text under the loss mask back as digests."""
+    """Format conversations, and read the turns and the text under the loss mask back as digests."""
     chats = format_conversations(best_paths(turns_as_replies(turns)), ["tree_id"])
     read_back = chats.select(
         F.col("tree_id").alias("conv_id"),

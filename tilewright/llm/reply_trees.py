@@ -68,15 +68,13 @@ def _climb_to_roots(nodes: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
         "tree_id", F.col("message_id").alias("parent_id"), F.col("message_id").alias("ancestor")
     )
     linked = join_skewed(nodes.drop("role", "text"), known, ["tree_id", "parent_id"], "left")
-    ways = linked.select(
-        *_MESSAGE, "ancestor", F.lit(1).cast("bigint").alias("length"), F.col("score").alias("total")
-    )
+    ways = linked.selectExpr(*_MESSAGE, "ancestor", "1L AS length", "score AS total")
     arrived, jumps = [], []
     while True:
         ways, n_ways, n_open = materialize_measured(ways, F.count("*"), F.count("ancestor"))
         arrived.append(ways.where("ancestor IS NULL"))
         paths = reduce(DataFrame.union, arrived)
-        # In a tree some message arrives in every round, so what is left then hangs on a cycle.
+        # In a tree some message arrives in every join, so what is left then hangs on a cycle.
         if n_open in (0, n_ways):
             return paths, jumps
         climbing = ways.where("ancestor IS NOT NULL")
