@@ -76,7 +76,7 @@ def from_web(x, y):
     return np.degrees(x / RADIUS), np.degrees(2 * np.arctan(np.exp(y / RADIUS)) - np.pi / 2)
 
 
-def validate(geometry):
+def validate(geometry, limits=(180, 90)):
     """(problem, shape) of a decoded GeoJSON geometry."""
     if not isinstance(geometry, dict):
         return "unparsable", None
@@ -96,7 +96,7 @@ def validate(geometry):
     shape = [[np.array([at[:2] for at in ring], float) for ring in polygon] for polygon in parts]
     if kind != "Point" and any(len(r) < 4 or (r[0] != r[-1]).any() for r in rings(shape)):
         return "bad_shape", None
-    return ("out_of_range", None) if (abs(points(shape)) > (180, 90)).any() else (None, shape)
+    return ("out_of_range", None) if (abs(points(shape)) > limits).any() else (None, shape)
 
 
 def parse(text):
@@ -194,7 +194,6 @@ def centroid(shape):
             area += weight * signed
             x_moment += weight * sum((a[0] + b[0]) * cross for a, b, cross in edges)
             y_moment += weight * sum((a[1] + b[1]) * cross for a, b, cross in edges)
-    xmin, ymin, xmax, ymax = bounds(shape)
-    if area and xmin <= x_moment / 3 / area <= xmax and ymin <= y_moment / 3 / area <= ymax:
+    if area:
         return float(x_moment / 3 / area), float(y_moment / 3 / area)
     return tuple(shape[0][0][0])

@@ -70,7 +70,28 @@ def test_a_grid_is_interpolated_only_where_that_is_accurate(degrees):
 
 
 @pytest.mark.parametrize(
-    "crs", ["EPSG:27700", "+proj=robin", "+proj=merc +units=ft", "+proj=merc +datum=NAD27", ""]
+    "shape",
+    ["+f=0.00335281066474748", "+es=0.00669437999014132", "+e=0.0818191908426215", "+ellps=WGS84"],
+)
+def test_every_way_to_state_the_flattening_is_honoured(shape):
+    # World Mercator puts latitude 45 at this northing; a sphere would put it 30 km further north.
+    _, northing = convert((0, 45), "EPSG:4326", f"+proj=merc +a=6378137 {shape}")
+    assert northing == pytest.approx(5591295.9186, abs=1e-3)
+
+
+@pytest.mark.parametrize(
+    "crs",
+    [
+        "",
+        "EPSG:27700",
+        "+proj=robin",
+        "+proj=merc +units=ft",
+        "+proj=merc +datum=NAD27",
+        "+proj=merc +nadgrids=conus",
+        "+proj=merc +geoc",
+        "+proj=merc +a=6378137 +f=0.003 +es=0.1",
+        "+proj=sinu +lat_ts=30",
+    ],
 )
 def test_unsupported_systems_are_refused_rather_than_guessed(crs):
     with pytest.raises(UnsupportedCrs):

@@ -20,6 +20,19 @@ _WGS84 = (6378137.0, 1 / 298.257223563)
 _GRS80 = (6378137.0, 1 / 298.257222101)
 _ELLIPSOIDS = {"WGS84": _WGS84, "GRS80": _GRS80, "NAD83": _GRS80}
 
+# The PROJ4 parameters that are understood. Any other is refused, since it may move every point.
+_NUMBERS = ("lon_0", "lat_0", "lat_1", "lat_2", "k_0", "x_0", "y_0")
+_FLATTENINGS = {
+    "b": lambda minor, major: 1 - minor / major,
+    "f": lambda flattening, _: flattening,
+    "rf": lambda reciprocal, _: 1 / reciprocal,
+    "e": lambda eccentricity, _: 1 - math.sqrt(1 - eccentricity**2),
+    "es": lambda squared, _: 1 - math.sqrt(1 - squared),
+}
+_FIXED = {"units": ["m"], "nadgrids": ["@null"], "type": ["crs"], "datum": list(_ELLIPSOIDS)}
+_KEYS = {"proj", "zone", "south", "k", "lat_ts", "ellps", "a", "R", "towgs84", "no_defs", "wktext"}
+_KEYS.update(_NUMBERS, _FLATTENINGS, _FIXED)
+
 # Series in the third flattening n. Row j holds the factors of n, n², n³ and n⁴ in term j.
 _CONFORMAL_TO_RECTIFYING = (
     (1 / 2, -2 / 3, 5 / 16, 41 / 180),
@@ -88,24 +101,36 @@ def parse_crs(text: str) -> Projection:
         raise UnsupportedCrs(f"unsupported coordinate system {text!r}") from error
 
 
+def _parse_ellipsoid(given: dict[str, str]) -> tuple[float, float]:
+    """The semi-major axis and flattening. An axis alone, without a named ellipsoid, is a sphere."""
+    if "R" in given:
+        return float(given["R"]), 0.0
+    named = given.get("ellps") or given.get("datum")
+    radius, flattening = _ELLIPSOIDS[named or "WGS84"]
+    if "a" in given:
+        radius, flattening = float(given["a"]), flattening if named else 0.0
+    stated = [it(float(given[key]), radius) for key, it in _FLATTENINGS.items() if key in given]
+    if len(stated) > 1 or not all(0 <= it < 1 for it in stated):
+        raise ValueError("the shape of the ellipsoid is stated twice or is impossible")
+    return radius, stated[0] if stated else flattening
+
+
 def _parse_proj4(given: dict[str, str]) -> Projection:
-    shifted = any(float(part) for part in given.get("towgs84", "0").split(","))
-    if shifted or given.get("units", "m") != "m" or given.keys() & {"pm", "axis", "to_meter"}:
-        raise ValueError("datum shifts, other units and other axes are not supported")
-    radius, flattening = _ELLIPSOIDS[given.get("datum") or given.get("ellps", "WGS84")]
-    if "R" in given or "a" in given:
-        radius = float(given.get("R") or given["a"])
-        minor = float(given.get("b", radius))
-        flattening = 1 / float(given["rf"]) if "rf" in given else 1 - minor / radius
+    if given.keys() - _KEYS or any(given.get(key, it[0]) not in it for key, it in _FIXED.items()):
+        raise ValueError("a parameter is not supported")
+    if any(float(part) for part in given.get("towgs84", "0").split(",")):
+        raise ValueError("datum shifts are not supported")
+    radius, flattening = _parse_ellipsoid(given)
     if given["proj"] == "utm" and 1 <= int(given["zone"]) <= 60:
         zone = utm_zone(int(given["zone"]), "south" in given)
         return zone._replace(radius=radius, flattening=flattening)
     if given["proj"] not in (*_METHODS, "longlat"):
         raise ValueError("unknown method")
     given = {"k_0": given.get("k", 1), "lat_2": given.get("lat_1", 0)} | given
-    names = ("lon_0", "lat_0", "lat_1", "lat_2", "k_0", "x_0", "y_0")
-    numbers = {name: float(given[name]) for name in names if name in given}
-    if given["proj"] == "merc" and float(given.get("lat_ts", 0)):
+    numbers = {name: float(given[name]) for name in _NUMBERS if name in given}
+    if float(given.get("lat_ts", 0)):
+        if given["proj"] != "merc":
+            raise ValueError("only Mercator has a latitude of true scale")
         numbers["k_0"] = _Ellipsoid(flattening, math).parallel(math.radians(float(given["lat_ts"])))
     return Projection(given["proj"], radius=radius, flattening=flattening, **numbers)
 

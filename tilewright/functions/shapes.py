@@ -54,10 +54,28 @@ def extent_shape(extent: ColumnOrName) -> Column:
 
 def parse_json_object(text: ColumnOrName, fields: str) -> Column:
     """The named fields of a text that is exactly one JSON object, else null."""
-    # Spark's parser stops after the first value. Nesting the text makes it read to the end.
+    # Spark's parser stops after the first value. Nesting the text makes it read on, and nothing
+    # but a single value is valid both as a member of an object and as a whole array.
     nested = F.concat(F.lit('{"value":'), text, F.lit(',"complete":true}'))
     parsed = F.from_json(nested, f"value struct<{fields}>, complete boolean", _STRICT_JSON)
-    return bind(parsed, lambda it: F.when(it.complete, it.value))
+    is_single = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return bind(parsed, lambda it: F.when(it.complete & is_single, it.value))
+
+
+def is_off_globe(shape: ColumnOrName) -> Column:
+    """Whether a shape has a vertex that cannot be a longitude and a latitude."""
+    box = as_column(shape).bbox
+    return (box.xmin < -180) | (box.xmax > 180) | (box.ymin < -90) | (box.ymax > 90)
+
+
+def polygons_as_geojson(shape: ColumnOrName) -> Column:
+    """A shape that is no point as the text of a GeoJSON MultiPolygon."""
+
+    def positions(ring):
+        return F.transform(ring, lambda vertex: F.array(vertex.x, vertex.y))
+
+    nested = _map_rings(as_column(shape).parts, positions)
+    return F.to_json(F.struct(F.lit("MultiPolygon").alias("type"), nested.alias("coordinates")))
 
 
 @reusable
@@ -71,9 +89,7 @@ def parse_geometry(text: ColumnOrName, degrees: bool = True) -> Column:
     text = as_column(text)
 
     def checked(head, shape):
-        box = shape.bbox
-        off_globe = (box.xmin < -180) | (box.xmax > 180) | (box.ymin < -90) | (box.ymax > 90)
-        off_globe &= F.lit(degrees)
+        off_globe = is_off_globe(shape) & F.lit(degrees)
         problem = (
             F.when(text.isNull(), "missing")
             .when(head.isNull(), "unparsable")
@@ -162,8 +178,7 @@ def projected_outline(crs: str) -> Column:
 def centroid(shape: ColumnOrName) -> Column:
     """The centre of area, holes subtracted; the first vertex of a shape without area.
 
-    The loops of a ring that crosses itself cancel out. Where that would put the centre outside the
-    shape's box, the shape counts as having no area.
+    The loops of a ring that crosses itself count against each other.
     """
 
     def total(moments):
@@ -196,8 +211,7 @@ def centroid(shape: ColumnOrName) -> Column:
             area = F.when(F.abs(sums[0]) > noise, sums[0])
             x = first.x + sums[1] / area / 3
             y = first.y + sums[2] / area / 3
-            in_box = x.between(box.xmin, box.xmax) & y.between(box.ymin, box.ymax)
-            return F.when(in_box, make_vertex(x, y)).otherwise(first)
+            return F.when(area.isNotNull(), make_vertex(x, y)).otherwise(first)
 
         rings = F.flatten(F.transform(it.parts, lambda polygon: F.transform(polygon, of_ring)))
         return bind(total(rings), centre)
