@@ -1,6 +1,7 @@
 """Outputs appear whole or not at all, and a stopped job can be run again."""
 
 import csv
+import json
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from tests.brute_force.images import read_tiff
 from tests.compare import assert_same_rows, rows_of, run_sql
 from tilewright.jobs.ingest import SceneCatalog
 from tilewright.plans.catalog import CATALOG_UPSERT_SQL
+from tilewright.runtime import small_table
 from tilewright.sinks.chips import chip_path, write_chips
 from tilewright.sinks.tables import StoredTable, read_table, write_table
 
@@ -39,6 +41,21 @@ def test_a_merge_rewrites_only_its_buckets_and_takes_a_batch_once(spark, tmp_pat
     assert_same_rows(table.read(), [(n, 14 if n == 7 else n) for n in range(50)])
 
 
+@pytest.mark.parametrize("keyed", [False, True])
+def test_many_batches_are_compacted_into_few_folders(spark, tmp_path, monkeypatch, keyed):
+    monkeypatch.setattr("tilewright.sinks.tables._FOLDERS_PER_TIER", 3)
+    table = StoredTable(spark, tmp_path)
+    for batch_id in range(14):
+        rows = small_table(spark, [(batch_id % 5, batch_id)], "id int, n int")
+        if keyed:
+            table.upsert(rows, ["id"], ["-n"], batch_id)
+        else:
+            assert_same_rows(table.append(rows, batch_id), rows)
+    newest = json.loads(max((tmp_path / "_versions").iterdir()).read_text())
+    assert len(newest["folders"]) == 4
+    assert_same_rows(read_table(spark, tmp_path), [(n % 5, n) for n in range(9 * keyed, 14)])
+
+
 def test_catalog_changes_may_come_in_any_order_and_again(spark, tmp_path, made_up_archive):
     catalog, changes = SceneCatalog(spark, tmp_path), made_up.scene_changes()
     catalog.load(made_up.frame(spark, "scenes", made_up.scenes()))

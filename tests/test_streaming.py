@@ -62,3 +62,18 @@ def test_shuffled_deliveries_and_a_stop_lose_and_double_nothing(
     else:
         columns, wanted = run_sql(made_up_archive.folder, expected)
         assert_same_rows(result.select(*columns), wanted)
+
+
+def test_a_batch_writes_only_its_own_part_of_the_map(spark, tmp_path):
+    arrivals, output = tmp_path / "tiles.parquet", tmp_path / "output"
+    arrivals.mkdir()
+
+    def deliver(name, tiles):
+        pq.write_table(made_up.arrow_table("tiles", tiles), arrivals / name)
+        result = runners.follow_land_cover(spark, tmp_path, output)
+        return result, sum(pq.read_metadata(it).num_rows for it in output.glob("map/**/*.parquet"))
+
+    _, n_before = deliver("wide.parquet", made_up.cut(1, made_up.landscape(1, 64, 64)))
+    newer = made_up.cut(2, made_up.landscape(2, 4, 4), day=made_up.LAST_INSTANT)
+    latest, n_after = deliver("small.parquet", newer)
+    assert 0 < n_after - n_before == latest.where("scene_id = 2").count() <= 16 < n_before

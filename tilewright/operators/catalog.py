@@ -21,6 +21,8 @@ COLLECTION_BANDS = {
 }
 # The IGBP land-cover classes for cropland and for urban areas.
 CROPLAND_AND_URBAN = (12, 13)
+# The order of preference among scenes, as SQL: unknown cover comes last, ties go to the lowest id.
+LEAST_CLOUDY_FIRST = ("eo_cloud_cover IS NULL", "eo_cloud_cover", "scene_id")
 
 
 @dataclass(frozen=True)
@@ -63,6 +65,22 @@ def band_address(band: Column) -> Column:
     return F.replace("uri_template", F.lit("{}"), band)
 
 
+def band_addresses(scenes: DataFrame, bands: Column) -> Column:
+    """The addresses of an array of bands, from a catalog's ``uri_template`` if it has one.
+
+    Otherwise each band has a column of its own, named like its layer: ``b04`` for B4 or B04.
+    """
+    if "uri_template" in scenes.columns:
+        return F.transform(bands, band_address)
+    texts = [name for name, kind in scenes.dtypes if kind == "string"]
+    by_layer = F.map_from_arrays(F.transform(F.lit(texts), _layer_name), F.array(*texts))
+    return F.transform(bands, lambda band: F.try_element_at(by_layer, _layer_name(band)))
+
+
+def _layer_name(band: Column) -> Column:
+    return F.regexp_replace(F.lower(band), r"^b(\d)$", "b0$1")
+
+
 def with_bands(
     scenes: DataFrame, bands: Mapping[str, Sequence[str]] = COLLECTION_BANDS
 ) -> DataFrame:
@@ -88,8 +106,8 @@ def scenes_over(sites: DataFrame, scenes: DataFrame) -> DataFrame:
 
 
 def least_cloudy_first() -> list[Column]:
-    """The order of preference among scenes: unknown cover comes last, ties go to the lowest id."""
-    return [F.col("eo_cloud_cover").isNull(), F.col("eo_cloud_cover"), F.col("scene_id")]
+    """:data:`LEAST_CLOUDY_FIRST` as columns."""
+    return [F.expr(it) for it in LEAST_CLOUDY_FIRST]
 
 
 def best_scenes(sites: DataFrame, scenes: DataFrame) -> DataFrame:

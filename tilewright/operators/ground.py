@@ -17,6 +17,8 @@ from tilewright.schemas import QUALITY
 
 # A number comes first because Spark sorts by a prefix of the first key, and codes start alike.
 GROUND_KEY = ("x", "y", "crs")
+# The order of preference among observations, as SQL: the latest, then the lowest scene id.
+NEWEST_FIRST = ("TIMESTAMP_NTZ '1970-01-01' - datetime", "scene_id")
 
 
 def clear_observations(tiles: DataFrame, bands: Sequence[str]) -> DataFrame:
@@ -34,15 +36,11 @@ def clear_mosaic(tiles: DataFrame, scenes: DataFrame, bands: Sequence[str]) -> D
     return first_by(seen, GROUND_KEY, ["rank"], F.count("*").alias("n_scenes")).drop("rank")
 
 
-def newest_first() -> list[Column]:
-    """The order of preference among observations: the latest, then the lowest ``scene_id``."""
-    return [F.lit("1970-01-01").cast("timestamp_ntz") - F.col("datetime"), F.col("scene_id")]
-
-
 def latest_classes(tiles: DataFrame, bands: Sequence[str], prediction: Column) -> DataFrame:
     """Each ground cell's ``prediction`` from its newest cloud-free observation."""
     acquisition = ["scene_id", "datetime"]
-    ranks = with_rank(tiles.select(*acquisition).dropna().distinct(), newest_first())
+    dated = tiles.select(*acquisition).dropna().distinct()
+    ranks = with_rank(dated, [F.expr(it) for it in NEWEST_FIRST])
     seen = clear_observations(join_lookup(tiles, ranks, acquisition), bands)
     seen = seen.select(*GROUND_KEY, prediction.alias("prediction"), *acquisition, "rank")
     return first_by(seen, GROUND_KEY, ["rank"]).drop("rank")

@@ -8,7 +8,8 @@ nothing, and nothing is ever deleted or overwritten. A table has one writer at a
 import json
 import logging
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,11 +17,13 @@ from pyspark.sql.types import StructType
 
 from tilewright.formats.files import list_folder, publish_file, read_file
 from tilewright.functions.columns import ColumnOrName
+from tilewright.operators.joins import first_by
 from tilewright.runtime import core_count, full_address, materialize, setting, small_table
 
 _log = logging.getLogger(__name__)
 
 _BUCKETS_PER_CORE = 3
+_FOLDERS_PER_TIER = 8
 _OPTIONS = {
     # By default the writer looks at its buffer only every 100 rows, too seldom for tiles.
     "parquet": {"parquet.page.size.row.check.min": 4},
@@ -36,7 +39,10 @@ _OPTIONS = {
 
 
 class StoredTable:
-    """The table at ``path``. With a ``schema``, it reads as empty before its first write."""
+    """The table at ``path``. With a ``schema``, it reads as empty before its first write.
+
+    ``options`` go to Spark's writer.
+    """
 
     def __init__(
         self,
@@ -44,9 +50,11 @@ class StoredTable:
         path: str,
         schema: StructType | str | None = None,
         file_format: str = "parquet",
+        options: Mapping[str, str] | None = None,
     ):
         self.spark, self.path = spark, full_address(spark, path)
         self._schema, self._format = schema, file_format
+        self._options = _OPTIONS[file_format] | dict(options or {})
 
     def exists(self) -> bool:
         """Whether anything has been written."""
@@ -73,11 +81,18 @@ class StoredTable:
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Add a stream's batch, unless the table already has it, and return it as stored."""
-        version, name = self._latest(), f"batch={batch_id}"
-        if not _is_replay(version, rows, batch_id):
-            folders = version["folders"] | {name: self._write(rows)}
-            version = self._commit(version, rows, folders=folders, batch_id=batch_id)
-        return self._read(version, [version["folders"][name]])
+        self._add(self._latest(), rows, batch_id)
+        return self.read_last_batch()
+
+    def upsert(
+        self, rows: DataFrame, key: Sequence[str], order: Sequence[str], batch_id: int
+    ) -> None:
+        """Add a batch with one row per ``key`` to a table that shows each key's first row.
+
+        ``order`` is SQL text. The batch is only appended, so its cost does not depend on the size
+        of the table; the rows that it beats are left out on reading and when folders are compacted.
+        """
+        self._add(self._latest() | {"first_by": [list(key), list(order)]}, rows, batch_id)
 
     def merge(
         self,
@@ -112,6 +127,25 @@ class StoredTable:
         last_batch = version["batch_id"] if batch_id is None else batch_id
         self._commit(version, rows, folders=folders, n_buckets=n_buckets, batch_id=last_batch)
 
+    def _add(self, version: dict, rows: DataFrame, batch_id: int) -> None:
+        if not _is_replay(version, rows, batch_id):
+            folders = self._compacted(version) | {f"batch={batch_id}": self._write(rows)}
+            self._commit(version, rows, folders=folders, batch_id=batch_id)
+
+    def _compacted(self, version: dict) -> dict[str, str]:
+        """The folders after every full tier of them has become one folder of the next tier.
+
+        So a table of n batches has on the order of log n folders, and a row is rewritten as often.
+        """
+        folders, prefix = dict(version["folders"]), "batch="
+        for tier in count(1):
+            full = [name for name in folders if name.startswith(prefix)]
+            if len(full) < _FOLDERS_PER_TIER:
+                return folders
+            merged = self._read(version, [folders.pop(name) for name in full])
+            prefix = f"tier{tier}="
+            folders[f"{prefix}{version['number']}"] = self._write(merged)
+
     def _latest(self) -> dict:
         names = [name for name in list_folder(f"{self.path}/_versions") if name.endswith(".json")]
         if not names:
@@ -128,7 +162,7 @@ class StoredTable:
 
     def _write(self, rows: DataFrame, *partition_by: str) -> str:
         folder = f"data-{uuid.uuid4().hex[:12]}"
-        writer = rows.write.format(self._format).options(**_OPTIONS[self._format])
+        writer = rows.write.format(self._format).options(**self._options)
         writer.partitionBy(*partition_by).save(f"{self.path}/{folder}")
         return folder
 
@@ -140,7 +174,11 @@ class StoredTable:
         if not paths:
             return small_table(self.spark, [], schema)
         file_format = version["format"]
-        return self.spark.read.load(paths, file_format, schema, **_OPTIONS[file_format])
+        rows = self.spark.read.load(paths, file_format, schema, **_OPTIONS[file_format])
+        if len(paths) == 1 or "first_by" not in version:
+            return rows
+        key, order = version["first_by"]
+        return first_by(rows, key, [F.expr(it) for it in order]).select(*rows.columns)
 
 
 def _is_replay(version: dict, rows: DataFrame, batch_id: int | None) -> bool:

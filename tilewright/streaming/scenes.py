@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tilewright.operators.catalog import SceneSearch, best_scenes, least_cloudy_first
-from tilewright.operators.joins import first_by
+from tilewright.operators.catalog import LEAST_CLOUDY_FIRST, SceneSearch, best_scenes
 from tilewright.runtime import materialize
 from tilewright.streaming.job import StreamJob
 
@@ -23,11 +22,8 @@ class BestScenes(StreamJob):
         return qualified.select("scene_id", "datetime", "eo_cloud_cover", "footprint")
 
     def _store(self, batch, batch_id):
-        self.best.merge(
-            best_scenes(self._sites, batch).drop("n_candidates"),
-            lambda rows: first_by(rows, ["siteid"], least_cloudy_first()),
-            bucket_by=["siteid"],
-        )
+        offered = best_scenes(self._sites, batch).drop("n_candidates")
+        self.best.upsert(offered, ["siteid"], LEAST_CLOUDY_FIRST, batch_id)
 
     def result(self):
         """One row per site that has a scene."""

@@ -7,14 +7,10 @@ from tilewright.functions.crs import crs_code
 from tilewright.functions.grid import cell_count
 from tilewright.functions.quality import clear_count
 from tilewright.ml.trees import Tree, tree_bands, tree_class
-from tilewright.operators.ground import GROUND_KEY, latest_classes, newest_first
-from tilewright.operators.joins import first_by
+from tilewright.operators.ground import GROUND_KEY, NEWEST_FIRST, latest_classes
 from tilewright.schemas import QUALITY, TILE_KEY, WINDOW
 from tilewright.streaming.job import StreamJob
 
-# The stored map is bucketed by squares of this many metres, so a batch rewrites only its own area.
-_MAP_SHEET = 100_000
-
 
 class LatestLandCover(StreamJob):
     """Classifies arriving tiles and keeps each ground cell's newest cloud-free class in ``map``."""
@@ -30,11 +26,8 @@ class LatestLandCover(StreamJob):
         return needed.withColumn("crs", crs_code("crs"))
 
     def _store(self, batch, batch_id):
-        self.map.merge(
-            latest_classes(batch, tree_bands(self._tree), tree_class(self._tree)),
-            lambda rows: first_by(rows, GROUND_KEY, newest_first()),
-            bucket_by=["crs", F.floor(F.col("x") / _MAP_SHEET), F.floor(F.col("y") / _MAP_SHEET)],
-        )
+        seen = latest_classes(batch, tree_bands(self._tree), tree_class(self._tree))
+        self.map.upsert(seen, GROUND_KEY, NEWEST_FIRST, batch_id)
 
     def result(self):
         """One row per ground cell that has been seen clearly."""
