@@ -1,6 +1,7 @@
 """The rows that each query should return, named after it."""
 
 from datetime import datetime
+import json
 from functools import cache
 from math import floor
 
@@ -275,6 +276,21 @@ def label_rasterize(tables):
             yield *tile.key, tile.width, tile.height, label, len(burned)
 
 
+def projected_label_recovery(tables):
+    zones = grouped([tile for tile in tables.tiles if is_utm(tile.crs)], lambda tile: tile.crs)
+    for feature in (it for it in tables.features if it.problem == "out_of_range"):
+        _, shape = geometry.validate(json.loads(feature.geometry), limits=np.inf)
+        hits = {}
+        for code, tiles in zones.items():
+            grids = [centres(tile.extent, tile.width, tile.height) for tile in tiles]
+            cells = [geometry.inside(shape, *grid) for grid in grids]
+            if scenes := {tile.scene_id for tile, it in zip(tiles, cells) if it.any()}:
+                hits[code] = len(scenes), sum(it.sum() for it in cells)
+        for code, counts in hits.items():
+            lons, lats = geometry.from_utm(*geometry.points(shape).T, code)
+            yield feature.feature_id, code, feature.id, len(hits), *counts, [*lons], [*lats]
+
+
 def training_pixels(tables):
     for tile, covering in _tile_coverage(tables):
         cells = stack(tile, LAYERS)

@@ -47,6 +47,16 @@ def stack(tile, names):
     return np.stack([tile.layers.get(name, blank) for name in names])
 
 
+def stacked_image(images, **more):
+    """Images as the bands of one, or None unless all are readable, single bands on one grid."""
+    if not all(images) or len(images[0].cells) > 1:
+        return None
+    if len({(image.cells.shape, image.extent, image.crs) for image in images}) > 1:
+        return None
+    cells = np.vstack([image.cells for image in images])
+    return SimpleNamespace(**vars(images[0]) | {"cells": cells} | more)
+
+
 class Tables:
     def __init__(self, folder):
         self.folder = str(folder)
@@ -153,12 +163,7 @@ class Tables:
     def whole(self, scene, bands):
         """A scene's bands as one image, or None unless it is whole."""
         images = self.band_images(scene, bands)
-        if len(images) < len(bands) or not all(images) or len(images[0].cells) > 1:
-            return None
-        if len({(image.cells.shape, image.extent, image.crs) for image in images}) > 1:
-            return None
-        cells = np.vstack([image.cells for image in images])
-        return SimpleNamespace(**vars(images[0]) | {"cells": cells, "scene_id": scene.scene_id})
+        return stacked_image(images, scene_id=scene.scene_id) if len(images) == len(bands) else None
 
     def whole_scenes(self, collection, bands=None):
         scenes = [scene for scene in self.scenes if scene.collection == collection]

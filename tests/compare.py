@@ -1,4 +1,4 @@
-"""Compare sets of rows."""
+"""Compare sets of rows, and look into the plans that make them."""
 
 import math
 from numbers import Real
@@ -14,6 +14,24 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return list(zip(*[column.to_pylist() for column in frame.toArrow().columns]))
 
 
+def plan_of(frame: DataFrame) -> str:
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffled_rows(frame: DataFrame) -> int:
+    """How many rows the shuffles of a frame's own plan write when it is computed."""
+
+    def written(node):
+        if node.nodeName().endswith("QueryStage"):
+            return written(node.plan())
+        own, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        below = sum(written(children.apply(n)) for n in range(children.size()))
+        return below + (own.get().value() if own.isDefined() else 0)
+
+    frame.collect()
+    return written(frame._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def run_sql(folder, sql):
     """The column names and rows that DuckDB gives over an archive's tables."""
     with duckdb.connect() as connection:

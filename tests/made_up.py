@@ -50,6 +50,11 @@ def square(col, row, side, **grid):
     return ring((col, row), (col + side, row), (col + side, row + side), (col, row + side), **grid)
 
 
+def square_in_metres(col, row, side, north=NORTH):
+    corners = [(0, 0), (side, 0), (side, side), (0, side), (0, 0)]
+    return [[WEST + 60 * (col + right), north - 60 * (row + down)] for right, down in corners]
+
+
 def polygon(*rings):
     return json.dumps({"type": "Polygon", "coordinates": rings})
 
@@ -142,7 +147,7 @@ def pixels():
 
 def _geometries():
     """Shapes over the imagery, then texts that are not valid geometries."""
-    bow_tie = ring((30.2, 2.2), (38.2, 10.3), (38.2, 2.2), (30.2, 10.3))
+    bow_tie = ring((30.2, 2.2), (38.2, 10.3), (38.2, 2.2), (30.2, 8.3))
     turns = np.linspace(0, 2 * np.pi, 300, endpoint=False)
     circle = ring(*zip(25 + 4.1 * np.cos(turns), 30 + 4.1 * np.sin(turns)))
     overlapping = [[square(11.2, 1.2, 4)], [square(13.2, 3.2, 5)[::-1]]]
@@ -170,6 +175,7 @@ def _geometries():
         "[1, 2]",
         polygon(square(1, 1, 2))[:-9],
         point(1, 1) + point(2, 2),
+        point(1, 1) + ', "properties": {"id": 1}',
         "{'type': 'Point', 'coordinates': [1, 2]}",
         '{"type": "LineString", "coordinates": [[1, 2], [3, 4]]}',
         '{"type": "point", "coordinates": [1, 2]}',
@@ -195,6 +201,15 @@ def label_polygons():
     shapes = list(enumerate(_geometries()))
     rows = [{"feature_id": 100 - n, "id": n % 4, "geometry": text} for n, text in shapes]
     rows += [{"feature_id": 1, "id": None, "geometry": shapes[0][1]}]
+    metres = [
+        polygon(square_in_metres(2.2, 2.2, 17), square_in_metres(4.2, 4.2, 3)),
+        polygon(square_in_metres(3.2, 3.2, 4, north=7000020.0)),
+        polygon(square_in_metres(0.01, 0.01, 0.02)),
+        polygon(square_in_metres(0, -900, 5)),
+        json.dumps({"type": "Point", "coordinates": [WEST + 30, NORTH - 30]}),
+    ]
+    for n, text in enumerate(metres):
+        rows.append({"feature_id": 300 + n, "id": n or None, "geometry": text})
     return rows + [{"feature_id": 200, "id": -(2**40), "geometry": shapes[0][1]}]
 
 
@@ -225,6 +240,7 @@ def label_files():
         "B/odd.geojson": collection(odd),
         "cut-off.geojson": collection(stripes)[:-3],
         "trailing.geojson": collection(stripes) + "}",
+        "members.geojson": collection(stripes) + ', "x": 1',
         "lone.geojson": json.dumps(stripes[0]),
         "featureless.geojson": '{"type": "FeatureCollection"}',
         "empty.geojson": "",

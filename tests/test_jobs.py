@@ -72,6 +72,7 @@ def test_geojson_properties_are_inferred_and_other_files_reported(spark):
     assert dict(rejected_files(files).collect()) == {
         "cut-off.geojson": "not one complete JSON object",
         "trailing.geojson": "not one complete JSON object",
+        "members.geojson": "not one complete JSON object",
         "empty.geojson": "not one complete JSON object",
         "lone.geojson": "not a FeatureCollection",
     }
@@ -165,6 +166,22 @@ def test_command_line_stores_a_query(spark, made_up_archive, tmp_path, monkeypat
     assert_same_rows(read_table(spark, tmp_path), brute_force.geometry_centroid(made_up_archive))
 
 
+@pytest.mark.parametrize(
+    ("query", "report", "listed"),
+    [
+        ("raster-scan", "unreadable_files", ("side/empty.tif", "empty file")),
+        ("geojson-scan", "rejected_files", ("lone.geojson", "not a FeatureCollection")),
+    ],
+)
+def test_command_line_puts_a_report_beside_the_result(
+    spark, made_up_archive, tmp_path, monkeypatch, query, report, listed
+):
+    monkeypatch.setattr("tilewright.cli.build_session", lambda settings: spark)
+    main(["query", query, made_up_archive.folder, str(tmp_path)])
+    assert listed in stored(spark, tmp_path / "reports" / report, "path", "reason")
+    assert not read_table(spark, tmp_path).isEmpty()
+
+
 def test_command_line_offers_each_job_with_its_own_options():
     parser = build_parser()
     for job in JOBS:

@@ -5,9 +5,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import made_up
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, plan_of, shuffled_rows
 from tilewright.functions.layers import cells
 from tilewright.operators.joins import join_lookup, split_hot_keys, with_rank
+from tilewright.operators.key_filter import KeyFilter
 from tilewright.operators.labels import conflicting_features
 from tilewright.operators.spatial import overlap_join, valid_shapes
 from tilewright.runtime import small_table
@@ -15,10 +16,6 @@ from tilewright.schemas import EXTENT, TILE_KEY
 from tilewright.sources.archive import Archive
 
 
-def plan_of(frame):
-    return frame._jdf.queryExecution().executedPlan().toString()
-
-
 def skewed(spark, name, n_rows, key_type="bigint"):
     """Rows of which a third share one key and some have none."""
     key = F.when(F.col("id") % 3 == 0, 0).when(F.col("id") % 7 > 0, F.col("id"))
@@ -93,3 +90,28 @@ def test_copies_in_a_bulky_tile_table_are_skipped_without_a_shuffle(spark, made_
         spark.conf.unset("spark.tilewright.bulkyBytes")
     assert "hashpartitioning" not in plan_of(tiles) and "b03" not in plan_of(tiles)
     assert_same_rows(tiles, wanted)
+
+
+def test_most_tiles_bypass_the_shuffle_when_the_copies_are_too_many_to_list(spark, tmp_path):
+    distinct = made_up.cut(1, {"b04": made_up.landscape(0, 60, 60)["b04"]}, size=1)
+    folder = made_up.write_archive(tmp_path, tiles=distinct + distinct[::20])
+    shown = [*TILE_KEY, "crs", cells("b04")]
+    limits = {"spark.tilewright.bulkyBytes": "0", "spark.tilewright.broadcastBytes": "4000"}
+    for name, value in limits.items():
+        spark.conf.set(name, value)
+    try:
+        tiles = Archive(spark, folder).tiles(["b04"]).select(*shown)
+    finally:
+        for name in limits:
+            spark.conf.unset(name)
+    assert len(distinct[::20]) <= shuffled_rows(tiles) < len(distinct) / 10
+    assert_same_rows(tiles, Archive(spark, folder).tiles(["b04"]).select(*shown))
+
+
+@pytest.mark.parametrize(("max_bytes", "most_passing"), [(1 << 20, 10_500), (0, 100_000)])
+def test_a_key_filter_stops_no_listed_key_however_small(spark, max_bytes, most_passing):
+    rows, key = spark.range(100_000), F.xxhash64("id")
+    listed = KeyFilter(rows.where("id < 10000").select(key), 10_000, max_bytes)
+    passing, failing = listed.passing(rows, key), listed.failing(rows, key)
+    assert failing.where("id < 10000").isEmpty()
+    assert 100_000 - failing.count() == passing.count() <= most_passing

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tests import made_up
 from tests.brute_force.queries import assign
 from tests.compare import assert_same_rows
-from tilewright.ml.centres import fit_points, improve, tally_points
+from tilewright.ml.centres import improve, tally_points
 from tilewright.ml.classifier import CellClassifier, NoTrainingCells, feature_vectors
-from tilewright.ml.clustering import fit_cell_clusters, fit_scene_clusters, kmeans_pipeline
+from tilewright.ml.clustering import fit_clusters, fit_scene_clusters, kmeans_pipeline
 from tilewright.ml.stages import ExplodeTiles
 from tilewright.operators.cells import explode_tiles
 from tilewright.schemas import CELL_KEY
@@ -62,10 +62,15 @@ def test_a_spark_ml_pipeline_takes_tiles_and_can_be_saved(tiles, tmp_path):
 
 
 @pytest.mark.parametrize("n_different", [1, 3, 5])
-def test_few_different_cells_get_a_cluster_each(n_different):
-    different = np.random.default_rng(0).random((7, n_different)) * 9000
-    centres, tally = fit_points(np.repeat(different, 7, axis=1), k=5, tolerance=0.002, seed=0)
-    assert centres.tolist() == sorted(different.T.tolist()) and not tally.costs.any()
+def test_few_different_cells_get_a_cluster_each(spark, n_different):
+    different = np.random.default_rng(0).integers(1, 9000, (2, n_different))
+    layers = {band: np.tile(values, (7, 1)) for band, values in zip(BANDS, different)}
+    tiles = made_up.frame(spark, "tiles", made_up.cut(1, layers))
+    wanted = sorted(different.T.tolist())
+    centres, tally = fit_clusters(explode_tiles(tiles), BANDS, [5])[5]
+    assert centres.tolist() == wanted and not tally.costs.any()
+    rows = sorted(fit_scene_clusters(tiles, BANDS, 5).collect())
+    assert [[row.b08, row.b04, row.cost] for row in rows] == [[*it, 0] for it in wanted]
 
 
 def test_an_empty_cluster_is_moved_to_the_worst_point():
@@ -73,13 +78,25 @@ def test_an_empty_cluster_is_moved_to_the_worst_point():
     assert improve(centres, tally_points(points, centres), 2, 0.01).tolist() == [[1], [10]]
 
 
-def test_rare_cells_that_the_start_misses_still_get_their_clusters(spark):
+def test_rare_cells_still_get_their_clusters(spark):
     rare = F.when(F.col("id") < 3, F.col("id") + 0.1).otherwise(500.3)
-    centres, tally = fit_cell_clusters(spark.range(400_000).select(rare.alias("b04")), ["b04"], 5)
+    centres, tally = fit_clusters(spark.range(400_000).select(rare.alias("b04")), ["b04"], [5])[5]
     assert centres.ravel() == pytest.approx([0.1, 1.1, 2.1, 500.3])
     assert tally.counts.tolist() == [1, 1, 1, 399_997]
 
 
+def test_centres_are_the_means_of_all_cells_however_they_are_partitioned(spark):
+    random = np.random.default_rng(0)
+    groups = random.integers(3, size=(300, 500))
+    layers = {band: 3000 * groups + random.integers(1000, 1400, groups.shape) for band in BANDS}
+    means = [[cells[groups == n].mean() for cells in layers.values()] for n in range(3)]
+    stored = made_up.frame(spark, "tiles", made_up.cut(1, layers, 64))
+    for tiles in (stored.coalesce(1), stored.repartition(5)):
+        whole = fit_clusters(explode_tiles(tiles, BANDS), BANDS, [3])[3].centres
+        by_scene = [row[2:4] for row in sorted(fit_scene_clusters(tiles, BANDS, 3).collect())]
+        np.testing.assert_allclose([whole, by_scene], [means, means], rtol=1e-12)
+
+
 def test_a_scene_too_large_for_one_task_is_measured_on_all_its_cells(spark):
     layers = {band: made_up.landscape(0, 300, 400)[band] for band in BANDS}
     tiles = made_up.frame(spark, "tiles", made_up.cut(1, layers, 128, no_data=None))

@@ -7,8 +7,10 @@ import pytest
 from tests.brute_force.learning import cost_at_own_means, greedy_tree, lowest_cost
 from tests.brute_force.queries import assign, coverage, first_features, tile_points
 from tests.brute_force.tables import BANDS, LAYERS, grouped, is_clear, stack
+from tests.compare import assert_same_rows
 from tilewright.plans import clusters, landcover, learning
 from tilewright.schemas import CELL_KEY
+from tilewright.sinks.tables import read_table
 
 SEVEN_BANDS = BANDS[:7]
 
@@ -34,9 +36,16 @@ def assert_nearly_as_accurate(predicted, cells, training, margin):
     assert (predicted == cells.label).mean() >= best - margin
 
 
-def test_tree_is_accurate_on_seen_and_unseen_tiles(spark, archive):
+def assert_reported(spark, output, hits):
+    wanted = [(key, len(it), it.sum(), it.mean()) for key, it in hits.items()]
+    assert_same_rows(read_table(spark, output / "reports/accuracy"), wanted)
+
+
+def test_tree_is_accurate_on_seen_and_unseen_tiles(spark, archive, tmp_path):
     cells = labelled_pixels(archive)
-    result = indexed(learning.pixel_classify(spark, archive.folder), CELL_KEY)
+    result = indexed(learning.pixel_classify(spark, archive.folder, str(tmp_path)), CELL_KEY)
+    hits = (result.prediction == result.label).groupby(result.held_out)
+    assert_reported(spark, tmp_path, dict(list(hits)))
     assert result.index.equals(cells.index)
     assert (result[["label", "held_out"]] == cells[["label", "held_out"]]).all(axis=None)
     training, unseen = cells[~cells.held_out], cells[cells.held_out]
@@ -53,10 +62,11 @@ def test_unlabelled_cells_are_scored_like_labelled_ones(spark, archive):
     assert (result.prediction == yardstick(training)(usable)).mean() >= 0.8
 
 
-def test_every_compared_classifier_is_accurate_on_unseen_tiles(spark, archive):
+def test_every_compared_classifier_is_accurate_on_unseen_tiles(spark, archive, tmp_path):
     cells = labelled_pixels(archive)
     training, unseen = cells[~cells.held_out], cells[cells.held_out]
-    result = indexed(learning.classifier_comparison(spark, archive.folder), CELL_KEY)
+    result = indexed(learning.classifier_comparison(spark, archive.folder, str(tmp_path)), CELL_KEY)
+    assert_reported(spark, tmp_path, {it: result[it] == result.label for it in result.columns[1:]})
     assert result.index.equals(unseen.index) and (result.label == unseen.label).all()
     if min(len(training), len(unseen)) >= 1000:
         for model in ("by_tree", "by_forest", "by_logistic"):
@@ -118,6 +128,31 @@ def test_supervised_job_labels_and_classifies_every_cell(spark, archive):
     assert_nearly_as_accurate(result.prediction[trained], cells[trained], cells[trained], 0.02)
 
 
+def test_a_pipeline_fitted_on_labelled_tiles_classifies_all_tiles(spark, archive, tmp_path):
+    scored = landcover.tile_model_fit_apply(spark, archive.folder, str(tmp_path))
+    result, training = {row[:3]: row for row in scored.collect()}, []
+    for tile, covering in coverage(archive.tiles, archive.features):
+        cells = stack(tile, LAYERS)
+        usable = is_clear(cells[0]) & ~np.isnan(cells).any(axis=0)
+        if usable.any():
+            row = result.pop(tile.key)
+            assert [value is not None for value in row.prediction] == usable.ravel().tolist()
+            own = [
+                (*cells[1:, r, c], feature.id, row.prediction[r * tile.width + c])
+                for (r, c), feature in first_features(covering).items()
+                if usable[r, c]
+            ]
+            n_correct = sum(label == predicted for *_, label, predicted in own)
+            assert row[3:8] == (tile.width, tile.height, usable.sum(), len(own), n_correct)
+            training += own
+    assert not result
+    training = pd.DataFrame(training, columns=[*BANDS, "label", "prediction"])
+    assert_nearly_as_accurate(training.prediction, training, training, 0.02)
+    report = read_table(spark, tmp_path / "reports/training_accuracy").first()
+    assert report[:2] == (len(training), (training.label == training.prediction).sum())
+    assert not read_table(spark, tmp_path / "reports/confusion_matrix").isEmpty()
+
+
 def check_clusters(points, rows, bands, k, count):
     """The rows describe settled clusters of the points; returns their assignment and distances."""
     rows = sorted(rows, key=lambda row: row.cluster)

@@ -36,6 +36,7 @@ QUERIES = [
     labels.label_rasterize,
     labels.label_validation,
     labels.polygon_band_statistics,
+    labels.projected_label_recovery,
     labels.tile_label_join,
     labels.training_funnel,
     labels.training_pixels,
@@ -93,7 +94,7 @@ def test_thumbnails_decode_to_the_expected_pixels(spark, archive, query):
     assert_same_rows(decoded, getattr(brute_force, query.__name__)(archive))
 
 
-def test_stretched_composite_uses_the_quantiles_of_all_usable_cells(spark, archive):
+def stretched_tiles(archive):
     drawn = []
     for tile in archive.tiles:
         cells, (quality,) = stack(tile, RGB), stack(tile, ["scl"])
@@ -101,12 +102,16 @@ def test_stretched_composite_uses_the_quantiles_of_all_usable_cells(spark, archi
     values = np.sort(np.hstack([cells[:, usable] for _, cells, usable in drawn]))
     low, high = (values[:, -(-percent * values.shape[1] // 100) - 1] for percent in (3, 97))
     bounds = np.column_stack([low, high]).ravel()
-    wanted = [
+    return [
         (*it.key, it.width, it.height, usable.sum(), *bounds, pixels.tolist())
         for it, cells, usable in drawn
         if (pixels := brute_force.true_color(cells, usable, low, high)).any()
     ]
+
+
+def test_stretched_composite_uses_the_quantiles_of_all_usable_cells(spark, archive):
     rows = rows_of(images.stretched_composite(spark, archive.folder))
+    wanted = stretched_tiles(archive)
     assert_same_rows([(*row, read_png(png).tolist()) for *row, png in rows], wanted)
 
 
@@ -129,7 +134,8 @@ def test_scene_overview_counts_the_warped_cells(spark, archive):
 def test_land_cover_thumbnails_show_the_predicted_classes(spark, archive):
     by_key = {tile.key: tile for tile in archive.tiles}
     rows = images.landcover_thumbnails(spark, archive.folder).collect()
-    assert rows
+    colors = [(*row[:5], read_png(row.png).tolist()) for row in rows]
+    assert_same_rows(colors, [(*row[:5], row[-1]) for row in stretched_tiles(archive)])
     for row in rows:
         classes = brute_force.threshold_classes(*stack(by_key[row[:3]], brute_force.SCORED_LAYERS))
         wanted = brute_force.class_colors(classes, LAND_COVER_PALETTE)

@@ -22,6 +22,7 @@ EXPECTED = {
     landcover.tile_score: landcover.TILE_SCORE_SQL,
     landcover.landcover_area: landcover.LANDCOVER_AREA_SQL,
     landcover.landcover_change: landcover.LANDCOVER_CHANGE_SQL,
+    landcover.landcover_smooth: landcover.LANDCOVER_SMOOTH_SQL,
     catalog.catalog_build: catalog.CATALOG_BUILD_SQL,
     catalog.catalog_upsert: catalog.CATALOG_UPSERT_SQL,
     tiles.crs_distinct: tiles.CRS_DISTINCT_SQL,

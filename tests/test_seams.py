@@ -15,10 +15,11 @@ from tilewright.functions.grid import scene_position
 from tilewright.operators.cells import explode_tiles
 from tilewright.operators.patches import find_patches
 from tilewright.operators.pyramid import build_pyramid
+from tilewright.operators.smoothing import majority_filter
 from tilewright.plans.exports import geotiff_write_any_crs
 from tilewright.plans.landcover import LANDCOVER_CHANGE_SQL, landcover_change
 from tilewright.schemas import PLACEMENT
-from tilewright.sinks.geotiff import write_projected, write_rasters
+from tilewright.sinks.geotiff import write_grids, write_projected, write_rasters
 from tilewright.sinks.tables import read_table
 from tilewright.sources.archive import Archive
 
@@ -107,14 +108,16 @@ def test_scenes_merge_into_one_raster_with_the_lowest_id_on_top(spark, tmp_path)
 
 
 def test_every_scene_is_exported_in_world_mercator(spark, archive):
-    exported = {row.scene_id: row for row in geotiff_write_any_crs(spark, archive.folder).collect()}
-    for raster in archive.rasters(["b04"]):
-        row, data = exported.pop(raster.scene_id), raster.cells[~np.isnan(raster.cells)]
-        assert row.crs.startswith("+proj=merc")
-        assert row.n_data + row.n_nodata == row.width * row.height
-        assert row.n_data >= 0.9 * len(data) - 9
-        if row.n_data:
-            assert data.min() <= row.cell_min <= row.cell_max <= data.max()
+    rows = geotiff_write_any_crs(spark, archive.folder).collect()
+    exported = {(row.scene_id, row.band): row for row in rows}
+    for raster in archive.rasters(made_up.LAYERS):
+        for band, cells in zip(made_up.LAYERS, raster.cells):
+            row, data = exported.pop((raster.scene_id, band)), cells[~np.isnan(cells)]
+            assert row.crs.startswith("+proj=merc")
+            assert row.n_data + row.n_nodata == row.width * row.height
+            assert row.n_data >= 0.9 * len(data) - 9
+            if row.n_data:
+                assert data.min() <= row.cell_min <= row.cell_max <= data.max()
     assert not exported
 
 
@@ -131,3 +134,44 @@ def test_a_large_raster_is_split_into_files_that_fit_together(spark, tmp_path):
         assert image.tags == [(1, "BAND_NAME", "b04"), (2, "BAND_NAME", "b03")]
         assert (image.crs, image.cell_type, image.no_data) == (made_up.ZONE, "uint16", "0")
     np.testing.assert_array_equal(np.nan_to_num(pasted), red)
+
+
+def test_all_parts_of_a_raster_share_one_cell_type_and_no_data_value(spark, tmp_path):
+    red = np.full((2, 600), 7)
+    red[0, -2:] = 0, 65535
+    tiles = made_up.frame(spark, "tiles", made_up.cut(1, {"b04": red}, 100, no_data=None))
+    write_rasters(tiles, tmp_path, ["b04"], part_blocks=1)
+    images = [read_tiff(path.read_bytes()) for path in tmp_path.glob("*.tif")]
+    assert [(it.cell_type, it.no_data) for it in images] == [("int32", str(-(2**31)))] * 3
+
+
+def test_a_scene_of_many_regions_with_gaps_is_one_file(spark, tmp_path):
+    corner, wanted = made_up.landscape(0, 130, 2200)["b04"], np.full((2230, 6600), np.nan)
+    wanted[:130, :2200] = wanted[2100:, 4400:] = np.where(corner, corner, np.nan)
+    stored = [made_up.cut(1, {"b04": corner}, 100, first=first) for first in ((3, 1), (47, 22))]
+    write_rasters(made_up.frame(spark, "tiles", sum(stored, [])), tmp_path, ["b04"])
+    (image,) = [read_tiff(path.read_bytes()) for path in tmp_path.glob("*.tif")]
+    np.testing.assert_array_equal(image.cells[0], wanted)
+    assert image.extent[::3] == (made_up.WEST + 300 * 60, made_up.NORTH - 100 * 60)
+
+
+def test_a_stated_cell_type_gives_one_file_or_refuses_a_value(spark, tmp_path):
+    layers = made_up.landscape(0, 3, 4200)
+    tiles = made_up.frame(spark, "tiles", made_up.cut(1, layers, 256, no_data=None))
+    assert write_grids(tiles, tmp_path, "int8", ["scl"]).count() == 1
+    image = read_tiff((tmp_path / "1.tif").read_bytes())
+    np.testing.assert_array_equal(image.cells[0], layers["scl"])
+    with pytest.raises(Exception, match="does not fit int8"):
+        write_grids(tiles, tmp_path, "int8", ["b04"])
+
+
+@pytest.mark.parametrize(("tile_size", "region_side"), [(1, 1), (2, 4), (16, 2048)])
+def test_smoothing_does_not_depend_on_tiles_or_regions(spark, tile_size, region_side):
+    nothing = np.nan
+    before = np.array([[1, 1, 2, 2, nothing], [1, 3, 2, 5, nothing], [2, 2, 1, 1, 4]])
+    after = np.array([[1, 1, 2, 2, nothing], [1, 1, 2, 2, nothing], [2, 2, 1, 1, 4]])
+    tiles = made_up.frame(spark, "tiles", made_up.cut(1, {"scl": before}, tile_size))
+    smoothed = majority_filter(tiles, "scl", region_side)
+    cells = explode_tiles(smoothed).select(*scene_position().values(), "scl").dropna()
+    assert_same_rows(cells, [(c, r, after[r, c]) for r, c in np.argwhere(after > 0)])
+    assert sum(tile.n_changed for tile in smoothed.collect()) == 2

@@ -14,7 +14,16 @@ from functools import partial
 from pyspark.sql import SparkSession
 
 from tilewright import plans
-from tilewright.jobs import chips, export, ingest, overviews, supervised, unsupervised
+from tilewright.jobs import (
+    chips,
+    export,
+    ingest,
+    overviews,
+    projected_labels,
+    supervised,
+    tile_model,
+    unsupervised,
+)
 from tilewright.ml.classifier import decision_tree, logistic_regression, random_forest
 from tilewright.operators.catalog import COLLECTION_BANDS
 from tilewright.schemas import LAYERS
@@ -25,8 +34,10 @@ from tilewright.streaming import runners
 JOBS = (
     ingest.ingest_scenes,
     ingest.validate_labels,
+    projected_labels.recover_labels,
     ingest.update_catalog,
     supervised.classify_land_cover,
+    tile_model.classify_tiles,
     supervised.train_model,
     supervised.score_imagery,
     unsupervised.cluster_land_cover,
@@ -63,6 +74,7 @@ OPTIONS = {
     "dims": {"type": size_in_cells, "help": "the size of each raster, such as 256x256"},
     "every": {"help": "keep running and take a batch this often, such as '5 minutes'"},
     "k": {"type": int, "help": "the number of clusters"},
+    "label_crs": {"help": "the EPSG code or PROJ4 text that the labels were drawn in"},
     "layers": {"nargs": "+", "choices": LAYERS},
     "mask_clouds": {"action": "store_true", "help": "leave cloudy cells without a class"},
     "merge": {"action": "store_true", "help": "put all scenes into one raster"},
@@ -78,12 +90,14 @@ def ready_made_queries() -> Iterator[Callable]:
     for found in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
         for name, query in vars(importlib.import_module(found.name)).items():
             is_public = inspect.isfunction(query) and not name.startswith("_")
-            if is_public and list(inspect.signature(query).parameters) == ["spark", "folder"]:
+            if is_public and list(inspect.signature(query).parameters)[:2] == ["spark", "folder"]:
                 yield query
 
 
 def _store_query(query: Callable, spark: SparkSession, source: str, output: str) -> None:
-    write_table(query(spark, source), output)
+    """Store a query's result as the table at ``output``, with its files and reports beside it."""
+    writes = "output" in inspect.signature(query).parameters
+    write_table(query(spark, source, output) if writes else query(spark, source), output)
 
 
 def _add_command(commands, function: Callable, job: Callable) -> None:

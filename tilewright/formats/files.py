@@ -6,6 +6,7 @@ import urllib.error
 import urllib.parse
 import urllib.request
 import uuid
+from collections.abc import Iterable
 
 from pyarrow import fs
 
@@ -32,11 +33,19 @@ def _locate(address: str) -> tuple[fs.FileSystem, str]:
 
 
 def open_file(address: str):
-    """A context manager for a file with ``size()`` and ``read_at(length, offset)``."""
+    """A context manager for a file with ``size()`` and ``read_at(length, offset)``.
+
+    ``FileNotFoundError`` and ``PermissionError`` are final; other errors may pass on a retry.
+    """
     if address.startswith(("http://", "https://")):
         return HttpFile(address)
     store, path = _locate(address)
-    return store.open_input_file(path)
+    try:
+        return store.open_input_file(path)
+    except OSError as error:
+        if re.search("ACCESS_DENIED|PERMISSION_DENIED|is a directory", str(error)):
+            raise PermissionError(str(error)) from error
+        raise
 
 
 def read_file(address: str) -> bytes:
@@ -58,10 +67,14 @@ def list_folder(address: str) -> list[str]:
     return [entry.base_name for entry in entries]
 
 
-def publish_file(address: str, content: bytes) -> None:
-    """Write a file that appears under its name whole or not at all, so tasks can be retried."""
+def publish_file(address: str, content: bytes | Iterable[bytes]) -> None:
+    """Write a file that appears under its name whole or not at all, so tasks can be retried.
+
+    Content that comes in pieces is streamed, so the file need not fit in memory.
+    """
     store, path = _locate(address)
-    if store.type_name in ("s3", "gcs"):
+    is_whole = isinstance(content, bytes)
+    if is_whole and store.type_name in ("s3", "gcs"):
         # An object store shows an upload only once it is complete.
         with store.open_output_stream(path, compression=None) as stream:
             stream.write(content)
@@ -70,7 +83,7 @@ def publish_file(address: str, content: bytes) -> None:
     staged = f"{folder}/.{uuid.uuid4().hex}.partial"
     store.create_dir(folder)
     with store.open_output_stream(staged, compression=None) as stream:
-        stream.write(content)
+        stream.writelines([content] if is_whole else content)
     store.move(staged, path)
 
 
@@ -113,6 +126,8 @@ class HttpFile:
                     raise FileNotFoundError(self._url) from error
                 if status == 416:
                     return b"", 0
-                if attempt == _HTTP_ATTEMPTS or status in (400, 401, 403):
+                if status in (400, 401, 403):
+                    raise PermissionError(f"HTTP status {status}") from error
+                if attempt == _HTTP_ATTEMPTS:
                     raise
                 time.sleep(2**attempt / 10)

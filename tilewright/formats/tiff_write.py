@@ -13,34 +13,40 @@ from tilewright.functions.projections import parse_crs
 BAND_NAME_TAG = "BAND_NAME"
 _RAW_DEFLATE = -15
 
+# A cell type and the value that stands for NoData in it.
+Storage = tuple[np.dtype, float]
+
 _deflated_padding: dict[tuple, bytes] = {}
 
 
 def choose_storage(
     cells: np.ndarray, cell_types: Iterable[str], sentinels: Iterable[float | None]
-) -> tuple[np.dtype, float]:
+) -> Storage:
     """A cell type that holds every value, and a NoData value that no data cell has.
 
     The layers' own type and NoData value are kept where they can be; otherwise the type widens.
+    It is enough if ``cells`` holds the least and the greatest data value.
     """
     declared = np.result_type(*(set(cell_types) or {"uint8"}))
     if declared.kind == "f":
         return declared, np.nan
-    low = np.fmin.reduce(cells, axis=None, initial=0)
-    high = np.fmax.reduce(cells, axis=None, initial=0)
-    preferred = sorted(set(sentinels) - {None})
+    low = np.fmin.reduce(cells, axis=None, initial=np.inf)
+    high = np.fmax.reduce(cells, axis=None, initial=-np.inf)
+    sentinels = set(sentinels)
+    preferred = sorted(sentinels - {None})
     for dtype in (declared, *(np.promote_types(declared, wider) for wider in ("int16", "int32"))):
         limits = np.iinfo(dtype)
         if limits.bits <= 32 and limits.min <= low and high <= limits.max:
             for value in (*preferred, limits.min or limits.max):
-                if limits.min <= value <= limits.max and not (cells == value).any():
+                is_unused = sentinels == {value} or not low <= value <= high
+                if limits.min <= value <= limits.max and is_unused and not (cells == value).any():
                     return dtype, int(value)
     return np.dtype("float64"), np.nan
 
 
 def encode_geotiff(
     cells: np.ndarray,
-    storage: tuple[np.dtype, float],
+    storage: Storage,
     crs: str,
     extent: tuple,
     band_names: Sequence[str],
@@ -49,13 +55,27 @@ def encode_geotiff(
     rgb: bool = False,
 ) -> bytes:
     """A file of ``cells`` (band, row, column; NaN for NoData), in square blocks or one strip."""
+    blocks = encode_blocks(cells, storage, block_size)
+    lengths = np.array([len(block) for block in blocks])
+    dims = cells.shape[:0:-1]
+    fields = describe_image(dims, storage, crs, extent, band_names, tags, block_size, rgb)
+    return encode_head(fields, lengths.cumsum() - lengths, lengths) + b"".join(blocks)
+
+
+def describe_image(
+    dims: tuple[int, int],
+    storage: Storage,
+    crs: str,
+    extent: tuple,
+    band_names: Sequence[str],
+    tags: Mapping[str, str] | None = None,
+    block_size: int | None = None,
+    rgb: bool = False,
+) -> dict:
+    """The fields of a file's directory, apart from where its blocks lie."""
     dtype, no_data = storage
-    bands, rows, cols = cells.shape
+    (cols, rows), bands = dims, len(band_names)
     xmin, ymin, xmax, ymax = extent
-    stored = np.where(np.isnan(cells), no_data, cells).astype(dtype.newbyteorder("<"))
-    blocks = list(_compressed_blocks(stored, block_size, no_data))
-    lengths = [len(block) for block in blocks]
-    offsets = np.cumsum([8, *lengths[:-1]])
     sample_format = next(code for code, kind in tag.SAMPLE_KINDS.items() if kind == dtype.kind)
     fields = {
         tag.WIDTH: (tag.LONG, [cols]),
@@ -77,9 +97,29 @@ def encode_geotiff(
         fields[tag.TILE_WIDTH] = fields[tag.TILE_HEIGHT] = (tag.SHORT, [block_size])
     else:
         fields[tag.ROWS_PER_STRIP] = (tag.LONG, [rows])
-    fields[tag.TILE_OFFSETS if block_size else tag.STRIP_OFFSETS] = (tag.LONG, offsets)
-    fields[tag.TILE_BYTE_COUNTS if block_size else tag.STRIP_BYTE_COUNTS] = (tag.LONG, lengths)
-    return _lay_out(b"".join(blocks), fields)
+    return fields
+
+
+def encode_head(fields: dict, offsets: np.ndarray, lengths: np.ndarray) -> bytes:
+    """What comes before the blocks, whose ``offsets`` count from its end."""
+    tiled = tag.TILE_WIDTH in fields
+    where = tag.TILE_OFFSETS if tiled else tag.STRIP_OFFSETS
+    how_long = tag.TILE_BYTE_COUNTS if tiled else tag.STRIP_BYTE_COUNTS
+    fields = fields | {how_long: (tag.LONG, lengths)}
+    offsets = offsets + len(_lay_out(fields | {where: (tag.LONG, offsets)}))
+    if (offsets + lengths).max() >= 1 << 32:
+        raise ValueError("a GeoTIFF holds at most 4 GiB; write this raster in parts")
+    return _lay_out(fields | {where: (tag.LONG, offsets)})
+
+
+def encode_blocks(cells: np.ndarray, storage: Storage, block_size: int | None) -> list[bytes]:
+    """The compressed blocks of ``cells``, band by band and then row by row."""
+    dtype, no_data = storage
+    missing = np.isnan(cells)
+    stored = np.where(missing, no_data, cells).astype(dtype.newbyteorder("<"))
+    if dtype.kind != "f" and not (missing | ((stored == cells) & (stored != no_data))).all():
+        raise ValueError(f"a value does not fit {dtype.name} with {no_data} as NoData")
+    return list(_compressed_blocks(stored, block_size, no_data))
 
 
 def _compressed_blocks(stored: np.ndarray, size: int | None, no_data: float) -> Iterator[bytes]:
@@ -162,9 +202,9 @@ def _crs_fields(crs: str) -> dict:
     }
 
 
-def _lay_out(blocks: bytes, fields: dict) -> bytes:
-    """Header, blocks, long values and directory. Fields without values are left out."""
-    body, entries = bytearray(blocks), []
+def _lay_out(fields: dict) -> bytes:
+    """Header, long values and directory. Fields without values are left out."""
+    body, entries = bytearray(), []
     for number, (kind, values) in sorted(fields.items()):
         if not len(values):
             continue

@@ -47,15 +47,24 @@ def _without_sentinel(layer: ColumnOrName) -> Column:
     )
 
 
+def data_values(layer: ColumnOrName) -> Column:
+    """The values of a layer's data cells."""
+    return F.array_compact(_without_sentinel(layer))
+
+
+def array_sum(values: ColumnOrName, result_type: str) -> Column:
+    """The sum of an array without nulls."""
+    return F.aggregate(values, F.lit(0).cast(result_type), lambda total, value: total + value)
+
+
 def data_count(layer: ColumnOrName) -> Column:
     """How many cells of a layer are data."""
-    return F.array_size(F.array_compact(_without_sentinel(layer))).cast("bigint")
+    return F.array_size(data_values(layer)).cast("bigint")
 
 
 def layer_sum(layer: ColumnOrName, result_type: str = "double") -> Column:
     """The sum of a layer's data cells, 0 if it has none."""
-    values = F.array_compact(_without_sentinel(layer))
-    return F.aggregate(values, F.lit(0).cast(result_type), lambda total, value: total + value)
+    return array_sum(data_values(layer), result_type)
 
 
 def layer_min(layer: ColumnOrName) -> Column:

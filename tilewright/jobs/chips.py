@@ -5,22 +5,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tilewright.functions.crs import is_utm
 from tilewright.functions.grid import width_and_height
 from tilewright.functions.layers import layer_max
-from tilewright.functions.shapes import centroid
+from tilewright.functions.shapes import centroid, point_shape
 from tilewright.jobs.scenes import usable_scenes
 from tilewright.operators.catalog import (
     CROPLAND_AND_URBAN,
     EARLY_JUNE_LANDSAT,
     SceneSearch,
     best_scenes,
-    join_sites,
 )
 from tilewright.operators.chips import chip_windows
 from tilewright.operators.joins import join_lookup
-from tilewright.operators.spatial import valid_shapes
+from tilewright.operators.spatial import join_windows, valid_shapes
 from tilewright.runtime import concurrently, materialize
+from tilewright.schemas import COLORS, RGB, WINDOW
 from tilewright.sinks.chips import chip_path, write_chips
 from tilewright.sinks.tables import write_table
 from tilewright.sources.archive import Archive
@@ -42,11 +41,11 @@ def build_chip_dataset(
     """Cut a colour chip around each site from its least cloudy scene, and return the index.
 
     Writes ``chips/<igbp>/<siteid>.tif`` with a CSV index in ``chips/_index``, and ``reports`` of
-    the chosen scenes that cannot be used and the sites that go without a chip for that reason.
-    Chips whose red band is empty are left out.
+    the chosen scenes that cannot be used and the sites that go without a chip for that reason or
+    for a damaged block under them. Chips whose red band is empty are left out.
     """
     archive = Archive(spark, source)
-    imagery = archive.imagery()
+    imagery = archive.imagery(verify=False)
     bands = list(CHIP_BANDS)
     reports = f"{output}/reports"
     sites = archive.sites(classes).withColumn("shape", F.col("geometry"))
@@ -57,23 +56,33 @@ def build_chip_dataset(
     chosen = materialize(chosen)
     wanted = chosen.select("scene_id", "uri_template").distinct()
     scenes = usable_scenes(imagery, wanted, bands, f"{reports}/skipped_scenes", utm_only=True)
-    placed = join_lookup(chosen, scenes.drop("uri_template"), ["scene_id"], "left")
+    placed = join_lookup(chosen, scenes, ["scene_id"], "left")
     has_imagery = F.col("crs").isNotNull()
 
-    def cut():
-        windows = chip_windows(placed.where(has_imagery), size)
-        names = {band.lower(): color for band, color in CHIP_BANDS.items()}
-        chips = imagery.read_chips(windows, bands, size, "int").withColumnsRenamed(names)
-        described = chosen.select(*_TAGS, chip_path("igbp", "siteid").alias("path"))
-        filled = chips.where(layer_max("red") > 0)
-        return materialize(filled.join(described.hint("merge"), ["scene_id", "siteid"]))
-
+    names = {band.lower(): color for band, color in CHIP_BANDS.items()}
+    cut = _read_chips(imagery, placed.where(has_imagery), bands, size)
+    cut = materialize(cut.withColumnsRenamed(names))
+    is_damaged = F.col("problem").isNotNull()
+    filled = cut.where(~is_damaged & (layer_max("red") > 0)).drop("problem")
+    described = chosen.select(*_TAGS, chip_path("igbp", "siteid").alias("path"))
+    chips = filled.join(described.hint("merge"), ["scene_id", "siteid"])
     unserved = placed.where(~has_imagery).select("siteid", "scene_id")
-    chips, _ = concurrently(
-        spark, cut, lambda: write_table(unserved, f"{reports}/sites_without_imagery")
+    unserved = unserved.union(cut.where(is_damaged).select("siteid", "scene_id"))
+    index, _ = concurrently(
+        spark,
+        # A newer catalog may give a site another scene, so files of an earlier run are not kept.
+        lambda: write_chips(chips, f"{output}/chips", _TAGS, rgb=True, resume=False),
+        lambda: write_table(unserved, f"{reports}/sites_without_imagery"),
     )
-    # A newer catalog may give a site another scene, so files of an earlier run are not kept.
-    return write_chips(chips, f"{output}/chips", _TAGS, rgb=True, resume=False)
+    return index
+
+
+def _read_chips(
+    imagery: Imagery, placed: DataFrame, bands: Sequence[str], size: tuple[int, int]
+) -> DataFrame:
+    sides = {"cols": F.lit(size[0]), "rows": F.lit(size[1])}
+    windows = chip_windows(placed, size).withColumns(sides)
+    return imagery.read_windows(windows, bands, ["siteid"], "int")
 
 
 def fetch_tiles_and_chips(
@@ -81,17 +90,20 @@ def fetch_tiles_and_chips(
     catalog: DataFrame,
     sites: DataFrame,
     report: str,
+    bands: Sequence[str] = RGB,
     size: tuple[int, int] = (50, 50),
 ) -> DataFrame:
-    """The colour tiles of a Landsat catalog's scenes, and a chip for every site on each of them.
+    """The colour tiles of a catalog's scenes, and a chip for each site whose centroid is on one.
 
-    ``kind`` tells the two apart. Scenes that cannot be fetched go to the table at ``report``.
+    ``bands`` names red, green and blue, and ``kind`` tells tiles from chips. Scenes that cannot be
+    fetched go to the table at ``report``.
     """
-    bands = list(CHIP_BANDS)
     scenes = usable_scenes(imagery, catalog, bands, report)
-    outlined = scenes.where(is_utm("crs")).join(catalog.select("scene_id", "footprint"), "scene_id")
-    pairs = join_sites(sites.withColumn("centre", centroid("shape")), outlined)
-    chips = imagery.read_chips(chip_windows(pairs, size), bands, size, "int")
+    centres = sites.select("siteid", centroid("shape").alias("centre"))
+    points = centres.withColumn("shape", point_shape(F.col("centre")))
+    held = join_windows(scenes, points, F.lit(True))
+    placed = join_lookup(scenes, held.drop("shape"), WINDOW, many_per_key=True)
+    chips = _read_chips(imagery, placed, bands, size)
     tiles = imagery.read_tiles(scenes, bands, element="int")
     return tiles.unionByName(chips, allowMissingColumns=True).select(
         "scene_id",
@@ -102,5 +114,5 @@ def fetch_tiles_and_chips(
         "crs",
         "extent.*",
         *width_and_height(),
-        *[F.col(band.lower()).cells.alias(color) for band, color in CHIP_BANDS.items()],
+        *[F.col(band.lower()).cells.alias(color) for band, color in zip(bands, COLORS)],
     )

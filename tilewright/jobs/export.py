@@ -11,7 +11,7 @@ from tilewright.functions.layers import has_data
 from tilewright.runtime import concurrently
 from tilewright.schemas import LAYERS, QUALITY, RGB, WINDOW
 from tilewright.sinks.chips import chip_path, write_chips
-from tilewright.sinks.geotiff import write_projected, write_rasters
+from tilewright.sinks.geotiff import largest_part, write_projected, write_rasters
 from tilewright.sinks.tables import write_table
 from tilewright.sources.archive import Archive
 
@@ -21,13 +21,15 @@ def export_scenes(
 ) -> DataFrame:
     """Write each UTM scene at full resolution on its own grid, and return the manifest.
 
-    Scenes in other systems are listed in ``_skipped_scenes``.
+    A scene that one file might not hold is split into parts. Scenes in other systems are listed in
+    ``_skipped_scenes``.
     """
     archive = Archive(spark, source)
     others = archive.tiles([]).where(~is_utm("crs")).select("scene_id", "crs").distinct()
+    tiles = archive.tiles(layers).where(is_utm("crs"))
     manifest, _ = concurrently(
         spark,
-        lambda: write_rasters(archive.tiles(layers).where(is_utm("crs")), output),
+        lambda: write_rasters(tiles, output, part_blocks=largest_part(len(layers))),
         lambda: write_table(others, f"{output}/_skipped_scenes"),
     )
     return manifest

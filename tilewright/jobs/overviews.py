@@ -4,16 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilewright.functions.crs import LONLAT_CODE
-from tilewright.functions.grid import union_extent
 from tilewright.jobs.scenes import usable_scenes
 from tilewright.operators.catalog import LANDSAT_8, SceneSearch
 from tilewright.operators.cells import explode_tiles, usable_cells
 from tilewright.operators.render import Palette, class_image, read_palette, true_color_image
-from tilewright.operators.resample import warp
-from tilewright.operators.statistics import cell_value_counts, histogram, quantiles
+from tilewright.operators.resample import warp_routed
+from tilewright.operators.statistics import cell_value_counts, quantiles
 from tilewright.operators.targets import projected_grids
+from tilewright.runtime import materialize
 from tilewright.schemas import COLORS, QUALITY, RGB, TILE_KEY
-from tilewright.sinks.geotiff import read_back, write_rasters
+from tilewright.sinks.geotiff import file_histograms, write_grids
 from tilewright.sinks.tables import write_table
 from tilewright.sources.archive import Archive
 
@@ -38,12 +38,11 @@ def scene_overviews(
     report = f"{output}/reports/skipped_scenes"
     scenes = usable_scenes(imagery, catalog, [band], report, utm_only=True)
     grids = projected_grids(scenes, LONLAT_CODE, dims, points_per_edge=2)
-    warped = warp(imagery.read_tiles(scenes, [band]), grids, [layer])
-    manifest = write_rasters(warped, f"{output}/overviews", cell_type="float32")
-    counted = histogram(read_back(manifest, [layer]), layer, ["scene_id"], bins)
-    bounds = manifest.groupBy("scene_id").agg(union_extent("extent").alias("extent"))
-    placed = counted.join(bounds.select("scene_id", "extent.*"), "scene_id")
-    return write_table(placed, f"{output}/histograms")
+    routed = materialize(scenes.join(grids, "scene_id"))
+    tiles = imagery.read_tiles(routed, [band], keep=["bounds", "target"])
+    manifest = write_grids(warp_routed(tiles, routed, [layer]), f"{output}/overviews", "float32")
+    histograms = file_histograms(manifest, bins).select("*", "extent.*").drop("extent")
+    return write_table(histograms, f"{output}/histograms")
 
 
 def stretch_composites(

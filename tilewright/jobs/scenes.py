@@ -18,7 +18,7 @@ _log = logging.getLogger(__name__)
 def usable_scenes(
     imagery: Imagery, scenes: DataFrame, bands: Sequence[str], report: str, utm_only: bool = False
 ) -> DataFrame:
-    """The scenes that are whole for ``bands``, each with its grid.
+    """The scenes that are whole for ``bands``, each with its grid and the ``paths`` of those.
 
     The others do not stop the job: they are written, with a reason, to the table at ``report``.
     """
@@ -30,5 +30,5 @@ def usable_scenes(
     )
     _log.info("%d of %d scenes cannot be used; %s says why", n_refused, n_scenes, report)
     refused = audit.where(F.col("reason").isNotNull())
-    write_table(refused.select("scene_id", "uri_template", "reason", "problems"), report)
-    return audit.where(F.col("reason").isNull()).select("scene_id", "uri_template", *WINDOW)
+    write_table(refused.select("scene_id", "paths", "reason", "problems"), report)
+    return audit.where(F.col("reason").isNull()).select("scene_id", "paths", *WINDOW)

@@ -1,6 +1,7 @@
 """Land-cover maps from Sentinel-2 imagery and hand-drawn labels."""
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.ml.classification import Classifier
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,7 @@ from tilewright.operators.labels import (
     with_label_layer,
 )
 from tilewright.operators.resample import warp
+from tilewright.operators.spatial import in_lonlat
 from tilewright.operators.targets import shrunken_grids, tile_frames
 from tilewright.runtime import concurrently, core_count, materialize
 from tilewright.schemas import (
@@ -36,7 +38,7 @@ from tilewright.schemas import (
     TILE_KEY,
     WINDOW,
 )
-from tilewright.sinks.geotiff import write_rasters
+from tilewright.sinks.geotiff import write_grids
 from tilewright.sinks.tables import read_table, write_table
 from tilewright.sources.archive import Archive
 from tilewright.sources.geojson import read_features, rejected_files
@@ -53,12 +55,14 @@ def classify_land_cover(
     classifier: Classifier | None = None,
     shrink: int = 4,
     mask_clouds: bool = False,
+    label_crs: str | None = None,
 ) -> DataFrame:
     """Learn land cover from the clear cells under the labels, then classify every cell.
 
     Writes ``maps``, a GeoTIFF per scene of the classes and true colours with its sides divided by
     ``shrink``, and ``reports`` on the model and on the input that was set aside. ``mask_clouds``
-    leaves cloudy cells without a class. Returns a row per classified cell.
+    leaves cloudy cells without a class. ``label_crs`` is the system that the labels were drawn in,
+    if that is not lon/lat. Returns a row per classified cell.
     """
     archive = Archive(spark, source)
     reports = f"{output}/reports"
@@ -67,13 +71,13 @@ def classify_land_cover(
     scenes, features = concurrently(
         spark,
         lambda: usable_scenes(imagery, catalog, _BAND_FILES, f"{reports}/skipped_scenes"),
-        lambda: _read_labels(archive, reports),
+        lambda: _read_labels(archive, reports, label_crs),
     )
     burned = _burn_labels(scenes, features)
     training = _training_cells(imagery, scenes, burned)
     tiles = imagery.read_tiles(scenes, _BAND_FILES)
     if training.isEmpty():
-        raise NoTrainingCells(_explain_no_training(tiles, features))
+        raise NoTrainingCells(explain_no_training(tiles, features))
     model = CellClassifier.train(training, BANDS, classifier)
 
     scored = model.score_tiles(tiles, clear_only=mask_clouds).withColumnsRenamed(_MAP_COLORS)
@@ -82,7 +86,7 @@ def classify_land_cover(
         spark,
         lambda: with_label_layer(classified, burned, keep_unlabelled=True),
         lambda: _write_maps(classified, shrunken_grids(scenes, shrink), f"{output}/maps"),
-        lambda: _report_fit(model, training, reports),
+        lambda: report_fit(model.predict(training), model.labels, reports),
     )
     cells = explode_tiles(labelled, [QUALITY, "label", "prediction"]).withColumns(scene_position())
     clear = is_clear(QUALITY).alias("clear")
@@ -92,16 +96,17 @@ def classify_land_cover(
     )
 
 
-def _read_labels(archive: Archive, reports: str) -> DataFrame:
+def _read_labels(archive: Archive, reports: str, crs: str | None) -> DataFrame:
     """The usable features, ranked by path and position. The others are reported."""
     files = archive.label_files()
-    features = materialize(read_features(files, {"id": "bigint"}))
+    features = materialize(read_features(files, {"id": "bigint"}, degrees=not crs))
     problem = F.coalesce("geometry.problem", F.when(F.col("id").isNull(), "no_class"))
     refused = features.select("path", "feature_index", problem.alias("reason")).dropna()
     write_table(refused, f"{reports}/skipped_labels")
     write_table(rejected_files(files), f"{reports}/skipped_label_files")
     ranked = with_rank(features.where(problem.isNull()), ["path", "feature_index"])
-    return ranked.select("rank", "id", "geometry.shape").repartition(core_count(archive.spark))
+    shapes = ranked.select("rank", "id", "geometry.shape").repartition(core_count(archive.spark))
+    return in_lonlat(shapes, crs) if crs else shapes
 
 
 def _burn_labels(scenes: DataFrame, features: DataFrame) -> DataFrame:
@@ -112,24 +117,28 @@ def _burn_labels(scenes: DataFrame, features: DataFrame) -> DataFrame:
 
 
 def _training_cells(imagery: Imagery, scenes: DataFrame, burned: DataFrame) -> DataFrame:
-    """The usable cells under the labels. Scenes without labels are not decoded."""
-    labelled = scenes.join(burned.select("scene_id").distinct(), "scene_id", "left_semi")
-    cells = labelled_cells(imagery.read_tiles(labelled, _BAND_FILES), burned, LAYERS)
+    """The usable cells under the labels. Tiles without labels are not decoded."""
+    frames = tile_frames(scenes).join(burned.select(*TILE_KEY), list(TILE_KEY), "left_semi")
+    corner = {axis: F.col(f"tile_{axis}") * F.col("tile_size") for axis in ("col", "row")}
+    windows = frames.withColumns(corner).select("*", "dims.*")
+    tiles = imagery.read_windows(windows, _BAND_FILES, ["tile_col", "tile_row"])
+    cells = labelled_cells(tiles, burned, LAYERS)
     return materialize(usable_cells(cells, BANDS).select(*CELL_KEY, *LAYERS, "label"))
 
 
-def _report_fit(model: CellClassifier, training: DataFrame, reports: str) -> None:
-    fitted = model.predict(training)
+def report_fit(fitted: DataFrame, labels: Sequence[int], reports: str) -> None:
+    """Write the ``training_accuracy`` and the ``confusion_matrix`` of scored training cells."""
     write_table(accuracy(fitted), f"{reports}/training_accuracy")
-    write_table(confusion_matrix(fitted, model.labels), f"{reports}/confusion_matrix")
+    write_table(confusion_matrix(fitted, labels), f"{reports}/confusion_matrix")
 
 
 def _write_maps(classified: DataFrame, grids: DataFrame, folder: str) -> None:
     bands = ["prediction", *_MAP_COLORS.values()]
-    write_rasters(warp(classified, grids, bands, nearest=["prediction"]), folder)
+    write_grids(warp(classified, grids, bands, nearest=["prediction"]), folder)
 
 
-def _explain_no_training(tiles: DataFrame, features: DataFrame) -> str:
+def explain_no_training(tiles: DataFrame, features: DataFrame) -> str:
+    """Which step from imagery to training cells left nothing, and what the steps before left."""
     steps = {"read": "n_tiles", **FUNNEL_STEPS}
     totals = training_funnel(tiles, features, BANDS).agg(*map(F.sum, steps.values())).first()
     left = {step: total or 0 for step, total in zip(steps, totals)}

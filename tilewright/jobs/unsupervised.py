@@ -5,18 +5,12 @@ from pyspark.sql import functions as F
 
 from tilewright.functions.grid import scene_position
 from tilewright.jobs.scenes import usable_scenes
-from tilewright.ml.clustering import (
-    cluster_columns,
-    cluster_layers,
-    cluster_rows,
-    fit_clusters,
-    tile_blocks,
-)
+from tilewright.ml.clustering import cluster_columns, cluster_layers, cluster_rows, fit_clusters
 from tilewright.operators.catalog import COLLECTION_BANDS, LANDSAT_8, SceneSearch
 from tilewright.operators.cells import explode_tiles, layer_names
-from tilewright.runtime import concurrently, materialize, small_table
+from tilewright.runtime import concurrently, scratch_folder, small_table
 from tilewright.schemas import PLACEMENT
-from tilewright.sinks.geotiff import write_rasters
+from tilewright.sinks.geotiff import write_grids
 from tilewright.sinks.tables import write_table
 from tilewright.sources.archive import Archive
 
@@ -34,19 +28,21 @@ def cluster_land_cover(spark: SparkSession, source: str, output: str, k: int = 5
     imagery = archive.imagery()
     catalog = archive.scenes(SceneSearch(LANDSAT_8))
     scenes = usable_scenes(imagery, catalog, band_files, f"{output}/reports/skipped_scenes")
-    tiles = materialize(imagery.read_tiles(scenes, band_files))
+    # The one stored copy of the cells. Parquet packs them to about the size of the band files.
+    tiles = write_table(imagery.read_tiles(scenes, band_files), scratch_folder(spark, "tiles"))
     bands = layer_names(tiles)
 
-    fit = fit_clusters(tile_blocks(tiles, bands), [k]).get(k)
+    fit = fit_clusters(explode_tiles(tiles), bands, [k]).get(k)
     if fit is None:
         return small_table(spark, [], _RESULT)
     clusters = small_table(spark, cluster_rows(fit), cluster_columns(bands))
     clusters = clusters.withColumn("total_cost", F.lit(float(fit.tally.costs.sum())))
     assigned = tiles.withColumn("nearest", cluster_layers(bands, fit.centres))
-    clustered = materialize(assigned.select("scene_id", *PLACEMENT, "nearest.*"))
+    clustered = assigned.select("scene_id", *PLACEMENT, "nearest.*")
+    cell_type = "int8" if k < 128 else "int32"
     concurrently(
         spark,
-        lambda: write_rasters(clustered, f"{output}/maps", ["prediction"]),
+        lambda: write_grids(clustered, f"{output}/maps", cell_type, ["prediction"]),
         lambda: write_table(clusters.coalesce(1), f"{output}/reports/clusters"),
     )
     cells = explode_tiles(clustered).withColumns(scene_position())

@@ -5,7 +5,7 @@ values of the same kinds, and NumPy arrays for array columns. Spark does the par
 and shuffling around it.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import groupby
 from typing import NamedTuple
 
@@ -16,9 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
+from tilewright.schemas import layer_columns
+
 _BATCH_BYTES = 16 << 20
 _BATCH_ROWS = 4096
 _LAYER_FIELDS = ["cols", "rows", "cell_type", "no_data", "cells"]
+# What holds the cells of the types that do not fit an int.
+_ELEMENTS = {"int64": "bigint", "float64": "double"}
 
 
 class Layer(NamedTuple):
@@ -98,6 +102,42 @@ def tile_function(kernel: Callable, returns: str) -> Callable[..., Column]:
     return F.arrow_udf(run, spark_type).asNondeterministic()
 
 
+def cell_function(kernel: Callable, cell_types: Mapping[str, str]) -> Callable[..., Column]:
+    """A column function of layers that works cell by cell, on all tiles of a batch at once.
+
+    ``kernel`` gets a flat array of cells per layer, with NaN for NoData, and returns one for each
+    entry of ``cell_types``. The result is a struct of such layers. One is null if it has no data,
+    as when one of the arguments is null.
+    """
+    columns = [layer_columns([name], _ELEMENTS.get(it, "int")) for name, it in cell_types.items()]
+    spark_type = DataType.fromDDL(", ".join(columns))
+    fields = list(to_arrow_type(spark_type))
+
+    def run(*layers: pa.Array) -> pa.Array:
+        complete = np.all([it.is_valid().to_numpy(zero_copy_only=False) for it in layers], axis=0)
+        results = kernel(*[_flat_cells(layer.filter(complete))[0] for layer in layers])
+        made = [
+            _layers_like(layers[0], complete, cells, cell_types[field.name], field.type)
+            for cells, field in zip(results, fields)
+        ]
+        return pa.StructArray.from_arrays(made, fields=fields)
+
+    return F.arrow_udf(run, spark_type).asNondeterministic()
+
+
+def _layers_like(
+    model: pa.StructArray, present: np.ndarray, cells: np.ndarray, cell_type: str, kind: pa.DataType
+) -> pa.StructArray:
+    """Layers of the sizes of ``model``, from the flat cells of the rows that are ``present``."""
+    cols, rows, *_, lists = model.flatten()
+    offsets = np.append(0, np.cumsum(lists.value_lengths().fill_null(0).to_numpy() * present))
+    has_data = np.diff(np.append(0, np.cumsum(~np.isnan(cells)))[offsets]) > 0
+    numbers = _pack_numbers(cells, kind["cells"].type.value_type)
+    fields = [cols, rows, pa.repeat(cell_type, len(model)), pa.nulls(len(model), numbers.type)]
+    fields.append(pa.ListArray.from_arrays(offsets, numbers, kind["cells"].type))
+    return pa.StructArray.from_arrays(fields, fields=list(kind), mask=pa.array(~has_data))
+
+
 def _is_layer(kind: pa.DataType) -> bool:
     return pa.types.is_struct(kind) and [field.name for field in kind] == _LAYER_FIELDS
 
@@ -122,17 +162,22 @@ def _to_python(column: pa.Array) -> list:
     return column.to_pylist()
 
 
-def _unpack_layers(column: pa.StructArray) -> list[Layer | None]:
-    *described, cells = column.flatten()
+def _flat_cells(layers: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
+    """The cells of all layers in a row, with NaN for NoData, and where each layer starts."""
+    *_, no_data, cells = layers.flatten()
     offsets = cells.offsets.to_numpy()
     flat = cells.values[offsets[0] : offsets[-1]]
     values = flat.to_numpy(zero_copy_only=False).astype(np.float64)
-    sentinels = described[-1].to_numpy(zero_copy_only=False)
-    values[values == np.repeat(sentinels, np.diff(offsets))] = np.nan
-    starts = (offsets - offsets[0]).tolist()
+    values[values == np.repeat(no_data.to_numpy(zero_copy_only=False), np.diff(offsets))] = np.nan
+    return values, offsets - offsets[0]
+
+
+def _unpack_layers(column: pa.StructArray) -> list[Layer | None]:
+    values, starts = _flat_cells(column)
+    described = map(_to_python, column.flatten()[:-1])
     return [
         cols and Layer(values[start : start + cols * rows].reshape(rows, cols), cell_type, no_data)
-        for start, cols, rows, cell_type, no_data in zip(starts, *map(_to_python, described))
+        for start, cols, rows, cell_type, no_data in zip(starts.tolist(), *described)
     ]
 
 

@@ -5,16 +5,13 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tilewright.kernels import map_batches, map_rows
-from tilewright.ml.centres import Fit, Tally, tally_points
+from tilewright.kernels import map_batches
+from tilewright.ml.centres import Fit, Tally, draw_candidates, tally_points
 from tilewright.operators.cells import drop_no_data
 
-SEED = 42
-# One task chooses the starting centres from about this many cells.
-START_CELLS = 32_768
 _BLOCK_CELLS = 16_384
 _BLOCK_COLUMNS = "n_cells int, dtype string, points binary"
 
@@ -108,12 +105,22 @@ def measure(blocks: DataFrame, models: dict[int, np.ndarray]) -> dict[int, Fit]:
     return {model: Fit(centres, tally(model, centres)) for model, centres in models.items()}
 
 
-def draw_start_cells(blocks: DataFrame, n_all: Column, keep: Sequence[str]) -> DataFrame:
-    """Blocks with about as many of ``n_all`` cells as one task should fit; all, if they are few."""
+def draw_from_blocks(blocks: DataFrame, n_lanes: int, salt: int) -> DataFrame:
+    """One pass that draws up to ``n_lanes`` cells per ``scene_id``, far from its ``centres``."""
 
-    def draw(block):
-        chances = np.random.default_rng([SEED, block["number"]]).random(block["n_cells"])
-        return _pack(unpack(block).compress(chances < block["share"], axis=1))
+    def run(batches):
+        for batch in batches:
+            for block in batch:
+                chosen = block.get("centres") and np.array(block["centres"])
+                drawn = draw_candidates(unpack(block), chosen, n_lanes, salt)
+                yield {"scene_id": block["scene_id"], "entries": drawn.tolist()}
 
-    numbered = blocks.withColumn("number", F.monotonically_increasing_id())
-    return map_rows(numbered.withColumn("share", START_CELLS / n_all), draw, keep, _BLOCK_COLUMNS)
+    entry = F.col("entry")
+    return (
+        map_batches(blocks, run, ["scene_id"], "entries array<array<double>>")
+        .select("scene_id", F.explode("entries").alias("entry"))
+        .groupBy("scene_id", entry[0])
+        .agg(F.max(entry).alias("entry"))
+        .groupBy("scene_id")
+        .agg(F.collect_list(F.slice(entry, 3, F.array_size(entry))).alias("drawn"))
+    )

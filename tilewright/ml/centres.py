@@ -4,7 +4,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-_LOCAL_STEPS = 100
+# 2 ** 64 divided by the golden ratio.
+_HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Tally(NamedTuple):
@@ -57,10 +58,12 @@ def cluster_means(centres: np.ndarray, tally: Tally) -> np.ndarray:
 def improve(centres: np.ndarray, tally: Tally, k: int, tolerance: float) -> np.ndarray | None:
     """Better centres in ascending order, or ``None`` if these are settled.
 
-    They are settled if none is empty, none is missing, and moving them to their means would lower
+    They are settled if none is empty, missing or spare, and moving them to their means would lower
     the cost by no more than the share ``tolerance``. A missing one starts at the worst point.
     """
     means, used = cluster_means(centres, tally), tally.counts > 0
+    if used.sum() > k:
+        return _ascending(_merge_closest(means[used], tally.counts[used], k))
     # Differences in squared distance below this are lost in the arithmetic of the assignment.
     noise = 1e-14 * (centres**2).sum(axis=1).max()
     if used.sum() < k and tally.worst_distance > noise:
@@ -71,30 +74,39 @@ def improve(centres: np.ndarray, tally: Tally, k: int, tolerance: float) -> np.n
     return _ascending(means[used])
 
 
-def fit_points(points: np.ndarray, k: int, tolerance: float, seed: int, restarts: int = 2) -> Fit:
-    """Settled centres for as many points as one task can hold; the best of several runs."""
-    random, fits = np.random.default_rng(seed), []
-    for _ in range(restarts):
-        centres = _spread_seeds(points, k, random)
-        for _ in range(_LOCAL_STEPS):
-            fit = Fit(centres, tally_points(points, centres))
-            if (centres := improve(*fit, k, tolerance)) is None:
-                break
-        fits.append(fit)
-    return min(fits, key=lambda fit: fit.tally.costs.sum())
-
-
-def _spread_seeds(points: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """Up to k different points, by k-means++ (Arthur and Vassilvitskii, 2007)."""
-    chosen = [random.integers(points.shape[1])]
-    distances = np.inf
-    while len(chosen) < k:
-        distances = np.minimum(distances, ((points - points[:, chosen[-1:]]) ** 2).sum(axis=0))
-        running = distances.cumsum()
-        if not running[-1]:
-            break
-        chosen.append(running.searchsorted(random.random() * running[-1], side="right"))
-    return _ascending(points[:, chosen].T)
+def draw_candidates(
+    points: np.ndarray, chosen: np.ndarray | None, n_lanes: int, salt: int
+) -> np.ndarray:
+    """A row of lane, ticket and point for each lane; the highest ticket of a lane wins its draw.
+
+    A point's chance grows with its squared distance from the ``chosen`` ones. Its lane and its luck
+    are hashes of its values, so the winners do not depend on how the points are partitioned.
+    """
+    hashes = np.full(points.shape[1], salt, np.uint64)
+    for bits in (*points.view(np.uint64), 0):
+        hashes = (hashes ^ bits ^ bits >> 32) * _HASH_MULTIPLIER
+        hashes ^= hashes >> 29
+    tickets = -1 / np.log(((hashes >> 32) + 0.5) / 2**32)
+    if chosen is not None:
+        tickets *= nearest_centre(points, chosen)[1]
+    lanes, highest = (hashes % n_lanes).astype(int), np.zeros(n_lanes)
+    np.maximum.at(highest, lanes, tickets)
+    leading = np.flatnonzero(tickets == highest[lanes])
+    winners = leading[np.unique(lanes[leading], return_index=True)[1]]
+    return np.column_stack([lanes[winners], tickets[winners], points[:, winners].T])
+
+
+def _merge_closest(means: np.ndarray, counts: np.ndarray, k: int) -> np.ndarray:
+    """Join the two clusters whose union adds least to the cost, until k are left (Ward, 1963)."""
+    while len(means) > k:
+        apart = np.square(means[:, None] - means).sum(axis=2) / (1 / counts[:, None] + 1 / counts)
+        np.fill_diagonal(apart, np.inf)
+        a, b = divmod(apart.argmin(), len(means))
+        means[a] += (means[b] - means[a]) * counts[b] / (counts[a] + counts[b])
+        counts[a] += counts[b]
+        others = np.arange(len(means)) != b
+        means, counts = means[others], counts[others]
+    return means
 
 
 def _ascending(centres: np.ndarray) -> np.ndarray:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import (
     Classifier,
     DecisionTreeClassificationModel,
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilewright.functions.quality import MASKED_CLASSES
-from tilewright.ml.stages import DropMasked, DropNoData, RestoreLabels
+from tilewright.ml.stages import DropMasked, DropNoData, ExplodeTiles, RestoreLabels
 from tilewright.ml.trees import Tree, read_tree, tree_class, tree_layer
 from tilewright.operators.cells import assemble_tiles, explode_tiles, usable_cells
 from tilewright.runtime import core_count
@@ -52,6 +52,64 @@ def feature_vectors(
     return usable_cells(cells, bands, masked).withColumn("features", features).drop(QUALITY, *bands)
 
 
+class LabelClassifier(Estimator):
+    """Fits a classifier to ``_features`` and a ``label`` that may be any whole number.
+
+    Its model has two stages: the fitted classifier, and one that names the label in ``output``.
+    """
+
+    def __init__(self, classifier: Classifier, output: str):
+        super().__init__()
+        self._classifier, self._output = classifier, output
+
+    def _fit(self, dataset: DataFrame) -> PipelineModel:
+        found = dataset.select("label").distinct().limit(_MAX_CLASSES + 1).collect()
+        if not found:
+            raise NoTrainingCells("no cell is labelled, cloud-free and has data in every band")
+        if len(found) > _MAX_CLASSES:
+            raise ValueError(f"over {_MAX_CLASSES} different labels; is the label a key?")
+        labels = sorted(label for (label,) in found)
+
+        index = (F.array_position(F.lit(labels), F.col("label")) - 1).cast("double")
+        # Declaring the number of classes spares the classifier a pass to count them.
+        declared = {"ml_attr": {"type": "nominal", "num_vals": max(len(labels), 2)}}
+        # Classifiers draw rows by position. In a fixed order, the same cells give the same model.
+        place = F.xxhash64(*dataset.drop("_features").columns).alias("_place")
+        indexed = dataset.select(place, "_features", index.alias("_label", metadata=declared))
+        spread = indexed.repartition(core_count(dataset.sparkSession), "_place")
+        estimator = self._classifier.copy()
+        estimator.setFeaturesCol("_features").setLabelCol("_label").setPredictionCol("_class")
+        model = estimator.fit(spread.sortWithinPartitions("_place"))
+        if getattr(model, "hasSummary", False):
+            # The summary of a two-class model holds the session, which cannot be sent to tasks.
+            model._java_obj.setSummary(dataset.sparkSession._jvm.scala.Option.empty())
+        return PipelineModel([model, RestoreLabels("_class", self._output, labels)])
+
+
+def cell_stages(
+    bands: Sequence[str],
+    classifier: Classifier | None = None,
+    masked: Sequence[int] = MASKED_CLASSES,
+    output: str = "_prediction",
+) -> list:
+    """The stages that learn from cells: mask clouds, drop NoData, pack the bands, classify."""
+    return [
+        DropMasked(QUALITY, masked),
+        DropNoData([*bands, "label"]),
+        VectorAssembler(inputCols=list(bands), outputCol="_features"),
+        LabelClassifier(classifier or decision_tree(), output),
+    ]
+
+
+def tile_pipeline(bands: Sequence[str], classifier: Classifier | None = None) -> Pipeline:
+    """A pipeline to fit on tiles with a ``label`` layer.
+
+    Its model gives a row with a ``prediction`` per usable cell: for the labelled ones if the tiles
+    have that layer, and for all if they do not.
+    """
+    return Pipeline(stages=[ExplodeTiles(), *cell_stages(bands, classifier, output="prediction")])
+
+
 class CellClassifier:
     """A fitted pipeline: mask clouds, drop NoData, pack the bands, classify, name the class."""
 
@@ -74,27 +132,9 @@ class CellClassifier:
         masked: Sequence[int] = MASKED_CLASSES,
     ) -> "CellClassifier":
         """Learn ``label``, which may be any whole number, from all usable cells that have one."""
-        training = usable_cells(cells, [*bands, "label"], masked)
-        found = training.select("label").distinct().limit(_MAX_CLASSES + 1).collect()
-        if not found:
-            raise NoTrainingCells("no cell is labelled, cloud-free and has data in every band")
-        if len(found) > _MAX_CLASSES:
-            raise ValueError(f"over {_MAX_CLASSES} different labels; is the label a key?")
-        labels = sorted(label for (label,) in found)
-
-        assembler = VectorAssembler(inputCols=list(bands), outputCol="_features")
-        index = (F.array_position(F.lit(labels), F.col("label")) - 1).cast("double")
-        # Declaring the number of classes spares the classifier a pass to count them.
-        declared = {"ml_attr": {"type": "nominal", "num_vals": max(len(labels), 2)}}
-        # Classifiers draw rows by position. In a fixed order, the same cells give the same model.
-        ordered = training.repartition(core_count(cells.sparkSession), *training.columns)
-        ordered = ordered.sortWithinPartitions(*bands, "label")
-        indexed = ordered.select(*bands, index.alias("_label", metadata=declared))
-        estimator = (classifier or decision_tree()).copy()
-        estimator.setFeaturesCol("_features").setLabelCol("_label").setPredictionCol("_class")
-        model = estimator.fit(assembler.transform(indexed))
-        stages = [DropMasked(QUALITY, masked), DropNoData(bands), assembler, model]
-        return cls(PipelineModel([*stages, RestoreLabels("_class", "_prediction", labels)]))
+        *steps, fitted = Pipeline(stages=cell_stages(bands, classifier, masked)).fit(cells).stages
+        mask, _, assembler = steps
+        return cls(PipelineModel([mask, DropNoData(bands), assembler, *fitted.stages]))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "CellClassifier":

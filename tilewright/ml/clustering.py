@@ -1,12 +1,11 @@
-"""K-means over cells, including the cases that Spark ML's estimator does not serve.
+"""K-means over cells. Every fit, its seeding included, takes in all cells.
 
-That fits one model on rows of vectors. Imagery also calls for starting from given centres, a model
-per scene, and several values of k from the same passes. Clusters are numbered by ascending centre.
-A sample only ever chooses where to start: every result is measured and settled on all cells.
+Spark ML's estimator fits the models of a whole table. It cannot start from given centres or fit a
+model per scene, so these run as passes over packed blocks. Clusters go by ascending centre.
 """
 
-from collections.abc import Iterable, Sequence
-from functools import reduce
+from collections.abc import Sequence
+from functools import partial, reduce
 
 import numpy as np
 from pyspark.ml import Pipeline
@@ -16,29 +15,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tilewright.functions.columns import quoted
-from tilewright.kernels import Layer, map_groups, map_rows, tile_function
+from tilewright.kernels import cell_function, map_rows
 from tilewright.ml.blocks import (
-    SEED,
-    START_CELLS,
     cell_blocks,
-    draw_start_cells,
+    draw_from_blocks,
     measure,
     read_tally,
     tally_blocks,
     tile_blocks,
-    unpack,
 )
-from tilewright.ml.centres import Fit, Tally, cluster_means, fit_points, improve, nearest_centre
+from tilewright.ml.centres import Fit, cluster_means, improve, nearest_centre
 from tilewright.ml.stages import DropNoData
 from tilewright.operators.cells import drop_no_data
 from tilewright.operators.joins import join_lookup
-from tilewright.runtime import cached, materialize, materialize_measured
-from tilewright.schemas import layer_type
+from tilewright.runtime import cached, concurrently, materialize, materialize_measured
 
-# Centres are settled once a further step would lower the cost by less than this share. A start is
-# taken further, so that one pass over all cells usually confirms it.
+_SEED = 42
+# Centres are settled once a further step would lower the cost by less than this share.
 _TOLERANCE = 0.01
-_START_TOLERANCE = 0.002
+# For a scene, so many rounds each draw so many candidates per cluster.
+_SEEDING_ROUNDS, _OVERSAMPLING = 2, 2
 _SCENE_STATE = (
     "settled boolean, centres array<array<double>>, counts array<bigint>, costs array<double>"
 )
@@ -65,61 +61,45 @@ def _settle(blocks: DataFrame, starts: dict[int, np.ndarray]) -> dict[int, Fit]:
     return fits
 
 
-def _fit_blocks(blocks: Iterable[dict], k: int, restarts: int) -> Fit:
-    """A fit in one task. Sorting makes it independent of the order in which the cells came."""
-    points = np.hstack([unpack(block) for block in blocks])
-    mixed = np.sqrt(np.arange(len(points)) + 2.5) @ points
-    return fit_points(points.take(mixed.argsort(), axis=1), k, _START_TOLERANCE, SEED, restarts)
-
-
-def fit_clusters(blocks: DataFrame, ks: Sequence[int]) -> dict[int, Fit]:
-    """A model for each k, with fewer clusters only if there are fewer different cells."""
-
-    def start(key, sample):
-        yield {"centres": _fit_blocks(sample, key["k"], restarts=5).centres.tolist()}
-
-    blocks, n_cells = materialize_measured(blocks, F.sum("n_cells"))
-    if not n_cells:
-        return {}
-    drawn = draw_start_cells(blocks, F.lit(n_cells), []).withColumn("k", F.explode(F.lit(list(ks))))
-    starts = map_groups(drawn, start, ["k"], "centres array<array<double>>", partitions=len(ks))
-    return _settle(blocks, {k: np.array(centres) for k, centres in sorted(starts.collect())})
-
-
 def kmeans_pipeline(bands: Sequence[str], k: int, max_iter: int = 20) -> Pipeline:
     """Spark ML's k-means on a cell table. Put :class:`ExplodeTiles` before it to take tiles."""
     assembler = VectorAssembler(inputCols=list(bands), outputCol="features")
-    kmeans = KMeans(k=k, maxIter=max_iter, seed=SEED)
+    kmeans = KMeans(k=k, maxIter=max_iter, seed=_SEED)
     return Pipeline(stages=[DropNoData(bands), assembler, kmeans])
 
 
-def fit_cell_clusters(cells: DataFrame, bands: Sequence[str], k: int) -> Fit | None:
-    """A model of a cell table, started by Spark ML's k-means and settled on all cells."""
-    blocks, n_cells = materialize_measured(cell_blocks(cells, bands), F.sum("n_cells"))
-    if not n_cells:
-        return None
-    drawn = cells.select(*bands).sample(min(1.0, START_CELLS / n_cells), SEED)
-    model = kmeans_pipeline(bands, k, max_iter=5).fit(materialize(drawn)).stages[-1]
-    return _settle(blocks, {k: np.unique(model.clusterCenters(), axis=0)})[k]
+def fit_clusters(cells: DataFrame, bands: Sequence[str], ks: Sequence[int]) -> dict[int, Fit]:
+    """A model for each k, with fewer clusters only if there are fewer different cells.
+
+    ``cells`` is read several times, so it should be stored. Spark ML may leave a cluster empty or
+    stop early; the pass that measures its models mends that.
+    """
+
+    def fit(k):
+        model = kmeans_pipeline(bands, k).fit(cells).stages[-1]
+        return np.unique(model.clusterCenters(), axis=0)
+
+    cells = drop_no_data(cells, bands).select(*bands)
+    if cells.isEmpty():
+        return {}
+    fitted = concurrently(cells.sparkSession, *[partial(fit, k) for k in ks])
+    return _settle(cell_blocks(cells, bands), dict(zip(ks, fitted)))
 
 
 def fit_scene_clusters(tiles: DataFrame, bands: Sequence[str], k: int) -> DataFrame:
     """A model for every scene: a row per ``cluster`` with its centre, ``n_cells`` and ``cost``.
 
-    A small scene is fitted in one task. A large one gets only its start from one task, and is then
-    settled by passes that all large scenes share.
+    All scenes share the same passes, whatever their size, and leave them once they are settled.
+    The first draw more candidates than needed (k-means||; Bahmani and others, 2012), the next
+    weighs them so that they can be merged down to k, and the rest are steps of Lloyd's algorithm.
     """
-
-    def start(key, sample):
-        return _scene_state(*_fit_blocks(sample, k, restarts=2), key["n_all"] <= START_CELLS)
-
     blocks = materialize(tile_blocks(tiles, bands, ["scene_id"]))
-    sizes = blocks.groupBy("scene_id").agg(F.sum("n_cells").alias("n_all"))
-    keys = ["scene_id", "n_all"]
-    drawn = draw_start_cells(join_lookup(blocks, sizes, ["scene_id"]), F.col("n_all"), keys)
-    states = [materialize(map_groups(drawn, start, keys, _SCENE_STATE).drop("n_all"))]
-    while not (moving := states[-1].where(~F.col("settled"))).isEmpty():
-        states.append(materialize(_improve_scenes(blocks, moving.select("scene_id", "centres"), k)))
+    moving, n_moving, states = _draw_scene_candidates(blocks, k), 1, []
+    while n_moving:
+        improved = _improve_scenes(blocks, moving, k)
+        state, n_moving = materialize_measured(improved, F.count_if(~F.col("settled")))
+        moving = state.where(~F.col("settled")).select("scene_id", "centres")
+        states.append(state)
 
     settled = reduce(DataFrame.unionByName, states).where("settled")
     listed = F.posexplode(F.arrays_zip("centres", "counts", "costs")).alias("cluster", "it")
@@ -132,9 +112,16 @@ def fit_scene_clusters(tiles: DataFrame, bands: Sequence[str], k: int) -> DataFr
     )
 
 
-def _scene_state(centres: np.ndarray, tally: Tally, settled: bool) -> list[dict]:
-    numbers = {"centres": centres.tolist(), "counts": tally.counts, "costs": tally.costs}
-    return [{"settled": settled, **numbers}]
+def _draw_scene_candidates(blocks: DataFrame, k: int) -> DataFrame:
+    first = draw_from_blocks(blocks, _OVERSAMPLING * k, _SEED)
+    chosen = first.withColumnRenamed("drawn", "centres")
+    for number in range(1, _SEEDING_ROUNDS):
+        chosen = materialize(chosen)
+        assigned = join_lookup(blocks, chosen, ["scene_id"])
+        drawn = draw_from_blocks(assigned, _OVERSAMPLING * k, _SEED + number)
+        both = F.sort_array(F.array_union("centres", "drawn")).alias("centres")
+        chosen = chosen.join(drawn, "scene_id").select("scene_id", both)
+    return chosen
 
 
 def _improve_scenes(blocks: DataFrame, moving: DataFrame, k: int) -> DataFrame:
@@ -144,7 +131,8 @@ def _improve_scenes(blocks: DataFrame, moving: DataFrame, k: int) -> DataFrame:
         centres = np.array(scene["centres"])
         tally = read_tally(scene["slots"])
         better = improve(centres, tally, k, _TOLERANCE)
-        return _scene_state(centres if better is None else better, tally, settled=better is None)
+        state = {"settled": better is None, "counts": tally.counts, "costs": tally.costs}
+        yield state | {"centres": (centres if better is None else better).tolist()}
 
     assigned = join_lookup(blocks, moving, ["scene_id"])
     measured = (
@@ -198,13 +186,10 @@ def cluster_layers(bands: Sequence[str], centres: np.ndarray) -> Column:
     """A tile's layers ``prediction``, the nearest centre, and ``sq_distance``, in a struct."""
 
     def assign(*layers):
-        if any(layer is None for layer in layers):
-            return None, None
-        cells = np.stack([layer.cells for layer in layers])
-        complete = ~np.isnan(cells.sum(axis=0))
-        clusters, distances = np.full((2, *complete.shape), np.nan)
-        clusters[complete], distances[complete] = nearest_centre(cells[:, complete], centres)
-        return Layer(clusters, "int8" if len(centres) < 128 else "int32"), Layer(distances)
-
-    returns = f"prediction {layer_type('int')}, sq_distance {layer_type('double')}"
-    return tile_function(assign, returns)(*bands)
+        complete = ~np.isnan(sum(layers))
+        results = np.full((2, len(complete)), np.nan)
+        results[:, complete] = nearest_centre(np.stack([it[complete] for it in layers]), centres)
+        return results
+
+    cell_types = {"prediction": "int8" if len(centres) < 128 else "int32", "sq_distance": "float64"}
+    return cell_function(assign, cell_types)(*bands)

@@ -1,7 +1,6 @@
 """Decision trees as rules, which score cells in generated code and tiles where they lie."""
 
 import math
-import re
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -12,10 +11,10 @@ from pyspark.sql import functions as F
 
 from tilewright.functions.columns import quoted
 from tilewright.functions.quality import MASKED_CLASSES, clear_cells
-from tilewright.kernels import Layer, tile_function
+from tilewright.kernels import cell_function
 from tilewright.operators.joins import first_by
 from tilewright.runtime import small_table
-from tilewright.schemas import QUALITY, layer_type
+from tilewright.schemas import QUALITY
 
 
 class Split(NamedTuple):
@@ -39,16 +38,15 @@ def below(band: str, limit: float, then: Tree, otherwise: Tree) -> Split:
 def read_tree(
     model: DecisionTreeClassificationModel, bands: Sequence[str], labels: Sequence[int]
 ) -> Tree:
-    """The rules of a fitted tree. PySpark shows its nodes only as text, listed depth first."""
-    listed = re.finditer(r"If \(feature (\d+) <= (\S+)\)|Predict: (\d+)", model.toDebugString)
+    """The rules of a fitted tree, from the nodes of the model in the JVM, which PySpark hides."""
 
-    def next_node():
-        feature, threshold, leaf = next(listed).groups()
-        if leaf:
-            return labels[int(leaf)]
-        return Split(bands[int(feature)], float(threshold), next_node(), next_node())
+    def read(node):
+        if not node.numDescendants():
+            return labels[int(node.prediction())]
+        split, children = node.split(), map(read, (node.leftChild(), node.rightChild()))
+        return Split(bands[split.featureIndex()], split.threshold(), *children)
 
-    return next_node()
+    return read(model._java_obj.rootNode())
 
 
 def _splits(tree: Tree, node_id: int = 1) -> Iterator[tuple[int, Split]]:
@@ -92,19 +90,15 @@ def tree_layer(
         return np.where(goes_low, classes(node.low, cells), classes(node.high, cells))
 
     def score(*layers):
-        if any(layer is None for layer in layers):
-            return None
-        cells = {name: layer.cells for name, layer in zip(names, layers)}
-        skipped = np.isnan(sum(cells.values()))
+        cells = dict(zip(names, layers))
+        skipped = np.isnan(sum(layers))
         if masked is not None:
             skipped |= ~clear_cells(cells[QUALITY], masked)
-        if skipped.all():
-            return None
-        return Layer(np.where(skipped, np.nan, classes(tree, cells)), "int32")
+        return [np.where(skipped, np.nan, classes(tree, cells))]
 
     leaves = [tree, *[child for _, split in _splits(tree) for child in (split.low, split.high)]]
     is_wide = any(not isinstance(leaf, Split) and abs(leaf) >= 2**31 for leaf in leaves)
-    return tile_function(score, layer_type("bigint" if is_wide else "int"))(*names)
+    return cell_function(score, {"classes": "int64" if is_wide else "int32"})(*names).classes
 
 
 def describe_tree(tree: Tree, cells: DataFrame) -> DataFrame:

@@ -57,12 +57,15 @@ def join_lookup(
     on: Sequence[str],
     how: str = "inner",
     many_per_key: bool = False,
+    once_per_key: bool = False,
 ) -> DataFrame:
     """Join bulky ``rows`` to a lighter table, inner or left, moving as few of them as possible.
 
     The lookup is computed once and measured. If it is small it is broadcast and ``rows`` stay where
     they are. Otherwise those that can find a partner are shuffled, with hot keys split. A lookup
     with ``many_per_key`` is not broadcast if it has a hot key, whose matches one task would make.
+    Finding hot keys reads the keys of ``rows`` once more, which repeats any kernel that made them;
+    say ``once_per_key`` if no two of them share a key, and they are not read.
     """
     lookup, n_rows, n_bytes = materialize_measured(lookup, F.count("*"), total_bytes(lookup))
     key = _key_hash(rows, on)
@@ -71,6 +74,8 @@ def join_lookup(
         return rows.join(F.broadcast(lookup), list(on), how)
     if how == "inner":
         rows = _thin(rows, lookup.select(key.alias("_key")), n_rows, on)
+    if once_per_key and not many_per_key:
+        return rows.join(lookup.hint("merge"), list(on), how)
     return join_skewed(rows, lookup, on, how)
 
 
@@ -87,18 +92,24 @@ def _thin(rows: DataFrame, hashes: DataFrame, n_hashes: int, on: Sequence[str])
     return rows.join(F.broadcast(hashes), key == F.col("_key"), "left_semi")
 
 
+def split_by_keys(
+    rows: DataFrame, keys: DataFrame, on: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key is surely not among ``keys``, and the others. No row is shuffled."""
+    key = _key_hash(rows, on)
+    hashes, n_hashes = materialize_measured(keys.select(key.alias("_key")), F.count("*"))
+    if not n_hashes:
+        return rows, rows.limit(0)
+    known = KeyFilter(hashes, n_hashes, broadcast_limit(rows))
+    return known.failing(rows, key), known.passing(rows, key)
+
+
 def split_repeated(rows: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The rows whose key surely comes once, and the others. Only the keys are shuffled for it.
 
     This lets bulky rows with few copies bypass the shuffle that removes the copies.
     """
-    key = _key_hash(rows, on)
-    repeated = rows.groupBy(key.alias("_key")).count().where("count > 1").select("_key")
-    repeated, n_repeated = materialize_measured(repeated, F.count("*"))
-    if not n_repeated:
-        return rows, rows.limit(0)
-    known = KeyFilter(repeated, n_repeated, broadcast_limit(rows))
-    return known.failing(rows, key), known.passing(rows, key)
+    return split_by_keys(rows, rows.groupBy(*on).count().where("count > 1"), on)
 
 
 def _key_hash(typed_like: DataFrame, on: Sequence[str]) -> Column:
@@ -112,25 +123,32 @@ def _rows_per_slice(rows: DataFrame) -> int:
     return setting(rows.sparkSession, "rowsPerSlice", _ROWS_PER_SLICE)
 
 
-def _hot_keys(rows: DataFrame, key: Column) -> DataFrame | None:
+def _slice_counts(rows: DataFrame, key: Column) -> DataFrame:
     """The keys with too many rows for one task, and into how many slices each should go."""
     slices = F.ceil(F.count("*") / _rows_per_slice(rows)).alias("_slices")
-    sliced = rows.groupBy(key.alias("_hot")).agg(slices)
-    hot = sliced.where(F.col("_slices") > 1).orderBy(F.desc("_slices")).limit(_HOT_KEYS).toArrow()
+    return rows.groupBy(key.alias("_hot")).agg(slices).where(F.col("_slices") > 1)
+
+
+def _hot_keys(rows: DataFrame, key: Column) -> DataFrame | None:
+    hot = _slice_counts(rows, key).orderBy(F.desc("_slices")).limit(_HOT_KEYS).toArrow()
     return rows.sparkSession.createDataFrame(hot) if hot.num_rows else None
 
 
 def _with_slice(rows: DataFrame, hot: DataFrame, key: Column, name: str, every: bool) -> DataFrame:
     """Put each row in one slice of its key, or copy it to ``every`` slice."""
     slices = F.coalesce("_slices", F.lit(1))
-    # The slice follows from the row's values, so a task that runs again makes the same choice.
-    plain = [field.name for field in rows.schema if _is_light(field.dataType)]
-    one = F.pmod(F.xxhash64(F.lit(name), *plain), slices)
+    one = _own_slice(rows, name, slices)
     chosen = F.explode(F.sequence(F.lit(0), slices - 1)) if every else one
     marked = rows.join(F.broadcast(hot), key == F.col("_hot"), "left")
     return marked.withColumn(name, chosen).drop("_hot", "_slices")
 
 
+def _own_slice(rows: DataFrame, name: str, slices: Column) -> Column:
+    """A slice that follows from the row's values, so a task that runs again chooses the same."""
+    plain = [quoted(field.name) for field in rows.schema if _is_light(field.dataType)]
+    return F.pmod(F.xxhash64(F.lit(name), *plain), slices)
+
+
 def _is_light(kind: DataType) -> bool:
     if isinstance(kind, StructType):
         return all(_is_light(field.dataType) for field in kind)
@@ -140,10 +158,9 @@ def _is_light(kind: DataType) -> bool:
 def split_hot_keys(rows: DataFrame, on: Sequence[str], name: str) -> DataFrame:
     """Add a column that, together with ``on``, divides the rows into groups of bounded size."""
     key = _key_hash(rows, on)
-    hot = _hot_keys(rows, key)
-    if hot is None:
-        return rows.withColumn(name, F.lit(0).cast("bigint"))
-    return _with_slice(rows, hot, key, name, every=False)
+    marked = join_lookup(rows.withColumn("_hot", key), _slice_counts(rows, key), ["_hot"], "left")
+    own = _own_slice(rows, name, F.coalesce("_slices", F.lit(1)))
+    return marked.withColumn(name, own).drop("_hot", "_slices")
 
 
 def join_skewed(

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tilewright.functions.columns import all_of
+from tilewright.functions.crs import is_utm
+from tilewright.functions.grid import make_extent
 from tilewright.functions.layers import make_layer
 from tilewright.functions.quality import MASKED_CLASSES, is_clear
 from tilewright.functions.topology import covered_cells, intersects, meets_extent
@@ -20,6 +22,8 @@ from tilewright.schemas import QUALITY, TILE_KEY, WINDOW
 
 # The steps from imagery to training cells, each with the column that counts what it keeps.
 FUNNEL_STEPS = {"join": "n_joined", "burn": "n_labelled", "mask": "n_clear", "nodata": "n_complete"}
+# No imagery lies this far from the origin of its zone, so a box may be cut off there.
+_FAR_METRES = 1e9
 
 
 def _meeting(tiles: DataFrame, features: DataFrame) -> DataFrame:
@@ -32,8 +36,12 @@ def _nearby(tiles: DataFrame, features: DataFrame) -> DataFrame:
 
 
 def _burn(pairs: DataFrame, priority: str, keep: Sequence[str]) -> DataFrame:
-    position = F.explode(covered_cells("shape")).alias("position")
-    covered = pairs.select(*WINDOW, *dict.fromkeys([priority, *keep, "id"]), position)
+    """One shuffle, of an array per window and feature. The rest is within each window."""
+    # The generator keeps the filter from being pushed down and computing the array again.
+    positions = F.explode(F.array(covered_cells("shape"))).alias("position")
+    arrays = pairs.select(*WINDOW, *dict.fromkeys([priority, *keep, "id"]), positions)
+    gathered = arrays.where(F.array_size("position") > 0).repartition(*WINDOW)
+    covered = gathered.withColumn("position", F.explode("position"))
     winners = first_by(covered, ["position", *WINDOW], [priority])
     entry = F.struct("position", *keep, F.col("id").alias("label"))
     return winners.groupBy(*WINDOW).agg(F.sort_array(F.collect_list(entry)).alias("burned"))
@@ -58,7 +66,8 @@ def burn_features(
 
 def _join_burned(tiles: DataFrame, burned: DataFrame, how: str) -> DataFrame:
     """Join on the other columns of ``burned``, which name a window or a tile."""
-    return join_lookup(tiles, burned, [name for name in burned.columns if name != "burned"], how)
+    on = [name for name in burned.columns if name != "burned"]
+    return join_lookup(tiles, burned, on, how, once_per_key=set(on) >= set(TILE_KEY))
 
 
 def with_label_layer(
@@ -86,6 +95,34 @@ def cells_under(
     return pick_cells(join_lookup(tiles, zones, WINDOW, many_per_key=True), "covered", layers)
 
 
+def count_hits(tiles: DataFrame, features: DataFrame) -> DataFrame:
+    """For each ``feature_id`` that covers cells, their number and that of their scenes."""
+    pairs = _nearby(tiles, features.select("feature_id", "shape"))
+    return _count_hits(tiles, pairs, ["feature_id"])
+
+
+def count_hits_by_zone(tiles: DataFrame, drawn: DataFrame) -> DataFrame:
+    """The same for shapes in metres of an unknown UTM zone, read in the ``crs`` of every tile.
+
+    Metres are compared as they stand, so one spatial join tries all zones at once.
+    """
+    box = [
+        F.least(F.greatest(F.col("shape.bbox")[side], F.lit(-_FAR_METRES)), F.lit(_FAR_METRES))
+        for side in ("xmin", "ymin", "xmax", "ymax")
+    ]
+    shapes = drawn.select("feature_id", "shape", make_extent(*box).alias("box"))
+    windows = tiles.select(*WINDOW).distinct().where(is_utm("crs"))
+    pairs = overlap_join(windows, shapes, ("extent", "box"), F.lit(True))
+    return _count_hits(tiles, pairs, ["feature_id", "crs"])
+
+
+def _count_hits(tiles: DataFrame, pairs: DataFrame, per: Sequence[str]) -> DataFrame:
+    hits = pairs.select(*WINDOW, "feature_id", F.array_size(covered_cells("shape")).alias("n"))
+    placed = join_lookup(tiles.select(*TILE_KEY, *WINDOW), hits, WINDOW, many_per_key=True)
+    counts = F.count_distinct("scene_id").alias("n_scenes"), F.sum("n").alias("n_cells")
+    return placed.where(F.col("n") > 0).groupBy(*per).agg(*counts)
+
+
 def training_funnel(
     tiles: DataFrame,
     features: DataFrame,

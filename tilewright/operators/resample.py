@@ -33,7 +33,14 @@ def warp(
     under the centre instead, so that no class is invented.
     """
     grids = materialize(grids.select("scene_id", "bounds", "target"))
-    shares = _scatter(join_lookup(tiles, grids, ["scene_id"]), ["scene_id"], layers, nearest)
+    return warp_routed(join_lookup(tiles, grids, ["scene_id"]), grids, layers, nearest)
+
+
+def warp_routed(
+    tiles: DataFrame, grids: DataFrame, layers: Sequence[str], nearest: Collection[str] = ()
+) -> DataFrame:
+    """:func:`warp` for tiles that carry their ``bounds`` and ``target``. They are read once."""
+    shares = _scatter(tiles, ["scene_id"], layers, nearest)
 
     def fill(n_cells, parts):
         cells = np.full((len(layers), n_cells), np.nan)

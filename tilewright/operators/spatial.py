@@ -7,9 +7,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tilewright.functions.columns import reusable
-from tilewright.functions.crs import is_utm, nearby_zones, utm_projection, within_zone, zone_offset
+from tilewright.functions.crs import (
+    LONLAT_CODE,
+    is_utm,
+    nearby_zones,
+    utm_projection,
+    within_zone,
+    zone_offset,
+)
 from tilewright.functions.grid import extents_meet, make_extent, union_extent
-from tilewright.functions.shapes import parse_geometry, to_utm, vertices
+from tilewright.functions.shapes import is_off_globe, parse_geometry, reproject, to_utm, vertices
 from tilewright.operators.joins import broadcast_limit, join_skewed, total_bytes
 from tilewright.runtime import concurrently, core_count, materialize_measured
 from tilewright.schemas import WINDOW
@@ -31,13 +38,21 @@ class _Side(NamedTuple):
     n_bytes: int
 
 
-def valid_shapes(rows: DataFrame, geometry: str = "geometry", name: str = "shape") -> DataFrame:
+def valid_shapes(
+    rows: DataFrame, geometry: str = "geometry", name: str = "shape", degrees: bool = True
+) -> DataFrame:
     """Replace a GeoJSON column by the parsed shape, and drop the rows without a valid one."""
     # The generator keeps later filters from being pushed down and parsing the text again.
-    parsed = rows.withColumn(name, F.explode(F.array(parse_geometry(geometry).shape)))
+    parsed = rows.withColumn(name, F.explode(F.array(parse_geometry(geometry, degrees).shape)))
     return parsed.drop(*{geometry} - {name}).where(F.col(name).isNotNull())
 
 
+def in_lonlat(features: DataFrame, crs: str) -> DataFrame:
+    """Map each ``shape`` from an EPSG code or PROJ4 text to lon/lat, if it lies on the globe."""
+    moved = features.withColumn("shape", F.explode(F.array(reproject("shape", crs, LONLAT_CODE))))
+    return moved.where(~is_off_globe("shape"))
+
+
 def overlap_join(
     left: DataFrame,
     right: DataFrame,

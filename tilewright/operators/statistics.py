@@ -3,12 +3,13 @@
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from tilewright.functions.columns import own_step, quoted
-from tilewright.functions.layers import layer_max, layer_min
+from tilewright.functions.layers import array_sum, data_values
 from tilewright.operators.joins import join_lookup
 from tilewright.runtime import cached, materialize
 
@@ -48,6 +49,27 @@ def summarize(tiles: DataFrame, layers: Sequence[str], keys: Sequence[str]) -> D
     return _named(summary, layers)
 
 
+def summarize_tiles(tiles: DataFrame, layers: Sequence[str], keys: Sequence[str]) -> DataFrame:
+    """The same for each tile on its own, where it lies."""
+    listed = own_step(f"array({', '.join(map(quoted, layers))})")
+    present = tiles.select(*keys, F.posexplode(F.expr(listed)).alias("band", "layer"))
+    data = present.where(F.col("layer").isNotNull()).select(
+        *keys, "band", F.array_size("layer.cells").alias("size"), data_values("layer").alias("data")
+    )
+    is_whole = isinstance(data.schema["data"].dataType.elementType, IntegralType)
+    n_data = F.array_size("data").cast("bigint")
+    summary = data.select(
+        *keys,
+        "band",
+        n_data.alias("n_data"),
+        (F.col("size") - n_data).alias("n_nodata"),
+        array_sum("data", "bigint" if is_whole else "double").alias("cell_sum"),
+        F.array_min("data").alias("cell_min"),
+        F.array_max("data").alias("cell_max"),
+    )
+    return _named(summary, layers)
+
+
 def value_counts(tiles: DataFrame, layers: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
     """How often (``n``) each data ``value`` occurs, for each key and ``band``.
 
@@ -106,35 +128,42 @@ def histogram_of_counts(counts: DataFrame, keys: Sequence[str], bins: int) -> Da
     """Equal bins from each key's least to its greatest value, with one pass over the imagery."""
     counts = materialize(counts)
     ranges = counts.groupBy(*keys).agg(F.min("value").alias("lo"), F.max("value").alias("hi"))
-    return _fill_bins(join_lookup(counts, ranges, keys), keys, bins, F.sum("n"))
-
-
-def histogram(tiles: DataFrame, layer: str, keys: Sequence[str], bins: int) -> DataFrame:
-    """The same for a layer of fractions: one pass finds the ranges and a second fills the bins."""
-    ranges = tiles.groupBy(*keys).agg(
-        F.min(layer_min(layer)).alias("lo"), F.max(layer_max(layer)).alias("hi")
-    )
-    values = _values(join_lookup(tiles, ranges, keys), [layer], [*keys, "lo", "hi"])
-    return _fill_bins(values, keys, bins, F.count("*"))
-
-
-def _fill_bins(values: DataFrame, keys: Sequence[str], bins: int, weight: Column) -> DataFrame:
-    """Every bin of each key, empty ones included. A key with a single value has only bin 0."""
     low = F.col("lo").cast("double")
     span = F.col("hi") - low
     place = F.least(F.floor((F.col("value") - low) * bins / span), F.lit(bins - 1))
     group = [*keys, "lo", "hi"]
     filled = (
-        values.groupBy(*group, F.when(span > 0, place).otherwise(0).cast("int").alias("bin"))
-        .agg(weight.alias("n"))
+        join_lookup(counts, ranges, keys)
+        .groupBy(*group, F.when(span > 0, place).otherwise(0).cast("int").alias("bin"))
+        .agg(F.sum("n").alias("n"))
         .groupBy(*group)
         .agg(F.map_from_entries(F.collect_list(F.struct("bin", "n"))).alias("filled"))
     )
-    every_bin = F.explode(F.sequence(F.lit(0), F.when(span > 0, bins - 1).otherwise(0)))
-    return filled.withColumn("bin", every_bin).select(
+    every_bin = F.sequence(F.lit(0), F.when(span > 0, bins - 1).otherwise(0))
+    listed = F.transform(every_bin, lambda it: F.zeroifnull(F.try_element_at("filled", it)))
+    return list_bins(filled.withColumn("counts", listed), keys, bins)
+
+
+def count_bins(cells: np.ndarray, bins: int) -> dict:
+    """``lo``, ``hi`` and the ``counts`` of equal bins, for a raster that a kernel holds."""
+    data = cells[~np.isnan(cells)]
+    if not data.size:
+        return {}
+    low, high = data.min(), data.max()
+    if low == high:
+        return {"lo": low, "hi": high, "counts": [data.size]}
+    places = np.minimum((data - low) * bins / (high - low), bins - 1).astype(int)
+    return {"lo": low, "hi": high, "counts": np.bincount(places, minlength=bins).tolist()}
+
+
+def list_bins(counted: DataFrame, keys: Sequence[str], bins: int) -> DataFrame:
+    """A row per bin, empty ones included. A key with a single value has only bin 0."""
+    low = F.col("lo").cast("double")
+    span = F.col("hi") - low
+    return counted.select("*", F.posexplode("counts").alias("bin", "n_cells")).select(
         *keys,
         "bin",
         (low + F.col("bin") * span / bins).alias("bin_lo"),
         (low + (F.col("bin") + 1) * span / bins).alias("bin_hi"),
-        F.coalesce(F.try_element_at("filled", "bin"), F.lit(0)).alias("n_cells"),
+        "n_cells",
     )

@@ -1,6 +1,6 @@
 """Ready-made queries. Each takes a session and the folder of an archive and returns a DataFrame.
 
 Where plain SQL can state a query's result, that SQL stands beside the query as a constant, in
-DuckDB's dialect, and the tests compare the two. Queries that write files put them in a new folder
-under ``spark.checkpoint.dir``; call the job or sink behind them to choose the place yourself.
+DuckDB's dialect, and the tests compare the two. A query that writes files or reports takes the
+``output`` folder for them, and without one uses a new folder under ``spark.checkpoint.dir``.
 """

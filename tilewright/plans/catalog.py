@@ -17,6 +17,7 @@ from tilewright.operators.catalog import (
     with_bands,
 )
 from tilewright.operators.spatial import valid_shapes
+from tilewright.plans.common import Output
 from tilewright.runtime import scratch_folder
 from tilewright.sources.archive import Archive
 from tilewright.sources.imagery import StoredImagery
@@ -54,9 +55,10 @@ def catalog_file_audit(spark: SparkSession, folder: str) -> DataFrame:
     return audit.select("scene_id", "n_expected", "n_present", "n_readable", "status")
 
 
-def catalog_upsert(spark: SparkSession, folder: str) -> DataFrame:
+def catalog_upsert(spark: SparkSession, folder: str, output: Output = None) -> DataFrame:
     """The catalog after merging the feed of new, corrected and withdrawn scenes."""
-    return update_catalog(spark, folder, scratch_folder(spark, "catalog"))
+    output = output or scratch_folder(spark, "catalog-upsert")
+    return update_catalog(spark, folder, output)
 
 
 CATALOG_UPSERT_SQL = """

@@ -3,16 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tilewright.ml.blocks import tile_blocks
 from tilewright.ml.clustering import (
     assign_cells,
-    cell_blocks,
     cluster_columns,
     cluster_rows,
-    fit_cell_clusters,
     fit_clusters,
     fit_scene_clusters,
     refine_centres,
-    tile_blocks,
 )
 from tilewright.ml.presets import SIGNATURE_BANDS, SIGNATURE_CENTRES
 from tilewright.operators.cells import explode_tiles
@@ -68,10 +66,10 @@ def kmeans_per_scene(spark: SparkSession, folder: str) -> DataFrame:
 
 def kmeans_choose_k(spark: SparkSession, folder: str) -> DataFrame:
     """Clusterings with two to eight groups and their costs, to choose the number of classes."""
-    blocks = cell_blocks(Archive(spark, folder).pixels(_SEVEN_BANDS), _SEVEN_BANDS)
+    cells = materialize(Archive(spark, folder).pixels(_SEVEN_BANDS).select(*_SEVEN_BANDS))
     rows = [
         (k, *row, float(fit.tally.costs.sum()))
-        for k, fit in fit_clusters(blocks, range(2, 9)).items()
+        for k, fit in fit_clusters(cells, _SEVEN_BANDS, range(2, 9)).items()
         for row in cluster_rows(fit)
     ]
     fits = small_table(spark, rows, f"k int, {cluster_columns(_SEVEN_BANDS)}, total_cost double")
@@ -82,7 +80,7 @@ def pixel_kmeans(spark: SparkSession, folder: str) -> DataFrame:
     """Five spectral groups of cells, each named by the commonest label that falls in it."""
     cells = materialize(Archive(spark, folder).pixels(BANDS).select(*BANDS, "label"))
     names = {}
-    if fit := fit_cell_clusters(cells, BANDS, k=5):
+    if fit := fit_clusters(cells, BANDS, [5]).get(5):
         labelled = assign_cells(cells.dropna(subset="label"), BANDS, fit.centres.tolist())
         names = dict(labelled.groupBy("cluster").agg(F.mode("label", deterministic=True)).collect())
     rows = [(*row, names.get(row[0])) for row in cluster_rows(fit)]

@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from tilewright.schemas import BANDS, LAYERS
 
+# Where a query puts the files and reports that it writes on the way; None for a scratch folder.
+Output = str | None
+
 
 def count_present(array: str) -> Column:
     """How many entries of an array are not null."""

@@ -14,11 +14,11 @@ from tilewright.operators.cells import explode_tiles
 from tilewright.operators.resample import warp, warp_mosaic
 from tilewright.operators.statistics import summarize
 from tilewright.operators.targets import scene_rasters, shrunken_grids, zone_grids
-from tilewright.plans.common import IS_UTM_SQL, TILE_VIEWS_SQL
+from tilewright.plans.common import IS_UTM_SQL, TILE_VIEWS_SQL, Output
 from tilewright.runtime import scratch_folder
 from tilewright.schemas import BLUE, COLORS, GREEN, LAYERS, QUALITY, RED, RGB
 from tilewright.sinks.chips import read_chips
-from tilewright.sinks.geotiff import read_back, write_rasters, written_rasters
+from tilewright.sinks.geotiff import read_back, write_grids, written_rasters
 from tilewright.sources.archive import Archive
 
 WORLD_MERCATOR = "+proj=merc +lon_0=0 +datum=WGS84 +units=m +no_defs"
@@ -34,9 +34,10 @@ raster AS (
     FROM cell WHERE {IS_UTM_SQL} GROUP BY scene_id, crs)"""
 
 
-def geotiff_write(spark: SparkSession, folder: str) -> DataFrame:
+def geotiff_write(spark: SparkSession, folder: str, output: Output = None) -> DataFrame:
     """Each scene's red band as a full-resolution GeoTIFF, with checksums of its cells."""
-    manifest = export_scenes(spark, folder, scratch_folder(spark, "scenes"), [RED])
+    output = output or scratch_folder(spark, "geotiff-write")
+    manifest = export_scenes(spark, folder, output, [RED])
     cells = explode_tiles(read_back(manifest, [RED], "int")).withColumns(scene_position())
     red = F.coalesce(RED, F.lit(0)).cast("bigint")
     sums = cells.groupBy("scene_id").agg(
@@ -65,9 +66,10 @@ FROM raster JOIN cell USING (scene_id) GROUP BY ALL
 """
 
 
-def geotiff_write_multiband(spark: SparkSession, folder: str) -> DataFrame:
+def geotiff_write_multiband(spark: SparkSession, folder: str, output: Output = None) -> DataFrame:
     """All layers of each scene as one GeoTIFF with named bands, with a summary of each band."""
-    manifest = export_scenes(spark, folder, scratch_folder(spark, "scenes"), LAYERS)
+    output = output or scratch_folder(spark, "geotiff-write-multiband")
+    manifest = export_scenes(spark, folder, output, LAYERS)
     summary = summarize(read_back(manifest, LAYERS, "int"), LAYERS, ["scene_id"])
     bands = written_rasters(manifest).select(
         "scene_id", "dims", F.posexplode("band_names").alias("index", "band")
@@ -94,13 +96,14 @@ GROUP BY ALL
 """
 
 
-def geotiff_write_overview(spark: SparkSession, folder: str) -> DataFrame:
+def geotiff_write_overview(spark: SparkSession, folder: str, output: Output = None) -> DataFrame:
     """Each scene's colours as a GeoTIFF of a quarter of its width and height, cell by cell."""
+    output = output or scratch_folder(spark, "geotiff-write-overview")
     names = {RED: "red", GREEN: "grn", BLUE: "blu"}
     tiles = Archive(spark, folder).tiles(RGB).where(is_utm("crs")).withColumnsRenamed(names)
     colors = list(names.values())
     shrunken = warp(tiles, shrunken_grids(scene_rasters(tiles), 4), colors)
-    manifest = write_rasters(shrunken, scratch_folder(spark, "overviews"))
+    manifest = write_grids(shrunken, output)
     position = scene_position()
     return explode_tiles(read_back(manifest, colors)).select(
         "scene_id",
@@ -133,21 +136,21 @@ FROM total
 """
 
 
-def geotiff_write_any_crs(spark: SparkSession, folder: str) -> DataFrame:
-    """The red band of every scene, whatever its own system, as a GeoTIFF in World Mercator."""
-    output = scratch_folder(spark, "projected")
-    manifest = export_projected(spark, folder, output, [RED], WORLD_MERCATOR)
-    summary = summarize(read_back(manifest, [RED]), [RED], ["scene_id"]).drop("band")
+def geotiff_write_any_crs(spark: SparkSession, folder: str, output: Output = None) -> DataFrame:
+    """Every scene, whatever its own system, as a GeoTIFF in World Mercator, band by band."""
+    output = output or scratch_folder(spark, "geotiff-write-any-crs")
+    manifest = export_projected(spark, folder, output, LAYERS, WORLD_MERCATOR)
+    summary = summarize(read_back(manifest, LAYERS), LAYERS, ["scene_id"])
     rasters = written_rasters(manifest).select("scene_id", "crs", "extent.*", *width_and_height())
     return rasters.join(summary, "scene_id")
 
 
-def overview_raster(spark: SparkSession, folder: str) -> DataFrame:
+def overview_raster(spark: SparkSession, folder: str, output: Output = None) -> DataFrame:
     """One web Mercator GeoTIFF of all scenes of each UTM zone, summarised in blocks of 32 cells."""
+    output = output or scratch_folder(spark, "overview-raster")
     tiles = Archive(spark, folder).tiles([RED]).where(is_utm("crs"))
     grids = zone_grids(tiles, WEB_MERCATOR_CODE, ZONE_OVERVIEW_DIMS)
-    output = scratch_folder(spark, "zone-overviews")
-    manifest = write_rasters(warp_mosaic(tiles, grids, [RED]), output, raster="mosaic")
+    manifest = write_grids(warp_mosaic(tiles, grids, [RED]), output, raster="mosaic")
     cells = explode_tiles(read_back(manifest, [RED])).where(F.col(RED).isNotNull())
     position = scene_position()
     return cells.groupBy(
@@ -157,25 +160,26 @@ def overview_raster(spark: SparkSession, folder: str) -> DataFrame:
     ).agg(F.count("*").alias("n_data"), F.avg(RED).alias("mean_value"))
 
 
-def landcover_overview(spark: SparkSession, folder: str) -> DataFrame:
+def landcover_overview(spark: SparkSession, folder: str, output: Output = None) -> DataFrame:
     """One web Mercator class map of all scenes of each UTM zone, with its cells per class.
 
     Classes come from the nearest cell, so none is invented, and later scenes fill in under cloud.
     """
+    output = output or scratch_folder(spark, "landcover-overview")
     tiles = Archive(spark, folder).tiles([QUALITY, *tree_bands(THRESHOLD_TREE)])
     classes = tiles.withColumn("prediction", tree_layer(THRESHOLD_TREE))
     grids = zone_grids(tiles, WEB_MERCATOR_CODE, ZONE_OVERVIEW_DIMS)
     layers = ["prediction"]
     maps = warp_mosaic(classes, grids, layers, nearest=layers)
-    manifest = write_rasters(maps, scratch_folder(spark, "maps"), raster="mosaic", cell_type="int8")
+    manifest = write_grids(maps, output, "int8", raster="mosaic")
     cells = explode_tiles(read_back(manifest, layers, "int")).where(F.col("prediction").isNotNull())
     by_class = cells.groupBy(F.col("mosaic").alias("crs"), "prediction")
     return by_class.agg(F.count("*").alias("n_cells"))
 
 
-def tile_files_export(spark: SparkSession, folder: str) -> DataFrame:
+def tile_files_export(spark: SparkSession, folder: str, output: Output = None) -> DataFrame:
     """Every UTM tile with colour data as a GeoTIFF of its own, with checksums of its bands."""
-    output = scratch_folder(spark, "tile-files")
+    output = output or scratch_folder(spark, "tile-files-export")
     index = export_tiles(spark, folder, output)
     return read_chips(index.select("path"), output, COLORS, "int").select(
         "path",

@@ -11,7 +11,7 @@ from tilewright.ml.trees import tree_layer
 from tilewright.operators import ground
 from tilewright.operators.joins import join_lookup
 from tilewright.operators.render import class_image, read_palette, true_color_image
-from tilewright.plans.common import TILE_VIEWS_SQL
+from tilewright.plans.common import TILE_VIEWS_SQL, Output
 from tilewright.runtime import scratch_folder
 from tilewright.schemas import COLORS, NEAR_INFRARED, QUALITY, RGB, TILE_KEY
 from tilewright.sources.archive import Archive
@@ -38,9 +38,10 @@ def render_color_ramp(spark: SparkSession, folder: str) -> DataFrame:
     return tiles.withColumn("image", image).select(*TILE_KEY, *width_and_height(), "image.*")
 
 
-def stretched_composite(spark: SparkSession, folder: str) -> DataFrame:
+def stretched_composite(spark: SparkSession, folder: str, output: Output = None) -> DataFrame:
     """Cloud-free true-colour PNGs stretched to the 3% to 97% range, stored beside class maps."""
-    composites = render_composites(spark, folder, scratch_folder(spark, "composites"))
+    output = output or scratch_folder(spark, "stretched-composite")
+    composites = render_composites(spark, folder, output)
     bounds = [f"{color}_{end}" for color in COLORS for end in ("lo", "hi")]
     return composites.select(*TILE_KEY, *width_and_height(), "n_usable", *bounds, "png")
 
@@ -53,9 +54,10 @@ def landcover_thumbnails(spark: SparkSession, folder: str) -> DataFrame:
     return drawn.select(*TILE_KEY, *width_and_height(), "png", "class_png")
 
 
-def scene_overview(spark: SparkSession, folder: str) -> DataFrame:
+def scene_overview(spark: SparkSession, folder: str, output: Output = None) -> DataFrame:
     """The histogram of a 256 by 256 lon/lat overview of each Landsat scene's blue band."""
-    return scene_overviews(spark, folder, scratch_folder(spark, "scene-overviews"))
+    output = output or scratch_folder(spark, "scene-overview")
+    return scene_overviews(spark, folder, output)
 
 
 def clear_mosaic(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,18 +15,20 @@ from tilewright.functions.grid import width_and_height
 from tilewright.functions.quality import is_clear
 from tilewright.functions.shapes import reproject_vertices, vertices
 from tilewright.jobs.ingest import validate_labels
+from tilewright.jobs.projected_labels import recover_labels
 from tilewright.ml.classifier import feature_vectors
 from tilewright.operators import labels
-from tilewright.plans.common import count_present
+from tilewright.plans.common import Output, count_present
 from tilewright.runtime import scratch_folder
 from tilewright.schemas import BANDS, CELL_KEY, LAYERS, NEAR_INFRARED, QUALITY, RED, TILE_KEY
 from tilewright.sinks.tables import write_table
 from tilewright.sources.archive import Archive
 
 
-def label_validation(spark: SparkSession, folder: str) -> DataFrame:
+def label_validation(spark: SparkSession, folder: str, output: Output = None) -> DataFrame:
     """Whether each label can be used, and if not, why. The others go to a quarantine."""
-    checked = validate_labels(spark, folder, scratch_folder(spark, "labels"))
+    output = output or scratch_folder(spark, "label-validation")
+    checked = validate_labels(spark, folder, output)
     return checked.select("feature_id", "status")
 
 
@@ -114,17 +116,34 @@ def polygon_band_statistics(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def training_pixels(spark: SparkSession, folder: str) -> DataFrame:
+def training_pixels(spark: SparkSession, folder: str, output: Output = None) -> DataFrame:
     """The stored training set: clear cells under label shapes, with class and band values."""
+    output = output or scratch_folder(spark, "training-pixels")
     archive = Archive(spark, folder)
     tiles = archive.tiles()
     burned = labels.burn_features(tiles, archive.features(classed_only=True), keep=["feature_id"])
     training = feature_vectors(labels.labelled_cells(tiles, burned, LAYERS), BANDS)
     kept = training.select(*CELL_KEY, "feature_id", "label", "features")
-    return write_table(kept, scratch_folder(spark, "training-pixels"))
+    return write_table(kept, f"{output}/training_pixels")
 
 
 def training_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """Why a training set is thin: what each scene keeps after join, burn, mask and NoData."""
     archive = Archive(spark, folder)
     return labels.training_funnel(archive.tiles(), archive.features(classed_only=True), BANDS)
+
+
+def projected_label_recovery(spark: SparkSession, folder: str, output: Output = None) -> DataFrame:
+    """The UTM zones in which labels drawn in metres fit the imagery, and their lon/lat there."""
+    output = output or scratch_folder(spark, "projected-label-recovery")
+    points = vertices("shape")
+    return recover_labels(spark, folder, output).select(
+        "feature_id",
+        "crs",
+        "id",
+        "n_candidates",
+        "n_scenes",
+        "n_cells",
+        F.transform(points.x, lambda lon: lon - 360 * F.rint(lon / 360)).alias("lons"),
+        points.y.alias("lats"),
+    )

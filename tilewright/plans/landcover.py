@@ -5,13 +5,15 @@ from pyspark.sql import functions as F
 
 from tilewright.functions.grid import cell_size, width_and_height
 from tilewright.jobs.supervised import classify_land_cover, score_imagery, train_model
+from tilewright.jobs.tile_model import classify_tiles
 from tilewright.jobs.unsupervised import cluster_land_cover
 from tilewright.ml.presets import THRESHOLD_TREE
 from tilewright.ml.trees import tree_bands, tree_class, tree_layer
 from tilewright.operators.change import class_transitions
 from tilewright.operators.ground import clear_observations
 from tilewright.operators.patches import find_patches
-from tilewright.plans.common import TILE_VIEWS_SQL, count_present
+from tilewright.operators.smoothing import majority_filter
+from tilewright.plans.common import TILE_VIEWS_SQL, Output, count_present
 from tilewright.runtime import scratch_folder
 from tilewright.schemas import QUALITY, TILE_KEY
 from tilewright.sources.archive import Archive
@@ -33,19 +35,21 @@ def _class_cells(tiles: DataFrame) -> DataFrame:
     return cells.withColumn("prediction", tree_class(THRESHOLD_TREE))
 
 
-def landcover_supervised(spark: SparkSession, folder: str) -> DataFrame:
+def landcover_supervised(spark: SparkSession, folder: str, output: Output = None) -> DataFrame:
     """Every cell's class, from a tree trained on band files and hand-drawn labels."""
-    return classify_land_cover(spark, folder, scratch_folder(spark, "supervised"))
+    output = output or scratch_folder(spark, "landcover-supervised")
+    return classify_land_cover(spark, folder, output)
 
 
-def landcover_unsupervised(spark: SparkSession, folder: str) -> DataFrame:
+def landcover_unsupervised(spark: SparkSession, folder: str, output: Output = None) -> DataFrame:
     """Every Landsat cell's cluster, of five, and its squared distance to the centre."""
-    return cluster_land_cover(spark, folder, scratch_folder(spark, "unsupervised"))
+    output = output or scratch_folder(spark, "landcover-unsupervised")
+    return cluster_land_cover(spark, folder, output)
 
 
-def saved_model_scoring(spark: SparkSession, folder: str) -> DataFrame:
+def saved_model_scoring(spark: SparkSession, folder: str, output: Output = None) -> DataFrame:
     """Class tiles of all imagery, from a model that is trained, saved and loaded again."""
-    output = scratch_folder(spark, "scoring")
+    output = output or scratch_folder(spark, "saved-model-scoring")
     train_model(spark, folder, output)
     return score_imagery(spark, folder, output).select(
         *TILE_KEY,
@@ -108,3 +112,40 @@ WHERE from_class IS NOT NULL GROUP BY ALL
 def landcover_patches(spark: SparkSession, folder: str) -> DataFrame:
     """Connected patches of one class, such as single fields and woods, across tile seams."""
     return find_patches(_class_tiles(_tiles(spark, folder)), "prediction")
+
+
+def landcover_smooth(spark: SparkSession, folder: str) -> DataFrame:
+    """Class tiles without speckle: each cell takes the commonest class around it."""
+    smoothed = majority_filter(_class_tiles(_tiles(spark, folder)), "prediction")
+    prediction = F.col("prediction.cells").alias("prediction")
+    return smoothed.select(*TILE_KEY, *width_and_height(), prediction, "n_changed")
+
+
+LANDCOVER_SMOOTH_SQL = f"""{TILE_VIEWS_SQL},
+vote AS (
+    SELECT scene_id, scene_col + step % 3 - 1 AS scene_col, scene_row + step // 3 - 1 AS scene_row,
+           prediction AS class, count(*) AS n
+    FROM (SELECT scene_id, scene_col, scene_row, prediction, unnest(range(9)) AS step FROM scored)
+    GROUP BY ALL),
+smoothed AS (
+    SELECT scene_id, tile_col, tile_row, place, prediction AS old,
+           first(class ORDER BY n DESC, class <> prediction, class) AS new
+    FROM scored JOIN vote USING (scene_id, scene_col, scene_row) GROUP BY ALL)
+SELECT scene_id, tile_col, tile_row, width, height, list(new ORDER BY place) AS prediction,
+       count(*) FILTER (new <> old) AS n_changed
+FROM cell LEFT JOIN smoothed USING (scene_id, tile_col, tile_row, place)
+GROUP BY ALL HAVING count(new) > 0
+"""
+
+
+def tile_model_fit_apply(spark: SparkSession, folder: str, output: Output = None) -> DataFrame:
+    """Class tiles of all imagery, from one pipeline that is fitted on the labelled tiles."""
+    output = output or scratch_folder(spark, "tile-model-fit-apply")
+    return classify_tiles(spark, folder, output).select(
+        *TILE_KEY,
+        *width_and_height(),
+        count_present("prediction.cells").alias("n_usable"),
+        "n_labelled",
+        "n_correct",
+        F.col("prediction.cells").alias("prediction"),
+    )

@@ -13,7 +13,7 @@ from tilewright.ml.classifier import (
 )
 from tilewright.ml.presets import LAND_COVER_CLASSES, THRESHOLD_TREE
 from tilewright.ml.trees import describe_tree, tree_bands, tree_class
-from tilewright.plans.common import PIXEL_VIEWS_SQL
+from tilewright.plans.common import PIXEL_VIEWS_SQL, Output
 from tilewright.runtime import materialize, scratch_folder
 from tilewright.schemas import BANDS, CELL_KEY, LAYERS, WINDOW
 from tilewright.sinks.tables import write_table
@@ -73,11 +73,12 @@ FROM (SELECT scene_id, count(*) AS n_pixels, count(*) FILTER (prediction = label
 """
 
 
-def pixel_classify(spark: SparkSession, folder: str) -> DataFrame:
+def pixel_classify(spark: SparkSession, folder: str, output: Output = None) -> DataFrame:
     """A tree's class for every labelled cell, with a quarter of the tiles held out of training."""
+    output = output or scratch_folder(spark, "pixel-classify")
     cells = _labelled_pixels(spark, folder).withColumn("held_out", evaluation.is_held_out())
     scored = CellClassifier.train(cells.where(~F.col("held_out")), BANDS).predict(cells)
-    write_table(evaluation.accuracy(scored, ["held_out"]), scratch_folder(spark, "accuracy"))
+    write_table(evaluation.accuracy(scored, ["held_out"]), f"{output}/reports/accuracy")
     return scored.select(*CELL_KEY, "label", "held_out", "prediction")
 
 
@@ -94,13 +95,14 @@ def classifier_rules(spark: SparkSession, folder: str) -> DataFrame:
     return describe_tree(CellClassifier.train(cells, BANDS).tree, cells)
 
 
-def classifier_comparison(spark: SparkSession, folder: str) -> DataFrame:
+def classifier_comparison(spark: SparkSession, folder: str, output: Output = None) -> DataFrame:
     """The classes that a tree, a forest and a logistic regression give to cells of unseen tiles."""
+    output = output or scratch_folder(spark, "classifier-comparison")
     classifiers = {
         "by_tree": decision_tree(),
         "by_forest": random_forest(),
         "by_logistic": logistic_regression(),
     }
     scored, accuracies = evaluation.compare(_labelled_pixels(spark, folder), BANDS, classifiers)
-    write_table(accuracies, scratch_folder(spark, "accuracy"))
+    write_table(accuracies, f"{output}/reports/accuracy")
     return scored

@@ -10,6 +10,7 @@ from tilewright.jobs.scenes import usable_scenes
 from tilewright.operators.catalog import COLLECTION_BANDS, LANDSAT_8, SceneSearch
 from tilewright.operators.cells import layer_names
 from tilewright.operators.sketches import approximate_quantiles
+from tilewright.plans.common import Output
 from tilewright.runtime import scratch_folder
 from tilewright.schemas import TILE_KEY
 from tilewright.sinks.tables import write_table
@@ -18,10 +19,11 @@ from tilewright.sources.geojson import read_features, rejected_files
 from tilewright.sources.geotiff import describe_files, read_tiles, unreadable_files
 
 
-def raster_scan(spark: SparkSession, folder: str) -> DataFrame:
+def raster_scan(spark: SparkSession, folder: str, output: Output = None) -> DataFrame:
     """Every band of every readable GeoTIFF as georeferenced tiles. The others are reported."""
+    output = output or scratch_folder(spark, "raster-scan")
     files = Archive(spark, folder).raster_files().select("path", "content")
-    write_table(unreadable_files(files), scratch_folder(spark, "unreadable-files"))
+    write_table(unreadable_files(files), f"{output}/reports/unreadable_files")
     return read_tiles(files).select(
         "path",
         "band",
@@ -72,13 +74,14 @@ def raster_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("path", F.col("number").alias("band"), "n_data", *shares)
 
 
-def raster_catalog_scan(spark: SparkSession, folder: str) -> DataFrame:
+def raster_catalog_scan(spark: SparkSession, folder: str, output: Output = None) -> DataFrame:
     """The Landsat band files as aligned seven-layer tiles, read on demand rather than stored."""
+    output = output or scratch_folder(spark, "raster-catalog-scan")
     archive = Archive(spark, folder)
     bands = COLLECTION_BANDS[LANDSAT_8]
     imagery = archive.imagery()
     catalog = archive.scenes(SceneSearch(LANDSAT_8))
-    scenes = usable_scenes(imagery, catalog, bands, scratch_folder(spark, "skipped-scenes"))
+    scenes = usable_scenes(imagery, catalog, bands, f"{output}/reports/skipped_scenes")
     return _flattened(imagery.read_tiles(scenes, bands, element="int"))
 
 
@@ -87,15 +90,17 @@ def _flattened(tiles: DataFrame) -> DataFrame:
     return tiles.select(*TILE_KEY, "crs", "extent.*", *width_and_height(), *layers)
 
 
-def raster_catalog_ingest(spark: SparkSession, folder: str) -> DataFrame:
+def raster_catalog_ingest(spark: SparkSession, folder: str, output: Output = None) -> DataFrame:
     """The Sentinel-2 band files as a stored table of aligned twelve-layer tiles."""
-    return _flattened(ingest_scenes(spark, folder, scratch_folder(spark, "ingest")))
+    output = output or scratch_folder(spark, "raster-catalog-ingest")
+    return _flattened(ingest_scenes(spark, folder, output))
 
 
-def geojson_scan(spark: SparkSession, folder: str) -> DataFrame:
+def geojson_scan(spark: SparkSession, folder: str, output: Output = None) -> DataFrame:
     """One row per feature of the label files. Files that hold no collection are reported."""
+    output = output or scratch_folder(spark, "geojson-scan")
     files = Archive(spark, folder).label_files()
-    write_table(rejected_files(files), scratch_folder(spark, "rejected-label-files"))
+    write_table(rejected_files(files), f"{output}/reports/rejected_files")
     shape = F.col("geometry.shape")
     return read_features(files, {"id": "bigint", "note": "string"}).select(
         "path",

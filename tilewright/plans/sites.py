@@ -8,6 +8,7 @@ from tilewright.functions.shapes import centroid, parse_geometry
 from tilewright.jobs.chips import build_chip_dataset
 from tilewright.operators.chips import cut_chips, sample_sites
 from tilewright.operators.spatial import valid_shapes
+from tilewright.plans.common import Output
 from tilewright.runtime import scratch_folder
 from tilewright.schemas import BLUE, COLORS, GREEN, NEAR_INFRARED, QUALITY, RED, RGB
 from tilewright.sinks.chips import read_chips
@@ -41,9 +42,9 @@ def chip_scan(spark: SparkSession, folder: str) -> DataFrame:
     return chips.select("siteid", "scene_id", "crs", "extent.*", *colors)
 
 
-def chip_dataset(spark: SparkSession, folder: str) -> DataFrame:
+def chip_dataset(spark: SparkSession, folder: str, output: Output = None) -> DataFrame:
     """A GeoTIFF chip for each cropland or urban site from its best scene, as read back."""
-    output = scratch_folder(spark, "chip-dataset")
+    output = output or scratch_folder(spark, "chip-dataset")
     index = build_chip_dataset(spark, folder, output).drop("geometry")
     return read_chips(index, f"{output}/chips", COLORS, "int").select(
         "siteid",

@@ -6,7 +6,12 @@ from pyspark.sql import functions as F
 from tilewright.functions.quality import CLOUD_CLASSES, MASKED_CLASSES, MISSING_CLASS, is_clear
 from tilewright.operators.cells import explode_tiles
 from tilewright.operators.sketches import approximate_quantiles
-from tilewright.operators.statistics import histogram_of_counts, quantiles, summarize, value_counts
+from tilewright.operators.statistics import (
+    histogram_of_counts,
+    quantiles,
+    summarize_tiles,
+    value_counts,
+)
 from tilewright.plans.common import TILE_VIEWS_SQL
 from tilewright.runtime import small_table
 from tilewright.schemas import BANDS, LAYERS, QUALITY, RGB, TILE_KEY
@@ -15,7 +20,7 @@ from tilewright.sources.archive import Archive
 
 def tile_statistics(spark: SparkSession, folder: str) -> DataFrame:
     """The sum, range and NoData count of every layer of every tile."""
-    summary = summarize(Archive(spark, folder).tiles(), LAYERS, TILE_KEY)
+    summary = summarize_tiles(Archive(spark, folder).tiles(), LAYERS, TILE_KEY)
     return summary.withColumnRenamed("band", "layer")
 
 

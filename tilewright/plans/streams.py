@@ -4,21 +4,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilewright.plans.catalog import CATALOG_BUILD_SQL
-from tilewright.plans.common import TILE_VIEWS_SQL
+from tilewright.plans.common import TILE_VIEWS_SQL, Output
 from tilewright.plans.tiles import TILE_ASSEMBLE_SQL
 from tilewright.runtime import scratch_folder
 from tilewright.schemas import TILE_KEY
 from tilewright.streaming import runners
 
 
-def stream_raster_ingest(spark: SparkSession, folder: str) -> DataFrame:
+def stream_raster_ingest(spark: SparkSession, folder: str, output: Output = None) -> DataFrame:
     """For each arriving file, whether it was decoded into the tile table, and what it added."""
-    return runners.follow_files(spark, folder, scratch_folder(spark, "raster-ingest"))
+    output = output or scratch_folder(spark, "stream-raster-ingest")
+    return runners.follow_files(spark, folder, output)
 
 
-def stream_scene_ready(spark: SparkSession, folder: str) -> DataFrame:
+def stream_scene_ready(spark: SparkSession, folder: str, output: Output = None) -> DataFrame:
     """Each scene whose band files have all arrived, so that its processing can start."""
-    return runners.follow_ready_scenes(spark, folder, scratch_folder(spark, "ready-scenes"))
+    output = output or scratch_folder(spark, "stream-scene-ready")
+    return runners.follow_ready_scenes(spark, folder, output)
 
 
 READY_SCENES_SQL = f"""
@@ -29,14 +31,16 @@ GROUP BY scene_id HAVING count(path) = count(*)
 """
 
 
-def stream_best_scene(spark: SparkSession, folder: str) -> DataFrame:
+def stream_best_scene(spark: SparkSession, folder: str, output: Output = None) -> DataFrame:
     """Each cropland or urban site's least cloudy Landsat scene, as scenes are published."""
-    return runners.follow_best_scenes(spark, folder, scratch_folder(spark, "best-scenes"))
+    output = output or scratch_folder(spark, "stream-best-scene")
+    return runners.follow_best_scenes(spark, folder, output)
 
 
-def stream_landcover_latest(spark: SparkSession, folder: str) -> DataFrame:
+def stream_landcover_latest(spark: SparkSession, folder: str, output: Output = None) -> DataFrame:
     """Each ground cell's newest cloud-free class, as tiles arrive."""
-    latest = runners.follow_land_cover(spark, folder, scratch_folder(spark, "land-cover"))
+    output = output or scratch_folder(spark, "stream-landcover-latest")
+    latest = runners.follow_land_cover(spark, folder, output)
     return latest.select("crs", "x", "y", "prediction", "scene_id", "datetime")
 
 
@@ -46,9 +50,10 @@ QUALIFY row_number() OVER (PARTITION BY crs, x, y ORDER BY datetime DESC, scene_
 """
 
 
-def stream_daily_clear_cells(spark: SparkSession, folder: str) -> DataFrame:
+def stream_daily_clear_cells(spark: SparkSession, folder: str, output: Output = None) -> DataFrame:
     """How much cloud-free imagery has come in, per acquisition day and coordinate system."""
-    return runners.follow_clear_cells(spark, folder, scratch_folder(spark, "clear-cells"))
+    output = output or scratch_folder(spark, "stream-daily-clear-cells")
+    return runners.follow_clear_cells(spark, folder, output)
 
 
 DAILY_CLEAR_CELLS_SQL = f"""{TILE_VIEWS_SQL}
@@ -58,9 +63,10 @@ FROM cell WHERE datetime IS NOT NULL GROUP BY ALL
 """
 
 
-def stream_tile_assemble(spark: SparkSession, folder: str) -> DataFrame:
+def stream_tile_assemble(spark: SparkSession, folder: str, output: Output = None) -> DataFrame:
     """Red tiles rebuilt from a stream of single cells, whether complete or still waiting."""
-    return runners.follow_cells(spark, folder, scratch_folder(spark, "tile-assembly")).select(
+    output = output or scratch_folder(spark, "stream-tile-assemble")
+    return runners.follow_cells(spark, folder, output).select(
         *TILE_KEY, "width", "height", "n_received", "complete", F.col("cells").alias("red")
     )
 

@@ -50,11 +50,21 @@ def scratch_folder(spark: SparkSession, name: str) -> str:
 
 def full_address(spark: SparkSession, path: str) -> str:
     """A path with its scheme, so that tasks and Spark's own writers mean the same place by it."""
-    located = spark._jvm.org.apache.hadoop.fs.Path(str(path))
-    store = located.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    store, located = _locate(spark, path)
     return store.makeQualified(located).toString()
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether Spark's own readers find a file or folder at the path."""
+    store, located = _locate(spark, path)
+    return store.exists(located)
+
+
+def _locate(spark: SparkSession, path: str) -> tuple:
+    located = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    return located.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), located
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a reliable checkpoint, which outlives any executor."""
     shared_folder(rows.sparkSession)

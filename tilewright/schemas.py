@@ -59,4 +59,8 @@ TABLES = {
     "label_polygons": "feature_id bigint, id bigint, geometry string",
     "sites": "siteid bigint, igbp int, geometry string",
     "class_colors": "code bigint, class_name string, red int, green int, blue int",
+    "band_catalog": (
+        "scene_id bigint, collection string, datetime timestamp_ntz, "
+        + ", ".join(f"{layer} string" for layer in LAYERS)
+    ),
 }

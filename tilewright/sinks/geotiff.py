@@ -1,35 +1,52 @@
 """Write tiles as GeoTIFF rasters, from the executors and at any size.
 
-A raster is split into square parts, each a georeferenced file of its own that one task encodes, so
-a small scene is one file and a continental mosaic is many. The writers return the manifest, which
-is also stored as ``_manifest``: the raster's key, then each file's ``path``, the ``col`` and
-``row`` of its first cell, and its ``crs``, ``extent`` and ``dims``.
+Square regions of a raster are compressed in parallel. One task per file then streams their blocks
+into it, without holding more than a region. The writers return the manifest, which is also stored
+as ``_manifest``: the raster's key, then each file's ``path``, the ``col`` and ``row`` of its first
+cell, and its ``crs``, ``extent`` and ``dims``.
 """
 
 import math
 from collections.abc import Collection, Sequence
+from itertools import chain, groupby
 from urllib.parse import quote
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tilewright.formats.files import publish_file
-from tilewright.formats.tiff_write import BAND_NAME_TAG, choose_storage, encode_geotiff
+from tilewright.formats.tiff_write import (
+    BAND_NAME_TAG,
+    Storage,
+    choose_storage,
+    describe_image,
+    encode_blocks,
+    encode_head,
+)
+from tilewright.functions.columns import blocks_spanned, floor_div
 from tilewright.functions.grid import make_dims, union_extent
-from tilewright.kernels import map_rows
+from tilewright.functions.layers import layer_max, layer_min
+from tilewright.kernels import map_groups, map_rows
 from tilewright.operators.cells import layer_names
-from tilewright.operators.regions import map_regions
+from tilewright.operators.joins import join_lookup
+from tilewright.operators.regions import paste
 from tilewright.operators.resample import warp, warp_mosaic
+from tilewright.operators.statistics import count_bins, list_bins
 from tilewright.operators.targets import projected_grids, scene_rasters, shared_grids
 from tilewright.runtime import concurrently, core_count, full_address, materialize
-from tilewright.schemas import WINDOW_COLUMNS, layer_columns
+from tilewright.schemas import PLACEMENT, WINDOW_COLUMNS, layer_columns
 from tilewright.sinks.tables import write_table
 from tilewright.sources.geotiff import describe_files, open_image, read_window, tile_windows
 
 BLOCK_SIZE = 256
-# Limits on a part's side and on its values over all bands, which bound the memory of a task.
-_PART_BLOCKS = 8
-_VALUES_PER_PART = 1 << 24
+# Limits on a region's side and on its values over all bands, which bound the memory of a task.
+_REGION_BLOCKS = 8
+_VALUES_PER_REGION = 1 << 24
+# So many values of eight bytes stay within the 4 GiB of a file, however badly they compress.
+_VALUES_PER_PART = 500_000_000
+_STORAGE_COLUMNS = "stored_type string, stored_no_data double"
+_PLACE_COLUMNS = f"col int, row int, {WINDOW_COLUMNS}"
 
 
 def write_rasters(
@@ -37,37 +54,149 @@ def write_rasters(
     folder: str,
     layers: Sequence[str] | None = None,
     raster: str = "scene_id",
-    cell_type: str | None = None,
     part_blocks: int | None = None,
 ) -> DataFrame:
-    """Write the tiles of each value of ``raster`` on their own grid, one band per layer.
+    """Write the rectangle around the tiles of each value of ``raster``, one band per layer.
 
-    Bands are tagged with their column names. Without a ``cell_type``, files take one that holds all
-    layers; either way it is widened rather than let a value change or collide with NoData.
-    ``part_blocks`` is the side of a part in blocks, by default as many as a task can hold.
+    Bands are tagged with their column names. A first pass over the tiles finds for each raster a
+    cell type that holds all its layers, widened rather than let a value change or collide with
+    NoData. A raster is one file, unless ``part_blocks`` limits the side of a file in blocks.
     """
     layers = layer_names(tiles) if layers is None else list(layers)
+    measured = join_lookup(tiles, _measure_rasters(tiles, layers, raster), [raster])
+    return _write(measured, folder, layers, raster, part_blocks)
+
+
+def write_grids(
+    tiles: DataFrame,
+    folder: str,
+    cell_type: str = "float64",
+    layers: Sequence[str] | None = None,
+    raster: str = "scene_id",
+    part_blocks: int | None = None,
+) -> DataFrame:
+    """The same in one pass, for rasters that start at cell 0, 0, as warps and readers give them.
+
+    A value that ``cell_type`` cannot hold is an error.
+    """
+    layers = layer_names(tiles) if layers is None else list(layers)
+    _, no_data = choose_storage(np.empty(0), [cell_type], [])
+    known = {"first_col": 0, "first_row": 0, "stored_type": cell_type, "stored_no_data": no_data}
+    described = tiles.withColumns({name: F.lit(value) for name, value in known.items()})
+    return _write(described, folder, layers, raster, part_blocks)
+
+
+def largest_part(n_bands: int) -> int:
+    """The ``part_blocks`` at which no file can exceed the size that its format allows."""
+    return max(math.isqrt(_VALUES_PER_PART // n_bands) // BLOCK_SIZE, 1)
+
+
+def _measure_rasters(tiles: DataFrame, layers: Sequence[str], raster: str) -> DataFrame:
+    """Each raster's first cell, and the storage that all its blocks and parts share."""
+
+    def choose(found):
+        extremes = np.array([found["low"], found["high"]], float)
+        declared = [[it[name] for it in found["declared"]] for name in ("cell_type", "no_data")]
+        dtype, no_data = choose_storage(extremes, *declared)
+        yield {"stored_type": dtype.name, "stored_no_data": no_data}
+
+    declared = F.when(F.col("layer").isNotNull(), F.struct("layer.cell_type", "layer.no_data"))
+    every_layer = tiles.select(raster, *PLACEMENT, F.explode(F.array(*layers)).alias("layer"))
+    measured = every_layer.groupBy(raster).agg(
+        F.min(F.col("tile_col") * F.col("tile_size")).alias("first_col"),
+        F.min(F.col("tile_row") * F.col("tile_size")).alias("first_row"),
+        F.min(layer_min("layer")).alias("low"),
+        F.max(layer_max("layer")).alias("high"),
+        F.collect_set(declared).alias("declared"),
+    )
+    return map_rows(measured, choose, [raster, "first_col", "first_row"], _STORAGE_COLUMNS)
+
+
+def _write(
+    tiles: DataFrame, folder: str, layers: Sequence[str], raster: str, part_blocks: int | None
+) -> DataFrame:
     folder = full_address(tiles.sparkSession, folder)
-    fitting = max(1, math.isqrt(_VALUES_PER_PART // len(layers)) // BLOCK_SIZE)
+    fitting = max(1, math.isqrt(_VALUES_PER_REGION // len(layers)) // BLOCK_SIZE)
+    region_blocks = min(fitting, _REGION_BLOCKS, part_blocks or _REGION_BLOCKS)
+
+    def write(key, rows):
+        kinds = (group for _, group in groupby(rows, lambda row: row["is_content"]))
+        place, head = _plan_file(list(next(kinds)), layers)
+        path = f"{folder}/{_part_name(key[raster], key['part_col'], key['part_row'])}"
+        publish_file(path, chain([head], (row["content"] for row in next(kinds))))
+        yield {"path": path, **place}
+
+    def part(region):
+        return floor_div(region, part_blocks // region_blocks) if part_blocks else F.lit(0)
+
+    regions = _encode_regions(tiles, layers, raster, region_blocks * BLOCK_SIZE)
+    parts = {"part_col": part("region_col"), "part_row": part("region_row")}
+    order = ["is_content", "region_row", "region_col"]
+    adds = f"path string, {_PLACE_COLUMNS}"
+    written = map_groups(regions.withColumns(parts), write, [raster, *parts], adds, order)
+    return write_table(written.drop(*parts), f"{folder}/_manifest")
+
 
-    def write(key, canvas):
-        declared = set().union(*canvas.layers)
-        cell_types = [cell_type] if cell_type else [kind for kind, _ in declared]
-        storage = choose_storage(canvas.cells, cell_types, [no_data for _, no_data in declared])
+def _encode_regions(tiles: DataFrame, layers: Sequence[str], raster: str, side: int) -> DataFrame:
+    """Two rows per region: one says where it lies and how long its blocks are, one holds them."""
+
+    def spanned(axis):
+        start = F.col(f"tile_{axis}") * F.col("tile_size") - F.col(f"first_{axis}")
+        return F.explode(blocks_spanned(start, F.col(f"dims.{axis}s"), side))
+
+    def encode(key, group):
+        first = next(group)
+        col = first["first_col"] + key["region_col"] * side
+        row = first["first_row"] + key["region_row"] * side
+        canvas = paste(chain([first], group), layers, (col, row, col + side, row + side))
         _, rows, cols = canvas.cells.shape
-        extent = canvas.extent(canvas.col, canvas.row, cols, rows)
-        content = encode_geotiff(
-            canvas.cells, storage, canvas.crs, extent, layers, block_size=BLOCK_SIZE
-        )
-        path = f"{folder}/{_part_name(key[raster], key['region_col'], key['region_row'])}"
-        publish_file(path, content)
-        ground = {"crs": canvas.crs, "extent": extent, "dims": (cols, rows)}
-        yield {"path": path, "col": canvas.col, "row": canvas.row, **ground}
+        window = col, row, canvas.col + cols - col, canvas.row + rows - row
+        blocks = encode_blocks(canvas.window(*window), _storage_of(first), BLOCK_SIZE)
+        ground = {"crs": canvas.crs, "extent": canvas.extent(*window), "dims": window[2:]}
+        described = {name: first[name] for name in ("stored_type", "stored_no_data")} | ground
+        lengths = [len(block) for block in blocks]
+        yield described | {"is_content": False, "col": col, "row": row, "lengths": lengths}
+        yield {"is_content": True, "content": b"".join(blocks)}
+
+    known = ["first_col", "first_row", "stored_type", "stored_no_data"]
+    routed = (
+        tiles.select(raster, *known, *PLACEMENT, *layers)
+        .withColumn("region_col", spanned("col"))
+        .withColumn("region_row", spanned("row"))
+    )
+    encoded = "is_content boolean, lengths array<int>, content binary"
+    adds = f"{_PLACE_COLUMNS}, {_STORAGE_COLUMNS}, {encoded}"
+    return map_groups(routed, encode, [raster, "region_col", "region_row"], adds)
 
-    side = (part_blocks or min(fitting, _PART_BLOCKS)) * BLOCK_SIZE
-    adds = f"path string, col int, row int, {WINDOW_COLUMNS}"
-    written = map_regions(tiles, layers, side, write, adds, raster)
-    return write_table(written.drop("region_col", "region_row"), f"{folder}/_manifest")
+
+def _plan_file(regions: list[dict], layers: Sequence[str]) -> tuple[dict, bytes]:
+    """Where the file of these regions lies, and its bytes up to their blocks.
+
+    Blocks that no region holds all point to one blank block, which comes first.
+    """
+    starts = np.array([(it["col"], it["row"]) for it in regions])
+    ends = starts + [it["dims"] for it in regions]
+    extents = np.array([it["extent"] for it in regions])
+    first, storage, crs = starts.min(axis=0), _storage_of(regions[0]), regions[0]["crs"]
+    dims = tuple((ends.max(axis=0) - first).tolist())
+    extent = (*extents[:, :2].min(axis=0).tolist(), *extents[:, 2:].max(axis=0).tolist())
+
+    (blank,) = encode_blocks(np.full((1, 1, 1), np.nan), storage, BLOCK_SIZE)
+    starts, ends = (starts - first) // BLOCK_SIZE, -((first - ends) // BLOCK_SIZE)
+    offsets = np.zeros((len(layers), *ends.max(axis=0)[::-1]), np.int64)
+    lengths, used = np.full_like(offsets, len(blank)), len(blank)
+    for region, (west, north), (east, south) in zip(regions, starts, ends):
+        own, at = np.array(region["lengths"]), np.s_[:, north:south, west:east]
+        lengths[at].flat, offsets[at].flat = own, used + own.cumsum() - own
+        used += own.sum()
+    fields = describe_image(dims, storage, crs, extent, layers, block_size=BLOCK_SIZE)
+    place = {"col": int(first[0]), "row": int(first[1]), "crs": crs, "extent": extent, "dims": dims}
+    return place, encode_head(fields, offsets.ravel(), lengths.ravel()) + blank
+
+
+def _storage_of(row: dict) -> Storage:
+    dtype = np.dtype(row["stored_type"])
+    return dtype, np.nan if dtype.kind == "f" else int(row["stored_no_data"])
 
 
 def _part_name(raster, col: int, row: int) -> str:
@@ -97,9 +226,10 @@ def write_projected(
         warped = warp_mosaic(tiles, shared_grids(grids.where(~failed), dims), layers, nearest)
     else:
         warped = warp(tiles, grids.where(~failed), layers, nearest)
+    raster = "mosaic" if merge else "scene_id"
     manifest, _ = concurrently(
         tiles.sparkSession,
-        lambda: write_rasters(warped, folder, layers, "mosaic" if merge else "scene_id", cell_type),
+        lambda: write_grids(warped, folder, cell_type, layers, raster, largest_part(len(layers))),
         lambda: write_table(
             grids.where(failed).select("scene_id", "problem"), f"{folder}/_skipped_scenes"
         ),
@@ -116,13 +246,26 @@ def read_back(manifest: DataFrame, layers: Sequence[str], element: str = "double
     def read(part):
         with open_image(part["path"]) as image:
             numbers = {value: band for band, name, value in image.tags() if name == BAND_NAME_TAG}
-            for place, window in tile_windows(image, BLOCK_SIZE, start=(part["col"], part["row"])):
+            start = part["col"], part["row"]
+            for place, window in tile_windows(image, BLOCK_SIZE, part["tile_row"], start):
                 ground, bands = read_window(image, window)
                 yield place | ground | {name: bands[numbers[name] - 1] for name in layers}
 
     adds = f"tile_col int, tile_row int, tile_size int, {WINDOW_COLUMNS}"
-    keep = manifest.columns[:1]
-    return map_rows(_dealt_out(manifest), read, keep, f"{adds}, {layer_columns(layers, element)}")
+    tile_row = F.explode(blocks_spanned(F.col("row"), F.col("dims.rows"), BLOCK_SIZE))
+    strips = _dealt_out(manifest.withColumn("tile_row", tile_row), "tile_row")
+    return map_rows(strips, read, manifest.columns[:1], f"{adds}, {layer_columns(layers, element)}")
+
+
+def file_histograms(manifest: DataFrame, bins: int) -> DataFrame:
+    """Equal bins over the first band of each written file. One task reads a file, and only once."""
+
+    def count(file):
+        with open_image(file["path"]) as image:
+            yield count_bins(image.window(0, 0, image.width, image.height)[0], bins)
+
+    keep, adds = [manifest.columns[0], "extent"], "lo double, hi double, counts array<bigint>"
+    return list_bins(map_rows(_dealt_out(manifest), count, keep, adds), keep, bins)
 
 
 def written_rasters(manifest: DataFrame) -> DataFrame:
@@ -144,5 +287,5 @@ def written_rasters(manifest: DataFrame) -> DataFrame:
     )
 
 
-def _dealt_out(manifest: DataFrame) -> DataFrame:
-    return manifest.repartition(core_count(manifest.sparkSession), "path")
+def _dealt_out(manifest: DataFrame, *finer: str) -> DataFrame:
+    return manifest.repartition(core_count(manifest.sparkSession), "path", *finer)

@@ -5,18 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tilewright.formats.files import file_exists
 from tilewright.functions.columns import own_step
 from tilewright.functions.crs import crs_code
 from tilewright.functions.quality import is_clear
 from tilewright.operators.catalog import SceneSearch
 from tilewright.operators.cells import drop_no_data
-from tilewright.operators.joins import broadcast_limit, total_bytes
-from tilewright.operators.spatial import valid_shapes
+from tilewright.operators.joins import broadcast_limit, split_by_keys, total_bytes
+from tilewright.operators.spatial import in_lonlat, valid_shapes
 from tilewright.runtime import (
     core_count,
     full_address,
     materialize_measured,
+    path_exists,
     setting,
     spread,
     stored_bytes,
@@ -83,9 +83,8 @@ class Archive:
             return tiles.withColumn("crs", crs_code("crs"))
         # As one array, the layers are copied by one short loop of generated code, not by twelve.
         packed = stored.withColumn("layers", F.array(*layers)).drop(*LAYERS)
-        tiles = _skip_copies(packed) if self._is_bulky("tiles") else None
-        if tiles is None:
-            tiles = packed.dropDuplicates(list(TILE_KEY))
+        is_bulky = self._is_bulky("tiles")
+        tiles = _skip_copies(packed) if is_bulky else packed.dropDuplicates(list(TILE_KEY))
         unpacked = [f"layers[{index}] AS {name}" for index, name in enumerate(layers)]
         coded = tiles.withColumns({"crs": crs_code("crs"), "layers": F.expr(own_step("layers"))})
         return coded.selectExpr("* EXCEPT (layers)", *unpacked)
@@ -99,10 +98,14 @@ class Archive:
         """The label features, with ``geometry`` as GeoJSON."""
         return self.spread("label_polygons", "feature_id")
 
-    def features(self, classed_only: bool = False) -> DataFrame:
-        """The label features with a valid ``shape``, or only those that also have an ``id``."""
+    def features(self, classed_only: bool = False, crs: str | None = None) -> DataFrame:
+        """The label features with a valid lon/lat ``shape``, or only those that have an ``id``.
+
+        ``crs`` is the system that they were drawn in, if that is not lon/lat.
+        """
         labels = self.label_polygons()
-        return valid_shapes(labels.where(F.col("id").isNotNull()) if classed_only else labels)
+        labels = labels.where(F.col("id").isNotNull()) if classed_only else labels
+        return in_lonlat(valid_shapes(labels, degrees=False), crs) if crs else valid_shapes(labels)
 
     def label_files(self) -> DataFrame:
         """GeoJSON files as ``path`` and ``content``."""
@@ -112,21 +115,28 @@ class Archive:
         """Raster files as ``path`` and ``content``."""
         return self.spread("raster_files", "path")
 
-    def imagery(self) -> Imagery:
+    def band_catalog(self) -> DataFrame:
+        """The catalog that has an address column per band, one row per scene."""
+        return self.distinct("band_catalog", self.table("band_catalog"), ["scene_id"])
+
+    def imagery(self, verify: bool = True) -> Imagery:
         """The catalog's band files: in the table of raster files, or else at their addresses."""
-        if file_exists(full_address(self.spark, f"{self.folder}/raster_files.parquet")):
-            return StoredImagery(self.raster_files())
-        return RemoteImagery(full_address(self.spark, self.folder))
+        if path_exists(self.spark, f"{self.folder}/raster_files.parquet"):
+            # Without a pass over all blocks there is too little work to be worth dealing files out.
+            files = self.raster_files() if verify else self.table("raster_files")
+            return StoredImagery(files, verify)
+        return RemoteImagery(full_address(self.spark, self.folder), verify)
 
     def _is_bulky(self, name: str) -> bool:
         return stored_bytes(self.table(name)) > setting(self.spark, "bulkyBytes", _BULKY_BYTES)
 
 
-def _skip_copies(scan: DataFrame) -> DataFrame | None:
-    """Leave out repeated tiles without shuffling any cells; ``None`` if too many are repeated.
+def _skip_copies(scan: DataFrame) -> DataFrame:
+    """Leave out repeated tiles without shuffling the cells of the others.
 
     A pass over the key columns alone finds the repeated tiles and picks one copy of each by its
-    place in the files. That short list is broadcast, and the scan skips the other copies.
+    place in the files. That list is broadcast, and the scan skips the other copies. If it is too
+    long for that, a Bloom filter of it picks the tiles that are shuffled.
     """
     located = scan.withColumn("_place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
     repeated = (
@@ -137,7 +147,8 @@ def _skip_copies(scan: DataFrame) -> DataFrame | None:
     )
     repeated, n_bytes = materialize_measured(repeated, total_bytes(repeated))
     if n_bytes > broadcast_limit(scan):
-        return None
+        single, others = split_by_keys(scan, repeated, TILE_KEY)
+        return single.union(others.dropDuplicates(list(TILE_KEY)))
     marked = located.join(F.broadcast(repeated), list(TILE_KEY), "left")
     is_kept = F.col("_kept").isNull() | (F.col("_kept") == F.col("_place"))
     return marked.where(is_kept).drop("_place", "_kept")

@@ -25,18 +25,19 @@ _HEADER_COLUMNS = (
     "tags array<struct<band: int, name: string, value: string>>"
 )
 MISSING = "no such file"
-_CELLS_PER_TASK = 50_000_000
+CELLS_PER_TASK = 50_000_000
 
 
 @contextmanager
 def open_image(address: str, content: bytes | None = None) -> Iterator[GeoTiff]:
     """The image in ``content``, or at the address if no content is given."""
     try:
-        file = open_file(address) if content is None else pa.BufferReader(content)
+        with open_file(address) if content is None else pa.BufferReader(content) as file:
+            yield GeoTiff(file)
     except FileNotFoundError as error:
         raise UnreadableFile(MISSING) from error
-    with file:
-        yield GeoTiff(file)
+    except PermissionError as error:
+        raise UnreadableFile(f"access refused: {error}") from error
 
 
 def _passed_through(files: DataFrame) -> list[str]:
@@ -75,7 +76,7 @@ def describe_files(files: DataFrame, verify: bool = False) -> DataFrame:
 
 def unreadable_files(files: DataFrame) -> DataFrame:
     """The ``path`` of each file that :func:`read_tiles` leaves out, with a ``reason``."""
-    described = describe_files(files, verify="content" in files.columns)
+    described = describe_files(files, verify=True)
     problems = described.where(F.col("problem").isNotNull())
     return problems.select("path", F.col("problem").alias("reason"))
 
@@ -97,17 +98,22 @@ def tile_windows(
         yield {"tile_col": tile_col, "tile_row": tile_row, "tile_size": size}, window
 
 
+def window_ground(image: GeoTiff, window: tuple) -> dict:
+    """A window's ``crs``, ``extent`` and ``dims``."""
+    return {"crs": image.crs, "extent": image.window_extent(*window), "dims": window[2:]}
+
+
 def read_window(image: GeoTiff, window: tuple) -> tuple[dict, list[Layer]]:
-    """A window's ``crs``, ``extent`` and ``dims``, and a layer for each band."""
-    ground = {"crs": image.crs, "extent": image.window_extent(*window), "dims": window[2:]}
-    return ground, [Layer(cells, image.cell_type, image.no_data) for cells in image.window(*window)]
+    """A window's ground, and a layer for each band."""
+    layers = [Layer(cells, image.cell_type, image.no_data) for cells in image.window(*window)]
+    return window_ground(image, window), layers
 
 
 def plan_tile_rows(rasters: DataFrame, tile_size: int, n_bands: int = 1) -> DataFrame:
     """One row per ``tile_row`` of each raster, dealt out by how many cells they will become."""
     area = F.col("dims.cols").cast("bigint") * F.col("dims.rows")
     rasters, n_cells = materialize_measured(rasters, F.sum(area))
-    tasks = max(core_count(rasters.sparkSession), (n_cells or 0) * n_bands // _CELLS_PER_TASK)
+    tasks = max(core_count(rasters.sparkSession), (n_cells or 0) * n_bands // CELLS_PER_TASK)
     tile_row = F.explode(blocks_spanned(F.lit(0), F.col("dims.rows"), tile_size))
     return rasters.withColumn("tile_row", tile_row).drop("dims").repartition(tasks)
 
@@ -115,13 +121,13 @@ def plan_tile_rows(rasters: DataFrame, tile_size: int, n_bands: int = 1) -> Data
 def read_tiles(files: DataFrame, tile_size: int = TILE_SIZE, element: str = "double") -> DataFrame:
     """One row per readable file, ``band`` (from 1) and tile, with the cells in ``layer``.
 
-    Files given by path are read in two steps: the headers first, then rows of tiles spread over the
-    cluster, so that a huge file is shared by many tasks. ``element`` is int or double.
+    Files given by path are read in two steps: they are checked first, then rows of tiles are spread
+    over the cluster, so that a huge file is shared by many tasks. ``element`` is int or double.
     """
     keep = _passed_through(files)
     by_path = "content" not in files.columns
     if by_path:
-        readable = describe_files(files).where(F.col("problem").isNull())
+        readable = describe_files(files, verify=True).where(F.col("problem").isNull())
         files = plan_tile_rows(readable.select(*keep, "dims"), tile_size)
 
     def decode(file):

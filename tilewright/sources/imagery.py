@@ -1,24 +1,26 @@
-"""Scenes whose bands are separate GeoTIFF files, read as tiles or chips with a layer per band.
+"""Scenes whose bands are separate GeoTIFF files, read as tiles or windows with a layer per band.
 
-``scenes`` is a catalog with one row per ``scene_id`` and a ``uri_template``. A scene is *whole* if
-its band files all exist, can be read, hold one band each and lie on one grid. A band's layer is
-named after it, in lower case.
+``scenes`` is a catalog with one row per ``scene_id`` and either a ``uri_template`` or an address
+column per band. A scene is *whole* if its band files all exist, can be read, hold one band each and
+lie on one grid. A band's layer is named after it, in lower case.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import ExitStack
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tilewright.formats.tiff_read import GeoTiff, UnreadableFile
 from tilewright.functions.columns import quoted
 from tilewright.kernels import map_rows
-from tilewright.operators.catalog import band_address
+from tilewright.operators.catalog import band_addresses
 from tilewright.operators.joins import drop_unmatched, join_lookup, split_hot_keys
 from tilewright.runtime import core_count, materialize_measured
 from tilewright.schemas import TILE_KEY, TILE_SIZE, WINDOW, WINDOW_COLUMNS, layer_columns
 from tilewright.sources.geotiff import (
+    CELLS_PER_TASK,
     MISSING,
     describe_files,
     open_image,
@@ -26,14 +28,22 @@ from tilewright.sources.geotiff import (
     read_tiles,
     read_window,
     tile_windows,
+    window_ground,
 )
 
 WHOLE = "whole"
-_CHIPS_PER_TASK = 5000
+_BOX = ("col", "row", "cols", "rows")
 
 
 class Imagery(ABC):
-    """A place where band files are kept."""
+    """A place where band files are kept.
+
+    With ``verify``, the audit decompresses every block, so a damaged one sets its scene aside.
+    That suits jobs that read whole scenes; those that read a few windows learn of damage there.
+    """
+
+    def __init__(self, verify: bool):
+        self._verify = verify
 
     def audit(self, scenes: DataFrame, bands: Sequence[str] | None = None) -> DataFrame:
         """Check each scene's files for the given bands, or for those in its ``bands`` column.
@@ -41,13 +51,15 @@ class Imagery(ABC):
         ``status`` is absent, incomplete, unreadable, misaligned or whole, and ``problems`` says
         what is wrong with which band. A whole scene has its ``crs``, ``extent`` and ``dims``.
         """
-        wanted = _band_files(scenes, F.col("bands") if bands is None else F.lit(list(bands)))
+        bands = F.col("bands") if bands is None else F.lit(list(bands))
+        addressed = scenes.withColumn("paths", self._resolved(band_addresses(scenes, bands)))
+        wanted = _band_files(addressed, bands, "paths")
         problem = F.when(F.col("crs").isNull(), F.coalesce("problem", F.lit(MISSING)))
         grid = F.when(F.col("crs").isNotNull(), F.struct(*WINDOW, "n_bands"))
-        named_problem = F.concat("band", F.lit(": "), problem)
+        named_problem = F.concat("name", F.lit(": "), problem)
         found = (
             self._headers(wanted)
-            .groupBy("scene_id", "uri_template")
+            .groupBy("scene_id", "paths")
             .agg(
                 F.count("*").cast("int").alias("n_expected"),
                 F.count_if(~problem.eqNullSafe(MISSING)).cast("int").alias("n_present"),
@@ -74,31 +86,40 @@ class Imagery(ABC):
         bands: Sequence[str],
         tile_size: int = TILE_SIZE,
         element: str = "double",
+        keep: Sequence[str] = (),
     ) -> DataFrame:
-        """Tiles of the scenes that :meth:`audit` found whole. ``element`` is int or double."""
+        """Tiles of the scenes that :meth:`audit` found whole, with their columns ``keep``.
+
+        ``element`` is int or double.
+        """
 
-    def read_chips(
-        self, chips: DataFrame, bands: Sequence[str], size: tuple[int, int], element: str = "double"
+    def read_windows(
+        self, windows: DataFrame, bands: Sequence[str], keys: Sequence[str], element: str = "double"
     ) -> DataFrame:
-        """A window of ``size`` (columns, rows) for each row of ``chips``, NoData past the edges.
+        """The cells of each row of ``windows``, with NoData past the edges of its scene.
 
-        A row names a ``siteid``, a whole scene, and the window's first ``col`` and ``row``. Only
-        the blocks under a chip are decoded, and a scene under many sites is shared by many tasks.
+        A row has the ``scene_id`` and ``paths`` of a whole scene, the ``keys`` that tell it from
+        that scene's other rows, its first ``col`` and ``row``, and its ``cols`` and ``rows``. Only
+        the blocks under a window are decoded. If one is damaged, its layer is null and ``problem``
+        says so.
         """
-        chips, n_chips = materialize_measured(
-            chips.select("siteid", "scene_id", "uri_template", "col", "row"), F.count("*")
-        )
-        tasks = max(core_count(chips.sparkSession), n_chips // _CHIPS_PER_TASK)
+        n_cells = F.sum(F.col("cols").cast("bigint") * F.col("rows"))
+        needed = windows.select("scene_id", "paths", *keys, *_BOX)
+        needed, n_cells = materialize_measured(needed, n_cells)
+        tasks = max(core_count(windows.sparkSession), (n_cells or 0) * len(bands) // CELLS_PER_TASK)
+        listed = F.sort_array(F.collect_list(F.struct("row", "col", "cols", "rows", *keys)))
         batches = (
-            split_hot_keys(chips, ["scene_id"], "slice")
-            .groupBy("scene_id", "uri_template", "slice")
-            .agg(F.sort_array(F.collect_list(F.struct("row", "col", "siteid"))).alias("chips"))
+            split_hot_keys(needed, ["scene_id"], "slice")
+            .repartition(tasks, "scene_id", "slice")
+            .groupBy("scene_id", "paths", "slice")
+            .agg(listed.alias("windows"))
         )
+        columns = f"{needed.select(*keys).schema.toDDL()}, {WINDOW_COLUMNS}, problem string"
+        return self._read_batches(batches, bands, keys, columns, element)
 
-        def windows(batch, _):
-            return [({"siteid": c["siteid"]}, (c["col"], c["row"], *size)) for c in batch["chips"]]
-
-        return self._read_batches(batches, windows, bands, element, tasks)
+    def _resolved(self, paths: Column) -> Column:
+        """An array of a catalog's addresses, as the files are found here."""
+        return paths
 
     @abstractmethod
     def _headers(self, wanted: DataFrame) -> DataFrame:
@@ -106,26 +127,44 @@ class Imagery(ABC):
 
     @abstractmethod
     def _read_batches(
-        self, batches: DataFrame, windows: Callable, bands: Sequence[str], element: str, tasks: int
+        self,
+        batches: DataFrame,
+        bands: Sequence[str],
+        keys: Sequence[str],
+        columns: str,
+        element: str,
     ) -> DataFrame:
-        """One row per chip that ``windows(batch, image)`` lists."""
+        """A row of ``columns`` and layers for each entry of a batch's ``windows``."""
 
 
 def _band_files(scenes: DataFrame, bands: Column, *also: str) -> DataFrame:
-    listed = scenes.select("scene_id", "uri_template", *also, F.explode(bands).alias("band"))
-    return listed.withColumn("path", band_address(F.col("band")))
+    """A row with the ``name`` and ``path`` of each band of each scene."""
+    files = F.inline(F.arrays_zip(bands, "paths")).alias("name", "path")
+    return scenes.select("scene_id", *also, files)
+
+
+def _cut_windows(images: dict[str, GeoTiff], windows: Iterable[dict]) -> Iterator[dict]:
+    """Each window with its ground and a layer from each image, or else a ``problem``."""
+    for window in windows:
+        box = tuple(window[name] for name in _BOX)
+        cut = window | window_ground(next(iter(images.values())), box)
+        for name, image in images.items():
+            try:
+                _, (cut[name],) = read_window(image, box)
+            except UnreadableFile as error:
+                cut["problem"] = str(error)
+        yield cut
 
 
 class StoredImagery(Imagery):
     """Band files held in a table of ``path`` and ``content``.
 
-    Each file is decoded where it lies, and one shuffle by tile brings a window's bands together.
-    With ``verify``, the audit decompresses every block, so a damaged one sets its scene aside.
+    Each file is decoded where it lies, and one shuffle brings a window's bands together.
     """
 
     def __init__(self, files: DataFrame, verify: bool = True):
+        super().__init__(verify)
         self._files = files.select("path", "content")
-        self._verify = verify
 
     def _headers(self, wanted):
         headers = describe_files(drop_unmatched(self._files, wanted, ["path"]), self._verify)
@@ -133,86 +172,82 @@ class StoredImagery(Imagery):
         return join_lookup(wanted, narrow, ["path"], "left")
 
     def _contents(self, scenes: DataFrame, bands: Sequence[str], *also: str) -> DataFrame:
-        wanted = _band_files(scenes, F.lit(list(bands)), *also).drop("uri_template")
-        named = wanted.withColumnRenamed("band", "name")
-        return join_lookup(self._files, named, ["path"], many_per_key=True)
+        wanted = _band_files(scenes, F.lit(list(bands)), *also)
+        return join_lookup(self._files, wanted, ["path"], many_per_key=True)
 
-    def read_tiles(self, whole, bands, tile_size=TILE_SIZE, element="double"):
-        layers = read_tiles(self._contents(whole, bands), tile_size, element)
-        return _side_by_side(layers, [*TILE_KEY, "tile_size"], bands)
+    def read_tiles(self, whole, bands, tile_size=TILE_SIZE, element="double", keep=()):
+        layers = read_tiles(self._contents(whole, bands, *keep), tile_size, element)
+        return _side_by_side(layers, [*TILE_KEY, "tile_size", *keep], bands)
 
-    def _read_batches(self, batches, windows, bands, element, tasks):
+    def _read_batches(self, batches, bands, keys, columns, element):
         def cut(file):
             with open_image(file["path"], file["content"]) as image:
-                for place, window in windows(file, image):
-                    ground, (layer,) = read_window(image, window)
-                    yield place | ground | {"layer": layer}
+                yield from _cut_windows({"layer": image}, file["windows"])
 
-        files = self._contents(batches, bands, "slice", "chips")
-        adds = f"siteid bigint, {WINDOW_COLUMNS}, {layer_columns(['layer'], element)}"
-        spread = files.repartition(tasks, "scene_id", "name", "slice")
-        layers = map_rows(spread, cut, ["scene_id", "name"], adds)
-        return _side_by_side(layers, ["scene_id", "siteid"], bands)
+        files = self._contents(batches, bands, "slice", "windows")
+        adds = f"{columns}, {layer_columns(['layer'], element)}"
+        layers = map_rows(files, cut, ["scene_id", "name"], adds)
+        return _side_by_side(layers, ["scene_id", *keys], bands, F.max("problem").alias("problem"))
 
 
-def _side_by_side(layers: DataFrame, keys: Sequence[str], bands: Sequence[str]) -> DataFrame:
+def _side_by_side(
+    layers: DataFrame, keys: Sequence[str], bands: Sequence[str], *also: Column
+) -> DataFrame:
     by_name = F.map_from_entries(F.collect_list(F.struct("name", "layer"))).alias("layers")
     named = [f"layers.{quoted(band)} AS {quoted(band.lower())}" for band in bands]
-    return layers.groupBy(*keys, *WINDOW).agg(by_name).selectExpr(*keys, *WINDOW, *named)
+    together = layers.groupBy(*keys, *WINDOW).agg(by_name, *also)
+    return together.selectExpr("* EXCEPT (layers)", *named)
 
 
 class RemoteImagery(Imagery):
     """Band files at their addresses: object stores, HDFS, HTTP(S) or a mounted folder.
 
     A task opens all bands of a scene and fetches only the blocks under its windows, so no cell is
-    ever shuffled. Addresses without a scheme are relative to ``base``.
+    ever shuffled. Addresses without a scheme are relative to ``base``. An address that is refused
+    counts as an unreadable file; an error that may pass fails the task, which Spark then retries.
     """
 
-    def __init__(self, base: str = ""):
+    def __init__(self, base: str = "", verify: bool = True):
+        super().__init__(verify)
         self._base = f"{str(base).rstrip('/')}/" if base else ""
 
-    def _resolved(self, address: Column) -> Column:
-        is_absolute = address.rlike("^([a-z][a-z0-9]*:)?/")
-        return F.when(is_absolute, address).otherwise(F.concat(F.lit(self._base), address))
+    def _resolved(self, paths):
+        def resolve(address):
+            is_absolute = address.rlike("^([a-z][a-z0-9]*:)?/")
+            return F.when(is_absolute, address).otherwise(F.concat(F.lit(self._base), address))
+
+        return F.transform(paths, resolve)
 
     def _headers(self, wanted):
-        wanted = wanted.withColumn("path", self._resolved(F.col("path")))
         addressed = wanted.where(F.col("path").isNotNull())
-        spread = addressed.repartition(core_count(wanted.sparkSession), "scene_id", "band")
+        spread = addressed.repartition(core_count(wanted.sparkSession), "scene_id", "name")
         unaddressed = wanted.where(F.col("path").isNull())
-        return describe_files(spread).unionByName(unaddressed, allowMissingColumns=True)
-
-    def read_tiles(self, whole, bands, tile_size=TILE_SIZE, element="double"):
-        def windows(part, image):
-            return tile_windows(image, tile_size, part["tile_row"])
-
-        rasters = whole.select("scene_id", "uri_template", "dims")
-        parts = plan_tile_rows(rasters, tile_size, len(bands))
-        place_columns = "tile_col int, tile_row int, tile_size int"
-        return self._read(parts, windows, bands, element, place_columns)
+        described = describe_files(spread, self._verify)
+        return described.unionByName(unaddressed, allowMissingColumns=True)
 
-    def _read_batches(self, batches, windows, bands, element, tasks):
-        spread = batches.repartition(tasks, "scene_id", "slice")
-        return self._read(spread, windows, bands, element, "siteid bigint")
-
-    def _read(
-        self,
-        requests: DataFrame,
-        windows: Callable[..., Iterable[tuple]],
-        bands: Sequence[str],
-        element: str,
-        place_columns: str,
-    ) -> DataFrame:
+    def read_tiles(self, whole, bands, tile_size=TILE_SIZE, element="double", keep=()):
         names = [band.lower() for band in bands]
 
-        def read(request):
+        def read(strip):
             with ExitStack() as stack:
-                images = [stack.enter_context(open_image(path)) for path in request["paths"]]
-                for place, window in windows(request, images[0]):
+                images = [stack.enter_context(open_image(path)) for path in strip["paths"]]
+                for place, window in tile_windows(images[0], tile_size, strip["tile_row"]):
                     for name, image in zip(names, images):
                         ground, (place[name],) = read_window(image, window)
                     yield place | ground
 
-        paths = F.array(*[self._resolved(band_address(F.lit(band))) for band in bands])
-        adds = f"{place_columns}, {WINDOW_COLUMNS}, {layer_columns(names, element)}"
-        return map_rows(requests.withColumn("paths", paths), read, ["scene_id"], adds)
+        rasters = whole.select("scene_id", "paths", "dims", *keep)
+        strips = plan_tile_rows(rasters, tile_size, len(bands))
+        placed = f"tile_col int, tile_row int, tile_size int, {WINDOW_COLUMNS}"
+        adds = f"{placed}, {layer_columns(names, element)}"
+        return map_rows(strips, read, ["scene_id", *keep], adds)
+
+    def _read_batches(self, batches, bands, keys, columns, element):
+        names = [band.lower() for band in bands]
+
+        def read(batch):
+            with ExitStack() as stack:
+                images = [stack.enter_context(open_image(path)) for path in batch["paths"]]
+                yield from _cut_windows(dict(zip(names, images)), batch["windows"])
+
+        return map_rows(batches, read, ["scene_id"], f"{columns}, {layer_columns(names, element)}")

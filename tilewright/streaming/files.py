@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilewright.operators.catalog import band_address, with_bands
-from tilewright.operators.statistics import summarize
-from tilewright.runtime import concurrently
+from tilewright.operators.statistics import summarize_tiles
+from tilewright.runtime import concurrently, materialize
 from tilewright.schemas import WINDOW_COLUMNS, layer_columns
 from tilewright.sources.geotiff import read_tiles, unreadable_files
 from tilewright.streaming.job import StreamJob
@@ -35,8 +35,7 @@ class RasterIngest(StreamJob):
             lambda: self.tiles.append(read_tiles(batch), batch_id),
             lambda: self.quarantine.append(unreadable_files(batch), batch_id),
         )
-        numbered = tiles.withColumnRenamed("band", "number")
-        by_tile = summarize(numbered, ["layer"], ["path", "number", "tile_col", "tile_row"])
+        by_tile = summarize_tiles(tiles, ["layer"], ["path"])
         taken = by_tile.groupBy("path", F.lit("ingested").alias("status")).agg(
             F.count("*").alias("n_tiles"),
             F.sum("n_data").alias("n_data"),
@@ -73,7 +72,7 @@ class ReadyScenes(StreamJob):
         arrivals = stream.select("path", "modified_at", F.length("content").alias("n_bytes"))
         return (
             arrivals.dropDuplicates(["path"])
-            .join(expected.hint("merge"), "path")
+            .join(materialize(expected).hint("merge"), "path")
             .groupBy("scene_id", "n_bands")
             .agg(
                 F.count("*").alias("n_arrived"),
