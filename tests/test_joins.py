@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tests import made_up
 from tests.compare import assert_same_rows, plan_of, shuffled_rows
 from tilewright.functions.layers import cells
-from tilewright.operators.joins import join_lookup, split_hot_keys, with_rank
+from tilewright.operators.joins import drop_matched, join_lookup, split_hot_keys, with_rank
 from tilewright.operators.key_filter import KeyFilter
 from tilewright.operators.labels import conflicting_features
 from tilewright.operators.spatial import overlap_join, valid_shapes
@@ -30,6 +30,14 @@ def test_a_large_lookup_is_shuffled_in_slices(spark, as_if_huge, how):
     assert_same_rows(joined, rows.join(lookup, "key", how))
 
 
+@pytest.mark.parametrize("huge", [False, True])
+def test_unwanted_keys_are_dropped_and_null_is_a_key(spark, request, huge):
+    if huge:
+        request.getfixturevalue("as_if_huge")
+    rows = skewed(spark, "row", 90)
+    assert_same_rows(drop_matched(rows, rows.where("row < 30"), ["key"]), rows.where("key >= 30"))
+
+
 def test_a_small_lookup_leaves_the_rows_where_they_are(spark):
     plan = plan_of(join_lookup(skewed(spark, "row", 90), skewed(spark, "entry", 30), ["key"]))
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan

@@ -104,6 +104,17 @@ def split_by_keys(
     return known.failing(rows, key), known.passing(rows, key)
 
 
+def drop_matched(rows: DataFrame, unwanted: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The rows whose key, null or not, is not among the unwanted. Few of them are shuffled."""
+    keys = unwanted.select(*[F.col(quoted(name)).alias(name) for name in on]).distinct()
+    keys, n_bytes = materialize_measured(keys, total_bytes(keys))
+    is_same = [rows[quoted(name)].eqNullSafe(keys[quoted(name)]) for name in on]
+    if n_bytes <= broadcast_limit(rows):
+        return rows.join(F.broadcast(keys), is_same, "left_anti")
+    clear, doubtful = split_by_keys(rows, keys, on)
+    return clear.union(doubtful.join(keys.hint("merge"), is_same, "left_anti"))
+
+
 def split_repeated(rows: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The rows whose key surely comes once, and the others. Only the keys are shuffled for it.
 

@@ -33,8 +33,9 @@ class KeyFilter:
 
     def _join(self, rows: DataFrame, key: Column, how: str) -> DataFrame:
         row, word, bits = self._locate(key)
-        all_set = F.get("_words", word).bitwiseAND(bits) == bits
-        return rows.join(F.broadcast(self._table), (row == F.col("_filter_row")) & all_set, how)
+        table = F.broadcast(self._table)
+        all_set = F.get(table["_words"], word).bitwiseAND(bits) == bits
+        return rows.join(table, (row == table["_filter_row"]) & all_set, how)
 
     def _locate(self, key: Column) -> tuple[Column, Column, Column]:
         """A key's row, its word in that row and its three bits in that word."""
