@@ -25,6 +25,7 @@ from tilewright.llm.batches import map_texts, text_or_empty
 from tilewright.llm.cgk import WalkHasher, WindowIndex, substring_distances
 from tilewright.llm.hashing import mix
 from tilewright.llm.words import LETTER, NUMBER, character_classes, word_hashes
+from tilewright.operators.joins import drop_matched
 from tilewright.runtime import materialize, setting
 
 # Scripts that are written without spaces; each of their characters counts as a word.
@@ -87,9 +88,7 @@ def drop_contaminated(
 
     Rows with one key go together, and so do those with a null key.
     """
-    found = find_contamination(documents, items, key=key, **options)
-    named = found.select(F.col(quoted(key)).alias("id")).distinct()
-    return documents.join(named, documents[quoted(key)].eqNullSafe(named["id"]), "left_anti")
+    return drop_matched(documents, find_contamination(documents, items, key=key, **options), [key])
 
 
 @dataclass(frozen=True)
