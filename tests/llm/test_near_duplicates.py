@@ -7,7 +7,7 @@ import pytest
 from tests.compare import assert_same_rows, rows_of
 from tests.llm import brute_force
 from tests.llm.made_up import ODD_TEXTS, documents, edited, prose, words
-from tilewright.llm import queries
+from tilewright.llm import near_duplicates, queries
 from tilewright.llm.components import connected_components
 from tilewright.llm.minhash import TensoredBanding
 from tilewright.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
@@ -42,6 +42,21 @@ def test_no_link_is_lost_however_small_the_blocks(spark, limits, threshold, leng
     assert_same_rows(near_duplicate_groups(table, threshold, length), wanted)
 
 
+def test_a_shared_passage_costs_linear_work_and_hides_no_link(spark, limits, monkeypatch):
+    def counted(texts, cells, **options):
+        n_placements.append(cells.count())
+        return confirm(texts, cells, **options)
+
+    n_placements, confirm = [], near_duplicates._confirmed_links
+    monkeypatch.setattr(near_duplicates, "_confirmed_links", counted)
+    limits(shinglesPerBlock=6000)
+    rows = [(key, f"{prose(0, 100)} {prose(key, 20)}") for key in range(1, 901)]
+    twins = [(key + 1000, f"{text} more") for key, text in rows[::100]]
+    groups = near_duplicate_groups(documents(spark, rows + twins)).where("NOT kept")
+    assert_same_rows(groups.select("doc_id", "component_id"), [(n, n - 1000) for n, _ in twins])
+    assert sum(n_placements) < 3 * len(rows)
+
+
 def test_null_ids_and_repeated_rows_are_kept_with_their_columns(spark):
     text = prose(5, 30)
     rows = [(None, text), (None, text), (1, text), (1, text), (2, text), (3, None)]

@@ -76,13 +76,8 @@ def sketch(text: ColumnOrName, shingle_words: int, banding: TensoredBanding) ->
     """``n_shingles``, the size of a text's set, and its ``halves``; an empty set has none."""
 
     def sketch_texts(texts: pa.Array) -> pa.Array:
-        data, text_bounds = flat_bytes(pc.ascii_lower(texts))
-        words = split_words(data, text_bounds)
-        symbols, starts, bounds = _lay_out(word_hashes(data, words), words.bounds, shingle_words)
-        shingles = mix(PrefixHashes(symbols).of_windows(shingle_words)[starts])
-        for first, end in zip(bounds.tolist(), bounds[1:].tolist()):
-            shingles[first:end].sort()
-        sizes = sums(changes(shingles, owners(bounds)), bounds)
+        shingles, bounds = _hashed_sets(texts, shingle_words)
+        sizes = np.diff(bounds)
         halves = banding.half_keys(shingles, bounds[:-1][sizes > 0]).ravel()
         halves = as_lists(halves, bounds_of((sizes > 0) * banding.n_halves))
         return as_structs(n_shingles=sizes, halves=halves)
@@ -90,6 +85,16 @@ def sketch(text: ColumnOrName, shingle_words: int, banding: TensoredBanding) ->
     return map_texts(text, sketch_texts, "struct<n_shingles: bigint, halves: array<bigint>>")
 
 
+def shingle_hashes(text: ColumnOrName, shingle_words: int) -> Column:
+    """A text's set as 64-bit hashes."""
+
+    def hash_texts(texts: pa.Array) -> pa.Array:
+        shingles, bounds = _hashed_sets(texts, shingle_words)
+        return as_lists(shingles.view(np.int64), bounds)
+
+    return map_texts(text, hash_texts, "array<bigint>")
+
+
 def table_keys(rows: DataFrame) -> DataFrame:
     """Replace each row's sorted ``halves`` by a row with a ``table_key`` for every two of them."""
     others = [name for name in rows.columns if name != "halves"]
@@ -109,6 +114,17 @@ def shingle_sets(texts: pa.ChunkedArray, shingle_words: int) -> tuple[np.ndarray
     return entries[distinct] & 0xFFFFFFFF, bounds_of(sums(distinct, bounds))
 
 
+def _hashed_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
+    data, text_bounds = flat_bytes(pc.ascii_lower(texts))
+    words = split_words(data, text_bounds)
+    symbols, starts, bounds = _lay_out(word_hashes(data, words), words.bounds, shingle_words)
+    shingles = mix(PrefixHashes(symbols).of_windows(shingle_words)[starts])
+    for first, end in zip(bounds.tolist(), bounds[1:].tolist()):
+        shingles[first:end].sort()
+    distinct = changes(shingles, owners(bounds))
+    return shingles[distinct], bounds_of(sums(distinct, bounds))
+
+
 def _lay_out(symbols: np.ndarray, bounds: np.ndarray, shingle_words: int) -> tuple[np.ndarray, ...]:
     """Pad short texts to one shingle. Gives the symbols, the shingles' starts and their bounds."""
     n_words = np.diff(bounds)

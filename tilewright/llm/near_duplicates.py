@@ -7,8 +7,11 @@
 3. A *cell* is a bounded set of texts that one task compares on their full sets; it returns a
    spanning forest of the links. First each text goes to a cell of its smallest pivot.
 4. Where that leaves a neighbourhood in several components, the texts outside the largest are
-   compared, block by block, with all the others. No candidate is dropped, and a large group of
-   near copies costs linear work, apart from its members that link with none of it.
+   compared, block by block, with all the others. Where they are many, those are left out first
+   whose shingles prove that they link with none of it.
+
+No candidate is dropped. A large group of near copies, or of texts around one shared passage, costs
+linear work, apart from members that might link by their shingles and yet did not in step 3.
 """
 
 from fractions import Fraction
@@ -23,15 +26,17 @@ from tilewright.functions.columns import quoted
 from tilewright.llm.arrays import changes, group_bounds, owners
 from tilewright.llm.batches import map_whole_groups, text_or_empty
 from tilewright.llm.components import connected_components, smallest_reachable
-from tilewright.llm.minhash import TensoredBanding, shingle_sets, sketch, table_keys
-from tilewright.operators.joins import join_lookup
-from tilewright.runtime import materialize, setting
+from tilewright.llm.minhash import TensoredBanding, shingle_hashes, shingle_sets, sketch, table_keys
+from tilewright.operators.joins import drop_matched, join_lookup
+from tilewright.runtime import materialize, materialize_measured, setting
 
 # A text weighs its shingles and a fixed amount, so that a block's weight also bounds its texts.
 _BLOCK_WEIGHT = 1 << 18
 _TEXT_WEIGHT = 512
 _SHINGLES_PER_PRODUCT = 4096
 _SALTS = 64
+# From here on, a pass over an area's shingles costs less than copying its texts to every block.
+_IS_CROWDED = "n_outside > 4"
 
 
 def near_duplicate_groups(
@@ -67,7 +72,11 @@ def near_duplicate_groups(
     members = materialize(_neighbourhoods(distinct))
     homes = materialize(members.groupBy("id", "weight").agg(F.min("pivot").alias("pivot")))
     groups = materialize(connected_components(compare(_home_cells(homes))))
-    further_links = compare(_remaining_cells(members, homes, groups))
+    unsettled, n_crowded = _unsettled(_areas(members, homes, groups))
+    if n_crowded:
+        loners = _loners(unsettled.where(_IS_CROWDED), texts, shingle_words, ratio)
+        unsettled, _ = _unsettled(materialize(drop_matched(unsettled, loners, ["area", "id"])))
+    further_links = compare(_block_pairs(unsettled))
     groups = connected_components(groups.toDF("a", "b").unionByName(further_links))
 
     originals = distinct.where("n_copies > 1").select("digest", F.col("id").alias("original"))
@@ -88,7 +97,7 @@ def near_duplicate_groups(
 def drop_near_duplicates(documents: DataFrame, key: str = "doc_id", **options) -> DataFrame:
     """The rows, with all their columns, that :func:`near_duplicate_groups` keeps."""
     dropped = near_duplicate_groups(documents, key=key, **options).where("NOT kept")
-    return documents.join(dropped.select(quoted(key)), key, "left_anti").select(documents["*"])
+    return drop_matched(documents, dropped, [key])
 
 
 def _distinct_texts(sketches: DataFrame) -> DataFrame:
@@ -143,24 +152,64 @@ def _home_cells(homes: DataFrame) -> DataFrame:
     return dealt.select("id", F.xxhash64("pivot", "deal", block).alias("cell"))
 
 
-def _remaining_cells(members: DataFrame, homes: DataFrame, groups: DataFrame) -> DataFrame:
-    """Cells that hold every two neighbours whose components are still apart.
+def _areas(members: DataFrame, homes: DataFrame, groups: DataFrame) -> DataFrame:
+    """The members of each ``area``, with their ``component`` so far.
 
-    The pivots of one large group have much the same neighbours, so neighbourhoods are first merged
-    into an *area* per smallest pivot of their pivot.
+    The pivots of one large group have much the same neighbours, so neighbourhoods are merged into
+    an area per smallest pivot of their pivot.
     """
     areas = homes.select(F.col("id").alias("pivot"), F.col("pivot").alias("area"))
     placed = join_lookup(members, areas, ["pivot"]).select("area", "id", "weight").distinct()
     labelled = join_lookup(placed, groups, ["id"], "left")
-    labelled = materialize(labelled.withColumn("component", F.coalesce("component", "id")))
-    weights = labelled.groupBy("area", "component").agg(F.sum("weight").alias("weight"))
+    return materialize(labelled.withColumn("component", F.coalesce("component", "id")))
+
+
+def _unsettled(areas: DataFrame) -> tuple[DataFrame, int]:
+    """The members of areas with several components, and how many of them are in crowded ones.
+
+    Each gets its area's ``largest`` component and the numbers of blocks inside and outside that.
+    """
+    areas = areas.select("area", "id", "weight", "component")
+    weights = areas.groupBy("area", "component").agg(F.sum("weight").alias("weight"))
     layouts = weights.groupBy("area").agg(
         F.max_by("component", "weight").alias("largest"),
-        _n_blocks(members, F.max("weight")).alias("n_inside"),
-        _n_blocks(members, F.sum("weight") - F.max("weight")).alias("n_outside"),
+        _n_blocks(areas, F.max("weight")).alias("n_inside"),
+        _n_blocks(areas, F.sum("weight") - F.max("weight")).alias("n_outside"),
     )
-    unsettled = join_lookup(labelled, layouts.where("n_outside > 0"), ["area"])
+    unsettled = join_lookup(areas, layouts.where("n_outside > 0"), ["area"])
+    return materialize_measured(unsettled, F.count_if(F.expr(_IS_CROWDED)))
+
+
+def _loners(
+    members: DataFrame, texts: DataFrame, shingle_words: int, threshold: Fraction
+) -> DataFrame:
+    """The members with so many shingles of their own that nothing in their area can link to them.
+
+    Such shingles are in no intersection, and in every union together with a whole other set.
+    """
+    sized = members.select("area", "id", (F.col("weight") - _TEXT_WEIGHT).alias("size"))
+    hashed = join_lookup(texts, sized.select("area", "id").distinct(), ["id"]).select(
+        "area", "id", shingle_hashes("text", shingle_words).alias("set")
+    )
+    own = (
+        hashed.select("area", "id", F.explode("set").alias("shingle"))
+        .groupBy("area", "shingle")
+        .agg(F.min("id").alias("id"), F.count("*").alias("n_holders"))
+        .where("n_holders = 1")
+        .groupBy("area", "id")
+        .agg(F.count("*").alias("n_own"))
+    )
+    smallest = sized.groupBy("area").agg(F.min("size").alias("least"))
+    # The count says nothing about one text where several have the same id.
+    ambiguous = texts.groupBy("id").count().where("count > 1")
+    bounded = join_lookup(drop_matched(sized, ambiguous, ["id"]), smallest, ["area"])
+    common, union = F.expr("size - n_own"), F.expr("greatest(size, n_own + least)")
+    is_alone = common * threshold.denominator < union * threshold.numerator
+    return bounded.join(own, ["area", "id"]).where(is_alone)
+
 
+def _block_pairs(unsettled: DataFrame) -> DataFrame:
+    """A cell for each block outside the largest component with each other block of its area."""
     inside, n_outside = F.col("component") == F.col("largest"), F.col("n_outside")
     lot = F.xxhash64("id")
     block = F.when(inside, n_outside + F.pmod(lot, "n_inside")).otherwise(F.pmod(lot, n_outside))
