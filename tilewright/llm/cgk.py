@@ -83,18 +83,17 @@ class WindowIndex:
         self._may_exist = np.zeros(1 << 20, bool)
         self._may_exist[keys >> _PRESENCE_SHIFT] = True
 
-    def collisions(self, symbols: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct pairs of a start in ``symbols`` and an indexed window that share a key."""
+    def collisions(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of each given and each indexed window that share a key, once per pair."""
         pairs = [np.empty(0, np.int64)]
-        for first in range(0, len(starts), self._at_once):
-            some = starts[first : first + self._at_once]
-            windows = symbols.take(some[:, None] + np.arange(self._hasher.size), mode="clip")
-            keys = self._hasher.keys(windows).ravel()
+        for first in range(0, len(windows), self._at_once):
+            some = windows[first : first + self._at_once]
+            keys = self._hasher.keys(some).ravel()
             likely = np.flatnonzero(self._may_exist[(keys >> _PRESENCE_SHIFT).view(np.int64)])
             low = np.searchsorted(self._keys, keys[likely])
             counts = np.searchsorted(self._keys, keys[likely], "right") - low
-            at = np.repeat(some[likely % len(some)], counts)
-            pairs.append(np.unique(at << 32 | self._windows[ranges(low, counts)]))
+            given = np.repeat(first + likely % len(some), counts)
+            pairs.append(np.unique(given << 32 | self._windows[ranges(low, counts)]))
         found = np.concatenate(pairs)
         return found >> 32, found & 0xFFFFFFFF
 

@@ -3,12 +3,13 @@
 The items are indexed in blocks of bounded size, and each block is held against all documents where
 they lie, so no document is shuffled. Within a task:
 
-1. Item-sized windows start at every word. Those with too few of the benchmark's word pairs to be
-   within the distance of any item are left out, which loses no match.
+1. Item-sized windows start at every word. Those with too few different words, or too few of the
+   benchmark's word pairs, to be within the distance of any item are left out. That loses no match.
 2. The others are embedded and looked up, see :mod:`tilewright.llm.cgk`.
 3. Each item that collides is verified by its exact edit distance to the text around the window.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -93,10 +94,14 @@ def drop_contaminated(
 
 @dataclass(frozen=True)
 class _SizeClass:
-    """The windows of one size that cover some items: whose they are, and where in it they start."""
+    """The windows of one size that cover some items: whose they are, and where in it they start.
+
+    Of each item that matches, one window has at most ``n_edits``.
+    """
 
     size: int
     n_edits: int
+    least_variety: int
     items: np.ndarray
     offsets: np.ndarray
     index: WindowIndex
@@ -125,11 +130,11 @@ class _ItemIndex:
         np.cumsum(self._has_pair[_pair_slots(words)], out=n_known[1:])
         found = [np.empty((3, 0), np.int64)]
         for group in self._size_classes:
-            starts = _possible_starts(n_known, bounds, group)
-            starts, windows = group.index.collisions(symbols, starts)
-            rows = np.searchsorted(bounds, starts, "right") - 1
-            origins = starts - group.offsets[windows]
-            found += self._verify(words, bounds, rows, group.items[windows], origins)
+            for starts, windows in _possible_windows(symbols, n_known, bounds, group):
+                given, indexed = group.index.collisions(windows)
+                rows = np.searchsorted(bounds, starts[given], "right") - 1
+                origins = starts[given] - group.offsets[indexed]
+                found += self._verify(words, bounds, rows, group.items[indexed], origins)
         rows, items, n_edits = np.unique(np.concatenate(found, axis=1), axis=1)
         best = changes(rows, items)
         matches = as_structs(
@@ -160,7 +165,8 @@ class _ItemIndex:
         windows = _symbols(self._words[(self._bounds[items] + offsets)[:, None] + np.arange(size)])
         typical = -(-self._allowed[items] * size // self._lengths[items])
         hasher = WalkHasher.for_recall(size, int(typical.max()), recall)
-        return _SizeClass(size, n_edits, items, offsets, WindowIndex(windows, hasher))
+        variety = int(_variety(windows).min())
+        return _SizeClass(size, n_edits, variety, items, offsets, WindowIndex(windows, hasher))
 
     def _verify(
         self,
@@ -187,16 +193,26 @@ class _ItemIndex:
         return verified
 
 
-def _possible_starts(n_known: np.ndarray, bounds: np.ndarray, group: _SizeClass) -> np.ndarray:
-    """The windows with enough known word pairs; an edit costs a window at most two of them.
+def _possible_windows(
+    symbols: np.ndarray, n_known: np.ndarray, bounds: np.ndarray, group: _SizeClass
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The starts and symbols of the windows that may match, a bounded number at a time.
 
-    A window may run past the end of its text, where deletions have made an item shorter.
+    An edit costs a window at most two known word pairs and one of its different words. A window
+    may run past the end of its text, where deletions have made an item shorter.
     """
-    ahead = np.pad(n_known, (0, group.size - 1), "edge") if len(n_known) else n_known
-    n_pairs = ahead[group.size - 1 :] - n_known
-    starts = np.flatnonzero(n_pairs >= group.size - 1 - 2 * group.n_edits)
+    ahead = np.append(n_known, np.repeat(n_known[-1:], group.size - 1))[group.size - 1 :]
+    starts = np.flatnonzero(ahead - n_known >= group.size - 1 - 2 * group.n_edits)
     room = bounds[np.searchsorted(bounds, starts, "right")] - starts
-    return starts[room >= group.size - group.n_edits]
+    starts = starts[room >= group.size - group.n_edits]
+    for some in np.array_split(starts, len(starts) * group.size // _CELLS_AT_ONCE + 1):
+        windows = symbols.take(some[:, None] + np.arange(group.size), mode="clip")
+        varied = _variety(windows) >= group.least_variety - group.n_edits
+        yield some[varied], windows[varied]
+
+
+def _variety(windows: np.ndarray) -> np.ndarray:
+    return np.count_nonzero(np.diff(np.sort(windows)), axis=1) + 1
 
 
 def _window_sizes(lengths: np.ndarray) -> np.ndarray:
