@@ -26,14 +26,26 @@ def map_texts(
     portion_bytes: int = _PORTION_BYTES,
 ) -> Column:
     """The values that ``kernel`` gives for portions of whole texts. It sees null as empty."""
+    return map_portions(text_or_empty(text), kernel, returns, portion_bytes)
+
+
+def map_portions(
+    values: ColumnOrName,
+    kernel: Callable[[pa.Array], pa.Array],
+    returns: str,
+    size: int = _PORTION_BYTES,
+) -> Column:
+    """The same for any strings or lists, in portions of about ``size`` bytes or elements."""
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            for portion in portions(_byte_bounds(texts), portion_bytes):
-                yield kernel(texts[portion])
+        for batch in batches:
+            for portion in portions(_size_bounds(batch), size):
+                yield kernel(batch[portion])
+        # An idle worker would otherwise keep what its largest batch took.
+        pa.default_memory_pool().release_unused()
 
     # Marked so that the optimizer does not call it again for each use of the result.
-    return F.arrow_udf(run, returns).asNondeterministic()(text_or_empty(text))
+    return F.arrow_udf(run, returns).asNondeterministic()(values)
 
 
 def map_whole_groups(
@@ -48,7 +60,7 @@ def map_whole_groups(
     def run(batches):
         for table in _whole_groups(batches, key):
             groups = group_bounds(changes(table[key].to_numpy()))
-            for portion in portions(_byte_bounds(table[payload])[groups], _PORTION_BYTES):
+            for portion in portions(_size_bounds(table[payload])[groups], _PORTION_BYTES):
                 yield from kernel(table[groups[portion.start] : groups[portion.stop]]).to_batches()
 
     return rows.repartition(key).sortWithinPartitions(key).mapInArrow(run, returns)
@@ -68,5 +80,6 @@ def _whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Ta
         yield pa.Table.from_batches(held)
 
 
-def _byte_bounds(texts: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return bounds_of(pc.binary_length(texts).to_numpy())
+def _size_bounds(values: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
+    return bounds_of(measure(values).fill_null(0).to_numpy())

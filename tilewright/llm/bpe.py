@@ -15,7 +15,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
 
 from tilewright.formats.files import read_file
 from tilewright.functions.columns import ColumnOrName
@@ -27,7 +26,7 @@ from tilewright.llm.arrays import (
     flat_bytes,
     ranges,
 )
-from tilewright.llm.batches import map_texts
+from tilewright.llm.batches import map_portions, map_texts
 from tilewright.llm.merges import MAX_TOKENS, Merger
 from tilewright.llm.perfect_hash import StringIndex
 from tilewright.llm.words import SPACE, character_classes, is_continuation
@@ -111,11 +110,7 @@ class BytePairTokenizer:
     def decode(self, ids: ColumnOrName) -> Column:
         """The bytes of a list of ids. Null stands for no bytes, and an unknown id is an error."""
         shared = self._vocabulary
-
-        def decode_ids(lists: pa.Array) -> pa.Array:
-            return shared.value.decode(lists)
-
-        return F.arrow_udf(decode_ids, "binary")(ids)
+        return map_portions(ids, lambda lists: shared.value.decode(lists), "binary")
 
 
 def _pretoken_bounds(data: np.ndarray, bounds: np.ndarray, classes: np.ndarray) -> np.ndarray:

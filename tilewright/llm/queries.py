@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tilewright.llm.additive_model import AdditiveModel
 from tilewright.llm.arrays import flat_lists
+from tilewright.llm.batches import map_portions
 from tilewright.llm.chat_template import format_conversations, masked_texts, parse_turns
 from tilewright.llm.content_store import ContentStore
 from tilewright.llm.corpus import Corpus, is_held_out, load_tokenizer
@@ -98,7 +99,7 @@ def _digest_of_ids(ids: str) -> Column:
         packed, spans = values.astype("<u4"), zip(bounds.tolist(), bounds[1:].tolist())
         return pa.array([hashlib.sha256(packed[a:b]).hexdigest() for a, b in spans], pa.string())
 
-    return F.arrow_udf(digest, "string")(ids)
+    return map_portions(ids, digest, "string")
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
