@@ -38,6 +38,10 @@ DESIGNS = {
     '<div class="post">{h1}{with_ads}</div><div id="comments">{talk}{talk}</div></div>',
     "nameless": "<div>{links}</div><div><div>{h1}<div>{divs}</div></div><div>{talk}</div></div>"
     "<div><div>{legal}</div></div>",
+    "in sections": f"{{links}}{{h1}}<section><p>{ARTICLE[1]}<p>{ARTICLE[2]}</section><section>"
+    f"<p>{ARTICLE[3]}<p>{ARTICLE[4]}</section><section><h2>3 Comments</h2>{{talk}}</section>",
+    "headline apart": "<div>{links}</div>{h1}<div class=a7>{ps}</div><div class=q>{legal}</div>",
+    "much talk": "<h1>The name of the whole site</h1><article>{h1}{ps}</article>" + "{talk}" * 9,
     "table": "<table><tr><td>{links}<td>{h1}{open_ps}<tr><td>Copyright 2014</table>",
     "in a form": '<form><div class="sidebar-layout"><div role=navigation>{legal}</div>'
     "<div>{h1}{ps}</div></div><button>Send this</button></form>",

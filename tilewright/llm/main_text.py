@@ -8,7 +8,6 @@ a doubtful line within an article and drops a wordy one within a menu.
 
 import math
 from dataclasses import dataclass
-from itertools import accumulate
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -20,6 +19,7 @@ from tilewright.functions.columns import ColumnOrName, quoted
 from tilewright.llm.batches import map_texts
 from tilewright.llm.html_blocks import HEADINGS, Block, Element, Page, parse_page
 from tilewright.llm.min_cut import minimum_cut
+from tilewright.llm.page_layout import find_article, inherited_marks
 
 # The features of a block, and the log-odds of content that each adds before any training.
 PRIOR_WEIGHTS = {
@@ -38,8 +38,8 @@ _DECLARED_BOILERPLATE, _DECLARED_ARTICLE = -20.0, 3.0
 # The cost of parting neighbours by the steps between them in the tree, and siblings of one kind.
 _NEIGHBOUR_COSTS, _SIBLING_COST = (1.2, 1.2, 1.2, 0.8, 0.5, 0.3, 0.1), 0.6
 _CAPACITY_UNITS = 100
-# An element counts as the article if it holds the headline and this share of the page's prose.
-_ARTICLE_SHARE = 0.25
+# Text without spaces counts as a word for every so many characters.
+_LONGEST_WORD = 12
 _PULL_TO_PRIOR = 0.1
 
 
@@ -99,84 +99,23 @@ class MainTextExtractor:
 
 
 def _weigh(page: Page) -> _Evidence:
-    n_words = [max(it.text.count(" ") + 1, len(it.text) / 12) for it in page.blocks]
+    n_words = [max(it.text.count(" ") + 1, len(it.text) / _LONGEST_WORD) for it in page.blocks]
     unlinked = [n * (1 - block.link_share) for n, block in zip(n_words, page.blocks)]
-    marks = _inherited_marks(page, unlinked)
-    prose = [0 if marks[it.element] else n for n, it in zip(unlinked, page.blocks)]
-    # An article's headline often stands in a header of its own.
-    headlines = [
-        number
-        for number, block in enumerate(page.blocks)
-        if block.element.tag == "h1" and marks[block.element] <= {"header"}
-    ]
-    article = _find_article(page, prose, headlines)
+    marks = inherited_marks(page, unlinked)
+    article, headline = find_article(page, unlinked, marks)
     declaration = _DECLARED_ARTICLE if article.tag in ("article", "main") else 0.0
-    is_whole_page = article.end - article.first == len(page.blocks) and not declaration
     evidence = _Evidence([], [])
     for number, (text, element, link_share) in enumerate(page.blocks):
-        inside = article.first <= number < article.end
+        inside = article.first <= number < article.end or number == headline
         shape = (text.endswith(_SENTENCE_ENDS), element.tag in _PARAGRAPHS, element.tag in HEADINGS)
         evidence.features.append((1.0, inside, math.log1p(n_words[number]), link_share, *shape))
-        is_headline = inside and element.tag == "h1" and not is_whole_page
-        if marks[element] and not (is_headline and marks[element] <= {"header"}):
+        if marks[element] and number != headline:
             evidence.declared.append(_DECLARED_BOILERPLATE)
         else:
             evidence.declared.append(declaration if inside else -declaration)
     return evidence
 
 
-def _inherited_marks(page: Page, unlinked: list[float]) -> dict[Element, frozenset]:
-    """The signs of boilerplate on each element and on those around it.
-
-    Signs on a wrapper of the page, such as a form around everything, do not count. An article
-    within an article is a reader's comment.
-    """
-    words = list(accumulate(unlinked, initial=0))
-    n_headlines = list(accumulate((it.element.tag == "h1" for it in page.blocks), initial=0))
-    wrappers = set()
-    for element in reversed(page.elements):
-        has_headline = n_headlines[element.end] > n_headlines[element.first]
-        has_most = 2 * (words[element.end] - words[element.first]) > words[-1]
-        is_wrapper = has_headline and has_most and element.end - element.first > 1
-        if is_wrapper or element.tag == "main" or element in wrappers:
-            wrappers.update((element, element.parent))
-    marks, in_article = {None: frozenset()}, {None: False}
-    for element in page.elements:
-        is_article = element.tag == "article"
-        own = {"comment"} if is_article and in_article[element.parent] else element.marks
-        around = marks[element.parent]
-        marks[element] = around | own if own and element not in wrappers else around
-        in_article[element] = is_article or in_article[element.parent]
-    return marks
-
-
-def _find_article(page: Page, prose: list[float], headlines: list[int]) -> Element:
-    """The ``article`` with the headline or much prose; else the nearest that has both."""
-    body = [0 if it.element.tag in HEADINGS else n for n, it in zip(prose, page.blocks)]
-    words = list(accumulate(body, initial=0))
-    headline = max(headlines, key=lambda number: (prose[number], number), default=None)
-
-    def prose_in(element: Element) -> float:
-        return words[element.end] - words[element.first]
-
-    def has_headline(element: Element) -> bool:
-        return headline is not None and element.first <= headline < element.end
-
-    enough = _ARTICLE_SHARE * words[-1]
-    articles = [it for it in page.elements if it.tag == "article"]
-    declared = [it for it in articles if has_headline(it) or prose_in(it) > enough]
-    if declared:
-        return max(declared, key=lambda it: (has_headline(it), prose_in(it)))
-    if headline is None:
-        headline, enough = body.index(max(body)), 2 * enough
-    element = page.blocks[headline].element
-    while element.parent and element.tag != "main":
-        if prose_in(element) >= enough and element.end - element.first > 1:
-            break
-        element = element.parent
-    return element
-
-
 def _smoothness_edges(blocks: list[Block]) -> list[tuple[int, int, int]]:
     edges, last_of_kind = [], {}
     for number, (_, element, _) in enumerate(blocks):
