@@ -1,17 +1,18 @@
 """Group documents whose sets of word shingles nearly agree.
 
 1. Equal texts are reduced to the one with the smallest id.
-2. Texts meet in the buckets of tensored MinHash tables. A bucket's smallest id is its *pivot*, and
-   the texts in a pivot's buckets are its *neighbourhood*. Every candidate pair lies in one
-   neighbourhood, so pairs are never written out.
+2. Texts meet in the buckets of tensored MinHash tables. A bucket's most central text is its
+   *pivot*, and the texts in a pivot's buckets are its *neighbourhood*. Every candidate pair lies in
+   one neighbourhood, so pairs are never written out.
 3. A *cell* is a bounded set of texts that one task compares on their full sets; it returns a
-   spanning forest of the links. First each text goes to a cell of its smallest pivot.
+   spanning forest of the links. First each text goes to a cell of its most central pivot.
 4. Where that leaves a neighbourhood in several components, the texts outside the largest are
-   compared, block by block, with all the others. Where they are many, those are left out first
-   whose shingles prove that they link with none of it.
+   compared, block by block, with all the others. Where they are many, a prefix filter first
+   divides the neighbourhood by the rare shingles that a link would have to share.
 
 No candidate is dropped. A large group of near copies, or of texts around one shared passage, costs
-linear work, apart from members that might link by their shingles and yet did not in step 3.
+about linear work. It is quadratic only in members that might link by frequent shingles alone and
+yet did not in step 3.
 """
 
 from fractions import Fraction
@@ -19,7 +20,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tilewright.functions.columns import quoted
@@ -37,6 +38,9 @@ _SHINGLES_PER_PRODUCT = 4096
 _SALTS = 64
 # From here on, a pass over an area's shingles costs less than copying its texts to every block.
 _IS_CROWDED = "n_outside > 4"
+# A shingle is frequent in an area if more than one in so many members hold it.
+_FREQUENT_ONE_IN = 64
+_MEMBER = ("area", "id", "weight", "component")
 
 
 def near_duplicate_groups(
@@ -70,12 +74,13 @@ def near_duplicate_groups(
     ratio = Fraction(threshold).limit_denominator(10**6)
     compare = partial(_confirmed_links, texts, shingle_words=shingle_words, threshold=ratio)
     members = materialize(_neighbourhoods(distinct))
-    homes = materialize(members.groupBy("id", "weight").agg(F.min("pivot").alias("pivot")))
+    homes = materialize(members.groupBy("id", "rank", "weight").agg(F.max("pivot").alias("pivot")))
     groups = materialize(connected_components(compare(_home_cells(homes))))
     unsettled, n_crowded = _unsettled(_areas(members, homes, groups))
     if n_crowded:
-        loners = _loners(unsettled.where(_IS_CROWDED), texts, shingle_words, ratio)
-        unsettled, _ = _unsettled(materialize(drop_matched(unsettled, loners, ["area", "id"])))
+        split = _split_by_prefixes(unsettled.where(_IS_CROWDED), texts, shingle_words, ratio)
+        others = unsettled.where(f"NOT {_IS_CROWDED}").select(*_MEMBER)
+        unsettled, _ = _unsettled(materialize(split.union(others)))
     further_links = compare(_block_pairs(unsettled))
     groups = connected_components(groups.toDF("a", "b").unionByName(further_links))
 
@@ -111,30 +116,37 @@ def _distinct_texts(sketches: DataFrame) -> DataFrame:
 
 
 def _neighbourhoods(distinct: DataFrame) -> DataFrame:
-    """Each ``pivot`` with the ``id`` and ``weight`` of the texts in its buckets, itself included.
+    """Each ``pivot``, named by its rank, with the texts in its buckets, itself included.
 
     A table key can only be shared if both its halves are, so the others are never formed.
     """
-    halves = distinct.select("id", "weight", F.explode("halves").alias("half"))
+    halves = distinct.select("id", "weight", "n_copies", F.explode("halves").alias("half"))
     shared = _sharing(halves, "half").groupBy("id", "weight")
-    keys = table_keys(shared.agg(F.sort_array(F.collect_list("half")).alias("halves")))
-    return _sharing(keys, "table_key").select("pivot", "id", "weight").distinct()
+    ranked = shared.agg(_centrality(), F.sort_array(F.collect_list("half")).alias("halves"))
+    met = _sharing(table_keys(ranked), "table_key", F.max("rank").alias("pivot"))
+    return met.select("pivot", "id", "rank", "weight").distinct()
 
 
-def _sharing(rows: DataFrame, bucket: str) -> DataFrame:
-    """The rows that are not alone in their bucket, with the bucket's smallest id as ``pivot``.
+def _centrality() -> Column:
+    """Aggregate: a ``rank`` by how many texts share a text's halves, then by its copies.
+
+    The lowest 44 bits are a hash of the id, so that a rank also names its text.
+    """
+    company = F.floor(F.log2(F.sum("size")) * 1024) * 8 + F.least(F.max("n_copies"), F.lit(7))
+    return (F.shiftleft(company, 44) + F.shiftrightunsigned(F.xxhash64("id"), 20)).alias("rank")
+
+
+def _sharing(rows: DataFrame, bucket: str, *also: Column) -> DataFrame:
+    """The rows that are not alone in their bucket, with its ``size`` and any further aggregates.
 
     Buckets are salted, and each one's summary is copied only to the salts that it has rows in.
     """
     salted = rows.withColumn("salt", F.pmod(F.hash("id"), F.lit(_SALTS)))
-    buckets = salted.groupBy(bucket).agg(
-        F.min("id").alias("pivot"),
-        F.count("*").alias("size"),
-        F.expr("bit_or(shiftleft(1L, salt))").alias("salts"),
-    )
+    salts = F.expr("bit_or(shiftleft(1L, salt))").alias("salts")
+    buckets = salted.groupBy(bucket).agg(F.count("*").alias("size"), salts, *also)
     every_salt = F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1)))
     copies = buckets.where("size > 1").withColumn("salt", every_salt)
-    summaries = copies.where("bit_get(salts, salt) = 1").select(bucket, "salt", "pivot")
+    summaries = copies.where("bit_get(salts, salt) = 1").drop("salts")
     return salted.join(summaries.hint("merge"), [bucket, "salt"])
 
 
@@ -143,22 +155,22 @@ def _n_blocks(rows: DataFrame, weight: Column) -> Column:
 
 
 def _home_cells(homes: DataFrame) -> DataFrame:
-    """A cell for each text's smallest pivot. A large one is dealt twice, so its blocks overlap."""
+    """A cell for each text's best pivot. A large one is cut into blocks that all hold the pivot."""
     n_blocks = _n_blocks(homes, F.sum("weight")).alias("n_blocks")
     large = homes.groupBy("pivot").agg(n_blocks).where("n_blocks > 1")
     sized = join_lookup(homes, large, ["pivot"], "left").fillna({"n_blocks": 1})
-    dealt = sized.withColumn("deal", F.expr("explode(sequence(1, least(n_blocks, 2)))"))
-    block = F.pmod(F.xxhash64("id", "deal"), "n_blocks")
-    return dealt.select("id", F.xxhash64("pivot", "deal", block).alias("cell"))
+    blocks = "if(rank = pivot, sequence(0, n_blocks - 1), array(pmod(xxhash64(id), n_blocks)))"
+    dealt = sized.withColumn("block", F.explode(F.expr(blocks)))
+    return dealt.select("id", F.xxhash64("pivot", "block").alias("cell"))
 
 
 def _areas(members: DataFrame, homes: DataFrame, groups: DataFrame) -> DataFrame:
     """The members of each ``area``, with their ``component`` so far.
 
     The pivots of one large group have much the same neighbours, so neighbourhoods are merged into
-    an area per smallest pivot of their pivot.
+    an area per best pivot of their pivot.
     """
-    areas = homes.select(F.col("id").alias("pivot"), F.col("pivot").alias("area"))
+    areas = homes.select(F.col("rank").alias("pivot"), F.col("pivot").alias("area"))
     placed = join_lookup(members, areas, ["pivot"]).select("area", "id", "weight").distinct()
     labelled = join_lookup(placed, groups, ["id"], "left")
     return materialize(labelled.withColumn("component", F.coalesce("component", "id")))
@@ -169,9 +181,12 @@ def _unsettled(areas: DataFrame) -> tuple[DataFrame, int]:
 
     Each gets its area's ``largest`` component and the numbers of blocks inside and outside that.
     """
-    areas = areas.select("area", "id", "weight", "component")
-    weights = areas.groupBy("area", "component").agg(F.sum("weight").alias("weight"))
-    layouts = weights.groupBy("area").agg(
+    components = areas.groupBy("area", "component").agg(
+        F.sum("weight").alias("weight"), F.min("weight").alias("least"), F.count("*").alias("n")
+    )
+    layouts = components.groupBy("area").agg(
+        F.sum("n").alias("n_members"),
+        F.min("least").alias("least_weight"),
         F.max_by("component", "weight").alias("largest"),
         _n_blocks(areas, F.max("weight")).alias("n_inside"),
         _n_blocks(areas, F.sum("weight") - F.max("weight")).alias("n_outside"),
@@ -180,32 +195,31 @@ def _unsettled(areas: DataFrame) -> tuple[DataFrame, int]:
     return materialize_measured(unsettled, F.count_if(F.expr(_IS_CROWDED)))
 
 
-def _loners(
+def _split_by_prefixes(
     members: DataFrame, texts: DataFrame, shingle_words: int, threshold: Fraction
 ) -> DataFrame:
-    """The members with so many shingles of their own that nothing in their area can link to them.
+    """Smaller areas that still hold every two linked members (prefix filter; Bayardo, 2007).
 
-    Such shingles are in no intersection, and in every union together with a whole other set.
+    If a link needs k common shingles, the rarest of them is at least the k-th most frequent of
+    both texts. So a text joins an area for each shingle from there on that another text holds too.
+    Shingles with the same holders share an area, and the frequent ones keep the old one.
     """
-    sized = members.select("area", "id", (F.col("weight") - _TEXT_WEIGHT).alias("size"))
-    hashed = join_lookup(texts, sized.select("area", "id").distinct(), ["id"]).select(
-        "area", "id", shingle_hashes("text", shingle_words).alias("set")
-    )
-    own = (
-        hashed.select("area", "id", F.explode("set").alias("shingle"))
-        .groupBy("area", "shingle")
-        .agg(F.min("id").alias("id"), F.count("*").alias("n_holders"))
-        .where("n_holders = 1")
-        .groupBy("area", "id")
-        .agg(F.count("*").alias("n_own"))
+    hashed = join_lookup(texts, members, ["id"]).select(
+        *_MEMBER, "n_members", "least_weight", shingle_hashes("text", shingle_words).alias("set")
     )
-    smallest = sized.groupBy("area").agg(F.min("size").alias("least"))
-    # The count says nothing about one text where several have the same id.
-    ambiguous = texts.groupBy("id").count().where("count > 1")
-    bounded = join_lookup(drop_matched(sized, ambiguous, ["id"]), smallest, ["area"])
-    common, union = F.expr("size - n_own"), F.expr("greatest(size, n_own + least)")
-    is_alone = common * threshold.denominator < union * threshold.numerator
-    return bounded.join(own, ["area", "id"]).where(is_alone)
+    size, least = F.array_size("set").cast("bigint"), F.col("least_weight") - _TEXT_WEIGHT
+    part, whole = threshold.as_integer_ratio()
+    needed = F.greatest(size * part / whole, (size + least) * part / (part + whole))
+    sets = materialize(hashed.withColumns({"needed": needed, "text": F.xxhash64("set")}))
+    entries = sets.withColumn("shingle", F.explode("set")).drop("set")
+    in_area = entries.withColumn("shingle", F.xxhash64("area", "shingle"))
+    holders = F.bit_xor(F.xxhash64("area", "id")).alias("holders")
+    shared = _sharing(in_area, "shingle", holders)
+    by_frequency = Window.partitionBy("area", "id", "text").orderBy(F.desc("size"), "shingle")
+    prefixes = shared.withColumn("k", F.dense_rank().over(by_frequency)).where("k >= needed")
+    is_frequent = F.col("size") * _FREQUENT_ONE_IN > F.col("n_members")
+    area = F.when(is_frequent, F.col("area")).otherwise(F.col("holders"))
+    return prefixes.withColumn("area", area).select(*_MEMBER).distinct()
 
 
 def _block_pairs(unsettled: DataFrame) -> DataFrame:
