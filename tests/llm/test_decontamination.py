@@ -54,6 +54,13 @@ def test_recall_at_the_most_edits_allowed_and_exact_distances(spark, limits):
     assert found <= wanted and len(found) >= 0.98 * len(wanted) > 280
 
 
+def test_items_of_every_length_are_found_where_they_are_the_whole_text(spark):
+    lengths = [*range(1, 70), 127, 3000]
+    rows = [(length, " ".join(f"w{length}x{n}" for n in range(length))) for length in lengths]
+    found = find_contamination(documents(spark, rows), small_table(spark, rows, ITEMS))
+    assert_same_rows(found, [(length, length, length, 0) for length in lengths])
+
+
 def test_case_punctuation_scripts_and_odd_rows(spark):
     # The questions are made up for the test.
     street, cat = "Wie groß ist die längste Straße, in Metern?", "猫はどこで一日中寝ていますか"

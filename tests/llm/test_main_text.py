@@ -47,6 +47,9 @@ DESIGNS = {
     "<div>{h1}{ps}</div></div><button>Send this</button></form>",
     "unclosed": "<nav>{links}<main>{h1}{open_ps}<div hidden>{legal}</div><script>a = '<p>x</p>'",
 }
+TAGS = "a article br div h1 h2 header li main nav p script section svg td tr".split()
+TAG_SOUP = [f"<{slash}{tag}>" for tag in TAGS for slash in ("", "/")]
+TAG_SOUP += ["<b class=ad>", "<i hidden>", "<!--", "-->", "<", "Comments", *["Some words. "] * 9]
 
 
 @pytest.fixture(scope="module")
@@ -90,17 +93,25 @@ def test_query_gives_the_whole_article(spark, corpus):
     assert_same_rows(queries.main_texts(spark, corpus.folder), wanted)
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.sampled_from(TAG_SOUP)).map("".join))
+def test_any_tag_soup_gives_trimmed_text(source):
+    text = MainTextExtractor().extract_page(source)
+    assert text == " ".join(text.split())
+
+
 def test_odd_pages(spark):
     cases = [
         (None, ""),
         ("", ""),
         ("<nav>Only a menu</nav><!-- <p>no end", ""),
-        ("<article><p>a &lt;b&gt; &#x1F600;&eacute; 1 < 2<br>un<i>bro</i>ken\n\t end", None),
+        ("<article><p>a &lt;b&gt; &#x1F600;&eacute; 1 < 2", "a <b> 😀é 1 < 2"),
+        ("<article><p>one<br>un<i>bro</i>ken\n\t end", "one unbroken end"),
+        ("<article>Too large: &#" + "9" * 9000 + ";", "Too large: \ufffd"),
         ("<article>" + "<div>" * 5000 + "Deep down.", "Deep down."),
         ("<article>" + "<p>Again.</p>" * 3000, " ".join(["Again."] * 3000)),
         ('<a b="' * 20_000, ""),
     ]
-    cases[3] = cases[3][0], "a <b> 😀é 1 < 2 unbroken end"
     pages = small_table(spark, cases + cases[:4], "html string, draw string")
     got = rows_of(pages.select(MainTextExtractor.fit(pages).extract("html"), "draw"))
     assert len(got) == len(cases) + 4 and all(text == wanted for text, wanted in got)

@@ -60,6 +60,12 @@ def test_large_equal_payloads_revisit_the_largest_id(spark, tmp_path, limits, hu
     assert_same_rows(queries.archived_pages(spark, str(tmp_path)), wanted)
 
 
+def test_a_header_and_a_payload_of_megabytes(spark, tmp_path):
+    page = (1, "http://a.example/" + "x" * 3_000_000, "é" * 3_000_000)
+    small_table(spark, [page], TABLES["pages"]).write.parquet(str(tmp_path / "pages.parquet"))
+    assert queries.archived_pages(spark, str(tmp_path)).first().payload_bytes == 6_000_000
+
+
 def test_a_page_record_is_laid_out_as_the_standard_says(spark):
     page = small_table(spark, [(1, "http://a.example/", "é")], TABLES["pages"])
     [(header, payload)] = rows_of(page_records(page.withColumn("digest", F.lit(0))))

@@ -64,11 +64,11 @@ class DecisionList:
 
     def first_rule(self, statistics: Column) -> Column:
         """One ``CASE WHEN`` that gives the wording of the first rule met, or null."""
-        verdict = F
+        cases = F.when(F.lit(False), "")
         for rule in self.rules:
             is_met = all_of(condition.column(statistics) for condition in rule)
-            verdict = verdict.when(is_met, " AND ".join(map(str, rule)))
-        return verdict if self.rules else F.lit(None).cast("string")
+            cases = cases.when(is_met, " AND ".join(map(str, rule)))
+        return cases
 
 
 def apply_quality_rules(

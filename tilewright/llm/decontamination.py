@@ -184,9 +184,10 @@ class _ItemIndex:
         at_once, verified = max(_CELLS_AT_ONCE // (4 * longest), 1), []
         for first in range(0, candidates.shape[1], at_once):
             rows, items, origins = candidates[:, first : first + at_once]
-            at = (origins - self._lengths[items])[:, None] + np.arange(4 * longest)
-            within = (at >= bounds[rows, None]) & (at < bounds[rows + 1, None])
-            stretches = np.where(within, words.take(at, mode="clip"), 0)
+            starts = np.maximum(origins - self._lengths[items], bounds[rows])
+            ends = np.minimum(origins + 3 * self._lengths[items], bounds[rows + 1])
+            at = starts[:, None] + np.arange((ends - starts).max())
+            stretches = np.where(at < ends[:, None], words.take(at, mode="clip"), 0)
             spelled = self._words.take(self._bounds[items, None] + np.arange(longest), mode="clip")
             n_edits = substring_distances(spelled, self._lengths[items], stretches)
             verified.append(np.stack([rows, items, n_edits])[:, n_edits <= self._allowed[items]])

@@ -20,6 +20,8 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Names such as "has-sidebar" or "tag-cookies" describe the page, not the element.
 _DESCRIPTIVE_NAME = re.compile(r"\b(?:has|no|with|without|tag|category)[-_]\S+")
+# Python refuses to convert numbers of thousands of digits, and none of them is a character.
+_ENDLESS_REFERENCE = re.compile(r"&#\d{99,};?")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -82,7 +84,7 @@ class Page(NamedTuple):
 def parse_page(source: str) -> Page:
     """Read any text as HTML, closing what its author left open. The time is linear in its size."""
     reader = _Reader()
-    pieces = _MARKUP.split(source.removeprefix("\ufeff"))
+    pieces = _MARKUP.split(_ENDLESS_REFERENCE.sub("\ufffd", source.removeprefix("\ufeff")))
     reader.add_text(pieces[0])
     for slash, tag, attributes, text in zip(*(pieces[group::5] for group in range(2, 6))):
         if slash:

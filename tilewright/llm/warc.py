@@ -144,8 +144,8 @@ def write_warc_files(records: DataFrame, folder: str, file_bytes: int = _FILE_BY
 def read_warc_files(files: DataFrame) -> DataFrame:
     """The records of the files at ``path``, plain or gzipped, with their ``position`` in the file.
 
-    Files are streamed, so only a record has to fit in memory. One that is cut off or is no WARC
-    file is an error, since records would be lost without notice.
+    Files are streamed from a file system or object store, so only a record has to fit in memory.
+    One that is cut off or is no WARC file is an error, since records would be lost without notice.
     """
 
     def read(file: dict) -> Iterator[dict]:
@@ -163,9 +163,11 @@ def read_warc_files(files: DataFrame) -> DataFrame:
 def _split_records(stream: pa.NativeFile, path: str) -> Iterator[tuple[bytes, bytes]]:
     held, start = b"", 0
     while True:
-        if held.find(_BLANK_LINE, start) < 0:
-            held, start = held[start:] + stream.read(_READ_BYTES), 0
-        if not held:
+        while held.find(_BLANK_LINE, start) < 0 and (more := stream.read(_READ_BYTES)):
+            held, start = held[start:] + more, 0
+            if not held.startswith(b"WARC/"):
+                break
+        if start == len(held):
             return
         block = held.find(_BLANK_LINE, start) + len(_BLANK_LINE)
         length = _CONTENT_LENGTH.search(held, start, block)
