@@ -8,7 +8,7 @@ from tilewright.jobs.scenes import usable_scenes
 from tilewright.ml.clustering import cluster_columns, cluster_layers, cluster_rows, fit_clusters
 from tilewright.operators.catalog import COLLECTION_BANDS, LANDSAT_8, SceneSearch
 from tilewright.operators.cells import explode_tiles, layer_names
-from tilewright.runtime import concurrently, scratch_folder, small_table
+from tilewright.runtime import concurrently, small_table, stored_copy
 from tilewright.schemas import PLACEMENT
 from tilewright.sinks.geotiff import write_grids
 from tilewright.sinks.tables import write_table
@@ -29,7 +29,7 @@ def cluster_land_cover(spark: SparkSession, source: str, output: str, k: int = 5
     catalog = archive.scenes(SceneSearch(LANDSAT_8))
     scenes = usable_scenes(imagery, catalog, band_files, f"{output}/reports/skipped_scenes")
     # The one stored copy of the cells. Parquet packs them to about the size of the band files.
-    tiles = write_table(imagery.read_tiles(scenes, band_files), scratch_folder(spark, "tiles"))
+    tiles = stored_copy(imagery.read_tiles(scenes, band_files), "tiles")
     bands = layer_names(tiles)
 
     fit = fit_clusters(explode_tiles(tiles), bands, [k]).get(k)

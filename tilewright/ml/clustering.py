@@ -33,8 +33,8 @@ from tilewright.runtime import cached, concurrently, materialize, materialize_me
 _SEED = 42
 # Centres are settled once a further step would lower the cost by less than this share.
 _TOLERANCE = 0.01
-# For a scene, so many rounds each draw so many candidates per cluster.
-_SEEDING_ROUNDS, _OVERSAMPLING = 2, 2
+# For a scene, so many passes each draw so many candidates per cluster.
+_SEEDING_PASSES, _OVERSAMPLING = 2, 2
 _SCENE_STATE = (
     "settled boolean, centres array<array<double>>, counts array<bigint>, costs array<double>"
 )
@@ -115,7 +115,7 @@ def fit_scene_clusters(tiles: DataFrame, bands: Sequence[str], k: int) -> DataFr
 def _draw_scene_candidates(blocks: DataFrame, k: int) -> DataFrame:
     first = draw_from_blocks(blocks, _OVERSAMPLING * k, _SEED)
     chosen = first.withColumnRenamed("drawn", "centres")
-    for number in range(1, _SEEDING_ROUNDS):
+    for number in range(1, _SEEDING_PASSES):
         chosen = materialize(chosen)
         assigned = join_lookup(blocks, chosen, ["scene_id"])
         drawn = draw_from_blocks(assigned, _OVERSAMPLING * k, _SEED + number)

@@ -169,9 +169,10 @@ def _is_light(kind: DataType) -> bool:
 def split_hot_keys(rows: DataFrame, on: Sequence[str], name: str) -> DataFrame:
     """Add a column that, together with ``on``, divides the rows into groups of bounded size."""
     key = _key_hash(rows, on)
-    marked = join_lookup(rows.withColumn("_hot", key), _slice_counts(rows, key), ["_hot"], "left")
-    own = _own_slice(rows, name, F.coalesce("_slices", F.lit(1)))
-    return marked.withColumn(name, own).drop("_hot", "_slices")
+    counts = _slice_counts(rows, key).toDF("_group", name)
+    marked = join_lookup(rows.withColumn("_group", key), counts, ["_group"], "left")
+    own = _own_slice(rows, name, F.coalesce(name, F.lit(1)))
+    return marked.withColumn(name, own).drop("_group")
 
 
 def join_skewed(

@@ -15,6 +15,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType, StructType
 
+# By default the writer looks at its buffer only every 100 rows, too seldom for tiles.
+PARQUET_OPTIONS = {"parquet.page.size.row.check.min": 4}
+
 _FOLDER_LOCK = threading.Lock()
 # Spark reads no less than this in one task.
 _SPLIT_BYTES = 4 << 20
@@ -79,6 +82,13 @@ def materialize_measured(rows: DataFrame, *aggregates: Column) -> tuple:
     return stored, *observation.get.values()
 
 
+def stored_copy(rows: DataFrame, name: str) -> DataFrame:
+    """Like :func:`materialize`, as Parquet: packed tighter, and read only as far as needed."""
+    folder = scratch_folder(rows.sparkSession, name)
+    rows.write.options(**PARQUET_OPTIONS).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows at hand for repeated passes. Those of a lost executor are computed again."""

@@ -18,15 +18,21 @@ from pyspark.sql.types import StructType
 from tilewright.formats.files import list_folder, publish_file, read_file
 from tilewright.functions.columns import ColumnOrName
 from tilewright.operators.joins import first_by
-from tilewright.runtime import core_count, full_address, materialize, setting, small_table
+from tilewright.runtime import (
+    PARQUET_OPTIONS,
+    core_count,
+    full_address,
+    materialize,
+    setting,
+    small_table,
+)
 
 _log = logging.getLogger(__name__)
 
 _BUCKETS_PER_CORE = 3
 _FOLDERS_PER_TIER = 8
 _OPTIONS = {
-    # By default the writer looks at its buffer only every 100 rows, too seldom for tiles.
-    "parquet": {"parquet.page.size.row.check.min": 4},
+    "parquet": PARQUET_OPTIONS,
     "csv": {
         "header": True,
         "escape": '"',

@@ -1,18 +1,33 @@
 """Jobs on a stream of newly published scenes."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tilewright.functions.columns import floor_div
 from tilewright.operators.catalog import LEAST_CLOUDY_FIRST, SceneSearch, best_scenes
-from tilewright.runtime import materialize
+from tilewright.operators.spatial import valid_shapes
+from tilewright.runtime import stored_copy
 from tilewright.streaming.job import StreamJob
 
+# Sites are filed by the map sheet of their south-west corner. The globe has under 3,000 sheets.
+_SHEET_DEGREES = 5
+# Sites that are larger than a sheet are filed apart, and every batch reads them.
+_OVERSIZED = 1 << 20
+
 
 class BestScenes(StreamJob):
-    """Keeps, in ``best``, each site's least cloudy scene among those within a search's limits."""
+    """Keeps, in ``best``, each site's least cloudy scene among those within a search's limits.
+
+    The sites are stored in the order of their sheets, so a batch reads only those near its scenes.
+    """
 
     def __init__(self, spark: SparkSession, output: str, sites: DataFrame, search: SceneSearch):
         super().__init__(spark, output)
-        self._sites = materialize(sites.select("siteid", "shape"))
+        box = F.col("shape.bbox")
+        fits = F.greatest(box.xmax - box.xmin, box.ymax - box.ymin) <= _SHEET_DEGREES
+        sheet = F.when(fits, _sheet(_index(box.xmin), _index(box.ymin))).otherwise(_OVERSIZED)
+        filed = sites.select("siteid", "shape", sheet.alias("sheet")).orderBy("sheet", "siteid")
+        self._sites = stored_copy(filed, "sites")
         self._search = search
         columns = "siteid bigint, scene_id bigint, datetime timestamp_ntz, eo_cloud_cover double"
         self.best = self._table("best", columns)
@@ -22,9 +37,30 @@ class BestScenes(StreamJob):
         return qualified.select("scene_id", "datetime", "eo_cloud_cover", "footprint")
 
     def _store(self, batch, batch_id):
-        offered = best_scenes(self._sites, batch).drop("n_candidates")
+        near = self._sites.where(F.col("sheet").isin(_OVERSIZED, *_sheets_near(batch)))
+        offered = best_scenes(near, batch).drop("n_candidates")
         self.best.upsert(offered, ["siteid"], LEAST_CLOUDY_FIRST, batch_id)
 
     def result(self):
         """One row per site that has a scene."""
         return self.best.read()
+
+
+def _sheets_near(scenes: DataFrame) -> list[int]:
+    """The sheets under the scenes, and those to their west and south, whose sites may reach in."""
+    box = F.col("shape.bbox")
+    touched = (
+        valid_shapes(scenes.select("footprint").distinct(), "footprint")
+        .withColumn("col", F.explode(F.sequence(_index(box.xmin) - 1, _index(box.xmax))))
+        .withColumn("row", F.explode(F.sequence(_index(box.ymin) - 1, _index(box.ymax))))
+        .select(_sheet(F.col("col"), F.col("row")))
+    )
+    return [sheet for (sheet,) in touched.distinct().collect()]
+
+
+def _index(degrees: Column) -> Column:
+    return floor_div(degrees, _SHEET_DEGREES)
+
+
+def _sheet(col: Column, row: Column) -> Column:
+    return row * 100 + col
