@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tests import made_up
 from tests.compare import assert_same_rows, plan_of, shuffled_rows
 from tilewright.functions.layers import cells
+from tilewright.operators.components import connected_components
 from tilewright.operators.joins import drop_matched, join_lookup, split_hot_keys, with_rank
 from tilewright.operators.key_filter import KeyFilter
 from tilewright.operators.labels import conflicting_features
@@ -123,3 +124,15 @@ def test_a_key_filter_stops_no_listed_key_however_small(spark, max_bytes, most_p
     passing, failing = listed.passing(rows, key), listed.failing(rows, key)
     assert failing.where("id < 10000").isEmpty()
     assert 100_000 - failing.count() == passing.count() <= most_passing
+
+
+def test_components_of_more_links_than_a_task_takes(spark):
+    ids = np.random.default_rng(1).permutation(np.arange(-150, 150)).tolist()
+    chain, star, pairs = ids[:150], ids[150:280], list(zip(ids[280::2], ids[281::2]))
+    links = [*zip(chain, chain[1:]), *[(star[0], it) for it in star], *pairs]
+    spark.conf.set("spark.tilewright.linksPerTask", "40")
+    try:
+        found = connected_components(small_table(spark, links * 2, "a bigint, b bigint"))
+    finally:
+        spark.conf.unset("spark.tilewright.linksPerTask")
+    assert_same_rows(found, [(it, min(group)) for group in (chain, star, *pairs) for it in group])

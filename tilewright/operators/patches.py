@@ -1,30 +1,27 @@
 """Connected patches of equal cells, found across tile seams.
 
 Each region labels its own cells. A patch that does not touch the region's border is final. The
-others go on, with only their totals and the border edges that they touch, to a step that merges
-four by four regions, and so on. The number of shuffles therefore grows with the logarithm of a
-scene's width, not with how far a patch winds, and a merge holds outlines rather than areas.
+others go on with only their totals and the border edges that they touch. Those that meet at an edge
+are linked, and the connected components of these links are added up. No task sees more than one
+region or a bounded number of links, however large the scene.
 """
 
-from functools import reduce
+from collections.abc import Iterator
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tilewright.functions.columns import floor_div
-from tilewright.kernels import map_groups
+from tilewright.operators.components import connected_components, smallest_reachable
 from tilewright.operators.regions import Canvas, map_regions
 from tilewright.runtime import materialize
 
-_FAN_IN = 4
-_REGION_KEY = ("scene_id", "region_col", "region_row")
 # In a kernel, a patch is a row of these numbers. A seam is a row of the doubled column and row of
 # the middle of a cell's edge, and the number of the patch on this side of it.
 _PATCH = ("first_row", "first_col", "value", "n_cells")
-_STEP_COLUMNS = (
+_PIECE_COLUMNS = (
     "first_row array<int>, first_col array<int>, value array<int>, n_cells array<bigint>, "
-    "open_patches binary, seams binary"
+    "edges array<bigint>"
 )
 
 
@@ -36,43 +33,28 @@ def find_patches(tiles: DataFrame, layer: str, region_side: int = 1024) -> DataF
     """
 
     def label(key, canvas):
-        yield _settle(*_label(canvas), key, region_side)
-
-    steps = [materialize(map_regions(tiles, [layer], region_side, label, _STEP_COLUMNS))]
-    side = region_side
-    while not (unsettled := steps[-1].where(F.length("seams") > 0)).isEmpty():
-        side *= _FAN_IN
-        steps.append(materialize(_merge_regions(unsettled, side)))
-    final = reduce(DataFrame.unionByName, steps)
-    patches = final.select("scene_id", F.inline(F.arrays_zip(*_PATCH)))
-    return patches.withColumnRenamed("value", layer)
-
-
-def _merge_regions(regions: DataFrame, side: int) -> DataFrame:
-    def merge(key, group):
-        patches, seams = [], []
-        for region in group:
-            shift = np.array([0, 0, sum(map(len, patches))], np.uint32)
-            seams.append(np.frombuffer(region["seams"], np.uint32).reshape(-1, 3) + shift)
-            patches.append(np.frombuffer(region["open_patches"], np.int64).reshape(-1, 4))
-        yield _settle(*_join_seams(np.concatenate(patches), np.concatenate(seams)), key, side)
-
-    parents = {name: floor_div(name, _FAN_IN) for name in ("region_col", "region_row")}
-    outlines = regions.select(*_REGION_KEY, "open_patches", "seams").withColumns(parents)
-    return map_groups(outlines, merge, _REGION_KEY, _STEP_COLUMNS)
-
-
-def _components(count: int, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For nodes linked in pairs, the lowest node of each component and each node's component."""
-    root = np.arange(count)
-    while len(a):
-        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
-        while ((further := root[root]) != root).any():
-            root = further
-        a, b = root[a], root[b]
-        a, b = a[a != b], b[a != b]
-    is_root = root == np.arange(count)
-    return np.flatnonzero(is_root), (np.cumsum(is_root) - 1)[root]
+        return _split_at_border(*_label(canvas), key, region_side)
+
+    labelled = map_regions(tiles, [layer], region_side, label, _PIECE_COLUMNS)
+    # The checkpoint pins the ids down.
+    pieces = materialize(labelled.withColumn("id", F.monotonically_increasing_id()))
+    patches = pieces.select("scene_id", "id", "edges", F.inline(F.arrays_zip(*_PATCH)))
+    is_open = F.array_size("edges") > 0
+    final = patches.where(~is_open).select("scene_id", *_PATCH)
+    return final.unionByName(_unite(patches.where(is_open))).withColumnRenamed("value", layer)
+
+
+def _unite(patches: DataFrame) -> DataFrame:
+    """Add up the patches of equal value that lie on the two sides of an edge."""
+    sides = patches.withColumn("edge", F.explode("edges")).groupBy("scene_id", "value", "edge")
+    links = sides.agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b")
+    components = connected_components(links.select("a", "b").distinct())
+    return (
+        patches.join(components, "id", "left")
+        .groupBy("scene_id", "value", F.coalesce("component", "id"))
+        .agg(F.min(F.struct("first_row", "first_col")).alias("first"), F.sum("n_cells").alias("n"))
+        .select("scene_id", "first.*", "value", F.col("n").alias("n_cells"))
+    )
 
 
 def _label(canvas: Canvas) -> tuple[np.ndarray, np.ndarray]:
@@ -83,7 +65,8 @@ def _label(canvas: Canvas) -> tuple[np.ndarray, np.ndarray]:
     starts[:, 1:] &= cells[:, 1:] != cells[:, :-1]
     run = np.cumsum(starts).reshape(cells.shape) - 1
     linked = (cells[1:] == cells[:-1]) & (starts[1:] | starts[:-1])
-    first_run, patch_of_run = _components(int(starts.sum()), run[:-1][linked], run[1:][linked])
+    roots = smallest_reachable(int(starts.sum()), run[:-1][linked], run[1:][linked])
+    first_run, patch_of_run = np.unique(roots, return_inverse=True)
     row, col = (index[first_run] for index in np.nonzero(starts))
     sizes = np.bincount(patch_of_run[run[is_data]])
     values = cells[row, col].astype(np.int64)
@@ -102,29 +85,17 @@ def _label(canvas: Canvas) -> tuple[np.ndarray, np.ndarray]:
     return patches, np.concatenate(seams)
 
 
-def _join_seams(patches: np.ndarray, seams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Unite the patches of equal value that lie on the two sides of a seam."""
-    reading_order = np.lexsort((patches[:, 1], patches[:, 0]))
-    patches = patches[reading_order]
-    seams = seams[np.lexsort((seams[:, 1], seams[:, 0]))]
-    owner = np.argsort(reading_order)[seams[:, 2]]
-    a, b = owner[:-1], owner[1:]
-    linked = (seams[:-1, :2] == seams[1:, :2]).all(axis=1) & (patches[a, 2] == patches[b, 2])
-    first, united_as = _components(len(patches), a[linked], b[linked])
-    united = patches[first]
-    united[:, 3] = np.bincount(united_as, weights=patches[:, 3])
-    seams[:, 2] = united_as[owner]
-    return united, seams
-
-
-def _settle(patches: np.ndarray, seams: np.ndarray, key: dict, side: int) -> dict:
-    """Split a region's patches into the final ones and those that may go on next door."""
+def _split_at_border(
+    patches: np.ndarray, seams: np.ndarray, key: dict, side: int
+) -> Iterator[dict]:
+    """One row with all final patches of a region, and one for each that may go on next door."""
     on_border = np.zeros(len(seams), bool)
     for doubled, region in zip(seams.T, (key["region_col"], key["region_row"])):
         # Nothing lies beyond a scene's first row and column.
         on_border |= np.isin(doubled, [2 * side * region, 2 * side * (region + 1)]) & (doubled > 0)
-    seams = seams[on_border].astype(np.uint32)
-    still_open, seams[:, 2] = np.unique(seams[:, 2], return_inverse=True)
-    final = np.delete(patches, still_open, axis=0)
-    pending = {"open_patches": patches[still_open].tobytes(), "seams": seams.tobytes()}
-    return dict(zip(_PATCH, final.T)) | pending
+    x, y, owners = seams[on_border][np.argsort(seams[on_border, 2])].T
+    still_open, firsts = np.unique(owners, return_index=True)
+    no_edges, *edges = np.split(x << 32 | y, firsts)
+    yield dict(zip(_PATCH, np.delete(patches, still_open, axis=0).T)) | {"edges": no_edges}
+    for patch, own in zip(patches[still_open], edges):
+        yield dict(zip(_PATCH, patch[:, None])) | {"edges": own}
