@@ -1,4 +1,4 @@
-"""Near duplicates and connected components against brute force."""
+"""Near duplicates against brute force."""
 
 import random
 
@@ -8,10 +8,8 @@ from tests.compare import assert_same_rows, rows_of
 from tests.llm import brute_force
 from tests.llm.made_up import ODD_TEXTS, documents, edited, prose, words
 from tilewright.llm import near_duplicates, queries
-from tilewright.llm.components import connected_components
 from tilewright.llm.minhash import TensoredBanding
 from tilewright.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
-from tilewright.runtime import small_table
 
 
 def awkward_texts():
@@ -74,12 +72,3 @@ def test_tensoring_needs_far_fewer_minhashes_than_its_tables_hold():
     banding = TensoredBanding.for_threshold(0.8, 1e-6)
     assert banding.miss_rate(0.8) <= 1e-6 < 0.99 < banding.miss_rate(0.2)
     assert banding.n_halves**2 < 2.2 * banding.n_tables
-
-
-def test_components_of_more_links_than_a_task_takes(spark, limits):
-    limits(linksPerTask=40)
-    ids = random.Random(1).sample(range(-500, 500), 300)
-    chain, star = zip(ids[:150], ids[1:151]), [(ids[151], it) for it in ids[152:280]]
-    links = [*chain, *star, *zip(ids[280::2], ids[281::2]), (ids[0], ids[0])]
-    found = connected_components(small_table(spark, links * 2, "a bigint, b bigint"))
-    assert_same_rows(found, brute_force.components(ids, links).items())

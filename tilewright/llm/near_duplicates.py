@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from tilewright.functions.columns import quoted
 from tilewright.llm.arrays import changes, group_bounds, owners
 from tilewright.llm.batches import map_whole_groups, text_or_empty
-from tilewright.llm.components import connected_components, smallest_reachable
 from tilewright.llm.minhash import TensoredBanding, shingle_hashes, shingle_sets, sketch, table_keys
+from tilewright.operators.components import connected_components, smallest_reachable
 from tilewright.operators.joins import drop_matched, join_lookup
 from tilewright.runtime import materialize, materialize_measured, setting
 
@@ -210,12 +210,12 @@ def _split_by_prefixes(
     size, least = F.array_size("set").cast("bigint"), F.col("least_weight") - _TEXT_WEIGHT
     part, whole = threshold.as_integer_ratio()
     needed = F.greatest(size * part / whole, (size + least) * part / (part + whole))
-    sets = materialize(hashed.withColumns({"needed": needed, "text": F.xxhash64("set")}))
+    sets = materialize(hashed.withColumns({"needed": needed, "set_hash": F.xxhash64("set")}))
     entries = sets.withColumn("shingle", F.explode("set")).drop("set")
     in_area = entries.withColumn("shingle", F.xxhash64("area", "shingle"))
     holders = F.bit_xor(F.xxhash64("area", "id")).alias("holders")
     shared = _sharing(in_area, "shingle", holders)
-    by_frequency = Window.partitionBy("area", "id", "text").orderBy(F.desc("size"), "shingle")
+    by_frequency = Window.partitionBy("area", "id", "set_hash").orderBy(F.desc("size"), "shingle")
     prefixes = shared.withColumn("k", F.dense_rank().over(by_frequency)).where("k >= needed")
     is_frequent = F.col("size") * _FREQUENT_ONE_IN > F.col("n_members")
     area = F.when(is_frequent, F.col("area")).otherwise(F.col("holders"))
