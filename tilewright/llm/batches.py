@@ -12,6 +12,8 @@ from tilewright.functions.columns import ColumnOrName, as_column
 from tilewright.llm.arrays import bounds_of, changes, group_bounds, portions
 
 _PORTION_BYTES = 1 << 20
+# Kernels over groups sort what they get, at some hundred bytes of memory for each byte.
+_GROUPED_BYTES = 1 << 18
 
 
 def text_or_empty(text: ColumnOrName) -> Column:
@@ -53,14 +55,14 @@ def map_whole_groups(
 ) -> DataFrame:
     """Shuffle by a numeric ``key`` and give ``kernel`` tables of whole groups, sorted by it.
 
-    Many small groups share a table of about a megabyte in the column ``payload``. The caller must
+    Small groups share a table, up to a number of bytes in the column ``payload``. The caller must
     have bounded the size of a group.
     """
 
     def run(batches):
         for table in _whole_groups(batches, key):
             groups = group_bounds(changes(table[key].to_numpy()))
-            for portion in portions(_size_bounds(table[payload])[groups], _PORTION_BYTES):
+            for portion in portions(_size_bounds(table[payload])[groups], _GROUPED_BYTES):
                 yield from kernel(table[groups[portion.start] : groups[portion.stop]]).to_batches()
 
     return rows.repartition(key).sortWithinPartitions(key).mapInArrow(run, returns)

@@ -21,6 +21,7 @@ from tilewright.functions.columns import ColumnOrName
 from tilewright.llm.arrays import (
     as_binaries,
     as_lists,
+    as_structs,
     bounds_of,
     changes,
     flat_bytes,
@@ -112,6 +113,18 @@ class BytePairTokenizer:
         shared = self._vocabulary
         return map_portions(ids, lambda lists: shared.value.decode(lists), "binary")
 
+    def encode_checked(self, text: ColumnOrName) -> Column:
+        """A text's ``ids``, and whether decoding them gives it back, in one pass."""
+        shared = self._vocabulary
+
+        def encode_and_decode(texts: pa.Array) -> pa.Array:
+            ids = shared.value.encode(texts)
+            is_exact = pc.equal(shared.value.decode(ids), texts.cast(pa.binary()))
+            return as_structs(ids=ids, decodes_to_text=is_exact)
+
+        returns = "struct<ids: array<int>, decodes_to_text: boolean>"
+        return map_texts(text, encode_and_decode, returns, _PORTION_BYTES)
+
 
 def _pretoken_bounds(data: np.ndarray, bounds: np.ndarray, classes: np.ndarray) -> np.ndarray:
     """Where the matches of the split pattern begin, and the end of the last."""

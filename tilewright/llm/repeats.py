@@ -47,9 +47,9 @@ from tilewright.llm.words import is_continuation
 from tilewright.runtime import core_count, setting
 
 _BLOCK_BYTES = 8 << 20
-_ANCHORS_PER_SLICE = 1024
-# Anchors that first appear within the same 512 bytes of a block share a route.
-_PLACE_SHIFT = 9
+_ANCHORS_PER_SLICE = 512
+# Anchors that first appear within the same 256 bytes of a block share a route.
+_PLACE_SHIFT = 8
 # Windows within the same 4096 bytes of a block go to the same slice.
 _SALT_SHIFT = 12
 # The lowest bits of a route hold the base-2 logarithm of its number of slices.
