@@ -14,8 +14,7 @@ from tilewright.llm.decontamination import drop_contaminated
 from tilewright.llm.near_duplicates import drop_near_duplicates
 from tilewright.llm.queries import GOOD_SCORE
 from tilewright.llm.repeats import remove_repeats
-from tilewright.runtime import scratch_folder, spread
-from tilewright.sinks.tables import write_table
+from tilewright.runtime import spread, stored_copy
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,15 +47,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ``ids``, their number, and whether they decode to its text."""
-    tokenizer = load_tokenizer(spark)
-    digest = F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest")
-    encoded = docs.select("doc_id", digest, tokenizer.encode("text").alias("ids"))
-    return encoded.select(
-        "doc_id",
-        "ids",
-        F.array_size("ids").cast("bigint").alias("n_tokens"),
-        (F.sha2(tokenizer.decode("ids"), 256) == F.col("digest")).alias("decodes_to_text"),
-    )
+    encoded = docs.select("doc_id", load_tokenizer(spark).encode_checked("text").alias("tokens"))
+    n_tokens = F.array_size("tokens.ids").cast("bigint").alias("n_tokens")
+    return encoded.select("doc_id", "tokens.ids", n_tokens, "tokens.decodes_to_text")
 
 
 STAGES = [
@@ -70,8 +63,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the corpus's documents, storing each result as Parquet for the next."""
-    output = scratch_folder(spark, "corpus-pipeline")
     docs = Corpus(spark, sf_dir).table("documents")
     for name, stage in STAGES:
-        docs = write_table(stage(spark, docs, sf_dir), f"{output}/{name}")
+        docs = stored_copy(stage(spark, docs, sf_dir), name)
     return docs
