@@ -9,7 +9,7 @@ the shorter strings inside it, so equal windows have equal anchors and neighbour
 3. Stretches of windows with one route go to that route's bucket, where their suffixes are sorted.
    Equal windows are then neighbours, and all but those of the smallest id are repeats.
 4. A frequent anchor's bucket is cut into slices. What comes first in each slice is then compared
-   across the slices, which takes one row per slice and distinct window.
+   across the slices, which takes one entry per slice and distinct window.
 5. The repeats go back to their blocks as spans and are cut out.
 """
 
@@ -20,7 +20,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
@@ -32,6 +32,7 @@ from tilewright.llm.arrays import (
     as_structs,
     bounds_of,
     changes,
+    dense_codes,
     find_runs,
     flat_bytes,
     flat_lists,
@@ -61,7 +62,8 @@ _ANCHORS = (
 )
 _ROUTES = "block int, shard int, fingerprints array<int>, routes array<bigint>"
 _STRETCHES = "bucket bigint, sliced boolean, block int, start bigint, id bigint, bytes binary"
-_SPANS = "block int, start bigint, end bigint, id bigint, window binary"
+_SPANS = "block int, start bigint, end bigint"
+_FINDINGS = f"shard int, spans array<struct<{_SPANS}, id bigint, window binary>>"
 _REMAINDER = "kept binary, n_bytes bigint, removed array<struct<start: bigint, end: bigint>>"
 
 
@@ -127,8 +129,9 @@ def remove_repeats(
     stretches = blocks.cogroup(routes.groupBy("block")).applyInArrow(
         lambda texts, known: _cut_stretches(texts, known, search), _STRETCHES
     )
-    find = partial(_find_repeats, min_bytes=min_bytes)
-    spans = _settle_slices(map_whole_groups(stretches, "bucket", "bytes", find, _SPANS))
+    find = partial(_find_repeats, search=search)
+    findings = map_whole_groups(stretches, "bucket", "bytes", find, _FINDINGS)
+    spans = findings.groupBy("shard").applyInArrow(_settle_slices, _SPANS)
 
     is_binary = isinstance(documents.schema[text].dataType, BinaryType)
     cut = blocks.cogroup(spans.groupBy("block")).applyInArrow(
@@ -248,12 +251,13 @@ def _cut_stretches(texts: pa.Table, known: pa.Table, search: _Search) -> pa.Tabl
     )
 
 
-def _find_repeats(stretches: pa.Table, min_bytes: int) -> pa.Table:
-    """The spans of the repeats in whole buckets.
+def _find_repeats(stretches: pa.Table, search: _Search) -> pa.Table:
+    """The spans of the repeats in whole buckets, in a row per shard.
 
     Spans with a ``window`` are still in doubt: they come first in their slice, but another slice
-    may hold the window under a smaller id.
+    may hold the window under a smaller id. Equal windows go to the same shard.
     """
+    min_bytes = search.min_bytes
     data, bounds = flat_bytes(stretches["bytes"])
     blocks, ids = stretches["block"].to_numpy(), stretches["id"].to_numpy()
     row_at, to_block = owners(bounds), stretches["start"].to_numpy() - bounds[:-1]
@@ -284,8 +288,18 @@ def _find_repeats(stretches: pa.Table, min_bytes: int) -> pa.Table:
     kinds = np.searchsorted(equal, in_doubt, "right")
     first, last = _overlapping(at + to_block[rows], min_bytes, blocks[rows], kinds)
     windows = windows_of(data, min_bytes)[at[first]].view(np.uint8)
-    windows = as_binaries(windows, np.arange(len(first) + 1) * min_bytes)
-    return pa.concat_tables([settled, spans(at[first], at[last], windows)])
+    cuts = np.arange(len(first) + 1) * min_bytes
+    found = pa.concat_tables([settled, spans(at[first], at[last], as_binaries(windows, cuts))])
+    by_content = mix(PrefixHashes(windows).of(cuts[:-1], min_bytes)) % search.n_shards
+    return _row_per_shard(found, np.append(settled["block"], by_content.astype(np.int32)))
+
+
+def _row_per_shard(spans: pa.Table, shards: np.ndarray) -> pa.Table:
+    order = np.argsort(shards, kind="stable")
+    rows = group_bounds(changes(shards[order]))
+    entries = as_structs(**{name: spans[name].combine_chunks() for name in spans.column_names})
+    packed = as_lists(entries.take(order), rows)
+    return pa.table({"shard": shards[order[rows[:-1]]], "spans": packed})
 
 
 def _overlapping(starts: np.ndarray, length: int, *keys: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -297,12 +311,15 @@ def _overlapping(starts: np.ndarray, length: int, *keys: np.ndarray) -> tuple[np
     return order[chains[:-1]], order[chains[1:] - 1]
 
 
-def _settle_slices(spans: DataFrame) -> DataFrame:
+def _settle_slices(shard: pa.Table) -> pa.Table:
     """Keep the sure spans, and those in doubt whose window another slice has under a smaller id."""
-    is_sure = F.col("window").isNull()
-    rivals = Window.partitionBy("window", F.when(is_sure, F.xxhash64("block", "start")))
-    judged = spans.withColumn("first_id", F.min("id").over(rivals))
-    return judged.where(is_sure | (F.col("id") > F.col("first_id"))).select("block", "start", "end")
+    spans = pa.Table.from_struct_array(pc.list_flatten(shard["spans"]))
+    in_doubt = spans.drop_null()
+    kinds, ids = dense_codes(in_doubt["window"].combine_chunks()), in_doubt["id"].to_numpy()
+    smallest = np.full(len(ids), np.iinfo(np.int64).max)
+    np.minimum.at(smallest, kinds, ids)
+    repeats = [spans.filter(spans["window"].is_null()), in_doubt.filter(ids > smallest[kinds])]
+    return pa.concat_tables(repeats).select(["block", "start", "end"]).combine_chunks()
 
 
 def _cut_out(texts: pa.Table, spans: pa.Table, whole_characters: bool) -> pa.Table:
