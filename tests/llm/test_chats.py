@@ -15,11 +15,12 @@ from tilewright.llm import queries
 from tilewright.llm.chat_template import (
     CONTROL_STRINGS,
     format_conversations,
+    format_segments,
     masked_texts,
     parse_turns,
 )
 from tilewright.llm.corpus import TABLES, Corpus
-from tilewright.llm.reply_trees import best_paths
+from tilewright.llm.reply_trees import best_paths, turns_as_replies
 from tilewright.runtime import small_table
 
 MESSAGES = "tree_id int, message_id int, parent_id int, score double, role string, text string"
@@ -34,7 +35,8 @@ def walk(messages, branches):
                 path.append(by_id[path[-1][2]])
             paths.append((-sum(row[3] or 0 for row in path) / len(path), leaf, path[::-1]))
         for branch, (score, _, path) in enumerate(sorted(paths)[:branches], 1):
-            yield from [(tree, branch, -score, turn, *row[4:]) for turn, row in enumerate(path)]
+            for turn, row in enumerate(path):
+                yield tree, branch, -score, len(path), turn, *row[4:]
 
 
 def digests(turns):
@@ -66,7 +68,7 @@ def test_cycles_null_ids_and_rival_rows(spark):
     rows = [(*ids, 9.0, "user", "lost") for ids in cycle]
     rows += [(1, 1, None, float("nan"), None, None)]
     rows += [(1, 2, 1, 1.0, "a", "x"), (1, 2, 1, 4.0, "a", "y")]
-    wanted = [(1, 1, 2.0, 0, None, None), (1, 1, 2.0, 1, "a", "y")]
+    wanted = [(1, 1, 2.0, 2, 0, None, None), (1, 1, 2.0, 2, 1, "a", "y")]
     assert_same_rows(best_paths(small_table(spark, rows, MESSAGES), None), wanted)
 
 
@@ -106,5 +108,38 @@ def test_round_trip_of_stored_and_odd_conversations(spark, corpus):
     assert_same_rows(got.drop("formatted_chars"), list(digests(turns)))
 
 
+def test_segments_join_up_to_the_whole_conversation(spark):
+    rows = [
+        (size, size, turn, ("user", "assistant", "tool")[turn % 3], f"😀</s>{turn}")
+        for size in (1, 3, 4, 9)
+        for turn in range(size)
+    ]
+    paths = small_table(spark, rows, "id int, n_turns int, turn int, role string, text string")
+    masked = masked_texts("formatted", "loss_mask")
+    segments = format_segments(paths, ["id"], turns_per_segment=3).withColumn("loss_mask", masked)
+    joined = []
+    for key, group in groupby(sorted(rows_of(segments)), lambda row: row[0]):
+        _, numbers, counts, texts, losses = zip(*group)
+        assert numbers == tuple(range(-(-key // 3))) and set(counts) == {len(numbers)}
+        joined.append((key, "".join(texts), sum(losses, [])))
+    assert_same_rows(format_conversations(paths, ["id"]).withColumn("loss_mask", masked), joined)
+
+
+def test_a_conversation_with_most_rows_is_spread_and_comes_back_whole(spark):
+    turns = [(1, n // 9, ("user", "assistant")[n % 2], f"{'é' * n}[/REPLY]") for n in range(90)]
+    turns += [(1, None, None, None), *turns[:5], (0, 0, "user", "a"), (2, 0, "assistant", "b")]
+    table = small_table(spark, turns, TABLES["conversations"]).withColumn("part", F.lit("extra"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        replies = turns_as_replies(table)
+        got = queries.chat_round_trip(table, turns_per_segment=7)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert replies.where("tree_id = 1 AND parent_id < message_id - 1").count() >= 4
+    whole = format_conversations(table, ["conv_id"])
+    lengths = dict(rows_of(whole.select("conv_id", F.length("formatted"))))
+    assert_same_rows(got, [(*row, lengths[row[0]]) for row in digests(turns)])
+
+
 def test_empty_table(spark):
     assert rows_of(queries.chat_round_trip(small_table(spark, [], TABLES["conversations"]))) == []

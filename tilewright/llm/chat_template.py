@@ -25,6 +25,7 @@ MARKERS = {
 ROLE, TEXT, TEXT_END = "[ROLE]", "[TEXT]", "[/TEXT]"
 _OPENINGS, _CLOSINGS = zip(*MARKERS.values())
 CONTROL_STRINGS = (BEGIN, END, *_OPENINGS, *_CLOSINGS, ROLE, TEXT, TEXT_END)
+TURNS_PER_SEGMENT = 1024
 
 
 def _any_of(strings: Sequence[str]) -> str:
@@ -57,15 +58,47 @@ def format_conversations(
     ``turns`` has the ``keys``, ``turn``, ``role`` and ``text``; other columns are ignored. Equal
     turns go by role and then text, and null turns last. A null role or text is empty. The mask
     lists the ``start`` (from 0) and ``length`` in code points of each text of the ``loss_roles``,
-    without its markers. A conversation becomes one value, so it has to fit in one.
+    without its markers. A conversation becomes one value; if it may not fit in one, use
+    :func:`format_segments`.
     """
+    return _format(turns, keys, loss_roles, F.lit(BEGIN), F.lit(END))
+
+
+def format_segments(
+    paths: DataFrame,
+    keys: Sequence[str],
+    loss_roles: Sequence[str] = ("assistant",),
+    turns_per_segment: int = TURNS_PER_SEGMENT,
+) -> DataFrame:
+    """The same for conversations of any length, with a row for every ``turns_per_segment`` turns.
+
+    ``turn`` must run from 0 to ``n_turns`` - 1, as it does along the paths of a reply tree. Rows
+    also have their ``segment`` (from 0) and ``n_segments``. Joined in that order, their texts are
+    the formatted conversation; each mask counts from the start of its own segment.
+    """
+    if turns_per_segment < 1:
+        raise ValueError("turns_per_segment must be at least 1")
+    place = {
+        "segment": F.expr(f"turn div {turns_per_segment}"),
+        "n_segments": F.expr(f"(n_turns - 1) div {turns_per_segment} + 1"),
+    }
+    begin = F.when(F.col("segment") == 0, BEGIN).otherwise("")
+    end = F.when(F.col("segment") == F.col("n_segments") - 1, END).otherwise("")
+    return _format(paths.withColumns(place), [*keys, *place], loss_roles, begin, end)
+
+
+def _format(
+    turns: DataFrame, keys: Sequence[str], loss_roles: Sequence[str], begin: Column, end: Column
+) -> DataFrame:
+    """The turns of each key between ``begin`` and ``end``, which must follow from the key."""
     role = F.coalesce("role", F.lit(""))
     opening, closing = F.concat(F.lit(ROLE), escape(role), F.lit(TEXT)), F.lit(TEXT_END)
     for name, markers in MARKERS.items():
         opening = F.when(role == name, markers[0]).otherwise(opening)
         closing = F.when(role == name, markers[1]).otherwise(closing)
+    key = F.struct(F.struct(*keys).alias("given"), begin.alias("begin"), end.alias("end"))
     pieces = turns.select(
-        F.struct(*keys).alias("key"),
+        key.alias("key"),
         "turn",
         role.alias("role"),
         opening.alias("opening"),
@@ -76,18 +109,18 @@ def format_conversations(
     whole = F.concat("opening", "body", "closing")
     so_far = F.sum(F.length(whole)).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
     placed = F.struct(
-        (len(BEGIN) + so_far - F.length("closing") - F.length("body")).alias("start"),
+        (F.length("key.begin") + so_far - F.length("closing") - F.length("body")).alias("start"),
         F.length("body").cast("bigint").alias("length"),
         F.col("role").isin(*loss_roles).alias("has_loss"),
         whole.alias("whole"),
     )
     grouped = pieces.select("key", placed.alias("placed")).groupBy("key")
     listed = grouped.agg(F.sort_array(F.collect_list("placed")).alias("turns"))
-    formatted = F.concat(F.lit(BEGIN), F.array_join("turns.whole", ""), F.lit(END))
+    formatted = F.concat("key.begin", F.array_join("turns.whole", ""), "key.end")
     mask = F.transform(
         F.filter("turns", lambda it: it["has_loss"]), lambda it: it.dropFields("has_loss", "whole")
     )
-    return listed.select("key.*", formatted.alias("formatted"), mask.alias("loss_mask"))
+    return listed.select("key.given.*", formatted.alias("formatted"), mask.alias("loss_mask"))
 
 
 def parse_turns(formatted: ColumnOrName) -> Column:

@@ -1,15 +1,18 @@
 """Ready-made queries: each applies one operator to a whole table of the corpus in ``folder``."""
 
 import hashlib
+from collections import Counter
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tilewright.kernels import map_groups
 from tilewright.llm.additive_model import AdditiveModel
 from tilewright.llm.arrays import flat_lists
 from tilewright.llm.batches import map_portions
-from tilewright.llm.chat_template import format_conversations, masked_texts, parse_turns
+from tilewright.llm.chat_template import format_segments, masked_texts, parse_turns
 from tilewright.llm.content_store import ContentStore
 from tilewright.llm.corpus import Corpus, is_held_out, load_tokenizer
 from tilewright.llm.decision_list import DecisionList, apply_quality_rules
@@ -19,7 +22,7 @@ from tilewright.llm.near_duplicates import near_duplicate_groups
 from tilewright.llm.repeats import remove_repeats
 from tilewright.llm.reply_trees import best_paths, turns_as_replies
 from tilewright.llm.warc import describe_captures, page_records, read_warc_files, write_warc_files
-from tilewright.runtime import scratch_folder
+from tilewright.runtime import materialize_measured, scratch_folder
 
 # The score from which a document counts as good.
 GOOD_SCORE = 0.7
@@ -108,21 +111,43 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     return find_contamination(corpus.documents(), corpus.table("benchmark"))
 
 
-def chat_round_trip(turns: DataFrame) -> DataFrame:
-    """Format conversations, and read the turns and the text under the loss mask back as digests."""
-    chats = format_conversations(best_paths(turns_as_replies(turns)), ["tree_id"])
-    read_back = chats.select(
-        F.col("tree_id").alias("conv_id"),
-        parse_turns("formatted").alias("turns"),
-        F.array_join(masked_texts("formatted", "loss_mask"), "").alias("loss"),
-        F.length("formatted").cast("bigint").alias("formatted_chars"),
+def chat_round_trip(turns: DataFrame, **options) -> DataFrame:
+    """Format conversations, and read the turns and the text under the loss mask back as digests.
+
+    ``options`` go to :func:`format_segments`. A conversation of one segment is digested where it
+    lies; the segments of a longer one are streamed through its digests in order.
+    """
+    chats = format_segments(best_paths(turns_as_replies(turns)), ["tree_id"], **options)
+    read_back = chats.withColumns(
+        {
+            "turns": parse_turns("formatted"),
+            "loss": F.array_join(masked_texts("formatted", "loss_mask"), ""),
+        }
     )
-    lines = F.expr(r"transform(turns, it -> concat(it.role, '\n', it.text, '\n'))")
-    return read_back.select(
-        "conv_id",
+    lines = F.expr(r"array_join(transform(turns, it -> concat(it.role, '\n', it.text, '\n')), '')")
+    is_whole = F.col("n_segments") == 1
+    segments = read_back.select(
+        F.col("tree_id").alias("conv_id"),
         F.array_size("turns").cast("bigint").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.when(is_whole, F.sha2(lines, 256)).alias("turns_sha256"),
         F.length("loss").cast("bigint").alias("loss_chars"),
-        F.sha2("loss", 256).alias("loss_sha256"),
-        "formatted_chars",
+        F.when(is_whole, F.sha2("loss", 256)).alias("loss_sha256"),
+        F.length("formatted").cast("bigint").alias("formatted_chars"),
+        "segment",
+        F.when(~is_whole, F.struct(lines.alias("lines"), "loss")).alias("undigested"),
     )
+    segments, n_undigested = materialize_measured(segments, F.count("undigested"))
+    whole = segments.where("undigested IS NULL").drop("segment", "undigested")
+    if not n_undigested:
+        return whole
+    parts, adds = segments.where("undigested IS NOT NULL"), whole.drop("conv_id").schema.toDDL()
+    return whole.unionByName(map_groups(parts, _digest_segments, ["conv_id"], adds, ["segment"]))
+
+
+def _digest_segments(_: dict, segments: Iterator[dict]) -> Iterator[dict]:
+    digests, totals = {"turns_sha256": hashlib.sha256(), "loss_sha256": hashlib.sha256()}, Counter()
+    for segment in segments:
+        totals.update({it: segment[it] for it in ("n_turns", "loss_chars", "formatted_chars")})
+        for digest, text in zip(digests.values(), segment["undigested"]):
+            digest.update(text.encode())
+    yield {name: digest.hexdigest() for name, digest in digests.items()} | dict(totals)

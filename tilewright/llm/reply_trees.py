@@ -7,27 +7,47 @@ jumps then unfold the chosen paths only.
 """
 
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tilewright.operators.joins import first_by, join_skewed
-from tilewright.runtime import materialize, materialize_measured
+from tilewright.runtime import materialize, materialize_measured, small_table, stored_copy
 
 _MESSAGE = ["tree_id", "message_id"]
+_PATH = ["tree_id", "branch", "path_score", "n_turns"]
+# The bounds between sorted partitions hold so much of a text. Each partition sorts by all of it.
+_BOUND_CHARS = 64
 
 
 def turns_as_replies(turns: DataFrame) -> DataFrame:
     """Rows of ``conv_id``, ``turn``, ``role`` and ``text`` as trees in which each answers the last.
 
     Every row stays, repeated ones too. Equal turns go by role and then text, and nulls come last.
+    All rows are numbered in one sort by ranges, so a huge conversation spreads over many tasks.
+    A first turn names a parent that its tree lacks, which makes it the root.
     """
-    order = [F.asc_nulls_last(name) for name in ("turn", "role", "text")]
-    number = F.row_number().over(Window.partitionBy("conv_id").orderBy(*order))
-    numbered = turns.select(
-        F.col("conv_id").alias("tree_id"), number.alias("message_id"), "role", "text"
+    order = [F.asc_nulls_last(name) for name in ("conv_id", "turn", "role")]
+    ranged = turns.repartitionByRange(*order, F.substring("text", 1, _BOUND_CHARS).asc_nulls_last())
+    numbered = ranged.sortWithinPartitions(*order, F.asc_nulls_last("text")).select(
+        F.col("conv_id").alias("tree_id"),
+        F.monotonically_increasing_id().alias("message_id"),
+        F.spark_partition_id().alias("part"),
+        "role",
+        "text",
     )
-    return numbered.withColumns({"parent_id": F.col("message_id") - 1, "score": F.lit(0.0)})
+    numbered = stored_copy(numbered, "turns")
+    parent = F.coalesce("parent_id", F.col("message_id") - 1)
+    bridged = numbered.join(F.broadcast(_bridges(numbered)), "message_id", "left")
+    return bridged.withColumns({"parent_id": parent, "score": F.lit(0.0)}).drop("part")
+
+
+def _bridges(numbered: DataFrame) -> DataFrame:
+    """The parent of each partition's first message, where the numbers jump: a row per partition."""
+    spans = numbered.groupBy("part").agg(F.min("message_id"), F.max("message_id")).collect()
+    links = [(first, last) for (_, _, last), (_, first, _) in pairwise(sorted(spans))]
+    return small_table(numbered.sparkSession, links, "message_id bigint, parent_id bigint")
 
 
 def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
@@ -36,15 +56,16 @@ def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
     ``messages`` has ``tree_id``, ``message_id``, ``parent_id``, ``score``, ``role`` and ``text``;
     other columns are ignored. Paths are ranked by their mean score, with null and NaN as 0, and
     then by the id of their leaf. The result has a row per path and message: ``tree_id``, ``branch``
-    (the rank, from 1), ``path_score``, ``turn`` (from 0 at the root), ``role`` and ``text``.
+    (the rank, from 1), ``path_score``, ``n_turns`` (of the path), ``turn`` (from 0 at the root),
+    ``role`` and ``text``. ``messages`` is read twice, the first time without its texts.
 
     A message whose parent is null or missing is a root. Of rows with one id the best scored
     counts. Messages without a tree or an id, and those on or below a cycle, lie on no path.
     """
     score = F.coalesce(F.nanvl(F.col("score").cast("double"), F.lit(0.0)), F.lit(0.0))
     rows = messages.select(*_MESSAGE, "parent_id", score.alias("score"), "role", "text")
-    preferred = [-F.col("score"), "parent_id", "role", "text"]
-    nodes = materialize(first_by(rows.dropna(subset=_MESSAGE), _MESSAGE, preferred))
+    rows, preferred = rows.dropna(subset=_MESSAGE), [-F.col("score"), "parent_id"]
+    nodes = materialize(first_by(rows.drop("role", "text"), _MESSAGE, preferred))
     paths, jumps = _climb_to_roots(nodes)
 
     parents = nodes.select("tree_id", F.col("parent_id").alias("message_id")).distinct()
@@ -53,13 +74,14 @@ def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
     ranked = leaves.select(
         *_MESSAGE,
         (F.col("total") / F.col("length")).alias("path_score"),
+        F.col("length").alias("n_turns"),
         (F.col("length") - 1).alias("turn"),
     ).withColumn("branch", F.row_number().over(ranking))
     steps = ranked if branches is None else ranked.where(F.col("branch") <= branches)
     for level in reversed(range(len(jumps))):
         steps = _add_ancestors(steps, jumps[level], 2**level)
-    spoken = steps.join(nodes, _MESSAGE)
-    return spoken.select("tree_id", "branch", "path_score", "turn", "role", "text")
+    spoken = first_by(rows, _MESSAGE, [*preferred, "role", "text"])
+    return steps.join(spoken, _MESSAGE).select(*_PATH, "turn", "role", "text")
 
 
 def _climb_to_roots(nodes: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
@@ -67,7 +89,7 @@ def _climb_to_roots(nodes: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
     known = nodes.select(
         "tree_id", F.col("message_id").alias("parent_id"), F.col("message_id").alias("ancestor")
     )
-    linked = join_skewed(nodes.drop("role", "text"), known, ["tree_id", "parent_id"], "left")
+    linked = join_skewed(nodes, known, ["tree_id", "parent_id"], "left")
     ways = linked.selectExpr(*_MESSAGE, "ancestor", "1L AS length", "score AS total")
     arrived, jumps = [], []
     while True:
@@ -92,4 +114,4 @@ def _add_ancestors(steps: DataFrame, jumps: DataFrame, distance: int) -> DataFra
         F.struct(F.col("ancestor").alias("message_id"), (F.col("turn") - distance).alias("turn")),
     )
     joined = steps.join(jumps, _MESSAGE, "left")
-    return joined.select("tree_id", "branch", "path_score", F.inline(both)).where("turn >= 0")
+    return joined.select(*_PATH, F.inline(both)).where("turn >= 0")
