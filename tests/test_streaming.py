@@ -9,10 +9,11 @@ from pyspark.errors import StreamingQueryException
 from tests import made_up
 from tests.brute_force import queries as brute_force
 from tests.compare import assert_same_rows, run_sql
+from tilewright.operators.joins import join_lookup
 from tilewright.plans import streams
 from tilewright.schemas import TABLES
 from tilewright.sinks.tables import StoredTable
-from tilewright.streaming import runners
+from tilewright.streaming import files, runners
 
 CASES = [
     (runners.follow_files, "raster_files", brute_force.stream_raster_ingest),
@@ -77,3 +78,28 @@ def test_a_batch_writes_only_its_own_part_of_the_map(spark, tmp_path):
     newer = made_up.cut(2, made_up.landscape(2, 4, 4), day=made_up.LAST_INSTANT)
     latest, n_after = deliver("small.parquet", newer)
     assert 0 < n_after - n_before == latest.where("scene_id = 2").count() <= 16 < n_before
+
+
+def test_a_batch_of_files_meets_only_its_own_part_of_the_catalog(spark, tmp_path, monkeypatch):
+    template = "concat('scene', id, '/{}.tif') AS uri_template"
+    columns = ["id AS scene_id", "'landsat8_l1tp' AS collection", template]
+    spark.range(500).selectExpr(*columns).write.parquet(str(tmp_path / "scenes.parquet"))
+    arrivals, n_joined = tmp_path / "raster_files.parquet", []
+
+    def counting_join(rows, *others):
+        n_joined.append(rows.count())
+        return join_lookup(rows, *others)
+
+    def deliver(scene, bands):
+        path = f"concat('scene{scene}/B', id, '.tif') AS path"
+        described = [path, "timestamp_ntz '2014-06-01' AS modified_at", "X'0000' AS content"]
+        delivered = spark.range(bands.start, bands.stop).selectExpr(*described)
+        delivered.write.mode("append").parquet(str(arrivals))
+        ready = runners.follow_ready_scenes(spark, tmp_path, tmp_path / "output")
+        return ready.select("scene_id", "n_bytes")
+
+    monkeypatch.setattr(files, "join_lookup", counting_join)
+    assert_same_rows(deliver(3, range(1, 7)), [])
+    assert_same_rows(deliver("-unknown", range(1, 8)), [])
+    assert_same_rows(deliver(3, range(6, 9)), [(3, 14)])
+    assert 7 <= max(n_joined) <= 21

@@ -1,15 +1,20 @@
 """Jobs on a stream of raster files with ``path``, ``modified_at`` and ``content``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tilewright.functions.columns import ColumnOrName
 from tilewright.operators.catalog import band_address, with_bands
+from tilewright.operators.joins import join_lookup
 from tilewright.operators.statistics import summarize_tiles
-from tilewright.runtime import concurrently, materialize
+from tilewright.runtime import concurrently, materialize_measured, stored_copy
 from tilewright.schemas import WINDOW_COLUMNS, layer_columns
 from tilewright.sources.geotiff import read_tiles, unreadable_files
 from tilewright.streaming.job import StreamJob
 
+# Rows are stored in the order of so many hash values, which lets a scan skip most of their pages.
+_SHELVES = 4096
+
 
 class RasterIngest(StreamJob):
     """Decodes arriving GeoTIFF files into ``tiles``, and lists the others in ``quarantine``.
@@ -53,39 +58,58 @@ class ReadyScenes(StreamJob):
     """Appends each scene of a catalog to ``ready`` once, when the last of its band files arrives.
 
     There is no watermark, because a band that comes weeks late must still complete its scene. The
-    state is one short row per file and one per scene.
+    state is one short row per file. The expected files are shelved by folder and the arrived bands
+    by scene, so a batch joins only the shelves that it touches.
     """
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, output: str, scenes: DataFrame):
         super().__init__(spark, output)
-        self._scenes = scenes
+        bands = with_bands(scenes).withColumn("band", F.explode("bands"))
+        expected = bands.select(
+            "scene_id", F.size("bands").alias("n_bands"), band_address(F.col("band")).alias("path")
+        )
+        shelved = expected.withColumn("shelf", _folder_shelf()).orderBy("shelf", "path")
+        self._expected = stored_copy(shelved, "expected-files")
+        listed = "scene_id bigint, n_bands int, modified_at timestamp_ntz, n_bytes int, shelf int"
+        self._arrived = self._table("arrived", listed)
         columns = "scene_id bigint, first_at timestamp_ntz, ready_at timestamp_ntz, n_bytes bigint"
         self.ready = self._table("ready", columns)
 
     def _prepare(self, stream):
-        bands = with_bands(self._scenes).withColumn("band", F.explode("bands"))
-        expected = bands.select(
-            "scene_id", F.size("bands").alias("n_bands"), band_address(F.col("band")).alias("path")
-        )
         arrivals = stream.select("path", "modified_at", F.length("content").alias("n_bytes"))
-        return (
-            arrivals.dropDuplicates(["path"])
-            .join(materialize(expected).hint("merge"), "path")
-            .groupBy("scene_id", "n_bands")
-            .agg(
-                F.count("*").alias("n_arrived"),
-                F.min("modified_at").alias("first_at"),
-                F.max("modified_at").alias("ready_at"),
-                F.sum("n_bytes").alias("n_bytes"),
-            )
-        )
+        return arrivals.dropDuplicates(["path"])
 
     def _store(self, batch, batch_id):
-        complete = batch.where(F.col("n_arrived") == F.col("n_bands"))
+        bands = _look_up(self._expected, batch, "path", _folder_shelf()).drop("path")
+        shelved = bands.withColumn("shelf", _shelf("scene_id")).sortWithinPartitions("shelf")
+        touched = self._arrived.append(shelved, batch_id).select("scene_id").distinct()
+        so_far = _look_up(self._arrived.read(), touched, "scene_id", _shelf("scene_id"))
+        scenes = so_far.groupBy("scene_id", "n_bands").agg(
+            F.count("*").alias("n_arrived"),
+            F.min("modified_at").alias("first_at"),
+            F.max("modified_at").alias("ready_at"),
+            F.sum("n_bytes").alias("n_bytes"),
+        )
+        complete = scenes.where(F.col("n_arrived") == F.col("n_bands"))
         self.ready.append(complete.drop("n_arrived", "n_bands"), batch_id)
 
     def result(self):
         """The scenes announced so far."""
         return self.ready.read()
+
+
+def _look_up(shelved: DataFrame, wanted: DataFrame, key: str, shelf: Column) -> DataFrame:
+    """Join ``wanted`` to the rows on its own shelves."""
+    listed = F.concat_ws(", ", F.collect_set(shelf.cast("string")))
+    wanted, shelves = materialize_measured(wanted, listed)
+    near = shelved.where(f"shelf IN ({shelves or 'NULL'})").drop("shelf")
+    return join_lookup(near, wanted, [key])
+
+
+def _shelf(key: ColumnOrName) -> Column:
+    return F.pmod(F.hash(key), F.lit(_SHELVES))
+
+
+def _folder_shelf() -> Column:
+    name = F.substring_index("path", "/", -1)
+    return _shelf(F.left("path", F.length("path") - F.length(name)))
