@@ -1,6 +1,12 @@
 """The corpus queries can be run from the command line."""
 
+from collections import Counter
+
+from tests.compare import assert_same_rows
+from tests.llm.brute_force import library_tokenizer
 from tilewright.llm.__main__ import main
+from tilewright.llm.chat_template import format_conversations
+from tilewright.llm.corpus import Corpus
 from tilewright.sinks.tables import read_table
 
 
@@ -8,3 +14,19 @@ def test_a_query_is_stored_as_a_table(spark, corpus, tmp_path, monkeypatch):
     monkeypatch.setattr("tilewright.llm.__main__.build_session", lambda settings: spark)
     main(["main-texts", corpus.folder, str(tmp_path)])
     assert read_table(spark, tmp_path).count() == len(corpus.rows("pages", "page_id"))
+
+
+def test_token_counts_add_up_by_source_and_language(spark, corpus, tmp_path):
+    main(["token-counts", corpus.folder, str(tmp_path)])
+    wanted = Counter()
+    for source, lang, text in corpus.rows("documents", "source", "lang", "text"):
+        wanted[source, lang] += len(library_tokenizer().encode_ordinary(text))
+    totals = read_table(spark, str(tmp_path)).select("source", "lang", "n_tokens")
+    assert_same_rows(totals, [(*group, n_tokens) for group, n_tokens in wanted.items()])
+
+
+def test_training_chats_are_stored_with_their_masks(spark, corpus, tmp_path):
+    main(["training-chats", corpus.folder, str(tmp_path)])
+    turns = Corpus(spark, corpus.folder).table("conversations")
+    stored = read_table(spark, str(tmp_path)).drop("segment", "n_segments")
+    assert_same_rows(stored, format_conversations(turns, ["conv_id"]))

@@ -15,7 +15,9 @@ QUERIES = (
     queries.repeated_passages,
     queries.main_texts,
     queries.token_round_trip,
+    queries.token_counts,
     queries.benchmark_contamination,
+    queries.training_chats,
 )
 
 

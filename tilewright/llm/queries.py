@@ -21,6 +21,7 @@ from tilewright.llm.main_text import MainTextExtractor
 from tilewright.llm.near_duplicates import near_duplicate_groups
 from tilewright.llm.repeats import remove_repeats
 from tilewright.llm.reply_trees import best_paths, turns_as_replies
+from tilewright.llm.token_rollup import TokenRollup
 from tilewright.llm.warc import describe_captures, page_records, read_warc_files, write_warc_files
 from tilewright.runtime import materialize_measured, scratch_folder
 
@@ -105,29 +106,42 @@ def _digest_of_ids(ids: str) -> Column:
     return map_portions(ids, digest, "string")
 
 
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The numbers of documents, bytes and tokens by source and language."""
+    rollup = TokenRollup(spark, scratch_folder(spark, "token-rollup"), [load_tokenizer(spark)])
+    rollup.apply(Corpus(spark, folder).documents().withColumn("op", F.lit("insert")), batch_id=0)
+    return rollup.totals()
+
+
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """The documents that hold an item of the benchmark, with the item and its edit distance."""
     corpus = Corpus(spark, folder)
     return find_contamination(corpus.documents(), corpus.table("benchmark"))
 
 
+def training_chats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every conversation as text with a loss mask; a very long one comes in several segments."""
+    return _format_turns(Corpus(spark, folder).table("conversations"))
+
+
+def _format_turns(turns: DataFrame, **options) -> DataFrame:
+    paths = best_paths(turns_as_replies(turns)).withColumnRenamed("tree_id", "conv_id")
+    return format_segments(paths, ["conv_id"], **options)
+
+
 def chat_round_trip(turns: DataFrame, **options) -> DataFrame:
     """Format conversations, and read the turns and the text under the loss mask back as digests.
 
     ``options`` go to :func:`format_segments`. A conversation of one segment is digested where it
     lies; the segments of a longer one are streamed through its digests in order.
     """
-    chats = format_segments(best_paths(turns_as_replies(turns)), ["tree_id"], **options)
-    read_back = chats.withColumns(
-        {
-            "turns": parse_turns("formatted"),
-            "loss": F.array_join(masked_texts("formatted", "loss_mask"), ""),
-        }
-    )
+    chats = _format_turns(turns, **options)
+    loss = F.array_join(masked_texts("formatted", "loss_mask"), "")
+    read_back = chats.withColumns({"turns": parse_turns("formatted"), "loss": loss})
     lines = F.expr(r"array_join(transform(turns, it -> concat(it.role, '\n', it.text, '\n')), '')")
     is_whole = F.col("n_segments") == 1
     segments = read_back.select(
-        F.col("tree_id").alias("conv_id"),
+        "conv_id",
         F.array_size("turns").cast("bigint").alias("n_turns"),
         F.when(is_whole, F.sha2(lines, 256)).alias("turns_sha256"),
         F.length("loss").cast("bigint").alias("loss_chars"),
