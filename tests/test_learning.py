@@ -105,3 +105,9 @@ def test_a_scene_too_large_for_one_task_is_measured_on_all_its_cells(spark):
     nearest, distances = assign(points, [(row.b08, row.b04) for row in rows])
     assert [row.n_cells for row in rows] == np.bincount(nearest, minlength=5).tolist()
     assert [row.cost for row in rows] == pytest.approx(np.bincount(nearest, distances))
+
+
+def test_a_fit_over_blocks_equals_that_of_spark_ml(tiles):
+    cells = explode_tiles(tiles, BANDS)
+    wanted = np.unique(kmeans_pipeline(BANDS, 5).fit(cells).stages[-1].clusterCenters(), axis=0)
+    np.testing.assert_allclose(fit_clusters(cells, BANDS, [5])[5].centres, wanted, rtol=1e-12)

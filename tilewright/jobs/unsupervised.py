@@ -29,7 +29,7 @@ def cluster_land_cover(spark: SparkSession, source: str, output: str, k: int = 5
     catalog = archive.scenes(SceneSearch(LANDSAT_8))
     scenes = usable_scenes(imagery, catalog, band_files, f"{output}/reports/skipped_scenes")
     # The one stored copy of the cells. Parquet packs them to about the size of the band files.
-    tiles = stored_copy(imagery.read_tiles(scenes, band_files), "tiles")
+    tiles = stored_copy(imagery.read_tiles(scenes, band_files), "tiles", wide=True)
     bands = layer_names(tiles)
 
     fit = fit_clusters(explode_tiles(tiles), bands, [k]).get(k)

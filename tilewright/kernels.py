@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
+from tilewright.runtime import prefer_small_batches
 from tilewright.schemas import layer_columns
 
 _BATCH_BYTES = 16 << 20
@@ -47,6 +48,7 @@ def map_batches(
     def run(batches):
         return _to_batches(kernel(map(_to_records, batches)), arrow_schema)
 
+    prefer_small_batches(rows.sparkSession)
     return rows.mapInArrow(run, schema)
 
 

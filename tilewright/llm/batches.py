@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from tilewright.functions.columns import ColumnOrName, as_column
 from tilewright.llm.arrays import bounds_of, changes, group_bounds, portions
+from tilewright.runtime import prefer_small_batches
 
-_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "3m"
 _PORTION_BYTES = 1 << 20
 # Kernels over groups sort what they get, at some hundred bytes of memory for each byte.
 _GROUPED_BYTES = 1 << 18
@@ -47,7 +47,7 @@ def map_portions(
         # An idle worker would otherwise keep what its largest batch took.
         pa.default_memory_pool().release_unused()
 
-    _prefer_small_batches(SparkSession.active())
+    prefer_small_batches(SparkSession.active())
     # Marked so that the optimizer does not call it again for each use of the result.
     return F.arrow_udf(run, returns).asNondeterministic()(values)
 
@@ -67,20 +67,10 @@ def map_whole_groups(
             for portion in portions(_size_bounds(table[payload])[groups], _GROUPED_BYTES):
                 yield from kernel(table[groups[portion.start] : groups[portion.stop]]).to_batches()
 
-    _prefer_small_batches(rows.sparkSession)
+    prefer_small_batches(rows.sparkSession)
     return rows.repartition(key).sortWithinPartitions(key).mapInArrow(run, returns)
 
 
-def _prefer_small_batches(spark: SparkSession) -> None:
-    """Limit the session's Arrow batches, unless it has a limit of its own.
-
-    Kernels gain nothing from the default of 64 MiB, and both the JVM and its Python workers keep
-    several times a batch's size outside the heap.
-    """
-    if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
-
-
 def _whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
     """Hold back each batch's last group, which may go on in the next."""
     held = []

@@ -1,7 +1,7 @@
 """K-means over cells. Every fit, its seeding included, takes in all cells.
 
-Spark ML's estimator fits the models of a whole table. It cannot start from given centres or fit a
-model per scene, so these run as passes over packed blocks. Clusters go by ascending centre.
+The steps of Lloyd's algorithm are passes over packed blocks, which take a few bytes a cell. Spark
+ML's estimator seeds the models of a whole table. Clusters go by ascending centre.
 """
 
 from collections.abc import Sequence
@@ -33,6 +33,8 @@ from tilewright.runtime import cached, concurrently, materialize, materialize_me
 _SEED = 42
 # Centres are settled once a further step would lower the cost by less than this share.
 _TOLERANCE = 0.01
+# Before that is asked, a table's centres take so many steps, or until none moves further than this.
+_STEPS, _LEAST_MOVE = 20, 1e-4
 # For a scene, so many passes each draw so many candidates per cluster.
 _SEEDING_PASSES, _OVERSAMPLING = 2, 2
 _SCENE_STATE = (
@@ -71,19 +73,42 @@ def kmeans_pipeline(bands: Sequence[str], k: int, max_iter: int = 20) -> Pipelin
 def fit_clusters(cells: DataFrame, bands: Sequence[str], ks: Sequence[int]) -> dict[int, Fit]:
     """A model for each k, with fewer clusters only if there are fewer different cells.
 
-    ``cells`` is read several times, so it should be stored. Spark ML may leave a cluster empty or
-    stop early; the pass that measures its models mends that.
+    ``cells`` is read several times, so it should be stored. The steps may leave a cluster empty or
+    stop early; the passes that measure the models mend that.
     """
-
-    def fit(k):
-        model = kmeans_pipeline(bands, k).fit(cells).stages[-1]
-        return np.unique(model.clusterCenters(), axis=0)
-
     cells = drop_no_data(cells, bands).select(*bands)
     if cells.isEmpty():
         return {}
-    fitted = concurrently(cells.sparkSession, *[partial(fit, k) for k in ks])
-    return _settle(cell_blocks(cells, bands), dict(zip(ks, fitted)))
+    seeds = _seed_centres(cells, bands, ks)
+    blocks = materialize(cell_blocks(cells, bands))
+    return _settle(blocks, _take_steps(blocks, seeds))
+
+
+def _seed_centres(
+    cells: DataFrame, bands: Sequence[str], ks: Sequence[int]
+) -> dict[int, np.ndarray]:
+    """Spark ML's k-means|| seeds for each k, drawn from all cells."""
+
+    def seed(k):
+        model = KMeans(k=k, maxIter=0, seed=_SEED, solver="row").fit(features)
+        return np.array(model.clusterCenters())
+
+    # No cell is null here, but Spark ML wants the array's type to say so.
+    listed = F.array(*[F.coalesce(band, F.lit(0.0)) for band in bands]).alias("features")
+    # Spark ML puts three objects per cell on the heap, unless its row solver gets cached input.
+    with cached(cells.select(listed), on_disk=True) as features:
+        return dict(zip(ks, concurrently(cells.sparkSession, *[partial(seed, k) for k in ks])))
+
+
+def _take_steps(blocks: DataFrame, starts: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
+    """The different centres for each k after the steps of Lloyd's algorithm, in shared passes."""
+    reached, moving = dict(starts), starts
+    for _ in range(_STEPS):
+        reached |= {k: cluster_means(*fit) for k, fit in measure(blocks, moving).items()}
+        moves = {k: np.linalg.norm(reached[k] - moving[k], axis=1).max() for k in moving}
+        if not (moving := {k: reached[k] for k in moving if moves[k] > _LEAST_MOVE}):
+            break
+    return {k: np.unique(centres, axis=0) for k, centres in reached.items()}
 
 
 def fit_scene_clusters(tiles: DataFrame, bands: Sequence[str], k: int) -> DataFrame:

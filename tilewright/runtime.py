@@ -10,7 +10,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType, StructType
@@ -21,6 +21,7 @@ PARQUET_OPTIONS = {"parquet.page.size.row.check.min": 4}
 _FOLDER_LOCK = threading.Lock()
 # Spark reads no less than this in one task.
 _SPLIT_BYTES = 4 << 20
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "3m"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -82,18 +83,22 @@ def materialize_measured(rows: DataFrame, *aggregates: Column) -> tuple:
     return stored, *observation.get.values()
 
 
-def stored_copy(rows: DataFrame, name: str) -> DataFrame:
-    """Like :func:`materialize`, as Parquet: packed tighter, and read only as far as needed."""
+def stored_copy(rows: DataFrame, name: str, wide: bool = False) -> DataFrame:
+    """Like :func:`materialize`, as Parquet: packed tighter, and read only as far as needed.
+
+    Spark decodes thousands of rows of a row group at once, so ``wide`` rows get small groups.
+    """
     folder = scratch_folder(rows.sparkSession, name)
-    rows.write.options(**PARQUET_OPTIONS).parquet(folder)
+    groups = {"parquet.block.size": _SPLIT_BYTES} if wide else {}
+    rows.write.options(**PARQUET_OPTIONS, **groups).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
+def cached(rows: DataFrame, on_disk: bool = False) -> Iterator[DataFrame]:
     """Keep rows at hand for repeated passes. Those of a lost executor are computed again."""
     try:
-        yield rows.persist()
+        yield rows.persist(StorageLevel.DISK_ONLY) if on_disk else rows.persist()
     finally:
         rows.unpersist()
 
@@ -115,6 +120,16 @@ def setting(spark: SparkSession, name: str, default: int) -> int:
     return int(spark.conf.get(f"spark.tilewright.{name}", str(default)))
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Limit the session's Arrow batches, unless it has a limit of its own.
+
+    Kernels gain nothing from the default of 64 MiB, and both the JVM and its Python workers keep
+    several times a batch's size outside the heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def core_count(spark: SparkSession) -> int:
     """How many tasks keep the cluster busy. It may not have all its executors yet."""
     cores = spark.sparkContext.defaultParallelism
