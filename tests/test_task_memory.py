@@ -2,11 +2,44 @@
 
 from concurrent.futures import ThreadPoolExecutor, wait
 
+import numpy as np
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
+from tests import made_up
 from tilewright.ml.clustering import fit_clusters
+from tilewright.operators.statistics import summarize
 from tilewright.runtime import stored_copy
+from tilewright.schemas import LAYERS
+from tilewright.sinks import geotiff
+
+
+@pytest.fixture
+def watch(monkeypatch, tmp_path):
+    """Make tasks note a size for each result of a function. Gives a reader of those sizes."""
+    log = tmp_path / "sizes"
+
+    def start(module, name, size_of):
+        function = getattr(module, name)
+
+        def watched(*args):
+            result = function(*args)
+            with open(log, "a") as lines:
+                lines.write(f"{size_of(result)}\n")
+            return result
+
+        monkeypatch.setattr(module, name, watched)
+        return lambda: [int(line) for line in log.read_text().split()]
+
+    return start
+
+
+def mosaic(spark, layers, side):
+    """One scene in one partition, with the values 1 to 4 in equal stripes in every layer."""
+    cells = np.broadcast_to(np.arange(side) * 4 // side + 1, (side, side))
+    tiles = made_up.frame(spark, "tiles", made_up.cut(1, {"scl": cells}, 32))
+    return tiles.withColumns({name: F.col("scl") for name in layers}).coalesce(1)
 
 
 def test_a_fit_keeps_no_vector_per_cell_on_the_heap(spark):
@@ -28,3 +61,11 @@ def test_wide_rows_are_stored_in_small_row_groups(spark):
     stored = stored_copy(spark.range(32, numPartitions=1).select(cells), "cells", wide=True)
     (file,) = stored.inputFiles()
     assert stored.count() == 32 and pq.read_metadata(file).num_row_groups >= 3
+
+
+def test_a_raster_of_many_bands_is_encoded_block_by_block(spark, watch, tmp_path):
+    sizes = watch(geotiff, "paste", lambda canvas: canvas.cells.size)
+    manifest = geotiff.write_rasters(mosaic(spark, LAYERS, 320), tmp_path / "rasters")
+    summary = summarize(geotiff.read_back(manifest, LAYERS, "int"), LAYERS, ["scene_id"])
+    assert [row.cell_sum for row in summary.collect()] == [320 * 800] * 12
+    assert manifest.count() == 1 and max(sizes()) == 12 * 256 * 256

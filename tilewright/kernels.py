@@ -19,7 +19,7 @@ from pyspark.sql.types import DataType, StructType
 from tilewright.runtime import prefer_small_batches
 from tilewright.schemas import layer_columns
 
-_BATCH_BYTES = 16 << 20
+_BATCH_BYTES = 2 << 20
 _BATCH_ROWS = 4096
 _LAYER_FIELDS = ["cols", "rows", "cell_type", "no_data", "cells"]
 # What holds the cells of the types that do not fit an int.
@@ -46,7 +46,9 @@ def map_batches(
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches):
-        return _to_batches(kernel(map(_to_records, batches)), arrow_schema)
+        yield from _to_batches(kernel(map(_to_records, batches)), arrow_schema)
+        # An idle worker would otherwise keep what its largest batch took.
+        pa.default_memory_pool().release_unused()
 
     prefer_small_batches(rows.sparkSession)
     return rows.mapInArrow(run, schema)

@@ -40,9 +40,8 @@ from tilewright.sinks.tables import write_table
 from tilewright.sources.geotiff import describe_files, open_image, read_window, tile_windows
 
 BLOCK_SIZE = 256
-# Limits on a region's side and on its values over all bands, which bound the memory of a task.
-_REGION_BLOCKS = 8
-_VALUES_PER_REGION = 1 << 24
+# A region's values over all bands, unless one block has more. A task holds them several times over.
+_VALUES_PER_REGION = 1 << 18
 # So many values of eight bytes stay within the 4 GiB of a file, however badly they compress.
 _VALUES_PER_PART = 500_000_000
 _STORAGE_COLUMNS = "stored_type string, stored_no_data double"
@@ -117,7 +116,7 @@ def _write(
 ) -> DataFrame:
     folder = full_address(tiles.sparkSession, folder)
     fitting = max(1, math.isqrt(_VALUES_PER_REGION // len(layers)) // BLOCK_SIZE)
-    region_blocks = min(fitting, _REGION_BLOCKS, part_blocks or _REGION_BLOCKS)
+    region_blocks = min(fitting, part_blocks or fitting)
 
     def write(key, rows):
         kinds = (group for _, group in groupby(rows, lambda row: row["is_content"]))
