@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import made_up
-from tilewright.ml.clustering import fit_clusters
+from tilewright import kernels
+from tilewright.ml import blocks
+from tilewright.ml.clustering import fit_clusters, fit_scene_clusters
 from tilewright.operators.statistics import summarize
 from tilewright.runtime import stored_copy
 from tilewright.schemas import LAYERS
@@ -35,6 +37,14 @@ def watch(monkeypatch, tmp_path):
     return start
 
 
+@pytest.fixture
+def unpacked(spark, watch):
+    """How many cells of a layer tasks unpack at once, in a session that sends large batches."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "64m")
+    yield watch(kernels, "_flat_cells", lambda flat: len(flat[0]))
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+
+
 def mosaic(spark, layers, side):
     """One scene in one partition, with the values 1 to 4 in equal stripes in every layer."""
     cells = np.broadcast_to(np.arange(side) * 4 // side + 1, (side, side))
@@ -69,3 +79,11 @@ def test_a_raster_of_many_bands_is_encoded_block_by_block(spark, watch, tmp_path
     summary = summarize(geotiff.read_back(manifest, LAYERS, "int"), LAYERS, ["scene_id"])
     assert [row.cell_sum for row in summary.collect()] == [320 * 800] * 12
     assert manifest.count() == 1 and max(sizes()) == 12 * 256 * 256
+
+
+def test_scene_clusters_are_fitted_from_portions_of_a_partition(spark, unpacked, monkeypatch):
+    monkeypatch.setattr(blocks, "_MODELS_AT_ONCE", 1, raising=False)
+    bands = LAYERS[1:8]
+    rows = sorted(fit_scene_clusters(mosaic(spark, bands, 512), bands, 4).collect())
+    assert [(row.b01, row.n_cells) for row in rows] == [(n, 512 * 128) for n in (1, 2, 3, 4)]
+    assert max(unpacked()) * len(bands) <= 1 << 19

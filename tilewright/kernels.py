@@ -40,13 +40,14 @@ def map_batches(
     keep: Sequence[str],
     adds: str,
 ) -> DataFrame:
-    """Give ``kernel`` a partition's batches. It yields rows of ``keep`` and ``adds``."""
+    """Give ``kernel`` a partition in small batches. It yields rows of ``keep`` and ``adds``."""
     schema = StructType([rows.schema[name] for name in keep] + DataType.fromDDL(adds).fields)
     schema = schema.toNullable()
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches):
-        yield from _to_batches(kernel(map(_to_records, batches)), arrow_schema)
+        portions = (portion for batch in batches for portion in _portions(batch))
+        yield from _to_batches(kernel(map(_to_records, portions)), arrow_schema)
         # An idle worker would otherwise keep what its largest batch took.
         pa.default_memory_pool().release_unused()
 
@@ -129,6 +130,15 @@ def cell_function(kernel: Callable, cell_types: Mapping[str, str]) -> Callable[.
     return F.arrow_udf(run, spark_type).asNondeterministic()
 
 
+def _portions(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """A batch in slices of bounded size, since unpacked cells take several times their bytes."""
+    if len(batch) > 1 and batch.nbytes > _BATCH_BYTES:
+        yield from _portions(batch[: len(batch) // 2])
+        yield from _portions(batch[len(batch) // 2 :])
+    else:
+        yield batch
+
+
 def _layers_like(
     model: pa.StructArray, present: np.ndarray, cells: np.ndarray, cell_type: str, kind: pa.DataType
 ) -> pa.StructArray:

@@ -13,6 +13,7 @@ from tilewright.ml.centres import Fit, Tally, draw_candidates, tally_points
 from tilewright.operators.cells import drop_no_data
 
 _BLOCK_CELLS = 16_384
+_MODELS_AT_ONCE = 1024
 _BLOCK_COLUMNS = "n_cells int, dtype string, points binary"
 
 
@@ -65,13 +66,7 @@ def tally_blocks(blocks: DataFrame, models_of: Callable[[dict], dict]) -> DataFr
     """One pass. ``models_of(block)`` maps models to centres; a tally comes as a row per number."""
 
     def run(batches):
-        totals = {}
-        for block in (block for batch in batches for block in batch):
-            points = unpack(block)
-            for model, centres in models_of(block).items():
-                tally = tally_points(points, centres)
-                totals[model] = totals[model].plus(tally) if model in totals else tally
-        for model, tally in totals.items():
+        for model, tally in _tallies((block for batch in batches for block in batch), models_of):
             numbers = np.column_stack([tally.counts, tally.costs, tally.sums])
             worst = np.append(tally.worst_distance, tally.worst_point)
             yield {"model": model, "numbers": numbers, "worst": worst}
@@ -84,6 +79,20 @@ def tally_blocks(blocks: DataFrame, models_of: Callable[[dict], dict]) -> DataFr
     )
 
 
+def _tallies(blocks: Iterable[dict], models_of: Callable) -> Iterator[tuple[int, Tally]]:
+    """Partial tallies by model. They are passed on once a task holds those of many scenes."""
+    totals = {}
+    for block in blocks:
+        points = unpack(block)
+        for model, centres in models_of(block).items():
+            tally = tally_points(points, centres)
+            totals[model] = totals[model].plus(tally) if model in totals else tally
+        if len(totals) >= _MODELS_AT_ONCE:
+            yield from totals.items()
+            totals = {}
+    yield from totals.items()
+
+
 def read_tally(slots: Iterable) -> Tally:
     """A tally from the rows that :func:`tally_blocks` gives for one model."""
     slots = sorted(slots, key=lambda slot: slot["slot"])
