@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests import made_up
 from tilewright import kernels
 from tilewright.ml import blocks
-from tilewright.ml.clustering import fit_clusters, fit_scene_clusters
+from tilewright.ml.clustering import fit_clusters, fit_scene_clusters, refine_centres
 from tilewright.operators.statistics import summarize
 from tilewright.runtime import stored_copy
 from tilewright.schemas import LAYERS
@@ -87,3 +87,11 @@ def test_scene_clusters_are_fitted_from_portions_of_a_partition(spark, unpacked,
     rows = sorted(fit_scene_clusters(mosaic(spark, bands, 512), bands, 4).collect())
     assert [(row.b01, row.n_cells) for row in rows] == [(n, 512 * 128) for n in (1, 2, 3, 4)]
     assert max(unpacked()) * len(bands) <= 1 << 19
+
+
+def test_centres_are_refined_from_portions_of_a_partition(spark, unpacked):
+    bands = LAYERS[1:4]
+    fit = refine_centres(blocks.tile_blocks(mosaic(spark, bands, 512), bands), [[0] * 3, [5] * 3])
+    assert fit.centres.tolist() == [[1.5] * 3, [3.5] * 3]
+    assert fit.tally.counts.tolist() == [512 * 256] * 2
+    assert max(unpacked()) * len(bands) <= 1 << 19
