@@ -11,6 +11,7 @@ from tests import made_up
 from tilewright import kernels
 from tilewright.ml import blocks
 from tilewright.ml.clustering import fit_clusters, fit_scene_clusters, refine_centres
+from tilewright.operators import sketches
 from tilewright.operators.statistics import summarize
 from tilewright.runtime import stored_copy
 from tilewright.schemas import LAYERS
@@ -95,3 +96,11 @@ def test_centres_are_refined_from_portions_of_a_partition(spark, unpacked):
     assert fit.centres.tolist() == [[1.5] * 3, [3.5] * 3]
     assert fit.tally.counts.tolist() == [512 * 256] * 2
     assert max(unpacked()) * len(bands) <= 1 << 19
+
+
+def test_quantiles_are_merged_from_portions_of_a_partition(spark, unpacked, monkeypatch):
+    monkeypatch.setattr(sketches, "_SUMMARIES_AT_ONCE", 2)
+    shares = {"low": 0.25, "high": 0.76}
+    found = sketches.approximate_quantiles(mosaic(spark, LAYERS, 512), LAYERS, shares)
+    assert [row[1:] for row in found.collect()] == [(512 * 512, 1, 4)] * 12
+    assert max(unpacked()) * len(LAYERS) <= 1 << 19

@@ -112,4 +112,12 @@ def _merged(summaries: Iterable[bytes]) -> bytes:
         distinct, slot = np.unique(values, return_inverse=True)
         return _thinned(distinct, np.bincount(slot, counts))
 
-    return at_once([at_once(some) for some in batched(summaries, _SUMMARIES_AT_ONCE)])
+    # Merged level by level, so that few are held and each is thinned only a few times.
+    levels = defaultdict(list)
+    for some in batched(summaries, _SUMMARIES_AT_ONCE):
+        level = 0
+        levels[level].append(at_once(some))
+        while len(levels[level]) == _SUMMARIES_AT_ONCE:
+            levels[level + 1].append(at_once(levels.pop(level)))
+            level += 1
+    return at_once([summary for held in levels.values() for summary in held])
