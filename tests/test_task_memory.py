@@ -11,6 +11,8 @@ from tests import made_up
 from tilewright import kernels
 from tilewright.ml import blocks
 from tilewright.ml.clustering import fit_clusters, fit_scene_clusters, refine_centres
+from tilewright.ml.presets import THRESHOLD_TREE
+from tilewright.ml.trees import tree_layer
 from tilewright.operators import sketches
 from tilewright.operators.statistics import summarize
 from tilewright.runtime import stored_copy
@@ -104,3 +106,9 @@ def test_quantiles_are_merged_from_portions_of_a_partition(spark, unpacked, monk
     found = sketches.approximate_quantiles(mosaic(spark, LAYERS, 512), LAYERS, shares)
     assert [row[1:] for row in found.collect()] == [(512 * 512, 1, 4)] * 12
     assert max(unpacked()) * len(LAYERS) <= 1 << 19
+
+
+def test_a_tree_scores_portions_of_a_batch(spark, unpacked):
+    scored = mosaic(spark, ["b04", "b08"], 512).withColumn("class", tree_layer(THRESHOLD_TREE))
+    assert summarize(scored, ["class"], []).first().n_data == 512 * 384
+    assert max(unpacked()) * 3 <= 1 << 19

@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
@@ -108,7 +108,7 @@ def tile_function(kernel: Callable, returns: str) -> Callable[..., Column]:
 
 
 def cell_function(kernel: Callable, cell_types: Mapping[str, str]) -> Callable[..., Column]:
-    """A column function of layers that works cell by cell, on all tiles of a batch at once.
+    """A column function of layers that works cell by cell, on many tiles at once.
 
     ``kernel`` gets a flat array of cells per layer, with NaN for NoData, and returns one for each
     entry of ``cell_types``. The result is a struct of such layers. One is null if it has no data,
@@ -127,7 +127,19 @@ def cell_function(kernel: Callable, cell_types: Mapping[str, str]) -> Callable[.
         ]
         return pa.StructArray.from_arrays(made, fields=fields)
 
-    return F.arrow_udf(run, spark_type).asNondeterministic()
+    return _in_portions(run, spark_type)
+
+
+def _in_portions(function: Callable[..., pa.Array], returns: DataType) -> Callable[..., Column]:
+    """A column function that gives ``function`` its arguments in slices of bounded size."""
+
+    def run(*columns: pa.Array) -> pa.Array:
+        batch = pa.record_batch(list(columns), names=[str(n) for n in range(len(columns))])
+        return pa.concat_arrays([function(*portion.columns) for portion in _portions(batch)])
+
+    prefer_small_batches(SparkSession.active())
+    # Marked so that a filter on the result does not make the optimizer call it twice.
+    return F.arrow_udf(run, returns).asNondeterministic()
 
 
 def _portions(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
