@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests import made_up
 from tilewright import kernels
+from tilewright.jobs.overviews import stretch_composites
 from tilewright.ml import blocks
 from tilewright.ml.clustering import fit_clusters, fit_scene_clusters, refine_centres
 from tilewright.ml.presets import THRESHOLD_TREE
@@ -16,7 +17,7 @@ from tilewright.ml.trees import tree_layer
 from tilewright.operators import sketches
 from tilewright.operators.statistics import summarize
 from tilewright.runtime import stored_copy
-from tilewright.schemas import LAYERS
+from tilewright.schemas import LAYERS, RGB
 from tilewright.sinks import geotiff
 
 
@@ -112,3 +113,10 @@ def test_a_tree_scores_portions_of_a_batch(spark, unpacked):
     scored = mosaic(spark, ["b04", "b08"], 512).withColumn("class", tree_layer(THRESHOLD_TREE))
     assert summarize(scored, ["class"], []).first().n_data == 512 * 384
     assert max(unpacked()) * 3 <= 1 << 19
+
+
+def test_thumbnails_are_drawn_from_portions_of_a_batch(spark, unpacked):
+    drawn = stretch_composites(mosaic(spark, RGB, 768), {4: (0, 160, 0)}).collect()
+    wanted = [(col, row, 32 * 32) for col in range(6, 24) for row in range(24)]
+    assert sorted((it.tile_col, it.tile_row, it.n_usable) for it in drawn) == wanted
+    assert max(unpacked()) <= 1 << 19
