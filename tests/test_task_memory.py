@@ -14,7 +14,7 @@ from tilewright.ml import blocks
 from tilewright.ml.clustering import fit_clusters, fit_scene_clusters, refine_centres
 from tilewright.ml.presets import THRESHOLD_TREE
 from tilewright.ml.trees import tree_layer
-from tilewright.operators import sketches
+from tilewright.operators import sketches, smoothing
 from tilewright.operators.statistics import summarize
 from tilewright.runtime import stored_copy
 from tilewright.schemas import LAYERS, RGB
@@ -120,3 +120,10 @@ def test_thumbnails_are_drawn_from_portions_of_a_batch(spark, unpacked):
     wanted = [(col, row, 32 * 32) for col in range(6, 24) for row in range(24)]
     assert sorted((it.tile_col, it.tile_row, it.n_usable) for it in drawn) == wanted
     assert max(unpacked()) <= 1 << 19
+
+
+def test_a_mosaic_is_smoothed_in_small_regions(spark, watch):
+    sizes = watch(smoothing, "paste", lambda canvas: canvas.cells.size)
+    smoothed = smoothing.majority_filter(mosaic(spark, ["scl"], 768), "scl")
+    assert smoothed.agg(F.count("*"), F.sum("n_changed")).first() == (24 * 24, 0)
+    assert max(sizes()) <= 1 << 19

@@ -9,7 +9,8 @@ from tilewright.kernels import Layer, map_groups
 from tilewright.operators.regions import paste, tile_columns
 from tilewright.schemas import PLACEMENT
 
-_REGION_SIDE = 2048
+# A task holds a region's cells some six times over, at eight bytes each.
+_REGION_SIDE = 512
 
 
 def majority_filter(tiles: DataFrame, layer: str, region_side: int = _REGION_SIDE) -> DataFrame:
