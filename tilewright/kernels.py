@@ -129,6 +129,13 @@ def cell_function(kernel: Callable, cell_types: Mapping[str, str]) -> Callable[.
     return _in_portions(run, spark_type)
 
 
+def narrowed(values: np.ndarray) -> np.ndarray:
+    """Data values in the narrowest type that keeps them exact."""
+    with np.errstate(invalid="ignore", over="ignore"):
+        copies = (values.astype(dtype) for dtype in ("int16", "uint16", "float32", "float64"))
+        return next(it for it in copies if (it == values).all())
+
+
 def _in_portions(function: Callable[..., pa.Array], returns: DataType) -> Callable[..., Column]:
     """A column function that gives ``function`` its arguments in slices of bounded size."""
 

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tilewright.kernels import map_batches
+from tilewright.kernels import map_batches, narrowed
 from tilewright.ml.centres import Fit, Tally, draw_candidates, tally_points
 from tilewright.operators.cells import drop_no_data
 
@@ -20,11 +20,8 @@ _BLOCK_COLUMNS = "n_cells int, dtype string, points binary"
 def _pack(points: np.ndarray) -> Iterator[dict]:
     """Blocks of points in the narrowest type that keeps them exact, as each pass reads them all."""
     for start in range(0, points.shape[1], _BLOCK_CELLS):
-        block = points[:, start : start + _BLOCK_CELLS]
-        with np.errstate(invalid="ignore", over="ignore"):
-            narrowed = (block.astype(dtype) for dtype in ("int16", "uint16", "float32", "float64"))
-            stored = next(it for it in narrowed if (it == block).all())
-        yield {"n_cells": block.shape[1], "dtype": stored.dtype.name, "points": stored.tobytes()}
+        block = narrowed(points[:, start : start + _BLOCK_CELLS])
+        yield {"n_cells": block.shape[1], "dtype": block.dtype.name, "points": block.tobytes()}
 
 
 def unpack(block: dict) -> np.ndarray:

@@ -1,24 +1,46 @@
 """The arithmetic that a task does for a warp: a tile's weighted sums, and adding them up."""
 
-from collections.abc import Callable, Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
+from functools import cache
 from itertools import groupby
 
 import numpy as np
 
 from tilewright.functions.projections import conversion_steps, parse_crs
-from tilewright.schemas import TILE_SIZE
+from tilewright.kernels import narrowed
+from tilewright.schemas import DIMS, EXTENT, TILE_SIZE
 
 # A target cell whose data neighbours weigh less than this is NoData.
 MIN_WEIGHT = 1e-6
 # Positions are interpolated from this many nodes a side, if that is off by at most so many cells.
 _NODES = 6
 _SLACK_CELLS = 1e-8
+# What is needed to sample a tile elsewhere. ``reach`` is the range of target cells in one block.
+_SOURCE = {
+    "crs": "string",
+    "extent": EXTENT,
+    "dims": DIMS,
+    "bounds": EXTENT,
+    "target": f"struct<crs: string, extent: {EXTENT}, dims: {DIMS}>",
+    "reach": "struct<west: int, north: int, east: int, south: int>",
+    "dtype": "string",
+    "is_data": "binary",
+    "data": "binary",
+}
+SHARE_COLUMNS = (
+    "tile_col int, tile_row int, positions binary, sums binary, "
+    f"source struct<{', '.join(f'{name}: {kind}' for name, kind in _SOURCE.items())}>"
+)
 
 
 def tile_shares(
     tiles: list[dict], layers: Sequence[str], nearest: Collection[str]
 ) -> Iterator[tuple[dict, dict]]:
-    """Each tile with its share in every block of its ``target`` that it reaches."""
+    """Each tile with its share in every block of its ``target`` that it reaches.
+
+    A share is the ``sums`` for some cell ``positions``, or the packed tile as ``source`` if that
+    is smaller, as it is unless the scene shrinks.
+    """
     by_nearest = [index for index, name in enumerate(layers) if name in nearest]
 
     def systems(tile):
@@ -108,36 +130,54 @@ def _shares(
     west, north, east, south = reach
     if west >= east or north >= south:
         return
-    _, (xmin, ymin, xmax, ymax), (cols, rows) = tile["target"]
-    planes = _planes(tile, layers)
-    slack = _SLACK_CELLS * (tile["extent"][2] - tile["extent"][0]) / tile["dims"][0]
+    cols, rows = tile["dims"]
+    blank = np.full((rows, cols), np.nan)
+    cells = np.array([blank if tile[name] is None else tile[name].cells for name in layers])
+    is_data = ~np.isnan(cells)
+    data = narrowed(cells[is_data])
+    packed = {
+        "dtype": data.dtype.name,
+        "is_data": np.packbits(is_data).tobytes(),
+        "data": data.tobytes(),
+    }
+    # A target cell takes a sum and a weight of eight bytes in each layer.
+    as_many_cells = (len(packed["is_data"]) + data.nbytes) / (16 * len(layers))
     for top in range(north - north % TILE_SIZE, south, TILE_SIZE):
-        row = np.arange(max(north, top), min(south, top + TILE_SIZE))[:, None]
         for left in range(west - west % TILE_SIZE, east, TILE_SIZE):
-            col = np.arange(max(west, left), min(east, left + TILE_SIZE))
-            x = xmin + (col + 0.5) * ((xmax - xmin) / cols)
-            y = ymax - (row + 0.5) * ((ymax - ymin) / rows)
-            near, sums = _sample(tile, planes, *convert_grid(back, x, y, slack), by_nearest)
+            block = {"tile_col": left // TILE_SIZE, "tile_row": top // TILE_SIZE}
+            first = max(west, left), max(north, top)
+            stop = min(east, left + TILE_SIZE), min(south, top + TILE_SIZE)
+            source = tile | packed | {"reach": (*first, *stop)}
+            if (stop[0] - first[0]) * (stop[1] - first[1]) > as_many_cells:
+                yield block | {"source": tuple(source[name] for name in _SOURCE)}
+                continue
+            positions, sums = _block_sums(source, _planes(is_data, data), back, by_nearest)
             if sums.size:
-                positions = ((row - top) * min(TILE_SIZE, cols - left) + (col - left))[near]
-                yield {
-                    "tile_col": left // TILE_SIZE,
-                    "tile_row": top // TILE_SIZE,
-                    "positions": positions.astype(np.uint16).tobytes(),
-                    "sums": sums.tobytes(),
-                }
+                yield block | {"positions": positions.tobytes(), "sums": sums.tobytes()}
 
 
-def _planes(tile: dict, layers: Sequence[str]) -> np.ndarray:
+def _block_sums(
+    source: dict, planes: np.ndarray, back: Callable, by_nearest: list[int]
+) -> tuple[np.ndarray, np.ndarray]:
+    """The positions in a block of the cells that a tile adds to, and its sums for them."""
+    west, north, east, south = source["reach"]
+    _, (xmin, ymin, xmax, ymax), (cols, rows) = source["target"]
+    slack = _SLACK_CELLS * (source["extent"][2] - source["extent"][0]) / source["dims"][0]
+    col, row = np.arange(west, east), np.arange(north, south)[:, None]
+    x = xmin + (col + 0.5) * ((xmax - xmin) / cols)
+    y = ymax - (row + 0.5) * ((ymax - ymin) / rows)
+    near, sums = _sample(source, planes, *convert_grid(back, x, y, slack), by_nearest)
+    width = min(TILE_SIZE, cols - west + west % TILE_SIZE)
+    return (row % TILE_SIZE * width + col % TILE_SIZE)[near].astype(np.uint16), sums
+
+
+def _planes(is_data: np.ndarray, data: np.ndarray) -> np.ndarray:
     """A tile's values and weights as (2, layer, cell), 0 for NoData and in a border of one cell."""
-    cols, rows = tile["dims"]
-    planes = np.zeros((2, len(layers), rows + 2, cols + 2))
-    for index, name in enumerate(layers):
-        if tile[name] is not None:
-            is_data = ~np.isnan(tile[name].cells)
-            np.copyto(planes[0, index, 1:-1, 1:-1], tile[name].cells, where=is_data)
-            planes[1, index, 1:-1, 1:-1] = is_data
-    return planes.reshape(2, len(layers), -1)
+    n_layers, rows, cols = is_data.shape
+    planes = np.zeros((2, n_layers, rows + 2, cols + 2))
+    planes[0, :, 1:-1, 1:-1][is_data] = data
+    planes[1, :, 1:-1, 1:-1] = is_data
+    return planes.reshape(2, n_layers, -1)
 
 
 def _sample(
@@ -164,10 +204,30 @@ def _sample(
     return near, sums
 
 
-def add_up(shares: list[dict]) -> tuple[np.ndarray, np.ndarray]:
+def _summed(
+    shares: Iterable[dict], layers: Sequence[str], nearest: Collection[str]
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The positions and sums of each share. Tiles that came packed are sampled here."""
+    by_nearest = [index for index, name in enumerate(layers) if name in nearest]
+    between = cache(converter)
+    for share in shares:
+        if share["source"] is None:
+            positions = np.frombuffer(share["positions"], np.uint16)
+            yield positions, np.frombuffer(share["sums"]).reshape(2, len(layers), -1)
+            continue
+        source = dict(zip(_SOURCE, share["source"]))
+        cols, rows = source["dims"]
+        bits = np.unpackbits(np.frombuffer(source["is_data"], np.uint8)).view(bool)
+        is_data = bits[: len(layers) * rows * cols].reshape(-1, rows, cols)
+        planes = _planes(is_data, np.frombuffer(source["data"], source["dtype"]))
+        yield _block_sums(source, planes, between(source["target"][0], source["crs"]), by_nearest)
+
+
+def add_up(
+    shares: list[dict], layers: Sequence[str], nearest: Collection[str]
+) -> tuple[np.ndarray, np.ndarray]:
     """The cells of a block that one scene's tiles reach, at most four each, and their means."""
-    reached = [np.frombuffer(share["positions"], np.uint16) for share in shares]
-    parts = [np.frombuffer(it["sums"]).reshape(2, -1, len(at)) for it, at in zip(shares, reached)]
+    reached, parts = zip(*_summed(shares, layers, nearest))
     positions, totals = reached[0], parts[0]
     if len(shares) > 1:
         positions, slot = np.unique(np.concatenate(reached), return_inverse=True)

@@ -3,6 +3,7 @@
 Each tile works out, where it lies, what it adds to the target cells near it: a weighted sum and a
 weight. Only those sums are shuffled, by block of the target. Cells next to a seam thus get their
 share from every tile, without tiles exchanging borders, and shrinking a scene moves almost nothing.
+Where a tile's packed cells are smaller than its sums, they are sent and summed on arrival.
 
 :mod:`tilewright.operators.targets` makes the tables of ``grids`` that say where scenes go.
 """
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tilewright.kernels import Layer, map_batches, map_groups
-from tilewright.operators.bilinear import add_up, tile_shares
+from tilewright.operators.bilinear import SHARE_COLUMNS, add_up, tile_shares
 from tilewright.operators.joins import join_lookup
 from tilewright.operators.targets import tile_frames
 from tilewright.runtime import core_count, materialize
@@ -45,7 +46,7 @@ def warp_routed(
     def fill(n_cells, parts):
         cells = np.full((len(layers), n_cells), np.nan)
         if parts := list(parts):
-            positions, means = add_up(parts)
+            positions, means = add_up(parts, layers, nearest)
             cells[:, positions] = means
         return cells
 
@@ -69,7 +70,7 @@ def warp_mosaic(
         values = np.full(shape, np.nan)
         owners = np.zeros(shape, np.int64)
         for scene_id, shares in groupby(group, lambda share: share["scene_id"]):
-            positions, offered = add_up(list(shares))
+            positions, offered = add_up(list(shares), layers, nearest)
             layer, cell = np.nonzero(np.isnan(values[:, positions]) & ~np.isnan(offered))
             values[layer, positions[cell]] = offered[layer, cell]
             owners[layer, positions[cell]] = scene_id
@@ -116,7 +117,7 @@ def _fill_frames(
 def _scatter(
     tiles: DataFrame, keep: Sequence[str], layers: Sequence[str], nearest: Collection[str]
 ) -> DataFrame:
-    """What each tile adds to each block of its target: cell ``positions`` and their ``sums``."""
+    """What each tile adds to each block of its target."""
 
     def run(batches):
         for batch in batches:
@@ -124,5 +125,4 @@ def _scatter(
                 yield {name: tile[name] for name in keep} | share
 
     needed = tiles.select(*keep, *WINDOW, "bounds", "target", *layers)
-    adds = "tile_col int, tile_row int, positions binary, sums binary"
-    return map_batches(needed, run, keep, adds)
+    return map_batches(needed, run, keep, SHARE_COLUMNS)

@@ -73,16 +73,18 @@ def write_grids(
     layers: Sequence[str] | None = None,
     raster: str = "scene_id",
     part_blocks: int | None = None,
+    aligned: bool = False,
 ) -> DataFrame:
     """The same in one pass, for rasters that start at cell 0, 0, as warps and readers give them.
 
-    A value that ``cell_type`` cannot hold is an error.
+    A value that ``cell_type`` cannot hold is an error. Say ``aligned`` if the tiles are 256 cells
+    a side and none is repeated, as after a warp: they are then compressed where they lie.
     """
     layers = layer_names(tiles) if layers is None else list(layers)
     _, no_data = choose_storage(np.empty(0), [cell_type], [])
     known = {"first_col": 0, "first_row": 0, "stored_type": cell_type, "stored_no_data": no_data}
     described = tiles.withColumns({name: F.lit(value) for name, value in known.items()})
-    return _write(described, folder, layers, raster, part_blocks)
+    return _write(described, folder, layers, raster, part_blocks, aligned)
 
 
 def largest_part(n_bands: int) -> int:
@@ -112,11 +114,16 @@ def _measure_rasters(tiles: DataFrame, layers: Sequence[str], raster: str) -> Da
 
 
 def _write(
-    tiles: DataFrame, folder: str, layers: Sequence[str], raster: str, part_blocks: int | None
+    tiles: DataFrame,
+    folder: str,
+    layers: Sequence[str],
+    raster: str,
+    part_blocks: int | None,
+    aligned: bool = False,
 ) -> DataFrame:
     folder = full_address(tiles.sparkSession, folder)
     fitting = max(1, math.isqrt(_VALUES_PER_REGION // len(layers)) // BLOCK_SIZE)
-    region_blocks = min(fitting, part_blocks or fitting)
+    region_blocks = 1 if aligned else min(fitting, part_blocks or fitting)
 
     def write(key, rows):
         kinds = (group for _, group in groupby(rows, lambda row: row["is_content"]))
@@ -128,7 +135,7 @@ def _write(
     def part(region):
         return floor_div(region, part_blocks // region_blocks) if part_blocks else F.lit(0)
 
-    regions = _encode_regions(tiles, layers, raster, region_blocks * BLOCK_SIZE)
+    regions = _encode_regions(tiles, layers, raster, region_blocks * BLOCK_SIZE, aligned)
     parts = {"part_col": part("region_col"), "part_row": part("region_row")}
     order = ["is_content", "region_row", "region_col"]
     adds = f"path string, {_PLACE_COLUMNS}"
@@ -136,7 +143,9 @@ def _write(
     return write_table(written.drop(*parts), f"{folder}/_manifest")
 
 
-def _encode_regions(tiles: DataFrame, layers: Sequence[str], raster: str, side: int) -> DataFrame:
+def _encode_regions(
+    tiles: DataFrame, layers: Sequence[str], raster: str, side: int, aligned: bool
+) -> DataFrame:
     """Two rows per region: one says where it lies and how long its blocks are, one holds them."""
 
     def spanned(axis):
@@ -157,6 +166,11 @@ def _encode_regions(tiles: DataFrame, layers: Sequence[str], raster: str, side:
         yield described | {"is_content": False, "col": col, "row": row, "lengths": lengths}
         yield {"is_content": True, "content": b"".join(blocks)}
 
+    def encode_alone(tile):
+        if tile["tile_size"] != side:
+            raise ValueError(f"aligned tiles have {side} cells a side, not {tile['tile_size']}")
+        return encode(tile, iter([tile]))
+
     known = ["first_col", "first_row", "stored_type", "stored_no_data"]
     routed = (
         tiles.select(raster, *known, *PLACEMENT, *layers)
@@ -165,7 +179,10 @@ def _encode_regions(tiles: DataFrame, layers: Sequence[str], raster: str, side:
     )
     encoded = "is_content boolean, lengths array<int>, content binary"
     adds = f"{_PLACE_COLUMNS}, {_STORAGE_COLUMNS}, {encoded}"
-    return map_groups(routed, encode, [raster, "region_col", "region_row"], adds)
+    region = [raster, "region_col", "region_row"]
+    if aligned:
+        return map_rows(routed, encode_alone, region, adds)
+    return map_groups(routed, encode, region, adds)
 
 
 def _plan_file(regions: list[dict], layers: Sequence[str]) -> tuple[dict, bytes]:
@@ -226,9 +243,10 @@ def write_projected(
     else:
         warped = warp(tiles, grids.where(~failed), layers, nearest)
     raster = "mosaic" if merge else "scene_id"
+    part_blocks = largest_part(len(layers))
     manifest, _ = concurrently(
         tiles.sparkSession,
-        lambda: write_grids(warped, folder, cell_type, layers, raster, largest_part(len(layers))),
+        lambda: write_grids(warped, folder, cell_type, layers, raster, part_blocks, aligned=True),
         lambda: write_table(
             grids.where(failed).select("scene_id", "problem"), f"{folder}/_skipped_scenes"
         ),
