@@ -5,6 +5,7 @@ from pathlib import Path
 import numpy as np
 
 from tests import made_up
+from tilewright.jobs.overviews import scene_overviews
 from tilewright.plans.exports import WORLD_MERCATOR
 from tilewright.schemas import PLACEMENT
 from tilewright.sinks.geotiff import write_projected
@@ -29,3 +30,13 @@ def test_a_projection_shuffles_neither_sums_nor_warped_cells(spark, tmp_path):
     write_projected(tiles, tmp_path, WORLD_MERCATOR, cell_type="float32")
     assert file_bytes(tmp_path) > 3 * cells.size
     assert shuffled_bytes(spark) - before < file_bytes(tmp_path) + 5 * cells.size
+
+
+def test_an_overview_is_shuffled_only_once_it_is_compressed(spark, tmp_path):
+    scene = made_up.scene(1)
+    files = made_up.band_files(scene, made_up.landscape(1, 40, 40).values())
+    source = made_up.write_archive(tmp_path, scenes=[scene], raster_files=made_up.file_rows(files))
+    before = shuffled_bytes(spark)
+    bins = scene_overviews(spark, source, tmp_path / "output").collect()
+    assert sum(row.n_cells for row in bins) > 60_000
+    assert shuffled_bytes(spark) - before < 1.5 * file_bytes(tmp_path)

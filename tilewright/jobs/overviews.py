@@ -40,7 +40,8 @@ def scene_overviews(
     grids = projected_grids(scenes, LONLAT_CODE, dims, points_per_edge=2)
     routed = materialize(scenes.join(grids, "scene_id"))
     tiles = imagery.read_tiles(routed, [band], keep=["bounds", "target"])
-    manifest = write_grids(warp_routed(tiles, routed, [layer]), f"{output}/overviews", "float32")
+    warped = warp_routed(tiles, routed, [layer])
+    manifest = write_grids(warped, f"{output}/overviews", "float32", aligned=True)
     histograms = file_histograms(manifest, bins).select("*", "extent.*").drop("extent")
     return write_table(histograms, f"{output}/histograms")
 

@@ -134,7 +134,7 @@ def report_fit(fitted: DataFrame, labels: Sequence[int], reports: str) -> None:
 
 def _write_maps(classified: DataFrame, grids: DataFrame, folder: str) -> None:
     bands = ["prediction", *_MAP_COLORS.values()]
-    write_grids(warp(classified, grids, bands, nearest=["prediction"]), folder)
+    write_grids(warp(classified, grids, bands, nearest=["prediction"]), folder, aligned=True)
 
 
 def explain_no_training(tiles: DataFrame, features: DataFrame) -> str:

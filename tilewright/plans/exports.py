@@ -103,7 +103,7 @@ def geotiff_write_overview(spark: SparkSession, folder: str, output: Output = No
     tiles = Archive(spark, folder).tiles(RGB).where(is_utm("crs")).withColumnsRenamed(names)
     colors = list(names.values())
     shrunken = warp(tiles, shrunken_grids(scene_rasters(tiles), 4), colors)
-    manifest = write_grids(shrunken, output)
+    manifest = write_grids(shrunken, output, aligned=True)
     position = scene_position()
     return explode_tiles(read_back(manifest, colors)).select(
         "scene_id",
