@@ -1,5 +1,6 @@
 """What a task holds at one time does not grow with its share of the imagery."""
 
+import tracemalloc
 from concurrent.futures import ThreadPoolExecutor, wait
 
 import numpy as np
@@ -15,6 +16,7 @@ from tilewright.ml.clustering import fit_clusters, fit_scene_clusters, refine_ce
 from tilewright.ml.presets import THRESHOLD_TREE
 from tilewright.ml.trees import tree_layer
 from tilewright.operators import sketches, smoothing
+from tilewright.operators.bilinear import add_up
 from tilewright.operators.statistics import summarize
 from tilewright.runtime import stored_copy
 from tilewright.schemas import LAYERS, RGB
@@ -127,3 +129,18 @@ def test_a_mosaic_is_smoothed_in_small_regions(spark, watch):
     smoothed = smoothing.majority_filter(mosaic(spark, ["scl"], 768), "scl")
     assert smoothed.agg(F.count("*"), F.sum("n_changed")).first() == (24 * 24, 0)
     assert max(sizes()) <= 1 << 19
+
+
+def test_the_shares_of_a_block_are_not_held_together():
+    def share(number):
+        position, sums = np.uint16(number % 100), np.array([number % 100 / 2, 0.5])
+        return {"positions": position.tobytes(), "sums": sums.tobytes(), "source": None}
+
+    tracemalloc.start()
+    try:
+        positions, means = add_up(map(share, range(20_000)), ["b04"], ())
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert positions.tolist() == means[0].tolist() == list(range(100))
+    assert peak < 2 << 20

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from functools import cache
-from itertools import groupby
+from itertools import batched, groupby
 
 import numpy as np
 
@@ -15,6 +15,7 @@ MIN_WEIGHT = 1e-6
 # Positions are interpolated from this many nodes a side, if that is off by at most so many cells.
 _NODES = 6
 _SLACK_CELLS = 1e-8
+_SHARES_AT_ONCE = 256
 # What is needed to sample a tile elsewhere. ``reach`` is the range of target cells in one block.
 _SOURCE = {
     "crs": "string",
@@ -224,12 +225,16 @@ def _summed(
 
 
 def add_up(
-    shares: list[dict], layers: Sequence[str], nearest: Collection[str]
+    shares: Iterable[dict], layers: Sequence[str], nearest: Collection[str]
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The cells of a block that one scene's tiles reach, at most four each, and their means."""
-    reached, parts = zip(*_summed(shares, layers, nearest))
-    positions, totals = reached[0], parts[0]
-    if len(shares) > 1:
+    """The cells of a block that one scene's tiles reach, at most four each, and their means.
+
+    A shrunken mosaic puts very many tiles in one block, so they are added a few at a time.
+    """
+    summed = _summed(shares, layers, nearest)
+    positions, totals = next(summed, (np.empty(0, np.uint16), np.empty((2, len(layers), 0))))
+    for some in batched(summed, _SHARES_AT_ONCE):
+        reached, parts = zip((positions, totals), *some)
         positions, slot = np.unique(np.concatenate(reached), return_inverse=True)
         joined = np.concatenate(parts, axis=-1)
         totals = np.array([[np.bincount(slot, layer) for layer in plane] for plane in joined])

@@ -45,9 +45,8 @@ def warp_routed(
 
     def fill(n_cells, parts):
         cells = np.full((len(layers), n_cells), np.nan)
-        if parts := list(parts):
-            positions, means = add_up(parts, layers, nearest)
-            cells[:, positions] = means
+        positions, means = add_up(parts, layers, nearest)
+        cells[:, positions] = means
         return cells
 
     frames = tile_frames(grids.select("scene_id", "target.*"))
@@ -70,7 +69,7 @@ def warp_mosaic(
         values = np.full(shape, np.nan)
         owners = np.zeros(shape, np.int64)
         for scene_id, shares in groupby(group, lambda share: share["scene_id"]):
-            positions, offered = add_up(list(shares), layers, nearest)
+            positions, offered = add_up(shares, layers, nearest)
             layer, cell = np.nonzero(np.isnan(values[:, positions]) & ~np.isnan(offered))
             values[layer, positions[cell]] = offered[layer, cell]
             owners[layer, positions[cell]] = scene_id
