clear_mosaic: compare dates line by line in small tasks

Symptom: clear_mosaic spills to disk on large tile tables.
Evidence: Before the shuffle, each task kept a hash entry for every clear cell it had read, 5.6 million in all and up to 135 MB per task on only 0.06 GB of input.
Fix: Shuffle the tile lines that have a clear cell by their place on the ground, and unpack and compare them on arrival, with one task per 500,000 cells (spark.tilewright.cellsPerTask).
Effect, together with 2 more commits on this code: at 1 GB of input CPU 449 -> 377 s, shuffle 1.76 -> 0.93 GB, spill 0.76 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 21 -> 11 s, peak JVM execution memory of a task 807 -> 151 MB; at 6 GB of input CPU 1712 -> 1183 s, shuffle 11.67 -> 5.55 GB, spill 6.63 -> 0.00 GB, read 1.74 -> 1.74 GB, longest task 39 -> 15 s, peak JVM execution memory of a task 1356 -> 500 MB; with hot keys, at 1 GB of input CPU 404 -> 396 s, shuffle 1.76 -> 0.93 GB, spill 0.76 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 19 -> 10 s, peak JVM execution memory of a task 807 -> 151 MB.

@@ -1,7 +1,8 @@
 """Compare dates over the same ground. Cells with equal ``crs`` and centre show one ground cell.
 
-The shuffles here are keyed by ground cell, so a place with very many dates is still spread over as
-many tasks as it has cells.
+Cells are compared only once all dates of their line of ground lie in one task, and there are as
+many tasks as the imagery needs. A task holds one entry per ground cell however many dates show it,
+and a place with very many dates is still spread over as many tasks as it has lines.
 """
 
 from collections.abc import Sequence
@@ -9,16 +10,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tilewright.functions.grid import cell_centre
+from tilewright.functions.columns import all_of, indices, quoted
+from tilewright.functions.grid import cell_centre, cell_count, make_dims
+from tilewright.functions.quality import MASKED_CLASSES
 from tilewright.operators.catalog import least_cloudy_first
 from tilewright.operators.cells import explode_tiles, usable_cells
 from tilewright.operators.joins import first_by, join_lookup, with_rank
+from tilewright.runtime import core_count, setting
 from tilewright.schemas import QUALITY
 
 # A number comes first because Spark sorts by a prefix of the first key, and codes start alike.
 GROUND_KEY = ("x", "y", "crs")
 # The order of preference among observations, as SQL: the latest, then the lowest scene id.
 NEWEST_FIRST = ("TIMESTAMP_NTZ '1970-01-01' - datetime", "scene_id")
+# While dates are compared, a ground cell takes some hundred bytes of its task's memory.
+_CELLS_PER_TASK = 500_000
 
 
 def clear_observations(tiles: DataFrame, bands: Sequence[str]) -> DataFrame:
@@ -26,12 +32,49 @@ def clear_observations(tiles: DataFrame, bands: Sequence[str]) -> DataFrame:
     return usable_cells(explode_tiles(tiles, [QUALITY, *bands]), bands).withColumns(cell_centre())
 
 
+def _lines(tiles: DataFrame, layers: Sequence[str]) -> DataFrame:
+    """Each line of a tile as a tile one cell high, with the ``y`` of its centres as ``line_y``."""
+    cols, rows = F.col("dims.cols"), F.col("dims.rows")
+    whole = {name: F.col(quoted(name)) for name in layers}
+    fits = all_of(it.cells.isNull() | (F.size(it.cells) == cell_count()) for it in whole.values())
+    misfit = F.raise_error("a layer does not have the size of its tile")
+    numbers = F.when(fits, indices(F.lit(0), rows - 1)).otherwise(misfit)
+
+    def line(layer):
+        cells = F.slice(layer.cells, F.col("row_index") * cols + 1, cols)
+        return F.struct(layer.no_data.alias("no_data"), cells.alias("cells"))
+
+    return (
+        tiles.withColumn("row_index", F.explode(numbers))
+        .withColumn("line_y", cell_centre()["y"])
+        .withColumns({name: line(layer) for name, layer in whole.items()})
+        .withColumn("dims", make_dims(cols, 1))
+        .drop("row_index")
+    )
+
+
+def _gathered_observations(tiles: DataFrame, bands: Sequence[str], sizes: DataFrame) -> DataFrame:
+    """:func:`clear_observations`, dealt out so that grouping by ground cell needs no shuffle.
+
+    Cells travel as whole lines and become rows on arrival. The ``n_cells`` in ``sizes`` add up to
+    those of the tiles and set the number of tasks, which Spark would choose by compressed bytes.
+    """
+    spark = tiles.sparkSession
+    n_cells = sizes.agg(F.sum("n_cells")).first()[0] or 0
+    n_tasks = max(core_count(spark), n_cells // setting(spark, "cellsPerTask", _CELLS_PER_TASK) + 1)
+    unmasked = F.array_except(F.col(QUALITY).cells, F.lit(list(MASKED_CLASSES)))
+    lines = _lines(tiles, [QUALITY, *bands]).where(F.size(unmasked) > 0)
+    seen = clear_observations(lines.repartition(n_tasks, "line_y", "crs"), bands)
+    return seen.withColumn("y", F.col("line_y"))
+
+
 def clear_mosaic(tiles: DataFrame, scenes: DataFrame, bands: Sequence[str]) -> DataFrame:
     """Each ground cell from the least cloudy scene that sees it clearly, and how many do."""
     covers = scenes.select("scene_id", "eo_cloud_cover")
-    imaged = tiles.select("scene_id").distinct().join(covers, "scene_id", "left")
-    ranks = with_rank(imaged, least_cloudy_first()).drop("eo_cloud_cover")
-    seen = clear_observations(join_lookup(tiles, ranks, ["scene_id"]), bands)
+    imaged = tiles.groupBy("scene_id").agg(F.sum(cell_count()).alias("n_cells"))
+    ranks = with_rank(imaged.join(covers, "scene_id", "left"), least_cloudy_first())
+    ranked = join_lookup(tiles, ranks.select("scene_id", "rank"), ["scene_id"])
+    seen = _gathered_observations(ranked, bands, ranks)
     seen = seen.select(*GROUND_KEY, "scene_id", "rank", *bands)
     return first_by(seen, GROUND_KEY, ["rank"], F.count("*").alias("n_scenes")).drop("rank")
 
