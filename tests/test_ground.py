@@ -10,7 +10,7 @@ from tests import made_up
 from tests.compare import assert_same_rows, rows_of, shuffled_rows
 from tests.made_up import NORTH, WEST
 from tilewright.operators import ground
-from tilewright.schemas import RGB
+from tilewright.schemas import RED, RGB
 
 COVERS = {1: 30.0, 2: 5.0, 3: 5.0, 4: None, 21: 1.0}
 CELLS_PER_TASK = 1000
@@ -28,7 +28,11 @@ def mosaic_of(tiles):
     return ground.clear_mosaic(tiles, made_up.frame(tiles.sparkSession, "scenes", scenes), RGB)
 
 
-COMPARISONS = [mosaic_of]
+def latest_of(tiles):
+    return ground.latest_classes(tiles, RGB, F.col(RED) * 2)
+
+
+COMPARISONS = [mosaic_of, latest_of]
 
 
 def cloudless(scene_id, rows, cols, **how):
@@ -72,6 +76,14 @@ def test_a_mosaic_of_odd_tiles_has_each_cell_from_its_clearest_scene(odd_tiles):
     assert Counter(rows_of(mosaic_of(odd_tiles))) == Counter(wanted)
 
 
+def test_a_map_of_odd_tiles_has_each_cell_from_its_newest_scene(odd_tiles):
+    wanted = []
+    for key, cells in by_ground_cell(odd_tiles.dropna(subset="datetime")):
+        newest = max(cells, key=lambda cell: (cell.datetime, -cell.scene_id))
+        wanted.append((*key, newest[RED] * 2, newest.scene_id, newest.datetime))
+    assert Counter(rows_of(latest_of(odd_tiles))) == Counter(wanted)
+
+
 @pytest.mark.parametrize("compare", COMPARISONS)
 def test_more_imagery_makes_more_tasks_and_not_larger_ones(spark, small_tasks, compare):
     for rows in (128, 512):

stream_landcover_latest: pick newest classes in small tasks

Symptom: stream_landcover_latest spills to disk when a batch holds many tiles.
Evidence: Before the shuffle, each task kept a hash entry for every clear cell it had read, 5.5 million in all and up to 168 MB per task on only 0.06 GB of input.
Fix: Gather a batch's tile lines by their place on the ground, as the mosaic does, and classify and compare their cells on arrival, with the number of tasks following the batch's cells.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 416 -> 382 s, shuffle 0.90 -> 0.71 GB, spill 0.28 -> 0.00 GB, read 0.67 -> 0.52 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 706 -> 84 MB; at 6 GB of input CPU 1594 -> 1115 s, shuffle 6.21 -> 4.26 GB, spill 2.27 -> 0.00 GB, read 4.41 -> 3.12 GB, longest task 27 -> 8 s, peak JVM execution memory of a task 1216 -> 428 MB; with hot keys, at 1 GB of input CPU 476 -> 415 s, shuffle 0.90 -> 0.71 GB, spill 0.28 -> 0.00 GB, read 0.67 -> 0.52 GB, longest task 20 -> 8 s, peak JVM execution memory of a task 706 -> 84 MB.

@@ -82,8 +82,9 @@ def clear_mosaic(tiles: DataFrame, scenes: DataFrame, bands: Sequence[str]) -> D
 def latest_classes(tiles: DataFrame, bands: Sequence[str], prediction: Column) -> DataFrame:
     """Each ground cell's ``prediction`` from its newest cloud-free observation."""
     acquisition = ["scene_id", "datetime"]
-    dated = tiles.select(*acquisition).dropna().distinct()
-    ranks = with_rank(dated, [F.expr(it) for it in NEWEST_FIRST])
-    seen = clear_observations(join_lookup(tiles, ranks, acquisition), bands)
+    imaged = tiles.groupBy(*acquisition).agg(F.sum(cell_count()).alias("n_cells"))
+    ranks = with_rank(imaged.dropna(subset=acquisition), [F.expr(it) for it in NEWEST_FIRST])
+    ranked = join_lookup(tiles, ranks.select(*acquisition, "rank"), acquisition)
+    seen = _gathered_observations(ranked, bands, ranks)
     seen = seen.select(*GROUND_KEY, prediction.alias("prediction"), *acquisition, "rank")
     return first_by(seen, GROUND_KEY, ["rank"]).drop("rank")
