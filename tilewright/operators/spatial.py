@@ -25,6 +25,8 @@ from tilewright.schemas import WINDOW
 _LEVEL_BASE = 4.0
 _FINEST_LEVEL = -12
 _CELL = ("_grid", "_cell_x", "_cell_y")
+# Comparing a shape's box with this many windows costs less than copying it to more grids.
+_WINDOWS_PER_CELL = 256
 
 _METRES_PER_DEGREE = 111_200
 # Within a zone's reach, the estimate from that scale is off by less than this many metres.
@@ -125,12 +127,17 @@ def _in_cells(side: _Side, takes_part: list[str], size: str) -> DataFrame:
     )
 
 
-def join_windows(tiles: DataFrame, shapes: DataFrame, exact: Column) -> DataFrame:
+def join_windows(
+    tiles: DataFrame, shapes: DataFrame, exact: Column, coarse: bool = False
+) -> DataFrame:
     """Pair lon/lat shapes with the distinct UTM windows of a tile table.
 
     The result has the window's ``crs``, ``extent`` and ``dims`` and the shapes' columns, with
     ``shape`` projected to that ``crs``. Only the tiles' positions are read, and ground that many
     dates show is matched once.
+
+    A shape is copied, with all its vertices, to the grid of every larger size of window. With
+    ``coarse``, the finer grids are merged into one, so it is copied less and meets more boxes.
     """
     windows = tiles.select(*WINDOW).distinct().where(is_utm("crs"))
     # Windows take few bytes and make much work, so Spark alone would give them too few tasks.
@@ -144,7 +151,27 @@ def join_windows(tiles: DataFrame, shapes: DataFrame, exact: Column) -> DataFram
         .withColumn("shape", to_utm("shape"))
         .drop("imaged")
     )
-    return _join_sides(windows, _measure(projected, "shape.bbox"), exact, on=["crs"])
+    sides = [windows, _measure(projected, "shape.bbox")]
+    if coarse:
+        level = _coarsest_uncrowded_level(windows)
+        sides = [_raised_to(level, side) for side in sides]
+    return _join_sides(*sides, exact, on=["crs"])
+
+
+def _coarsest_uncrowded_level(windows: _Side) -> int:
+    """The highest of the windows' levels at which the average one shares its cell with few."""
+    for level in reversed(windows.levels):
+        corner = [F.floor(F.col("extent")[side] / _LEVEL_BASE**level) for side in ("xmin", "ymin")]
+        cells = windows.rows.groupBy("crs", *corner).agg(F.count("*").alias("n"))
+        if cells.selectExpr("sum(n * n) / sum(n)").first()[0] <= _WINDOWS_PER_CELL:
+            return level
+    return _FINEST_LEVEL
+
+
+def _raised_to(level: int, side: _Side) -> _Side:
+    """The side with its finer boxes moved to ``level``. A box fits any grid above its own."""
+    rows = side.rows.withColumn("_level", F.greatest("_level", F.lit(level)))
+    return side._replace(rows=rows, levels=sorted({max(own, level) for own in side.levels}))
 
 
 @reusable
